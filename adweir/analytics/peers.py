@@ -27,10 +27,11 @@ def campaign_segments(daily: DataFrame, segments: int = 5, starts: int = 4) -> D
     vectors = VectorAssembler(inputCols=list(RATES), outputCol="rates").transform(campaigns)
     scaler = StandardScaler(inputCol="rates", outputCol="features", withMean=True)
     points = scaler.fit(vectors).transform(vectors)
+    # An outlier can use up a whole seeding step, so there are as many steps as segments.
     trials = [
-        KMeans(k=segments, predictionCol="segment", seed=seed, tol=1e-6, maxIter=200)
+        KMeans(k=segments, initSteps=segments, seed=seed, tol=1e-6, maxIter=200)
         for seed in range(starts)
     ]
     models = concurrently(daily.sparkSession, [partial(trial.fit, points) for trial in trials])
     best = min(models, key=lambda model: model.summary.trainingCost)
-    return best.transform(points).select(*campaigns.columns, "segment")
+    return best.transform(points).selectExpr(*campaigns.columns, "prediction AS segment")

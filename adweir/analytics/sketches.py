@@ -73,29 +73,17 @@ def heavy_keys(events: DataFrame, keys: tuple[str, ...] = SKEW_PRONE_KEYS) -> Da
     One scan fills a frequent-items sketch per column. The tasks' sketches are merged in two
     levels, so that no single task has to read them all.
     """
-    partial, merged = [], []
-    for key in keys:
-        partial += [
-            F.expr(
-                f"approx_top_k_accumulate({key}, {_TRACKED_VALUES}) "
-                f"FILTER (WHERE {key} IS NOT NULL) AS {key}_sketch"
-            ),
-            F.count(key).alias(f"{key}_rows"),
-        ]
-        sketch = f"approx_top_k_combine({key}_sketch, {_TRACKED_VALUES})"
-        merged.append(
-            F.struct(
-                F.lit(key).alias("key_name"),
-                F.expr(f"approx_top_k_estimate({sketch}, {_TRACKED_VALUES})").alias("values"),
-                F.sum(f"{key}_rows").alias("total_rows"),
-            )
-        )
+    sketch = F.expr(f"approx_top_k_accumulate(key_value, {_TRACKED_VALUES})")
+    merged = f"approx_top_k_combine(sketch, {_TRACKED_VALUES})"
+    frequent = F.expr(f"approx_top_k_estimate({merged}, {_TRACKED_VALUES})")
     return (
-        events.groupBy(F.spark_partition_id() % _MERGE_GROUPS)
-        .agg(*partial)
-        .agg(F.array(*merged).alias("keys"))
-        .select(F.inline("keys"))
-        .select("key_name", F.inline("values").alias("key_value", "estimated_rows"), "total_rows")
+        events.unpivot([], list(keys), "key_name", "key_value")
+        .dropna()
+        .groupBy("key_name", F.spark_partition_id() % _MERGE_GROUPS)
+        .agg(sketch.alias("sketch"), F.count("*").alias("rows"))
+        .groupBy("key_name")
+        .agg(frequent.alias("frequent"), F.sum("rows").alias("total_rows"))
+        .select("key_name", F.inline("frequent").alias("key_value", "estimated_rows"), "total_rows")
         .where(F.col("estimated_rows") >= 0.00075 * F.col("total_rows"))
     )
 

@@ -5,6 +5,7 @@ import os
 import pytest
 
 from adweir.session import session_builder
+from adweir.sources.warehouse import Warehouse
 from tests.odd_warehouse import write_odd_warehouse
 
 
@@ -32,9 +33,9 @@ def sample_dir():
 
 
 @pytest.fixture(scope="session")
-def small_dir():
-    """A tenth of the sample, for tests that run whole jobs several times."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def large_dir():
+    """Ten times the sample, for tests of accuracy."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -49,3 +50,11 @@ def odd_dir(tmp_path_factory):
 def data_dir(request):
     """Runs a test on the sample and on the odd warehouse."""
     return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture
+def warehouse(spark, tmp_path):
+    """Empty tables for a job to write to."""
+    tables = Warehouse.at(spark, str(tmp_path / "warehouse"))
+    tables.create_missing()
+    return tables

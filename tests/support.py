@@ -5,12 +5,13 @@ import math
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from adweir.schemas import EVENT, MESSAGE
+from adweir.schemas import EVENT, MESSAGE, METRICS
 
 START = datetime(2026, 5, 19, 8, tzinfo=UTC)
 
@@ -27,6 +28,21 @@ _ARROW_TYPES = {
 }
 
 
+class Crash(Exception):
+    """Stands for the process dying."""
+
+
+def crash_after(owner, name):
+    """While active, a function does its work and then crashes, before its caller can go on."""
+    original = getattr(owner, name)
+
+    def work_and_crash(*args, **kwargs):
+        original(*args, **kwargs)
+        raise Crash
+
+    return patch.object(owner, name, work_and_crash)
+
+
 def at(**offset):
     """An instant relative to the start of the tests' day."""
     return START + timedelta(**offset)
@@ -53,6 +69,21 @@ def event(number, event_type="impression", time=START, **changes):
     return fields | changes
 
 
+def minute(start, **changes):
+    """A version of one campaign's minute, with all measures and rates 0 unless given."""
+    end = start + timedelta(minutes=1)
+    fields = dict.fromkeys(METRICS, 0) | {
+        "metric_date": start.date(),
+        "window_start": start,
+        "window_end": end,
+        "campaign_id": "c1",
+        "advertiser_id": "a1",
+        "updated_at": end,
+        "insert_seq": 1,
+    }
+    return fields | changes
+
+
 def payload(fields, without=(), **changes):
     """The JSON text of an event."""
 
