@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from adweir.functions.measures import is_type
 from adweir.functions.times import seconds_between
-from adweir.operators.ordered import with_earlier_max, with_nearby_sums
+from adweir.operators.ordered import max_of, with_earlier, with_nearby_sums
 from adweir.operators.skew import first_rows, salted_join
 from adweir.sources.workspace import materialize
 
@@ -61,9 +61,9 @@ def last_click(events: DataFrame, lookback: timedelta = LOOKBACK) -> DataFrame:
     """For each conversion, the user's latest click for that advertiser within the lookback."""
     is_conversion = is_type("conversion")
     own_click = F.when(is_type("click"), F.struct("event_time", "id", "event_id", "campaign_id"))
-    scanned = with_earlier_max(
+    scanned = with_earlier(
         events.where(is_type("click", "conversion")),
-        {"latest": own_click},
+        {"latest": max_of(own_click)},
         by=CUSTOMER,
         order=[F.unix_micros("event_time"), is_conversion.cast("int"), "id"],
     )

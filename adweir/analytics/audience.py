@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from adweir.functions.measures import is_type, ratio
 from adweir.functions.times import MICROSECOND, MINUTE
 from adweir.operators.components import connected_components
-from adweir.operators.ordered import with_earlier_max, with_nearby_sums
+from adweir.operators.ordered import max_of, with_earlier, with_nearby_sums
 from adweir.operators.skew import salted_join
 from adweir.schemas import CAMPAIGN, MONEY_TOTAL
 from adweir.sources.workspace import materialize
@@ -17,9 +17,9 @@ from adweir.sources.workspace import materialize
 def conversion_funnel(events: DataFrame) -> DataFrame:
     """Per campaign, the users who saw an ad, then clicked, then converted. Ties are in order."""
     is_impression, time = is_type("impression"), F.col("event_time")
-    scanned = with_earlier_max(
+    scanned = with_earlier(
         events,
-        {"has_viewed": is_impression},
+        {"has_viewed": max_of(is_impression)},
         by=[*CAMPAIGN, "user_id"],
         order=[F.unix_micros(time), (~is_impression).cast("int"), "id"],
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from adweir.analytics.attribution import CUSTOMER
 from adweir.functions.measures import is_type
-from adweir.operators.ordered import with_earlier_max
+from adweir.operators.ordered import max_of, with_earlier
 
 # An advertiser's chain is solved as one matrix with a row per placement: 200 MB at this size.
 MAX_PLACEMENTS = 5_000
@@ -26,9 +26,9 @@ def journey_moves(events: DataFrame) -> DataFrame:
     """
     is_touch = is_type("impression", "click") & F.isnotnull("placement")
     state = F.when(is_touch, F.col("placement"))
-    steps = with_earlier_max(
+    steps = with_earlier(
         events.where(is_touch | is_type("conversion")),
-        {"previous": F.struct("event_time", "id", state.alias("state"))},
+        {"previous": max_of(F.struct("event_time", "id", state.alias("state")))},
         by=CUSTOMER,
         order=[F.unix_micros("event_time"), "id"],
     )

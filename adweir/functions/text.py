@@ -13,8 +13,11 @@ def strip(text: Column) -> Column:
 
 
 def is_blank(text: Column) -> Column:
-    """True for null, empty and white-space-only text. A no-break space counts as text."""
-    return text.isNull() | ~text.rlike(r"\P{javaWhitespace}")
+    """True for null, empty and white-space-only text. A no-break space counts as text.
+
+    Text that starts with a visible ASCII character is spared the regular expression.
+    """
+    return text.isNull() | ~(text.between("!", "~") | text.rlike(r"\P{javaWhitespace}"))
 
 
 def matches(text: Column, pattern: str) -> Column:

@@ -28,10 +28,15 @@ def micros(span: timedelta) -> int:
     return span // MICROSECOND
 
 
+def instant(epoch_micros: int | None) -> Column:
+    """A timestamp literal. Epoch microseconds pass through Python without a time zone."""
+    return F.timestamp_micros(F.lit(epoch_micros).cast("bigint"))
+
+
 def floor_to(time: Column | str, step: timedelta) -> Column:
     """The start of the UTC millisecond, minute or hour that holds ``time``."""
-    instant = F.unix_micros(time)
-    return F.timestamp_micros(instant - F.pmod(instant, F.lit(micros(step))))
+    elapsed = F.unix_micros(time)
+    return F.timestamp_micros(elapsed - F.pmod(elapsed, F.lit(micros(step))))
 
 
 def shift(time: Column | str, span: timedelta) -> Column:

@@ -1,18 +1,18 @@
 """Strict, lossless reading of the top-level members of a JSON object.
 
 ``from_json`` alone can't tell an absent member from a null or ``5`` from ``"5"``, passes numbers
-through a double, and ignores text after the object. One regular expression therefore quotes every
-scalar member before parsing, which gives each member a *token*:
-
-=================  =============================================
-JSON value         Token
-=================  =============================================
-absent             SQL null
-string             ``:`` followed by the unescaped text
-number, boolean    the characters as written
-null               ``null``
-object, array      text that starts with ``{`` or ``[``
-=================  =============================================
+through a double, and ignores text after the object. A regular expression therefore quotes and
+marks the ambiguous values before parsing, which gives each member a *token*:
+
+===================================  ===========================================
+JSON value                           Token
+===================================  ===========================================
+absent                               SQL null
+number, ``true``, ``false``, null    ``#`` and the characters as written
+object, array                        text that starts with ``{`` or ``[``
+string that could look like those    ``#:`` and its content
+any other string                     its content
+===================================  ===========================================
 """
 
 from collections.abc import Iterable
@@ -22,44 +22,50 @@ from pyspark.sql import functions as F
 
 from adweir.schemas import ddl
 
+# The fields that read_object adds after the named ones, for was_object to judge.
+EVIDENCE = ("_seal", "_malformed")
+
 _SPACE = r"[ \t\r\n]*+"
-_CHARACTERS = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+'
+_CONTENT = r'(?:[^"\\]++|\\.)*+'
 _UNQUOTED = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?|true|false|null"
-_UP_TO_SCALAR = rf'(?:[^":]++|"{_CHARACTERS}"|:{_SPACE}[\[{{])*+'
-# \G chains each match to the one before, so a colon inside a string is never taken for a member.
-_NEXT_SCALAR = rf'\G({_UP_TO_SCALAR})(?:(:){_SPACE}"({_CHARACTERS})"|:{_SPACE}({_UNQUOTED}))'
+_AMBIGUOUS = rf'(?:(:){_SPACE}"(?=[#{{\[\\])({_CONTENT})"|:{_SPACE}({_UNQUOTED}))'
+# A quote after a letter or digit can only close a string, so a colon after it is never text.
+_AFTER_PLAIN_NAME = rf'"(?<=\w"){_SPACE}{_AMBIGUOUS}'
+# For arbitrary names, \G chains the matches and every string on the way is stepped over.
+_AFTER_ANY_NAME = rf'\G((?:[^":]++|"{_CONTENT}"|:(?={_SPACE}(?:[{{\[]|"[^#{{\[\\])))*+){_AMBIGUOUS}'
 
-_SEAL = "_seal"
-_MALFORMED = "_malformed"
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": _MALFORMED,
+    "columnNameOfCorruptRecord": EVIDENCE[1],
 }
 
 
 def read_object(text: Column, names: Iterable[str]) -> Column:
     """A struct with the token of each named member; a repeated name keeps its last value.
 
-    The tokens only mean something where :func:`was_object` holds. A last member with a hash of the
-    text is added before parsing: the parser reaches it only if nothing trails the object.
+    Names must be identifiers. The tokens only mean something where :func:`was_object` holds. A
+    seal, a last member with a hash of the text, is added before parsing: the parser only reaches
+    it if nothing trails the object.
     """
     nonempty = F.regexp_replace(text, rf"\A{_SPACE}\{{{_SPACE}\}}", '{"":0}')
-    seal = F.concat(F.lit(f',"{_SEAL}":"'), _fingerprint(text), F.lit('"}'))
-    sealed = F.regexp_replace(nonempty, rf"\}}{_SPACE}\z", seal)
-    schema = ddl(dict.fromkeys([*names, _SEAL, _MALFORMED], "string"))
-    return F.from_json(_quote_scalars(sealed), schema, _STRICT)
+    is_tidy = text.startswith('{"') & text.endswith("}")
+    tidy = F.when(is_tidy, text).otherwise(F.btrim(nonempty, F.lit(" \t\r\n")))
+    unclosed = F.substr(tidy.cast("binary"), F.lit(1), F.octet_length(tidy) - 1).cast("string")
+    sealed = F.concat(unclosed, F.lit(f',"{EVIDENCE[0]}":"'), _fingerprint(text), F.lit('"}'))
+    marked = F.regexp_replace(F.when(tidy.endswith("}"), sealed), _AFTER_PLAIN_NAME, '":"#$1$2$3"')
+    return F.from_json(marked, ddl(dict.fromkeys([*names, *EVIDENCE], "string")), _STRICT)
 
 
-def was_object(members: Column, text: Column) -> Column:
-    """True if ``members``, read from ``text``, came from exactly one strict JSON object."""
-    sealed = members[_SEAL].eqNullSafe(F.concat(F.lit(":"), _fingerprint(text)))
-    return sealed & members[_MALFORMED].isNull()
+def was_object(text: Column, seal: Column, malformed: Column) -> Column:
+    """True if the evidence shows that ``text`` is exactly one strict JSON object."""
+    return seal.eqNullSafe(_fingerprint(text)) & malformed.isNull()
 
 
 def is_object(text: Column) -> Column:
     """True if the text is exactly one strict JSON object."""
-    return F.exists(F.array(read_object(text, [])), lambda members: was_object(members, text))
+    parsed_once = F.array(read_object(text, []))
+    return F.exists(parsed_once, lambda found: was_object(text, *(found[n] for n in EVIDENCE)))
 
 
 def is_value(text: Column) -> Column:
@@ -74,46 +80,47 @@ def is_value(text: Column) -> Column:
 
 def all_members(text: Column) -> Column:
     """The ``(key, value)`` pairs of name and token in a strict JSON object, each name once."""
-    members = F.from_json(_quote_scalars(text), "map<string,string>")
-    return F.transform(F.array(F.map_entries(members)), _last_of_each_name)[0]
-
-
-def string_of(token: Column) -> Column:
-    """The content of a JSON string; null for every other value."""
-    return F.when(token.startswith(":"), F.substr(token, F.lit(2)))
+    marked = F.regexp_replace(text, _AFTER_ANY_NAME, '$1:"#$2$3$4"')
+    members = F.map_entries(F.from_json(marked, "map<string,string>"))
+    return F.transform(F.array(members), _last_of_each_name)[0]
 
 
 def text_of(token: Column) -> Column:
     """A string's content or another value as written; null if absent or null."""
-    return string_of(token).when(token != "null", token)
+    return (
+        F.when(~token.startswith("#"), token)
+        .when(token.startswith("#:"), F.substr(token, F.lit(3)))
+        .when(token != "#null", F.substr(token, F.lit(2)))
+    )
+
+
+def unquoted(token: Column) -> Column:
+    """What follows a token's mark, which is a numeral only if the value was a JSON number."""
+    return F.when(token.startswith("#"), F.substr(token, F.lit(2)))
 
 
 def is_missing(token: Column) -> Column:
     """True for an absent member, a null and the empty string."""
-    return token.isNull() | token.isin("null", ":")
+    return token.isNull() | token.isin("#null", "")
 
 
 def is_nested(token: Column) -> Column:
     """True for an object or an array."""
-    return F.substring(token, 1, 1).isin("{", "[")
+    return token.startswith("{") | token.startswith("[")
 
 
 def type_of(token: Column) -> Column:
     """The JSON type of a member that is present."""
     return (
-        F.when(token.startswith(":"), "string")
-        .when(token.startswith("{"), "object")
+        F.when(token.startswith("{"), "object")
         .when(token.startswith("["), "array")
-        .when(token == "null", "null")
-        .when(token.isin("true", "false"), "boolean")
+        .when(token.startswith("#:") | ~token.startswith("#"), "string")
+        .when(token == "#null", "null")
+        .when(token.isin("#true", "#false"), "boolean")
         .otherwise("number")
     )
 
 
-def _quote_scalars(text: Column) -> Column:
-    return F.regexp_replace(text, _NEXT_SCALAR, '$1:"$2$3$4"')
-
-
 def _fingerprint(text: Column) -> Column:
     return F.xxhash64(text).cast("string")
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from adweir.operators.admission import new_events, screen_events
 from adweir.operators.lateness import with_watermark
 from adweir.operators.routing import CleaningPolicy, on_route, route_events
-from adweir.operators.validation import valid_events, with_errors
+from adweir.operators.validation import is_valid, valid_events, with_errors
 from adweir.session import concurrently
 from adweir.sources.tables import LoadedTable
 from adweir.sources.warehouse import Warehouse
@@ -63,7 +63,7 @@ def split_valid(
 
 def split_late(events: DataFrame, late: LoadedTable, load_id: str) -> DataFrame:
     """Store late events whole; returns all valid events with ``watermark_time`` and ``is_late``."""
-    timed = materialize(with_watermark(valid_events(events)))
+    timed = materialize(with_watermark(events, is_valid()))
     late.write_load(_as_stored(timed.where("is_late")), load_id)
     return timed
 

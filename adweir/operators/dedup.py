@@ -2,10 +2,10 @@
 
 The first row of a key is accepted and *holds* the key. A later row is a duplicate unless its clock
 is at least the retention past the holder's, in which case it becomes the holder. Duplicates extend
-nothing, so with 24 hours of retention, rows at 0, 20 and 30 hours are accepted, duplicate, accepted.
+nothing: with 24 hours of retention, rows at 0, 20 and 30 hours are accepted, duplicate, accepted.
 
 Each holder depends on the one before, which no window expresses. The chain is followed by a fold
-over a shortlist of fixed size per key, and keys whose chain leaves the shortlist get further passes.
+over a shortlist of fixed size per key, and a chain that leaves its shortlist gets another pass.
 """
 
 from collections.abc import Sequence
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from adweir.functions.measures import is_type, total
 from adweir.functions.times import HOUR, micros
-from adweir.operators.ordered import with_earlier_min
+from adweir.operators.ordered import max_of, min_of, with_earlier
 from adweir.operators.skew import salted_join
 from adweir.sources.workspace import materialize
 
@@ -27,7 +27,7 @@ CONVERSION_PREFIX = "conversion:"
 EVENT_PREFIX = "event:"
 
 # One pass folds the first _SHORTLIST_ROWS rows of each of _SHORTLIST_PERIODS retention periods.
-_SHORTLIST_ROWS = 256
+_SHORTLIST_ROWS = 512
 _SHORTLIST_PERIODS = 256
 _LEAST, _GREATEST = -(2**63), 2**63 - 1
 
@@ -38,7 +38,7 @@ def second_key() -> Column:
     return F.coalesce(conversion, F.concat(F.lit(EVENT_PREFIX), "event_id"))
 
 
-def find_duplicates(
+def judge_repeats(
     rows: DataFrame,
     key: str,
     retention: timedelta | None,
@@ -46,63 +46,72 @@ def find_duplicates(
     clock: str = "ingestion_time",
     held: DataFrame | None = None,
 ) -> DataFrame:
-    """The duplicates among ``rows``: ``arrival_seq``, the key, and the holder's ``kept_seq``.
+    """Every row but the first of its key, with ``is_duplicate`` and that ``first`` row as a struct.
 
-    Key and clock must not be null. Without a ``retention`` a key is held forever. ``held`` gives
-    the key and clock of rows accepted before this input.
+    ``rows`` should be narrow. It needs ``arrival_seq``, the key and the clock, none of them null.
+    Without a ``retention`` a key is held forever. ``held`` gives the key and clock of rows that
+    were accepted before this input.
     """
-    arrivals = rows.select(key, "arrival_seq", F.unix_micros(clock).alias("clock"))
     if held is not None:
-        holders = held.join(rows.select(key).distinct(), key, "left_semi").groupBy(key)
-        latest = holders.agg(F.lit(_LEAST), F.unix_micros(F.max(clock))).toDF(*arrivals.columns)
-        arrivals = arrivals.unionByName(materialize(latest))
-    repeats = _repeats(arrivals, key)
-    if retention is not None:
-        repeats = _expire_holds(repeats, [key], F.lit(_positive_micros(retention)))
-    return repeats.where("kept_seq != arrival_seq").select("arrival_seq", key, "kept_seq")
-
-
-def without_duplicates(rows: DataFrame, key: str, retention: timedelta | None) -> DataFrame:
-    """The rows that are accepted."""
-    return rows.join(find_duplicates(rows, key, retention), "arrival_seq", "left_anti")
+        relevant = held.join(rows.select(key).distinct(), key, "left_semi")
+        latest = relevant.groupBy(key).agg(F.max(clock).alias(clock))
+        ahead = materialize(latest).withColumn("arrival_seq", F.lit(_LEAST))
+        rows = rows.unionByName(ahead, allowMissingColumns=True)
+    repeats = _repeats(rows, key, clock)
+    if retention is None:
+        judged = repeats.withColumn("is_duplicate", F.lit(True))
+    else:
+        holders = _later_holders(repeats, [key], clock, F.lit(_positive_micros(retention)))
+        accepted = holders.select("arrival_seq", F.lit(False).alias("is_duplicate"))
+        judged = repeats.join(accepted, "arrival_seq", "left").fillna(True, "is_duplicate")
+    return judged.drop("is_newest")
 
 
 def label_duplicates(rows: DataFrame, key: str, retention: timedelta | None) -> DataFrame:
-    """Add ``is_duplicate`` and ``kept_seq``, which for an accepted row is its own arrival."""
-    labelled = rows.join(find_duplicates(rows, key, retention).drop(key), "arrival_seq", "left")
-    return labelled.select(
+    """Add ``is_duplicate`` and ``kept_seq``, the arrival of the row's holder or else its own."""
+    repeats = judge_repeats(rows.select("arrival_seq", key, "ingestion_time"), key, retention)
+    holder = max_of(F.when(~F.col("is_duplicate"), F.col("arrival_seq")))
+    duplicates = (
+        with_earlier(repeats, {"holder": holder}, by=[key], order=["arrival_seq"])
+        .where("is_duplicate")
+        .select("arrival_seq", F.coalesce("holder", "first.arrival_seq").alias("kept_seq"))
+    )
+    return rows.join(duplicates, "arrival_seq", "left").select(
         *rows.columns,
         F.isnotnull("kept_seq").alias("is_duplicate"),
         F.coalesce("kept_seq", "arrival_seq").alias("kept_seq"),
     )
 
 
-def retention_sweep(events: DataFrame, retentions_in_hours: Sequence[int]) -> DataFrame:
-    """For each choice of retention, the repeated event ids it would reject or let through.
+def without_duplicates(rows: DataFrame, key: str, retention: timedelta | None) -> DataFrame:
+    """The rows that are accepted."""
+    repeats = judge_repeats(rows.select("arrival_seq", key, "ingestion_time"), key, retention)
+    return rows.join(repeats.where("is_duplicate"), "arrival_seq", "left_anti")
 
-    Repeats are found once; only they are multiplied by the number of choices.
-    """
+
+def retention_sweep(events: DataFrame, retentions_in_hours: Sequence[int]) -> DataFrame:
+    """For each choice of retention, the repeated event ids it would reject or let through."""
     _positive_micros(min(retentions_in_hours) * HOUR)
-    clock = F.unix_micros("ingestion_time").alias("clock")
-    repeats = _repeats(events.select("event_id", "arrival_seq", clock, "cost"), "event_id")
+    clock = "ingestion_time"
+    repeats = _repeats(events.select("arrival_seq", "event_id", clock, "cost"), "event_id", clock)
     trials = repeats.withColumn("hours", F.explode(F.lit(list(retentions_in_hours))))
     retention = F.col("hours").cast("bigint") * micros(HOUR)
-    rows = events.count()
+    leaks = _later_holders(trials, ["event_id", "hours"], clock, retention)
+    all_rows, repeated_rows = events.count(), repeats.count()
 
     def outcome(hours: int) -> Column:
-        in_trial, kept = F.col("hours") == hours, F.col("kept_seq") == F.col("arrival_seq")
-        rejected = F.count_if(in_trial & ~kept)
+        in_trial = F.col("hours") == hours
+        leaked = F.count_if(in_trial)
         return F.struct(
             F.lit(hours).alias("retention_hours"),
-            (rows - rejected).alias("accepted"),
-            rejected.alias("rejected"),
-            F.count_if(in_trial & kept).alias("leaked"),
-            total(F.when(in_trial & kept, F.col("cost"))).alias("leaked_cost"),
+            (all_rows - repeated_rows + leaked).alias("accepted"),
+            (repeated_rows - leaked).alias("rejected"),
+            leaked.alias("leaked"),
+            total(F.when(in_trial, F.col("cost"))).alias("leaked_cost"),
         )
 
     outcomes = F.array(*map(outcome, retentions_in_hours)).alias("outcomes")
-    settled = _expire_holds(trials, ["event_id", "hours"], retention)
-    return settled.agg(outcomes).select(F.inline("outcomes"))
+    return leaks.join(repeats, "arrival_seq").agg(outcomes).select(F.inline("outcomes"))
 
 
 def _positive_micros(retention: timedelta) -> int:
@@ -111,42 +120,49 @@ def _positive_micros(retention: timedelta) -> int:
     return micros(retention)
 
 
-def _repeats(arrivals: DataFrame, key: str) -> DataFrame:
-    """Every row but the first of its key, with that first row's ``kept_seq`` and ``kept_clock``."""
-    own = F.struct(F.col("arrival_seq").alias("kept_seq"), F.col("clock").alias("kept_clock"))
-    scanned = with_earlier_min(arrivals, {"first": own}, by=[key], order=["arrival_seq"])
-    return materialize(scanned.where(F.isnotnull("first")).select(*arrivals.columns, "first.*"))
+def _repeats(rows: DataFrame, key: str, clock: str) -> DataFrame:
+    """Every row but a key's ``first``. ``is_newest`` marks a clock past all the key's earlier ones."""
+    whole_row = F.struct("arrival_seq", *rows.drop("arrival_seq", key).columns)
+    earlier = {"first": min_of(whole_row), "newest": max_of(clock)}
+    scanned = with_earlier(rows, earlier, by=[key], order=["arrival_seq"])
+    marked = scanned.withColumn("is_newest", F.col(clock) > F.col("newest")).drop("newest")
+    return materialize(marked.where(F.isnotnull("first")))
 
 
-def _expire_holds(repeats: DataFrame, keys: list[str], retention: Column) -> DataFrame:
-    """Move ``kept_seq`` on to later holders until no row outlasts its key's last hold.
+def _later_holders(repeats: DataFrame, keys: list[str], clock: str, retention: Column) -> DataFrame:
+    """The keys and ``arrival_seq`` of the repeats that are accepted.
 
-    ``kept_clock`` is the clock of the key's last known holder. All rows before a holder have an
-    earlier clock than it, so the next holder is the first arrival at or past the end of its hold.
+    All rows before a holder have an earlier clock. So only a key's newest rows contend, their
+    clocks rise with their arrival, and the next holder is the first at or past the ``hold_end``.
     """
-    outlasts_hold = F.col("clock") >= F.col("kept_clock") + retention
-    own_holder = F.array_max(F.filter("holders", lambda seq: seq <= F.col("arrival_seq")))
-    advanced = {
-        "kept_seq": F.greatest("kept_seq", own_holder),
-        "kept_clock": F.greatest("kept_clock", "last_clock"),
-    }
-    while not (contenders := repeats.where(outlasts_hold)).isEmpty():
-        chains = _follow_chains(_shortlists(contenders, keys, retention), keys, retention)
-        joined = salted_join(repeats, chains, keys, spread_by="arrival_seq", how="left")
-        repeats = materialize(joined.withColumns(advanced).drop("holders", "last_clock"))
-    return repeats
+    contenders = repeats.where("is_newest").select(
+        *keys,
+        "arrival_seq",
+        F.unix_micros(clock).alias("clock"),
+        (F.unix_micros(f"first.{clock}") + retention).alias("hold_end"),
+    )
+    contenders = contenders.where("clock >= hold_end")
+    holders = contenders.select(*keys, "arrival_seq").limit(0)
+    while True:
+        chains = materialize(_follow_chains(_shortlists(contenders, keys, retention), retention))
+        holders = holders.union(chains.select(*keys, F.explode("holders")))
+        unfinished = chains.where("hold_end < unseen_below").select(*keys, "hold_end")
+        if unfinished.isEmpty():
+            return holders
+        resumed = salted_join(contenders.drop("hold_end"), unfinished, keys, spread_by="arrival_seq")
+        contenders = materialize(resumed.where("clock >= hold_end"))
 
 
 def _shortlists(contenders: DataFrame, keys: list[str], retention: Column) -> DataFrame:
-    """Per key, the first arrivals of each retention period after the last known holder.
+    """Per key, the first contenders of each retention period after its hold ends.
 
     Holders lie near the start of their period, so this is usually enough for a whole chain. The
     last entry of a full period carries ``unseen_below``: rows left out after it have lower clocks.
     Spark applies the rank limit before the shuffle too, so a hot key ships few rows per task.
     """
-    elapsed = F.col("clock") - F.col("kept_clock")
+    elapsed = F.col("clock") - F.col("hold_end")
     period_end = F.when(
-        elapsed < retention.cast("bigint") * _SHORTLIST_PERIODS,
+        elapsed < retention.cast("double") * _SHORTLIST_PERIODS,
         F.col("clock") - elapsed % retention + retention,
     ).otherwise(_GREATEST)
     rank = F.row_number().over(Window.partitionBy(*keys, "period_end").orderBy("arrival_seq"))
@@ -156,33 +172,30 @@ def _shortlists(contenders: DataFrame, keys: list[str], retention: Column) -> Da
         contenders.withColumn("period_end", period_end)
         .withColumn("rank", rank)
         .where(F.col("rank") <= _SHORTLIST_ROWS)
-        .groupBy(*keys, "kept_clock")
+        .groupBy(*keys, "hold_end")
         .agg(F.sort_array(F.collect_list(entry)).alias("shortlist"))
     )
 
 
-def _follow_chains(shortlists: DataFrame, keys: list[str], retention: Column) -> DataFrame:
-    """Per key, the new ``holders`` and the ``last_clock`` among them; always at least one.
+def _follow_chains(shortlists: DataFrame, retention: Column) -> DataFrame:
+    """Per key, the new ``holders``, at least one, and the ``hold_end`` after them.
 
-    A chain stops where a row outside the shortlist could have come first.
+    A chain stops with ``hold_end < unseen_below`` if a row outside the shortlist could be next.
     """
 
-    def state(holders: Column, last_clock: Column, unseen_below: Column) -> Column:
+    def state(holders: Column, hold_end: Column, unseen_below: Column) -> Column:
         return F.struct(
-            holders.alias("holders"),
-            last_clock.alias("last_clock"),
-            unseen_below.alias("unseen_below"),
+            holders.alias("holders"), hold_end.alias("hold_end"), unseen_below.alias("unseen_below")
         )
 
     def step(chain: Column, row: Column) -> Column:
-        hold_end = chain["last_clock"] + retention
-        takes_over = (row["clock"] >= hold_end) & (hold_end >= chain["unseen_below"])
-        unseen_below = F.greatest(chain["unseen_below"], row["unseen_below"])
-        extended = F.array_append(chain["holders"], row["arrival_seq"])
-        return F.when(takes_over, state(extended, row["clock"], unseen_below)).otherwise(
-            state(chain["holders"], chain["last_clock"], unseen_below)
+        takes_over = chain.hold_end.between(chain.unseen_below, row.clock)
+        unseen_below = F.greatest(chain.unseen_below, row.unseen_below)
+        extended = F.array_append(chain.holders, row.arrival_seq)
+        return F.when(takes_over, state(extended, row.clock + retention, unseen_below)).otherwise(
+            state(chain.holders, chain.hold_end, unseen_below)
         )
 
-    start = state(F.array().cast("array<bigint>"), F.col("kept_clock"), F.lit(_LEAST))
-    folded = shortlists.select(*keys, F.inline(F.array(F.aggregate("shortlist", start, step))))
-    return folded.drop("unseen_below")
+    start = state(F.array().cast("array<bigint>"), F.col("hold_end"), F.lit(_LEAST))
+    keys = shortlists.drop("hold_end", "shortlist").columns
+    return shortlists.select(*keys, F.inline(F.array(F.aggregate("shortlist", start, step))))

@@ -11,34 +11,40 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adweir.functions.measures import ratio, total
-from adweir.functions.times import MILLISECOND, MINUTE, floor_to, seconds_between, shift
-from adweir.operators.ordered import with_earlier_max
+from adweir.functions.times import MILLISECOND, MINUTE, floor_to, instant, seconds_between, shift
+from adweir.operators.ordered import max_of, with_earlier
 from adweir.schemas import AMOUNTS
 
 ALLOWED_DELAY = timedelta(minutes=10)
 
 
-def with_newest_event_time(events: DataFrame, newest_before: int | None = None) -> DataFrame:
+def with_newest_event_time(
+    events: DataFrame, where: Column | None = None, newest_before: int | None = None
+) -> DataFrame:
     """Add ``newest_event_time``, the greatest ``event_time`` with a lower ``arrival_seq``.
 
-    ``newest_before`` is that time for input processed earlier, in epoch microseconds.
+    Events that fail ``where`` are left out and have no effect. ``newest_before`` is the newest time
+    in input processed earlier, in epoch microseconds.
     """
     name = "newest_event_time"
-    scanned = with_earlier_max(events, {name: F.col("event_time")}, order=["arrival_seq"])
+    scanned = with_earlier(events, {name: max_of("event_time")}, order=["arrival_seq"], where=where)
     if newest_before is None:
         return scanned
-    return scanned.withColumn(name, F.greatest(name, F.timestamp_micros(F.lit(newest_before))))
+    return scanned.withColumn(name, F.greatest(name, instant(newest_before)))
 
 
 def with_watermark(
-    events: DataFrame, delay: timedelta = ALLOWED_DELAY, newest_before: int | None = None
+    events: DataFrame,
+    is_valid: Column,
+    delay: timedelta = ALLOWED_DELAY,
+    newest_before: int | None = None,
 ) -> DataFrame:
-    """Add the ``watermark_time`` that each valid event met on arrival, and ``is_late``.
+    """The valid events, with the ``watermark_time`` that each met on arrival, and ``is_late``.
 
     Times are compared in milliseconds. An event exactly ``delay`` behind is on time, and so is
     the very first, which meets no watermark.
     """
-    scanned = with_newest_event_time(events, newest_before)
+    scanned = with_newest_event_time(events, is_valid, newest_before)
     marks = {"watermark_time": _watermark(delay), "is_late": _is_late(delay)}
     return scanned.withColumns(marks).drop("newest_event_time")
 
@@ -59,7 +65,7 @@ def delayed_events(events: DataFrame, limit: timedelta = ALLOWED_DELAY) -> DataF
     return timed.where(F.col("delay_seconds") > limit.total_seconds())
 
 
-def delay_sweep(events: DataFrame, delays_in_minutes: Sequence[int]) -> DataFrame:
+def delay_sweep(events: DataFrame, is_valid: Column, delays_in_minutes: Sequence[int]) -> DataFrame:
     """For each choice of allowed delay, the valid events and money it would set aside as late."""
 
     def outcome(minutes: int) -> Column:
@@ -73,7 +79,7 @@ def delay_sweep(events: DataFrame, delays_in_minutes: Sequence[int]) -> DataFram
         )
 
     outcomes = F.array(*map(outcome, delays_in_minutes)).alias("outcomes")
-    return with_newest_event_time(events).agg(outcomes).select(F.inline("outcomes"))
+    return with_newest_event_time(events, is_valid).agg(outcomes).select(F.inline("outcomes"))
 
 
 def _watermark(delay: timedelta) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from adweir.functions import tokens
 from adweir.functions.measures import ratio
 from adweir.functions.times import utc_date
-from adweir.operators.ordered import with_earlier_max
+from adweir.operators.ordered import max_of, with_earlier
 from adweir.operators.parsing import NO_EVENT, UNPARSABLE, parse_and_validate
 from adweir.schemas import EVENT
 from adweir.sources.workspace import materialize
@@ -37,7 +37,9 @@ def offset_gaps(bronze: DataFrame) -> DataFrame:
     partition = ["kafka_topic", "kafka_partition"]
     offset, previous = F.col("kafka_offset"), F.col("previous")
     recorded = bronze.select(*partition, offset, "id").dropna()
-    neighbours = with_earlier_max(recorded, {"previous": offset}, by=partition, order=[offset, "id"])
+    neighbours = with_earlier(
+        recorded, {"previous": max_of(offset)}, by=partition, order=[offset, "id"]
+    )
     return neighbours.where(offset - previous > 1).select(
         *partition,
         (previous + 1).alias("first_missing"),

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adweir.functions.measures import event_measures, metric_columns, summed_measures
-from adweir.functions.times import HOUR, MINUTE, floor_to, shift, utc_date
+from adweir.functions.times import HOUR, MINUTE, floor_to, instant, shift, utc_date
 from adweir.operators.skew import last_rows
 from adweir.schemas import CAMPAIGN, MEASURES, VERSION
 
@@ -43,9 +43,7 @@ def as_new_versions(rows: DataFrame, superseded: DataFrame | None = None) -> Dat
         stamp, seq = superseded.agg(F.max(F.unix_micros("updated_at")), F.max("insert_seq")).first()
         if stamp is not None:
             updated_at, insert_seq = max(now, stamp), max(now, seq + 1)
-    return rows.withColumns(
-        {"updated_at": F.timestamp_micros(F.lit(updated_at)), "insert_seq": F.lit(insert_seq)}
-    )
+    return rows.withColumns({"updated_at": instant(updated_at), "insert_seq": F.lit(insert_seq)})
 
 
 def event_minute() -> Column:

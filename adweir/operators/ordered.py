@@ -9,6 +9,7 @@ import json
 from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
 from itertools import groupby
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -16,51 +17,86 @@ from pyspark.sql import functions as F
 from adweir.functions.times import micros
 from adweir.session import shuffle_partitions
 
-_SLICE = "_slice"
 _SLICES_PER_TASK = 4
 _MAX_SLICES = 16_384
 _SAMPLES_PER_SLICE = 16
 
-Values = Mapping[str, Column]
 Order = Sequence[Column | str]
 
 
-def with_earlier_max(
-    rows: DataFrame, values: Values, *, by: Sequence[str] = (), order: Order
-) -> DataFrame:
-    """Add, under each name, the greatest value among the earlier rows of the same key.
+class Running(NamedTuple):
+    """An aggregate over a value, and how to combine its results for two runs of rows."""
 
-    ``order`` lists non-null integers that together tell a key's rows apart. A key's first row
-    gets null. The input is scanned more than once, so materialize it if it is costly.
-    """
-    return _with_earlier(rows, values, by, order, F.max, F.greatest)
+    value: Column | str
+    aggregate: Callable[[Column | str], Column]
+    combine: Callable[[Column, Column], Column]
 
 
-def with_earlier_min(
-    rows: DataFrame, values: Values, *, by: Sequence[str] = (), order: Order
-) -> DataFrame:
-    """Like :func:`with_earlier_max`, with the least value."""
-    return _with_earlier(rows, values, by, order, F.min, F.least)
+def max_of(value: Column | str) -> Running:
+    """The greatest value so far."""
+    return Running(value, F.max, F.greatest)
+
+
+def min_of(value: Column | str) -> Running:
+    """The least value so far."""
+    return Running(value, F.min, F.least)
 
 
-def with_earlier_sum(
-    rows: DataFrame, values: Values, *, by: Sequence[str] = (), order: Order
+def sum_of(value: Column | str) -> Running:
+    """The sum so far."""
+    return Running(value, F.sum, lambda left, right: F.coalesce(left + right, left, right))
+
+
+def with_earlier(
+    rows: DataFrame,
+    columns: Mapping[str, Running],
+    *,
+    by: Sequence[str] = (),
+    order: Order,
+    where: Column | None = None,
 ) -> DataFrame:
-    """Like :func:`with_earlier_max`, with the sum. A key's first row gets 0."""
-    summed = _with_earlier(rows, values, by, order, F.sum, lambda a, b: F.coalesce(a + b, a, b))
-    return summed.withColumns({name: F.coalesce(name, F.lit(0)) for name in values})
+    """Add aggregates over each row's earlier rows with the same key; null for a key's first row.
+
+    ``order`` lists non-null integers that together tell a key's rows apart. The rows are shuffled
+    once but scanned several times, so materialize them if they are costly. A costly filter that
+    keeps most rows is better passed as ``where``, which the scans for the sample leave out.
+    """
+    key_hash = F.xxhash64(F.lit(0), *by)
+    place = F.array(key_hash, *order).cast("array<bigint>")
+    cuts = _find_cuts(rows, place)
+    if where is not None:
+        rows = rows.where(where)
+    if not cuts:
+        whole_key = _earlier_rows(by, order)
+        return rows.withColumns({n: r.aggregate(r.value).over(whole_key) for n, r in columns.items()})
+
+    is_cut = key_hash.isin(list({cut[0] for cut in cuts}))
+    sliced = _with_slice(rows, F.when(is_cut, place), cuts)
+    group = F.struct(*by, "_slice")
+    before_slice, within_slice = _earlier_rows(by, ["_slice"]), _earlier_rows([*by, "_slice"], order)
+    totals, carries, results = [], [], {}
+    for name, (value, aggregate, combine) in columns.items():
+        totals.append(aggregate(value).alias(name))
+        carries.append(aggregate(name).over(before_slice).alias(name))
+        results[name] = combine(F.col("_carried")[name], aggregate(value).over(within_slice))
+
+    # One row per slice of a cut key: at most twice _MAX_SLICES, whatever the input's size.
+    slices = sliced.where(is_cut).groupBy(*by, "_slice").agg(*totals)
+    carried = F.broadcast(slices.select(group.alias("_group"), F.struct(*carries).alias("_carried")))
+    joined = sliced.join(carried, group == F.col("_group"), "left")
+    return joined.withColumns(results).drop("_slice", "_group", "_carried")
 
 
 def with_nearby_sums(
     rows: DataFrame,
     facts: DataFrame,
-    values: Values,
+    values: Mapping[str, Column],
     *,
     by: Sequence[str],
     before: timedelta = timedelta(0),
     after: timedelta = timedelta(0),
 ) -> DataFrame:
-    """Add to each row the sums of ``values`` over the key's facts close to it in time.
+    """Add to each row the sums of ``values`` over the key's facts close to it in time, or 0.
 
     A fact counts if its ``event_time`` is from ``before`` the row's until ``after`` it, both ends
     included. Both inputs need a unique ``id``. No pairs are formed: a fact adds its value when it
@@ -75,51 +111,14 @@ def with_nearby_sums(
     enters, leaves = change(time - micros(after), 1), change(time + micros(before) + 1, -1)
     changes = facts.select(*by, "id", F.inline(F.array(enters, leaves)), F.lit(0).alias("_reads"))
     readers = rows.withColumns({"_position": time, "_reads": F.lit(1)})
-    summed = with_earlier_sum(
+    summed = with_earlier(
         readers.unionByName(changes, allowMissingColumns=True),
-        {name: F.col(name) for name in values},
+        {name: sum_of(name) for name in values},
         by=by,
         order=["_position", "_reads", "id"],
     )
-    return summed.where(F.col("_reads") == 1).drop("_position", "_reads")
-
-
-def _with_earlier(
-    rows: DataFrame,
-    values: Values,
-    by: Sequence[str],
-    order: Order,
-    aggregate: Callable[[Column | str], Column],
-    combine: Callable[[Column, Column], Column],
-) -> DataFrame:
-    key_hash = F.xxhash64(F.lit(0), *by)
-    place = F.array(key_hash, *order).cast("array<bigint>")
-    cuts = _find_cuts(rows, place)
-    if not cuts:
-        whole_key = _earlier_rows(by, order)
-        return rows.withColumns({name: aggregate(v).over(whole_key) for name, v in values.items()})
-
-    is_cut = key_hash.isin(list({cut[0] for cut in cuts}))
-    sliced = rows.withColumn(_SLICE, F.when(is_cut, _rank(place, cuts)))
-    group = F.struct(*by, _SLICE)
-    before_slice = _earlier_rows(by, [_SLICE])
-    carried = (
-        sliced.where(is_cut)
-        .groupBy(*by, _SLICE)
-        .agg(*(aggregate(value).alias(name) for name, value in values.items()))
-        .select(
-            group.alias("_group"),
-            F.struct(*(aggregate(n).over(before_slice).alias(n) for n in values)).alias("_carried"),
-        )
-    )
-    within_slice = _earlier_rows([*by, _SLICE], order)
-    results = {
-        name: combine(F.col("_carried")[name], aggregate(value).over(within_slice))
-        for name, value in values.items()
-    }
-    # One row per slice of a cut key: at most twice _MAX_SLICES, whatever the input's size.
-    joined = sliced.join(F.broadcast(carried), group == F.col("_group"), "left")
-    return joined.withColumns(results).drop(_SLICE, "_group", "_carried")
+    sums = [F.coalesce(name, F.lit(0)).alias(name) for name in values]
+    return summed.where("_reads = 1").select(*rows.columns, *sums)
 
 
 def _earlier_rows(by: Sequence[str], order: Order) -> WindowSpec:
@@ -137,12 +136,15 @@ def _find_cuts(rows: DataFrame, place: Column) -> list[list[int]]:
     return cuts[:_MAX_SLICES]
 
 
-def _rank(place: Column, cuts: list[list[int]]) -> Column:
-    """How many cuts are at or below a place, by binary search."""
-    known = F.from_json(F.lit(json.dumps(cuts)), "array<array<bigint>>")
-    strides = F.lit([1 << power for power in reversed(range(len(cuts).bit_length()))])
-
-    def advance(rank: Column, stride: Column) -> Column:
-        return F.when(F.get(known, rank + stride - 1) <= place, rank + stride).otherwise(rank)
+def _with_slice(rows: DataFrame, place: Column, cuts: list[list[int]]) -> DataFrame:
+    """Add ``_slice``, the number of cuts at or below a place; 0 for a null place.
 
-    return F.aggregate(strides, F.lit(0), advance)
+    The binary search is spelled out step by step, which keeps it in generated code.
+    """
+    known = F.from_json(F.lit(json.dumps(cuts)), "array<array<bigint>>")
+    rows = rows.withColumns({"_place": place, "_slice": F.lit(0)})
+    for power in reversed(range(len(cuts).bit_length())):
+        further = F.col("_slice") + (1 << power)
+        is_past = F.try_element_at(known, further) <= F.col("_place")
+        rows = rows.withColumn("_slice", F.when(is_past, further).otherwise(F.col("_slice")))
+    return rows.drop("_place")

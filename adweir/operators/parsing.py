@@ -32,10 +32,9 @@ def evaluate_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
 def with_members(rows: DataFrame, column: str, names: Collection[str]) -> DataFrame:
     """Add a :func:`member` per name, and ``is_object``, without which they mean nothing."""
     text = F.col(column)
-    parsed = evaluate_once(rows, {"members": tokens.read_object(text, names)})
-    checked = parsed.withColumn("is_object", tokens.was_object(F.col("members"), text))
-    members = [f"members.{name} AS {_TOKEN}{name}" for name in names]
-    return checked.selectExpr("*", f"inline(array(struct({', '.join(members)})))").drop("members")
+    members = F.inline(F.array(tokens.read_object(text, names)))
+    parsed = rows.select("*", members.alias(*(_TOKEN + name for name in (*names, *tokens.EVIDENCE))))
+    return parsed.withColumn("is_object", tokens.was_object(text, *map(member, tokens.EVIDENCE)))
 
 
 def without_members(rows: DataFrame) -> DataFrame:
@@ -69,27 +68,33 @@ def parse_and_validate(messages: DataFrame, column: str) -> DataFrame:
 
 
 def _bind(messages: DataFrame, column: str) -> DataFrame:
+    converted = {name: _time(name) for name in TIME_FIELDS} | {n: _money(n) for n in MONEY_FIELDS}
     parsed = with_members(messages, column, EVENT)
-    typed = evaluate_once(parsed, {_TYPED + name: _typed(name) for name in EVENT})
-    fails = ~F.col("is_object") | any_of(_is_unreadable(name) for name in EVENT)
+    typed = evaluate_once(parsed, {_TYPED + name: value for name, value in converted.items()})
+
+    values, unreadable = {}, [~F.col("is_object")]
+    for name in EVENT:
+        token = member(name)
+        if name in converted:
+            values[name] = F.col(_TYPED + name)
+            unreadable.append(values[name].isNull() & ~tokens.is_missing(token))
+        else:
+            values[name] = tokens.text_of(token)
+            unreadable.append(tokens.is_nested(token))
+
     is_json_null = F.isnull(column) | matches(F.col(column), r"[ \t\r\n]*null[ \t\r\n]*")
     reason = F.when(is_json_null, NO_EVENT).otherwise(UNPARSABLE)
-    judged = evaluate_once(typed, {"parse_error": F.when(fails, reason)})
-    fields = [f"IF(parse_error IS NULL, {_TYPED}{name}, NULL) AS {name}" for name in EVENT]
-    return judged.selectExpr(*parsed.columns, *fields, "parse_error")
+    judged = evaluate_once(typed, {"parse_error": F.when(any_of(unreadable), reason)})
+    is_parsed = F.isnull("parse_error")
+    fields = [F.when(is_parsed, value).alias(name) for name, value in values.items()]
+    return judged.select(*parsed.columns, *fields, "parse_error")
 
 
-def _typed(name: str) -> Column:
+def _time(name: str) -> Column:
     token = member(name)
-    if name in TIME_FIELDS:
-        return F.coalesce(parse_instant(tokens.string_of(token)), parse_epoch_seconds(token))
-    if name in MONEY_FIELDS:
-        written = F.coalesce(token, F.lit("0")) if name in AMOUNTS else token
-        return money.parse_money(tokens.text_of(written))
-    return tokens.text_of(token)
-
-
-def _is_unreadable(name: str) -> Column:
-    if name in TIME_FIELDS or name in MONEY_FIELDS:
-        return F.isnull(_TYPED + name) & ~tokens.is_missing(member(name))
-    return tokens.is_nested(member(name))
+    return F.coalesce(parse_instant(token), parse_epoch_seconds(tokens.unquoted(token)))
+
+
+def _money(name: str) -> Column:
+    token = F.coalesce(member(name), F.lit("0")) if name in AMOUNTS else member(name)
+    return money.parse_money(tokens.text_of(token))

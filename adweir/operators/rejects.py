@@ -9,7 +9,7 @@ from adweir.functions.times import seconds_between, utc_date
 from adweir.operators.admission import admitted_late_events
 from adweir.operators.components import connected_components
 from adweir.operators.dedup import CONVERSION_PREFIX, EVENT_PREFIX
-from adweir.operators.ordered import with_earlier_min
+from adweir.operators.ordered import min_of, with_earlier
 from adweir.operators.quality import union_all
 from adweir.operators.skew import first_rows, rows_of_repeated_keys, salted_join
 from adweir.schemas import AMOUNTS, EVENT, MONEY_TOTAL
@@ -143,8 +143,8 @@ def duplicate_clusters(valid: DataFrame) -> DataFrame:
     columns = ["arrival_seq", "event_id", "conversion_id", "revenue"]
     reports = materialize(valid.where(is_type("conversion")).select(*columns))
     claims = reports.select("arrival_seq", F.explode(_both_keys()).alias("key"))
-    linked = with_earlier_min(
-        claims, {"first": F.col("arrival_seq")}, by=["key"], order=["arrival_seq"]
+    linked = with_earlier(
+        claims, {"first": min_of("arrival_seq")}, by=["key"], order=["arrival_seq"]
     )
     clusters = connected_components(linked.select("arrival_seq", "first"))
     first_revenue = F.min_by("revenue", "arrival_seq")

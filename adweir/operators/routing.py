@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from adweir.functions.measures import is_type, total
 from adweir.operators import dedup
 from adweir.operators.lateness import ALLOWED_DELAY, with_watermark
 from adweir.operators.skew import first_rows
+from adweir.operators.validation import is_valid
 from adweir.schemas import AMOUNTS
 from adweir.sources.workspace import materialize
 
@@ -33,13 +35,12 @@ class CleaningPolicy:
 class Memory:
     """What earlier input left behind: its newest event time in epoch microseconds, and its holds.
 
-    ``event_ids`` has the columns ``event_id`` and the clock; ``second_keys`` has ``second_key``
-    and the clock.
+    ``holds`` has a row per accepted event id: ``event_id``, the clock, and the ``second_key`` if
+    that was accepted too.
     """
 
     newest_event_time: int | None = None
-    event_ids: DataFrame | None = None
-    second_keys: DataFrame | None = None
+    holds: DataFrame | None = None
 
 
 def route_events(
@@ -53,26 +54,15 @@ def route_events(
     The tests run on a few narrow columns. Whole events are joined once, on their unique arrival,
     to the small share that was set aside.
     """
-    valid = events.where(F.size("errors") == 0).select(
-        *dict.fromkeys(["arrival_seq", "event_id", "event_time", policy.clock]),
-        dedup.second_key().alias("second_key"),
+    valid = with_watermark(
+        events, F.size("errors") == 0, policy.allowed_delay, memory.newest_event_time
     )
-    timed = materialize(with_watermark(valid, policy.allowed_delay, memory.newest_event_time))
-    punctual = timed.where(~F.col("is_late"))
-    by_event_id = dedup.find_duplicates(
-        punctual, "event_id", policy.event_retention, clock=policy.clock, held=memory.event_ids
-    )
-    by_second_key = dedup.find_duplicates(
-        punctual.join(by_event_id, "arrival_seq", "left_anti"),
-        "second_key",
-        policy.conversion_retention,
-        clock=policy.clock,
-        held=memory.second_keys,
-    )
-    duplicates = _reasons(by_event_id, "event_id", "event_id").unionByName(
-        _reasons(by_second_key, "conversion_id", "second_key")
-    )
-    late = timed.where("is_late").select("arrival_seq", "watermark_time")
+    missed = F.when(F.col("is_late"), F.col("watermark_time")).alias("watermark_time")
+    keys = ["event_id", dedup.second_key().alias("second_key")]
+    timed = materialize(valid.select("arrival_seq", *keys, policy.clock, missed))
+    late = timed.select("arrival_seq", "watermark_time").dropna()
+    punctual = timed.where(F.isnull("watermark_time")).drop("watermark_time")
+    duplicates = _duplicates(punctual, policy, memory.holds)
     set_aside = late.unionByName(duplicates, allowMissingColumns=True)
 
     is_invalid = F.size("errors") > 0
@@ -92,9 +82,16 @@ def on_route(routed: DataFrame, route: str) -> DataFrame:
     return routed.where(F.col("route") == route)
 
 
-def first_punctual_events(valid: DataFrame, delay: timedelta = ALLOWED_DELAY) -> DataFrame:
-    """The clean route alone when ids never expire, which needs no labels and no second pass."""
-    punctual = with_watermark(valid, delay).where(~F.col("is_late")).select(*valid.columns)
+def first_punctual_events(
+    events: DataFrame, *columns: str, delay: timedelta = ALLOWED_DELAY
+) -> DataFrame:
+    """The clean route alone when ids never expire, with its ids and the given ``columns``.
+
+    Without expiry and labels, deduplication is just two aggregations.
+    """
+    timed = with_watermark(events, is_valid(), delay)
+    ids = ["arrival_seq", "event_id", "event_type", "conversion_id"]
+    punctual = timed.where("NOT is_late").select(*ids, *columns)
     unique = first_rows(punctual, ["event_id"], "arrival_seq")
     conversions = first_rows(unique.where(is_type("conversion")), ["conversion_id"], "arrival_seq")
     return unique.where(~is_type("conversion")).unionByName(conversions)
@@ -108,8 +105,30 @@ def money_ledger(routed: DataFrame) -> DataFrame:
     )
 
 
-def _reasons(duplicates: DataFrame, key_type: str, key: str) -> DataFrame:
-    return duplicates.select(
+def _duplicates(punctual: DataFrame, policy: CleaningPolicy, holds: DataFrame | None) -> DataFrame:
+    """``arrival_seq``, key type and key value of the events that fail either test.
+
+    Other than conversions, only events whose id was accepted twice can share a second key. The
+    second test therefore sees a few percent of the rows.
+    """
+    judge = partial(dedup.judge_repeats, clock=policy.clock, held=holds)
+    by_event_id = judge(punctual, "event_id", policy.event_retention)
+
+    columns = ["arrival_seq", "second_key", policy.clock]
+    is_conversion = F.col("second_key").startswith(dedup.CONVERSION_PREFIX)
+    rejected, returned = by_event_id.where("is_duplicate"), by_event_id.where("NOT is_duplicate")
+    conversions = punctual.where(is_conversion).join(rejected, "arrival_seq", "left_anti")
+    accepted_twice = returned.select(F.inline(F.array(F.struct(*columns), "first"))).distinct()
+    rivals = conversions.select(*columns).union(accepted_twice.where(~is_conversion))
+    by_second_key = judge(materialize(rivals), "second_key", policy.conversion_retention)
+
+    return _reasons(by_event_id, "event_id", "event_id").union(
+        _reasons(by_second_key, "conversion_id", "second_key")
+    )
+
+
+def _reasons(repeats: DataFrame, key_type: str, key: str) -> DataFrame:
+    return repeats.where("is_duplicate").select(
         "arrival_seq",
         F.lit(key_type).alias("duplicate_key_type"),
         F.col(key).alias("duplicate_key_value"),

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from adweir.jobs import cleaning
 from adweir.operators import admission, dedup, lateness, metrics, routing
-from adweir.operators.validation import valid_events, with_errors
+from adweir.operators.validation import is_valid, with_errors
 from adweir.schemas import AMOUNTS, CAMPAIGN, DECODED_EVENT, SILVER
 from adweir.sources.tables import LOAD_ID, LoadedTable
 from adweir.sources.warehouse import Warehouse
-from adweir.sources.workspace import new_folder
+from adweir.sources.workspace import materialize, new_folder
 
 # A backfill sees history all at once, so it can afford to remember ids twice as long.
 BACKFILL_POLICY = routing.CleaningPolicy(timedelta(hours=48), timedelta(hours=336))
@@ -56,7 +56,8 @@ def dedup_conversion_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which events with an accepted event id repeat a conversion, or an id, within seven days."""
     events = _identified_events(spark, data_dir).withColumn("dedup_key", dedup.second_key())
     accepted = dedup.without_duplicates(events, "event_id", dedup.EVENT_RETENTION)
-    labelled = dedup.label_duplicates(accepted, "dedup_key", dedup.CONVERSION_RETENTION)
+    narrow = materialize(accepted.select("arrival_seq", "dedup_key", "ingestion_time"))
+    labelled = dedup.label_duplicates(narrow, "dedup_key", dedup.CONVERSION_RETENTION)
     return labelled.select("arrival_seq", "dedup_key", "is_duplicate", "kept_seq")
 
 
@@ -69,9 +70,9 @@ def clean_events_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_minutely_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minute metrics straight from the feed, without invalid, late and repeated events."""
-    needed = ["arrival_seq", "event_id", "event_type", "event_time", "conversion_id"]
-    valid = valid_events(_events(spark, data_dir)).select(*needed, *CAMPAIGN, *AMOUNTS)
-    return metrics.minutely_metrics(routing.first_punctual_events(valid)).drop("metric_date")
+    events = _events(spark, data_dir)
+    clean = routing.first_punctual_events(events, "event_time", *CAMPAIGN, *AMOUNTS)
+    return metrics.minutely_metrics(clean).drop("metric_date")
 
 
 def route_money_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +101,7 @@ def silver_insert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def watermark_delay_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events and money that each choice of allowed delay would set aside as late."""
-    return lateness.delay_sweep(valid_events(_events(spark, data_dir)), DELAYS_IN_MINUTES)
+    return lateness.delay_sweep(_events(spark, data_dir), is_valid(), DELAYS_IN_MINUTES)
 
 
 def dedup_retention_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

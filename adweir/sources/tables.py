@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from datetime import date
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from adweir.functions.times import utc_date
@@ -59,6 +59,12 @@ class Table:
         """All rows, or none if the table hasn't been written yet."""
         return self.read() if self.exists() else no_rows(self.spark, self._columns)
 
+    def is_between(self, since: Column, until: Column | None = None) -> Column:
+        """A test of the ``date_of`` timestamp, ends included, that also skips other dates' files."""
+        time, day = F.col(self.date_of), F.col(self.date_column)
+        is_since = (time >= since) & (day >= utc_date(since))
+        return is_since if until is None else is_since & (time <= until) & (day <= utc_date(until))
+
     @property
     def _partitions(self) -> Schema:
         return {self.date_column: "date"} if self.date_column else {}
@@ -70,11 +76,12 @@ class Table:
     def _arranged(self, rows: DataFrame) -> DataFrame:
         """Cast to the schema and gather each date into few files without overloading a task."""
         rows = conform(rows, self.schema)
+        if not self.date_column:
+            return rows
         if self.date_of:
             rows = rows.withColumn(self.date_column, utc_date(self.date_of))
-        dates = [self.date_column] if self.date_column else []
-        rows = rows.hint("rebalance", *dates)
-        return rows.sortWithinPartitions(*dates, *self.sort_by) if self.sort_by else rows
+        gathered = rows.hint("rebalance", self.date_column)
+        return gathered.sortWithinPartitions(self.date_column, *self.sort_by)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         writer = rows.write.format("parquet").partitionBy(*self._partitions)

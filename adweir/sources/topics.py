@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from adweir.operators.ordered import with_earlier_sum
+from adweir.operators.ordered import sum_of, with_earlier
 from adweir.schemas import MESSAGE, Schema, ddl
 from adweir.sources.files import Files
 from adweir.sources.tables import conform
@@ -102,8 +102,8 @@ class KafkaTopic:
         Each batch has its own range of 2^36 numbers, so a retry gives the same ones.
         """
         order = [F.unix_micros("kafka_timestamp"), "kafka_partition", "kafka_offset"]
-        ranked = with_earlier_sum(materialize(batch), {"arrival_seq": F.lit(1)}, order=order)
-        seq = F.col("arrival_seq") + (batch_number << 36)
+        ranked = with_earlier(materialize(batch), {"arrival_seq": sum_of(F.lit(1))}, order=order)
+        seq = F.coalesce("arrival_seq", F.lit(0)) + (batch_number << 36)
         return materialize(ranked.withColumn("arrival_seq", seq))
 
     def _settings(self, defaults: Mapping[str, str]) -> dict[str, str]:

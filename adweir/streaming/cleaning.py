@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from adweir.functions.times import micros, utc_date
+from adweir.functions.times import instant, shift
 from adweir.jobs.cleaning import route_writes
 from adweir.operators.dedup import second_key
 from adweir.operators.messages import with_event_message
@@ -48,7 +48,7 @@ def start_cleaning(
         (newest_before, _), held = concurrently(
             spark, [lambda: clock.advance(batch, valid), lambda: holds.still_held(batch, valid)]
         )
-        routed = materialize(route_events(events, policy, Memory(newest_before, *held)))
+        routed = materialize(route_events(events, policy, Memory(newest_before, held)))
         clean_messages = with_event_message(on_route(routed, "clean"))
         concurrently(
             spark,
@@ -70,18 +70,16 @@ class _Holds:
         self._table = LoadedTable(spark, f"{checkpoint}/holds", schema, "held_on", policy.clock)
         self._policy = policy
 
-    def still_held(self, batch: Batch, valid: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The holds on event ids and on second keys that can reject one of these events."""
+    def still_held(self, batch: Batch, valid: DataFrame) -> DataFrame | None:
+        """The holds that are recent enough to reject one of these events."""
+        if batch.number == 0:
+            return None
         policy, holds = self._policy, self._table.read_without(batch.load_id)
-        earliest = valid.agg(F.unix_micros(F.min(policy.clock))).first()[0]
-
-        def unexpired(retention: timedelta | None) -> DataFrame:
-            if retention is None:
-                return holds
-            since = F.timestamp_micros(F.lit(earliest).cast("bigint") - micros(retention))
-            return holds.where((F.col("held_on") >= utc_date(since)) & (F.col(policy.clock) > since))
-
-        return unexpired(policy.event_retention), unexpired(policy.conversion_retention)
+        retentions = (policy.event_retention, policy.conversion_retention)
+        if None in retentions:
+            return holds
+        (earliest,) = valid.agg(F.unix_micros(F.min(policy.clock))).first()
+        return holds.where(self._table.is_between(shift(instant(earliest), -max(retentions))))
 
     def record(self, batch: Batch, routed: DataFrame) -> None:
         """Clean events hold both keys. Events rejected for their second key hold their id."""

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from adweir.analytics.attribution import CLICK_WINDOW
 from adweir.functions.measures import is_type
-from adweir.functions.times import floor_to, micros, seconds_between, shift, utc_date
+from adweir.functions.times import floor_to, instant, seconds_between, shift
 from adweir.operators.skew import salted_join
 from adweir.schemas import SILVER
 from adweir.session import concurrently
@@ -63,7 +63,10 @@ def start_click_matching(
 
     def match(batch: Batch) -> None:
         new = materialize(batch.rows)
-        old = _within_reach(waiting.read_without(batch.load_id), new, window).select(*_WAITING)
+        time = F.unix_micros("event_time")
+        first, last = map(instant, new.agg(F.min(time), F.max(time)).first())
+        is_near = waiting.is_between(shift(first, -window), shift(last, window))
+        old = waiting.read_without(batch.load_id).where(is_near).select(*_WAITING)
         pairs = _pairs(new, new.union(old), window).union(_pairs(old, new, window))
         shown = new.where(is_type("impression")).withColumnRenamed("event_id", "impression_id")
         results = pairs.unionByName(shown, allowMissingColumns=True)
@@ -79,14 +82,6 @@ def start_click_matching(
     return start_stream(relevant, match, checkpoint, every)
 
 
-def _within_reach(waiting: DataFrame, new: DataFrame, window: timedelta) -> DataFrame:
-    time = F.unix_micros("event_time")
-    bounds = new.agg(F.min(time) - micros(window), F.max(time) + micros(window)).first()
-    since, until = (F.timestamp_micros(F.lit(bound).cast("bigint")) for bound in bounds)
-    on_dates = F.col("event_date").between(utc_date(since), utc_date(until))
-    return waiting.where(on_dates & F.col("event_time").between(since, until))
-
-
 def _pairs(shown: DataFrame, clicked: DataFrame, window: timedelta) -> DataFrame:
     """A click can only match impressions in its own time slot or the one before."""
     slot = floor_to("event_time", window)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from adweir.functions.measures import event_measures, summed_measures
+from adweir.functions.times import instant
 from adweir.operators import metrics
 from adweir.operators.lateness import ALLOWED_DELAY, minute_is_closed, with_newest_event_time
 from adweir.operators.messages import with_metric_message
@@ -55,8 +56,7 @@ def start_campaign_metrics(
         counted = _with_is_dropped(events, newest_before, delay).where("NOT is_dropped")
         parts = metrics.minute_totals(counted).unionByName(open_minutes.load(batch))
         totals = materialize(parts.groupBy(*metrics.MINUTE_KEY).agg(*summed_measures()))
-        newest_time = F.timestamp_micros(F.lit(newest).cast("bigint"))
-        is_closed = minute_is_closed(F.col("window_start"), newest_time, delay)
+        is_closed = minute_is_closed(F.col("window_start"), instant(newest), delay)
         closed = metrics.finish_minutes(totals.where(is_closed))
 
         writes = [
@@ -121,6 +121,7 @@ def start_minutely_upsert(
 
 
 def _with_is_dropped(events: DataFrame, newest_before: int | None, delay: timedelta) -> DataFrame:
-    scanned = with_newest_event_time(events, newest_before).select("*", metrics.event_minute())
+    minutes = events.select("*", metrics.event_minute())
+    scanned = with_newest_event_time(minutes, newest_before=newest_before)
     is_dropped = minute_is_closed(F.col("window_start"), F.col("newest_event_time"), delay)
     return scanned.withColumn("is_dropped", is_dropped)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from adweir.functions.measures import event_measures, summed_measures
-from adweir.functions.times import floor_to, micros, shift, utc_date
+from adweir.functions.times import floor_to, instant, shift
 from adweir.schemas import AMOUNTS, COUNTS, MONEY_TOTAL
 from adweir.sources.workspace import materialize
 from adweir.streaming.batches import Batch, UpsertTable, start_stream
@@ -53,10 +53,9 @@ def start_visits(
 
     def update(batch: Batch) -> None:
         fragments = materialize(_fragments(batch.rows, silence))
-        earliest = fragments.agg(F.unix_micros(F.min("first_event_time"))).first()[0]
-        since = F.timestamp_micros(F.lit(earliest).cast("bigint") - micros(silence))
+        (earliest,) = fragments.agg(F.unix_micros(F.min("first_event_time"))).first()
         # A visit's newer versions never end earlier, so this filter can't uncover an old one.
-        is_near = (F.col("last_date") >= utc_date(since)) & (F.col("last_event_time") >= since)
+        is_near = visits.versions.is_between(shift(instant(earliest), -silence))
         stored = current_visits(visits, visits.versions.read_without(batch.load_id).where(is_near))
         visits.upsert(batch, _changed_visits(fragments, stored, silence))
 

@@ -8,7 +8,7 @@ import pytest
 from adweir.functions.times import HOUR
 from adweir.operators import dedup
 from adweir.operators.routing import CleaningPolicy, first_punctual_events, on_route, route_events
-from adweir.operators.validation import valid_events, with_errors
+from adweir.operators.validation import with_errors
 from adweir.schemas import DECODED_EVENT
 from adweir.sources.warehouse import Warehouse
 from tests.support import at, event, frame, values
@@ -83,10 +83,10 @@ def test_the_shortcut_without_expiry_equals_full_routing(spark, odd_dir):
 
     routed = route_events(with_errors(events), CleaningPolicy(None, None))
 
-    shortcut = first_punctual_events(valid_events(events))
+    shortcut = first_punctual_events(events)
     assert values(shortcut, "arrival_seq") == values(on_route(routed, "clean"), "arrival_seq")
 
 
 def test_a_retention_must_be_positive(spark):
     with pytest.raises(ValueError, match="positive"):
-        dedup.find_duplicates(frame(spark, [event(1)], DECODED_EVENT), "event_id", timedelta(0))
+        dedup.label_duplicates(frame(spark, [event(1)], DECODED_EVENT), "event_id", timedelta(0))

@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from adweir.operators.components import connected_components
-from adweir.operators.ordered import with_earlier_max, with_earlier_min, with_earlier_sum
+from adweir.operators.ordered import max_of, min_of, sum_of, with_earlier
 from adweir.operators.skew import rows_of_repeated_keys, salted_join
 from tests.brute_force import grouped
 from tests.support import assert_same_rows, frame, values
@@ -48,17 +48,14 @@ def largest_task_share(rows):
 
 @pytest.mark.usefixtures("shuffles_only")
 @pytest.mark.parametrize("by", [[], ["key"]], ids=["whole table", "by key"])
-@pytest.mark.parametrize(
-    ("scan", "aggregate", "default"),
-    [(with_earlier_max, F.max, None), (with_earlier_min, F.min, None), (with_earlier_sum, F.sum, 0)],
-)
-def test_a_sliced_scan_equals_a_window(skewed, by, scan, aggregate, default):
+@pytest.mark.parametrize(("running", "aggregate"), [(max_of, F.max), (min_of, F.min), (sum_of, F.sum)])
+def test_a_sliced_scan_equals_a_window(skewed, by, running, aggregate):
     earlier = Window.partitionBy(*by).orderBy("instant", "id")
     window = aggregate("value").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
 
-    scanned = scan(skewed, {"result": F.col("value")}, by=by, order=["instant", "id"])
+    scanned = with_earlier(skewed, {"result": running("value")}, by=by, order=["instant", "id"])
 
-    assert_same_rows(scanned, skewed.withColumn("result", F.coalesce(window, F.lit(default))))
+    assert_same_rows(scanned, skewed.withColumn("result", window))
     assert largest_task_share(scanned) < 0.3
 
 
