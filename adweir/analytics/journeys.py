@@ -33,7 +33,7 @@ def journey_moves(events: DataFrame) -> DataFrame:
         order=[F.unix_micros("event_time"), "id"],
     )
     return (
-        steps.select("advertiser_id", F.col("previous.state").alias("source"), state.alias("target"))
+        steps.withColumns({"source": F.col("previous.state"), "target": state})
         .dropna(how="all", subset=["source", "target"])
         .groupBy("advertiser_id", "source", "target")
         .agg(F.count("*").alias("moves"))
@@ -54,7 +54,7 @@ def removal_effects(events: DataFrame) -> DataFrame:
             raise ValueError(f"{advertiser} has more than {MAX_PLACEMENTS} placements")
         # Null gets index -1, so the last row is the start and the last column is a conversion.
         counts = np.zeros((len(placements) + 1, len(placements) + 1), dtype="int64")
-        sources, targets = placements.get_indexer(moves.source), placements.get_indexer(moves.target)
+        sources, targets = map(placements.get_indexer, (moves.source, moves.target))
         counts[sources, targets] = moves.moves
         touches = counts[:, :-1].sum(axis=0)
         start = counts[-1, :-1] / counts[-1].sum()

@@ -117,10 +117,13 @@ def _clean(spark: SparkSession, args: Namespace) -> None:
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
-    """Clean a history of decoded events into the four silver tables."""
-    events = Table(spark, args.events, DECODED_EVENT).read()
+    """Clean a history of decoded events, or else all of bronze, into the four silver tables."""
     warehouse = Warehouse.at(spark, args.warehouse)
-    _show(cleaning.backfill(events, warehouse, args.load_id, _policy(args)).groupBy("route").count())
+    if args.events:
+        job, history = cleaning.backfill, Table(spark, args.events, DECODED_EVENT)
+    else:
+        job, history = cleaning.reprocess, warehouse.bronze
+    _show(job(history.read(), warehouse, args.load_id, _policy(args)).groupBy("route").count())
 
 
 def _metrics(spark: SparkSession, args: Namespace) -> None:
@@ -169,7 +172,7 @@ def _serve(spark: SparkSession, args: Namespace) -> None:
     login = {name: os.environ.get(f"JDBC_{name.upper()}") for name in ("user", "password")}
     database = Database(spark, args.url, {name: value for name, value in login.items() if value})
     warehouse, dates = Warehouse.at(spark, args.warehouse), args.date and [args.date]
-    print("new events:", serving.serve_events(warehouse.silver.read(), database, dates))
+    print("new events:", serving.serve_events(warehouse, database, dates))
     print("metric rows:", serving.serve_metrics(warehouse, database, dates))
 
 
@@ -207,8 +210,13 @@ def build_parser() -> ArgumentParser:
     add("collect", _collect, "landing archive quarantine raw-topic", "warehouse skip-recorded")
     add("dry-run", _dry_run, "landing")
     add("watch", _watch, "landing quarantine raw-topic file-log checkpoint", "every")
-    add("clean", _clean, "raw-topic clean-topic warehouse checkpoint", f"{retention} wall-clock every")
-    add("backfill", _backfill, "events warehouse load-id", retention)
+    add(
+        "clean",
+        _clean,
+        "raw-topic clean-topic warehouse checkpoint",
+        f"{retention} wall-clock every",
+    )
+    add("backfill", _backfill, "warehouse load-id", f"events {retention}")
     add(
         "metrics",
         _metrics,

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from adweir.operators.admission import new_events, screen_events
 from adweir.operators.lateness import with_watermark
+from adweir.operators.parsing import parse_and_validate
 from adweir.operators.routing import CleaningPolicy, on_route, route_events
 from adweir.operators.validation import is_valid, valid_events, with_errors
 from adweir.session import concurrently
@@ -26,9 +27,19 @@ def backfill(
 
     A rerun with the same ``load_id`` leaves the same tables.
     """
-    routed = materialize(route_events(with_errors(events), policy))
-    concurrently(warehouse.spark, route_writes(routed, warehouse, load_id))
-    return routed
+    return _clean(with_errors(events), warehouse, load_id, policy)
+
+
+def reprocess(
+    bronze: DataFrame,
+    warehouse: Warehouse,
+    load_id: str,
+    policy: CleaningPolicy = CleaningPolicy(),
+) -> DataFrame:
+    """Like :func:`backfill`, from the raw messages in bronze. It gives the stream's verdicts."""
+    messages = bronze.select(F.col("id").alias("arrival_seq"), "raw_payload")
+    events = materialize(parse_and_validate(messages, "raw_payload"))
+    return _clean(events, warehouse, load_id, policy)
 
 
 def route_writes(routed: DataFrame, warehouse: Warehouse, load_id: str) -> list[Callable[[], None]]:
@@ -50,7 +61,7 @@ def split_valid(
 ) -> DataFrame:
     """Store valid events unchanged and quarantine the others; returns all with their errors."""
     judged = with_errors(events)
-    rejected = _as_stored(judged.where(F.size("errors") > 0))
+    rejected = _as_stored(judged.where("NOT is_valid"))
     concurrently(
         events.sparkSession,
         [
@@ -86,6 +97,14 @@ def merge_events(
     )
 
 
+def _clean(
+    judged: DataFrame, warehouse: Warehouse, load_id: str, policy: CleaningPolicy
+) -> DataFrame:
+    routed = materialize(route_events(judged, policy))
+    concurrently(warehouse.spark, route_writes(routed, warehouse, load_id))
+    return routed
+
+
 def _as_stored(events: DataFrame) -> DataFrame:
     """Supply the silver tables' bookkeeping columns. Already decoded events have no payload."""
     now = F.current_timestamp()

@@ -121,7 +121,7 @@ def _positive_micros(retention: timedelta) -> int:
 
 
 def _repeats(rows: DataFrame, key: str, clock: str) -> DataFrame:
-    """Every row but a key's ``first``. ``is_newest`` marks a clock past all the key's earlier ones."""
+    """Every row but a key's ``first``. ``is_newest`` marks a clock past all earlier ones."""
     whole_row = F.struct("arrival_seq", *rows.drop("arrival_seq", key).columns)
     earlier = {"first": min_of(whole_row), "newest": max_of(clock)}
     scanned = with_earlier(rows, earlier, by=[key], order=["arrival_seq"])
@@ -149,7 +149,8 @@ def _later_holders(repeats: DataFrame, keys: list[str], clock: str, retention: C
         unfinished = chains.where("hold_end < unseen_below").select(*keys, "hold_end")
         if unfinished.isEmpty():
             return holders
-        resumed = salted_join(contenders.drop("hold_end"), unfinished, keys, spread_by="arrival_seq")
+        waiting = contenders.drop("hold_end")
+        resumed = salted_join(waiting, unfinished, keys, spread_by="arrival_seq")
         contenders = materialize(resumed.where("clock >= hold_end"))
 
 

@@ -67,24 +67,28 @@ def with_earlier(
     if where is not None:
         rows = rows.where(where)
     if not cuts:
-        whole_key = _earlier_rows(by, order)
-        return rows.withColumns({n: r.aggregate(r.value).over(whole_key) for n, r in columns.items()})
+        earlier = _earlier_rows(by, order)
+        return rows.withColumns({n: r.aggregate(r.value).over(earlier) for n, r in columns.items()})
 
     is_cut = key_hash.isin(list({cut[0] for cut in cuts}))
     sliced = _with_slice(rows, F.when(is_cut, place), cuts)
-    group = F.struct(*by, "_slice")
-    before_slice, within_slice = _earlier_rows(by, ["_slice"]), _earlier_rows([*by, "_slice"], order)
+    group = [*by, "_slice"]
+    before_slice, within_slice = _earlier_rows(by, ["_slice"]), _earlier_rows(group, order)
     totals, carries, results = [], [], {}
     for name, (value, aggregate, combine) in columns.items():
         totals.append(aggregate(value).alias(name))
         carries.append(aggregate(name).over(before_slice).alias(name))
         results[name] = combine(F.col("_carried")[name], aggregate(value).over(within_slice))
 
-    # One row per slice of a cut key: at most twice _MAX_SLICES, whatever the input's size.
-    slices = sliced.where(is_cut).groupBy(*by, "_slice").agg(*totals)
-    carried = F.broadcast(slices.select(group.alias("_group"), F.struct(*carries).alias("_carried")))
-    joined = sliced.join(carried, group == F.col("_group"), "left")
-    return joined.withColumns(results).drop("_slice", "_group", "_carried")
+    slices = sliced.where(is_cut).groupBy(*group).agg(*totals)
+    carried = slices.select(F.struct(*group).alias("_group"), F.struct(*carries).alias("_carried"))
+    return (
+        sliced.repartition(*group)
+        # One row per slice of a cut key: at most twice _MAX_SLICES, whatever the input's size.
+        .join(F.broadcast(carried), F.struct(*group) == F.col("_group"), "left")
+        .withColumns(results)
+        .drop("_slice", "_group", "_carried")
+    )
 
 
 def with_nearby_sums(

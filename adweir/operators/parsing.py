@@ -32,8 +32,8 @@ def evaluate_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
 def with_members(rows: DataFrame, column: str, names: Collection[str]) -> DataFrame:
     """Add a :func:`member` per name, and ``is_object``, without which they mean nothing."""
     text = F.col(column)
-    members = F.inline(F.array(tokens.read_object(text, names)))
-    parsed = rows.select("*", members.alias(*(_TOKEN + name for name in (*names, *tokens.EVIDENCE))))
+    aliases = [_TOKEN + name for name in (*names, *tokens.EVIDENCE)]
+    parsed = rows.select("*", F.inline(F.array(tokens.read_object(text, names))).alias(*aliases))
     return parsed.withColumn("is_object", tokens.was_object(text, *map(member, tokens.EVIDENCE)))
 
 
@@ -57,14 +57,14 @@ def parse_events(messages: DataFrame, column: str) -> DataFrame:
 
 
 def parse_and_validate(messages: DataFrame, column: str) -> DataFrame:
-    """Add the event fields and ``errors``: the parse error, or else every broken rule.
+    """Add the event fields, ``is_valid`` and ``errors``: the parse error or every broken rule.
 
     Signs are taken from the message, so a negative amount that rounds to 0 is still refused.
     """
     rules = event_rules(lambda name: money.is_negative(tokens.text_of(member(name))))
     errors = F.when(F.isnull("parse_error"), broken(rules)).otherwise(F.array("parse_error"))
     judged = evaluate_once(_bind(messages, column), {"errors": errors})
-    return without_members(judged).drop("parse_error")
+    return without_members(judged).drop("parse_error").withColumn("is_valid", F.size("errors") == 0)
 
 
 def _bind(messages: DataFrame, column: str) -> DataFrame:

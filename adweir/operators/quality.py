@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from adweir.functions.measures import RATES, is_type, rates, summed_measures
 from adweir.functions.rules import any_of
-from adweir.operators.metrics import MINUTE_KEY, current_rows
+from adweir.operators.metrics import MINUTE_KEY
 from adweir.schemas import AMOUNTS, EVENT_TYPES, IDENTITY_FIELDS, MEASURES, MONEY_TOTAL
 from adweir.sources.warehouse import STORED_NAMES, Warehouse
 
@@ -89,21 +89,22 @@ def wrong_rates(tables: Mapping[str, DataFrame]) -> DataFrame:
     return compared.where(F.isnan(error) | (error > RATE_TOLERANCE))
 
 
-def reconcile(minutely: DataFrame, marts: Mapping[str, DataFrame]) -> DataFrame:
+def reconcile(base: DataFrame, marts: Mapping[str, DataFrame]) -> DataFrame:
     """The dates and advertisers whose totals in a mart differ from those in the grain below.
 
-    ``marts`` go from fine to coarse. The ``status`` is ``missing`` if only the grain below has
-    rows, ``orphan`` if only the mart has, and else ``different``. Each table is read once.
+    All frames hold current rows; ``marts`` go from the one above ``base`` to the coarsest. The
+    ``status`` is ``missing`` if only the grain below has rows, ``orphan`` if only the mart has, and
+    else ``different``. Each table is read once.
     """
     keys, names = ("metric_date", "advertiser_id"), list(marts)
     grains = []
-    for rows, own, above in zip([minutely, *marts.values()], [None, *names], [*names, None]):
+    for rows, own, above in zip([base, *marts.values()], [None, *names], [*names, None]):
         roles = [
             F.struct(F.lit(mart).alias("mart"), F.lit(is_mart).alias("is_mart"))
             for mart, is_mart in ((own, True), (above, False))
             if mart
         ]
-        totals = current_rows(rows, *MEASURES).groupBy(*keys).agg(*summed_measures())
+        totals = rows.groupBy(*keys).agg(*summed_measures())
         grains.append(totals.select("*", F.inline(F.array(*roles))))
 
     is_mart = F.col("is_mart")

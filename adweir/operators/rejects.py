@@ -10,8 +10,11 @@ from adweir.operators.admission import admitted_late_events
 from adweir.operators.components import connected_components
 from adweir.operators.dedup import CONVERSION_PREFIX, EVENT_PREFIX
 from adweir.operators.ordered import min_of, with_earlier
+from adweir.operators.parsing import parse_and_validate
+from adweir.operators.payloads import accepted_events, normalize
 from adweir.operators.quality import union_all
-from adweir.operators.skew import first_rows, rows_of_repeated_keys, salted_join
+from adweir.operators.skew import absent_from, first_rows, rows_of_repeated_keys, salted_join
+from adweir.operators.validation import valid_events
 from adweir.schemas import AMOUNTS, EVENT, MONEY_TOTAL
 from adweir.sources.workspace import materialize
 
@@ -39,6 +42,22 @@ def invalid_reasons(invalid: DataFrame) -> DataFrame:
     return with_totals.withColumn("share", ratio("events", "count")).drop("count")
 
 
+def recoverable_events(bronze: DataFrame, silver: DataFrame) -> DataFrame:
+    """The events that cleaning loses as invalid but that the producers' format can still read.
+
+    An example is a message whose time lacks an offset. Once normalized, an event must pass the
+    cleaning rules, and no stored event, valid message or earlier recovery may have its event id.
+    """
+    judged = parse_and_validate(bronze.select("id", "raw_payload"), "raw_payload")
+    if_rejected = F.when(~F.col("is_valid"), F.col("raw_payload")).alias("rejected")
+    messages = materialize(judged.select("id", "event_id", if_rejected))
+    normalized = normalize(messages.select("id", "rejected").dropna(), "rejected")
+    events = valid_events(accepted_events(normalized)).select("id", *EVENT)
+    taken = silver.select("event_id").union(messages.where("rejected IS NULL").select("event_id"))
+    firsts = materialize(first_rows(events, ["event_id"], "id"))
+    return absent_from(firsts, taken, "event_id").select("id", *EVENT)
+
+
 def route_health(
     clean: DataFrame, invalid: DataFrame, duplicate: DataFrame, late: DataFrame
 ) -> DataFrame:

@@ -46,7 +46,7 @@ class Memory:
 def route_events(
     events: DataFrame, policy: CleaningPolicy = CleaningPolicy(), memory: Memory = Memory()
 ) -> DataFrame:
-    """Add the :data:`VERDICT` columns to events that have ``arrival_seq`` and ``errors``.
+    """Add the :data:`VERDICT` columns to events with ``arrival_seq``, ``is_valid`` and ``errors``.
 
     Only valid events move the watermark, and only punctual ones use up an id. An event rejected
     for its second key has still used up its event id. Columns of other routes are null.
@@ -54,9 +54,8 @@ def route_events(
     The tests run on a few narrow columns. Whole events are joined once, on their unique arrival,
     to the small share that was set aside.
     """
-    valid = with_watermark(
-        events, F.size("errors") == 0, policy.allowed_delay, memory.newest_event_time
-    )
+    passes = F.col("is_valid")
+    valid = with_watermark(events, passes, policy.allowed_delay, memory.newest_event_time)
     missed = F.when(F.col("is_late"), F.col("watermark_time")).alias("watermark_time")
     keys = ["event_id", dedup.second_key().alias("second_key")]
     timed = materialize(valid.select("arrival_seq", *keys, policy.clock, missed))
@@ -65,15 +64,14 @@ def route_events(
     duplicates = _duplicates(punctual, policy, memory.holds)
     set_aside = late.unionByName(duplicates, allowMissingColumns=True)
 
-    is_invalid = F.size("errors") > 0
     route = (
-        F.when(is_invalid, "invalid")
+        F.when(~passes, "invalid")
         .when(F.isnotnull("watermark_time"), "late")
         .when(F.isnotnull("duplicate_key_type"), "duplicate")
         .otherwise("clean")
     )
     return events.join(set_aside, "arrival_seq", "left").withColumns(
-        {"route": route, "errors": F.when(is_invalid, F.col("errors"))}
+        {"route": route, "errors": F.when(~passes, F.col("errors"))}
     )
 
 

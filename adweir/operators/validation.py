@@ -54,5 +54,7 @@ def valid_events(events: DataFrame) -> DataFrame:
 
 
 def with_errors(events: DataFrame) -> DataFrame:
-    """Add ``errors``, the messages of all rules an event breaks; empty if it is valid."""
-    return events.withColumn("errors", broken(event_rules()))
+    """Add ``is_valid`` and ``errors``, the messages of all rules that an event breaks."""
+    rules = event_rules()
+    errors = F.when(F.col("is_valid"), F.array()).otherwise(broken(rules))
+    return events.withColumn("is_valid", ~any_of(rules.values())).withColumn("errors", errors)

@@ -2,8 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from adweir.functions.measures import event_measures
+from adweir.functions.times import utc_date
 from adweir.operators import quality, rejects
+from adweir.operators.metrics import current_rows
 from adweir.operators.validation import valid_events
+from adweir.schemas import MEASURES
+from adweir.sources.tables import Table
 from adweir.sources.warehouse import MARTS, Warehouse
 
 
@@ -34,8 +39,16 @@ def metric_rate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dates and advertisers for which a mart disagrees with the grain below it."""
     source = Warehouse.at(spark, data_dir)
-    marts = {name: getattr(source, name).read() for name in MARTS}
-    return quality.reconcile(source.minutely.read(), marts)
+    marts = {name: _current(getattr(source, name)) for name in MARTS}
+    return quality.reconcile(_current(source.minutely), marts)
+
+
+def minutely_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dates and advertisers for which the minutely table disagrees with the clean events."""
+    source = Warehouse.at(spark, data_dir)
+    day = utc_date("event_time").alias("metric_date")
+    from_events = source.silver.read().groupBy(day, "advertiser_id").agg(*event_measures())
+    return quality.reconcile(from_events, {"minutely": _current(source.minutely)}).drop("mart")
 
 
 def invalid_reason_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,6 +56,12 @@ def invalid_reason_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejects.invalid_reasons(Warehouse.at(spark, data_dir).invalid.read())
 
 
+def recoverable_invalid_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected messages that the producers' format can still turn into valid, unstored events."""
+    source = Warehouse.at(spark, data_dir)
+    return rejects.recoverable_events(source.bronze.read(), source.silver.read())
+
+
 def route_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day and advertiser, how many events were clean, invalid, duplicate or late."""
     tables = Warehouse.at(spark, data_dir).read_named("silver", "invalid", "duplicate", "late")
@@ -69,3 +88,7 @@ def duplicate_originals(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of conversion reports linked by shared ids, and the revenue they would overcount."""
     return rejects.duplicate_clusters(valid_events(Warehouse.at(spark, data_dir).decoded.read()))
+
+
+def _current(table: Table) -> DataFrame:
+    return current_rows(table.read(), *MEASURES)

@@ -1,5 +1,6 @@
 """The queries of :mod:`adweir.plans.audits` in DuckDB's SQL."""
 
+from adweir.plans.reports_sql import MINUTELY_METRICS
 from adweir.plans.shared_sql import (
     CURRENT_ADVERTISER_DAYS,
     CURRENT_DAYS,
@@ -15,7 +16,8 @@ from adweir.plans.shared_sql import (
 from adweir.schemas import EVENT
 
 _MINUTELY = "gold_campaign_metrics_minutely"
-_MARTS = ("gold_campaign_metrics_hourly", "gold_campaign_metrics_daily", "gold_advertiser_mart_daily")
+_DAILY_MARTS = ("gold_campaign_metrics_daily", "gold_advertiser_mart_daily")
+_MARTS = ("gold_campaign_metrics_hourly", *_DAILY_MARTS)
 _ROUTED = ("silver_invalid_events", "silver_duplicate_events", "silver_late_events")
 _CONTENT = [name for name in EVENT if name not in ("event_id", "ingestion_time")]
 _NEGATIVE_RATES = "least(ctr, cvr, roas) < 0"
@@ -71,8 +73,8 @@ EVENT_QUALITY_REPORT = " UNION ALL ".join(
 )
 
 METRIC_QUALITY_REPORT = " UNION ALL ".join(
-    [_check(_MINUTELY, name, f"WHERE {test}", "violations") for name, test in _MINUTE_CHECKS.items()]
-    + [_check(mart, "negative_rates", f"WHERE {_NEGATIVE_RATES}", "n") for mart in _MARTS[1:]]
+    [_check(_MINUTELY, key, f"WHERE {test}", "violations") for key, test in _MINUTE_CHECKS.items()]
+    + [_check(mart, "negative_rates", f"WHERE {_NEGATIVE_RATES}", "n") for mart in _DAILY_MARTS]
 )
 
 TABLE_ROW_COUNTS = " UNION ALL ".join(
@@ -103,6 +105,10 @@ MART_RECONCILIATION = " UNION ALL ".join(
     ]
 )
 
+MINUTELY_RECONCILIATION = f"""
+SELECT * EXCLUDE (mart) FROM ({_mismatches("minutely", CURRENT_MINUTES, f"({MINUTELY_METRICS})")})
+"""
+
 INVALID_REASON_REPORT = f"""
 WITH rejected AS (
     SELECT {utc_date("processed_at")} AS processed_date, campaign_id,

@@ -24,7 +24,7 @@ def validate_events(spark: SparkSession, data_dir: str) -> DataFrame:
     valid = LoadedTable(spark, new_folder(spark, "valid-events"), DECODED_EVENT)
     invalid = Warehouse.empty(spark).invalid
     judged = cleaning.split_valid(_events(spark, data_dir), valid, invalid, "validation")
-    return judged.select("arrival_seq", (F.size("errors") == 0).alias("is_valid"), "errors")
+    return judged.select("arrival_seq", "is_valid", "errors")
 
 
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,6 +68,13 @@ def clean_events_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return routed.select("arrival_seq", "event_id", *routing.VERDICT)
 
 
+def reprocess_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw message's route, after rebuilding the four silver tables from bronze in one run."""
+    bronze = Warehouse.at(spark, data_dir).bronze.read()
+    routed = cleaning.reprocess(bronze, Warehouse.empty(spark), "reprocessed")
+    return routed.select(F.col("arrival_seq").alias("id"), "event_id", *routing.VERDICT)
+
+
 def clean_minutely_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minute metrics straight from the feed, without invalid, late and repeated events."""
     events = _events(spark, data_dir)

@@ -52,7 +52,8 @@ def _labelled(name: str, source: str, key: str, hours: int | str) -> str:
     """Common table expressions that give ``source`` a ``kept_seq``, one accepted row at a time."""
     return f"""
     {name}_holders(key, seq, clock) AS (
-        SELECT {key}, min(arrival_seq), arg_min(ingestion_time, arrival_seq) FROM {source} GROUP BY 1
+        SELECT {key}, min(arrival_seq), arg_min(ingestion_time, arrival_seq)
+        FROM {source} GROUP BY 1
         UNION ALL
         SELECT key, min(arrival_seq), arg_min(ingestion_time, arrival_seq)
         FROM {name}_holders JOIN {source} ON key = {key}
@@ -114,7 +115,8 @@ WHERE is_broken
 """
 
 DELAYED_EVENTS = f"""
-SELECT arrival_seq, event_id, campaign_id, {seconds("event_time", "ingestion_time")} AS delay_seconds
+SELECT arrival_seq, event_id, campaign_id,
+       {seconds("event_time", "ingestion_time")} AS delay_seconds
 FROM ad_events WHERE delay_seconds > 600
 """
 

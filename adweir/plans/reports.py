@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from adweir.jobs import maintenance, reports
 from adweir.operators import metrics, summaries
 from adweir.operators.quality import union_all
-from adweir.schemas import CAMPAIGN, METRICS, VERSION
-from adweir.sources.tables import LOAD_ID
+from adweir.schemas import CAMPAIGN, METRICS, VERSION, WINDOW_METRICS
+from adweir.sources.tables import LOAD_ID, Table
 from adweir.sources.topics import CLEAN_TOPIC, METRICS_TOPIC, FolderTopic
 from adweir.sources.warehouse import MARTS, Warehouse
 from adweir.sources.workspace import new_folder
@@ -29,23 +29,22 @@ def compact_minutely_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The minutely table, compacted to its current rows."""
     compacted = Warehouse.empty(spark).minutely
     maintenance.compact_minutes(_minutely(spark, data_dir), compacted)
-    return compacted.read().select("insert_seq", *(n for n in compacted.schema if n != "insert_seq"))
+    return compacted.read().select("insert_seq", "metric_date", *WINDOW_METRICS, "updated_at")
 
 
 def hourly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly campaign mart, built for every date from the minutely table."""
-    return _built("hourly", _minutely(spark, data_dir), metrics.hourly_metrics)
+    return _built("hourly", Warehouse.at(spark, data_dir).minutely, metrics.hourly_metrics)
 
 
 def daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily campaign mart, built for every date from the hourly mart."""
-    return _built("daily", Warehouse.at(spark, data_dir).hourly.read(), metrics.daily_metrics)
+    return _built("daily", Warehouse.at(spark, data_dir).hourly, metrics.daily_metrics)
 
 
 def advertiser_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily advertiser mart, built for every date from the daily campaign mart."""
-    daily = Warehouse.at(spark, data_dir).daily.read()
-    return _built("advertiser", daily, metrics.advertiser_metrics)
+    return _built("advertiser", Warehouse.at(spark, data_dir).daily, metrics.advertiser_metrics)
 
 
 def daily_report_rebuild(
@@ -112,7 +111,7 @@ def _minutely(spark: SparkSession, data_dir: str) -> DataFrame:
     return Warehouse.at(spark, data_dir).minutely.read()
 
 
-def _built(name: str, source: DataFrame, rollup: reports.Rollup) -> DataFrame:
-    mart = getattr(Warehouse.empty(source.sparkSession), name)
+def _built(name: str, source: Table, rollup: reports.Rollup) -> DataFrame:
+    mart = getattr(Warehouse.empty(source.spark), name)
     reports.build_mart(source, rollup, mart)
     return mart.read().drop(*VERSION)

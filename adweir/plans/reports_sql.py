@@ -72,7 +72,8 @@ FROM (
 """
 
 REFRESH_STALE_REPORTS = f"""
-WITH changed AS (SELECT metric_date, max(updated_at) t FROM gold_campaign_metrics_minutely GROUP BY 1),
+WITH
+changed AS (SELECT metric_date, max(updated_at) t FROM gold_campaign_metrics_minutely GROUP BY 1),
 built AS (SELECT metric_date, max(updated_at) t FROM gold_campaign_metrics_daily GROUP BY 1)
 SELECT metric_date, campaign_id, advertiser_id,
        CASE WHEN built.t IS NULL THEN 'missing' ELSE 'outdated' END AS reason, {summed_metrics()}

@@ -23,7 +23,7 @@ def serving_database_load(spark: SparkSession, data_dir: str) -> DataFrame:
     url = spark.conf.get(URL_SETTING, None)
     database = Database(spark, url) if url else in_process_database(spark)
     source = Warehouse.at(spark, data_dir)
-    serve_events(source.silver.read(), database)
+    serve_events(source, database)
     tables = [STORED_NAMES["silver"], *serve_metrics(source, database)]
     totals = union_all(
         database.query(

@@ -28,6 +28,11 @@ class Files:
         """The sorted names of the folders directly in a folder; none if it doesn't exist."""
         return sorted(e.getPath().getName() for e in self._entries(folder) if e.isDirectory())
 
+    def matching(self, pattern: str) -> list[str]:
+        """The paths that match a glob pattern."""
+        system, location = self._locate(pattern)
+        return [entry.getPath().toString() for entry in system.globStatus(location) or ()]
+
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder within one file system, never onto an existing path."""
         system, location = self._locate(source)

@@ -1,5 +1,6 @@
 """Partitioned folder tables with declared schemas and repeatable writes."""
 
+import re
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
@@ -59,8 +60,19 @@ class Table:
         """All rows, or none if the table hasn't been written yet."""
         return self.read() if self.exists() else no_rows(self.spark, self._columns)
 
+    def read_dates(self, dates: Collection[date] | None) -> DataFrame:
+        """The rows of some dates, or all for ``None``. Other dates' files aren't opened."""
+        if dates is None:
+            return self.read()
+        day, wanted = F.col(self.date_column), list(dates)
+        if not self.date_of:
+            return self.read().where(day.isin(wanted))
+        # Files that were imported as they are lie outside the date folders.
+        in_folders = self.read().where(day.isNull() | day.isin(wanted))
+        return in_folders.where(utc_date(self.date_of).isin(wanted))
+
     def is_between(self, since: Column, until: Column | None = None) -> Column:
-        """A test of the ``date_of`` timestamp, ends included, that also skips other dates' files."""
+        """Test the ``date_of`` timestamp, ends included, and skip other dates' files."""
         time, day = F.col(self.date_of), F.col(self.date_column)
         is_since = (time >= since) & (day >= utc_date(since))
         return is_since if until is None else is_since & (time <= until) & (day <= utc_date(until))
@@ -85,7 +97,11 @@ class Table:
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         writer = rows.write.format("parquet").partitionBy(*self._partitions)
-        return writer.options(partitionOverwriteMode="dynamic", timeZone="UTC")
+        return writer.option("partitionOverwriteMode", "dynamic")
+
+    def _write_nothing(self, partition: str) -> None:
+        nothing = no_rows(self.spark, self.schema).drop(*self._partitions)
+        nothing.write.parquet(partition, mode="overwrite")
 
 
 class DatedTable(Table):
@@ -101,9 +117,8 @@ class DatedTable(Table):
         arranged = self._arranged(rows)
         observed = arranged.observe(written, F.collect_set(self.date_column).alias("dates"))
         self._writer(observed).save(self.path, mode="overwrite")
-        nothing = no_rows(self.spark, self.schema).drop(self.date_column).write
         for day in set(dates).difference(written.get["dates"]):
-            nothing.parquet(f"{self.path}/{self.date_column}={day.isoformat()}", mode="overwrite")
+            self._write_nothing(f"{self.path}/{self.date_column}={day.isoformat()}")
 
 
 class LoadedTable(Table):
@@ -114,7 +129,12 @@ class LoadedTable(Table):
     """
 
     def write_load(self, rows: DataFrame, load_id: str) -> None:
-        """Store the rows of one load."""
+        """Store the rows of one load, in place of all that was stored under its name before."""
+        if not re.fullmatch(r"[\w.-]+", load_id, re.ASCII):
+            raise ValueError(f"a load id takes letters, digits, '_', '.' and '-', not {load_id!r}")
+        any_date = f"{self.date_column}=*/" if self.date_column else ""
+        for partition in Files(self.spark).matching(f"{self.path}/{any_date}{LOAD_ID}={load_id}"):
+            self._write_nothing(partition)
         labelled = self._arranged(rows).withColumn(LOAD_ID, F.lit(load_id))
         self._writer(labelled).save(self.path, mode="overwrite")
 

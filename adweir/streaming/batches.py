@@ -89,7 +89,8 @@ class UpsertTable:
 
     def upsert(self, batch: Batch, rows: DataFrame) -> None:
         """Write the newest state of some keys."""
-        self.versions.write_load(rows.withColumn("batch_number", F.lit(batch.number)), batch.load_id)
+        numbered = rows.withColumn("batch_number", F.lit(batch.number))
+        self.versions.write_load(numbered, batch.load_id)
 
     def current(self, versions: DataFrame | None = None) -> DataFrame:
         """The newest state of each key, among the given versions or else all."""

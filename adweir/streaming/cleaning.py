@@ -44,7 +44,7 @@ def start_cleaning(
 
     def clean(batch: Batch) -> None:
         events = source.in_arrival_order(batch.rows, batch.number)
-        valid = events.where(F.size("errors") == 0)
+        valid = events.where("is_valid")
         (newest_before, _), held = concurrently(
             spark, [lambda: clock.advance(batch, valid), lambda: holds.still_held(batch, valid)]
         )

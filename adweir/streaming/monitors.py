@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from adweir.functions.measures import event_measures, metric_columns, ratio
 from adweir.functions.times import HOUR, floor_to
-from adweir.jobs.reports import dates_of, on_dates
+from adweir.jobs.reports import dates_of
 from adweir.operators import metrics
 from adweir.operators.lateness import ALLOWED_DELAY, logging_delay
 from adweir.operators.validation import is_valid
@@ -94,7 +94,7 @@ def start_advertiser_mart(
         seen.write_load(batch.rows, batch.load_id)
         keys = ["metric_date", "advertiser_id"]
         touched = materialize(seen.read_load(batch.load_id).select(*keys).distinct())
-        minutes = on_dates(seen.read(), dates_of(touched)).join(touched, keys, "left_semi")
+        minutes = seen.read_dates(dates_of(touched)).join(touched, keys, "left_semi")
         mart.append(metrics.as_new_versions(metrics.advertiser_metrics(minutes)))
 
     return start_stream(versions, update, checkpoint, every)

@@ -108,6 +108,19 @@ def payload_errors(members):
     return errors + _money_errors(given, "conversion_value")
 
 
+def normalize(text):
+    """The typed event of a payload in the producers' format; else ``None``."""
+    members = load(text)
+    if not isinstance(members, dict) or payload_errors(members):
+        return None
+    event = {name: None if members.get(name) == "" else members.get(name) for name in EVENT}
+    try:
+        money = {name: rounded(Decimal(event[name])) for name in MONEY_FIELDS if event[name]}
+    except ValueError:
+        return None
+    return event | money | {name: iso_datetime(event[name]) for name in TIME_FIELDS}
+
+
 def route(events, event_hours=24, conversion_hours=168):
     """Yield each event, given in arrival order with its ``errors``, together with its verdict."""
     newest, held_until = None, {}
@@ -128,7 +141,8 @@ def route(events, event_hours=24, conversion_hours=168):
                 ("conversion_id", second(**event), conversion_hours),
             ):
                 if (kind, key) in held_until and event["ingestion_time"] < held_until[kind, key]:
-                    verdict.update(route="duplicate", duplicate_key_type=kind, duplicate_key_value=key)
+                    verdict["route"] = "duplicate"
+                    verdict |= {"duplicate_key_type": kind, "duplicate_key_value": key}
                     break
                 held_until[kind, key] = event["ingestion_time"] + timedelta(hours=hours)
         newest = max(newest or time, time)
@@ -193,7 +207,7 @@ def _field(name, value):
 def _is_blank(value):
     if not isinstance(value, str):
         return value is None
-    return all(char.isspace() and char not in "\x85\xa0  " for char in value)
+    return all(char.isspace() and char not in "\x85\xa0\u2007\u202f" for char in value)
 
 
 def _money_errors(given, name):

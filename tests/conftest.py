@@ -19,6 +19,9 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(home / "shared"),
         "spark.sql.warehouse.dir": str(home / "catalog"),
         "spark.ui.showConsoleProgress": "false",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.sql.ui.retainedExecutions": "10",
+        "spark.sql.artifact.isolation.enabled": "false",
     }
     session = session_builder("tests").master("local[*]").config(map=settings).getOrCreate()
     session.sparkContext.setLogLevel("OFF")

@@ -24,7 +24,7 @@ _FAULTS = {
     "event_type": [None, "", "view", "Click", " click"],
     "event_time": [None],
     "ingestion_time": [None],
-    "user_id": [None, "　"],
+    "user_id": [None, "\u3000"],
     "campaign_id": [None, ""],
     "ad_id": [None, "\x1c"],
     "advertiser_id": [None, " "],
@@ -63,8 +63,15 @@ _JSON_VALUES = {
         "false",
         '{"amount": 1}',
     ],
-    ("ad_id", "os"): ["17", '""', '" "', "null", r'"é\n"'],
-    ("extra", "Cost"): ['{"user_id": null, "x": [1, {"y": ":"}]}', '["a", ":1"]', "1.50", "true"],
+    ("ad_id", "os"): ["17", '""', '" "', "null", r'"\u00e9\n"'],
+    ("extra", "Cost", "", "é:", 'a"'): [
+        '{"user_id": null, "x": [1, {"y": ":"}]}',
+        '["a", ":1"]',
+        '"[text]"',
+        "1.50",
+        "true",
+        "null",
+    ],
 }
 _BROKEN_TEXTS = ["null", " null ", "12", '"text"', "{}", "[]", "plain text", "{'user_id': 'u1'}"]
 
@@ -113,8 +120,8 @@ def _skewed(random, prefix, values):
 
 def _campaign(random):
     """Two of the pairs would collide if their ids were joined with a bar."""
-    pair = random.choice([("c1", "a1")] * 3 + [("c1", "a2"), ("C1", "a1"), ("c|x", "a"), ("c", "x|a")])
-    return dict(zip(schemas.CAMPAIGN, pair))
+    pairs = [("c1", "a1")] * 3 + [("c1", "a2"), ("C1", "a1"), ("c|x", "a"), ("c", "x|a")]
+    return dict(zip(schemas.CAMPAIGN, random.choice(pairs)))
 
 
 def _events(random, count):
@@ -124,6 +131,7 @@ def _events(random, count):
         seq += random.choice([1, 1, 2, 10**11])
         kind = random.choice(["impression", "impression", "click", "click", "conversion"])
         has_conversion_id = kind == "conversion" or random.random() < 0.03
+        claims = [None, "", "e-1"] + [earlier["event_id"] for earlier in rows[-9:]]
         row = event(
             seq,
             kind,
@@ -136,7 +144,7 @@ def _events(random, count):
             cost=random.choice(_AMOUNTS),
             revenue=random.choice(_AMOUNTS),
             conversion_id=_skewed(random, "e", count // 3) if has_conversion_id else None,
-            attributed_click_id=random.choice([None, "", "e-1"] + [r["event_id"] for r in rows[-9:]]),
+            attributed_click_id=random.choice(claims),
             **{name: random.choice(_LABELS) for name in schemas.DIMENSIONS},
             **_campaign(random),
         )
@@ -176,10 +184,11 @@ def _bronze_row(random, row):
 
 
 def _rejected(random, row):
+    reasons, prefixes = [None, "first", "First", "second"], ["e", "event:e", "conversion:e"]
     return row | {
-        "validation_errors": random.choices([None, "first", "First", "second"], k=random.randrange(4)),
+        "validation_errors": random.choices(reasons, k=random.randrange(4)),
         "duplicate_key_type": random.choice(["event_id", "conversion_id", "other"]),
-        "duplicate_key_value": _skewed(random, random.choice(["e", "event:e", "conversion:e"]), 300),
+        "duplicate_key_value": _skewed(random, random.choice(prefixes), 300),
         "detected_at": row["processed_at"],
     }
 

@@ -107,9 +107,9 @@ def test_audience_overlap_beyond_the_size_of_a_sketch(spark):
         "string(id div 2 + id % 2 * 200000) AS user_id",
     )
 
-    ((combined, shared),) = values(sketches.audience_overlap(events), "combined_users", "shared_users")
+    (users,) = values(sketches.audience_overlap(events), "combined_users", "shared_users")
 
-    assert (combined, shared) == pytest.approx((700_000, 300_000), abs=14_000)
+    assert users == pytest.approx((700_000, 300_000), abs=14_000)
 
 
 def test_the_screen_misses_no_stored_id_and_suspects_few_others(spark, data_dir):
@@ -121,7 +121,8 @@ def test_the_screen_misses_no_stored_id_and_suspects_few_others(spark, data_dir)
     assert len(rows) == len(incoming)
     ids = {row["event_id"] for row in incoming}
     suspects = {row["event_id"] for row in rows if row["maybe_stored"]}
-    assert not {row["event_id"] for row in rows if not row["maybe_stored"]} & (stored_ids | suspects)
+    cleared = {row["event_id"] for row in rows if not row["maybe_stored"]}
+    assert cleared.isdisjoint(stored_ids | suspects)
     assert len(suspects - stored_ids) <= 0.02 * len(ids - stored_ids) + 5
 
 
@@ -151,7 +152,10 @@ def converted(clicks, events):
 
 @pytest.mark.parametrize(
     ("query", "kind", "labels_of"),
-    [(estimates.click_model, "impression", clicked), (estimates.conversion_model, "click", converted)],
+    [
+        (estimates.click_model, "impression", clicked),
+        (estimates.conversion_model, "click", converted),
+    ],
 )
 def test_response_models_against_the_placement_baseline(spark, data_dir, query, kind, labels_of):
     events = stored(data_dir, "silver_ad_events")

@@ -7,10 +7,10 @@ from pyspark.errors import StreamingQueryException
 
 from adweir.cli import main
 from adweir.jobs.end_to_end import logs_to_reports
-from adweir.operators.quality import reconcile
+from adweir.plans.audits import mart_reconciliation, minutely_reconciliation
 from adweir.schemas import DECODED_EVENT
 from adweir.sources.tables import DatedTable, LoadedTable
-from adweir.sources.warehouse import MARTS, Warehouse
+from adweir.sources.warehouse import Warehouse
 from adweir.streaming.batches import CarriedRows
 from tests.support import Crash, at, crash_after, event, frame, payload, values
 
@@ -42,15 +42,16 @@ def test_the_flow_survives_a_stop_in_each_stage_and_takes_new_files(spark, landi
     report = logs_to_reports(spark, landing, root)
 
     assert list(report.row_counts.values()) == [7, 4, 1, 1, 1, 3, 3, 2, 1]
-    assert [(row.campaign_id, row.impressions) for row in report.top_campaigns] == [("c1", 2), ("c2", 0)]
+    assert {row.campaign_id: row.impressions for row in report.top_campaigns} == {"c1": 2, "c2": 0}
 
     Path(landing, "second.jsonl").write_text(payload(event(8, time=at(hours=1))))
     assert len(logs_to_reports(spark, landing, root).rebuilt_dates) == 1
     assert logs_to_reports(spark, landing, root).rebuilt_dates == []
 
-    tables = Warehouse.at(spark, root)
-    assert values(tables.advertiser.read(), "campaign_count", "impressions", "roas") == [(2, 3, 1.8)]
-    assert reconcile(tables.minutely.read(), tables.read_named(*MARTS)).isEmpty()
+    mart = Warehouse.at(spark, root).advertiser.read()
+    assert values(mart, "campaign_count", "impressions", "roas") == [(2, 3, 1.8)]
+    assert minutely_reconciliation(spark, root).isEmpty()
+    assert mart_reconciliation(spark, root).isEmpty()
 
 
 def test_the_commands_chain_into_the_same_flow(spark, landing, tmp_path, capsys):
@@ -68,7 +69,7 @@ def test_the_commands_chain_into_the_same_flow(spark, landing, tmp_path, capsys)
         f"collect {collect} --archive ~/archive --raw-topic ~/raw --warehouse ~/w"
     )
     adweir("clean --raw-topic ~/raw --clean-topic ~/clean --warehouse ~/w --checkpoint ~/cleaning")
-    adweir("metrics --clean-topic ~/clean --metrics-topic ~/m --warehouse ~/w --checkpoint ~/counting")
+    adweir("metrics --clean-topic ~/clean --metrics-topic ~/m --warehouse ~/w --checkpoint ~/sums")
     adweir("report --warehouse ~/w --date 2026-05-19")
     assert values(tables.advertiser.read(), "impressions") == [1]
     adweir("replay-late --warehouse ~/w")

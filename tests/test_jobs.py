@@ -11,11 +11,22 @@ import pytest
 from adweir.functions.times import DAY
 from adweir.jobs import cleaning, maintenance, reports
 from adweir.operators.metrics import current_rows, minutely_metrics
+from adweir.operators.routing import CleaningPolicy
 from adweir.operators.summaries import campaign_summary
 from adweir.schemas import CAMPAIGN_WINDOWS, DECODED_EVENT, METRICS, SILVER
 from adweir.sources.tables import DatedTable, LoadedTable
 from adweir.sources.warehouse import MARTS, Warehouse
-from tests.support import START, Crash, assert_same_rows, at, crash_after, event, frame, minute, values
+from tests.support import (
+    START,
+    Crash,
+    assert_same_rows,
+    at,
+    crash_after,
+    event,
+    frame,
+    minute,
+    values,
+)
 
 TODAY, TOMORROW = START.date(), START.date() + DAY
 
@@ -69,6 +80,17 @@ def test_a_backfill_fills_four_tables_and_a_rerun_leaves_them(spark, warehouse):
         assert values(warehouse.late.read(), "watermark_time") == [at(seconds=-600.001)]
 
 
+def test_a_rerun_with_another_policy_leaves_nothing_of_the_first_run(spark, warehouse):
+    events = frame(spark, [event(1), event(2, time=at(days=-1))], DECODED_EVENT)
+    cleaning.backfill(events, warehouse, "history")
+
+    cleaning.backfill(events, warehouse, "history", CleaningPolicy(allowed_delay=DAY))
+    assert (warehouse.silver.read().count(), warehouse.late.read().count()) == (2, 0)
+
+    cleaning.backfill(events, warehouse, "history")
+    assert (warehouse.silver.read().count(), warehouse.late.read().count()) == (1, 1)
+
+
 def test_merging_adds_no_id_twice_and_reports_what_it_withholds(spark, warehouse, tmp_path):
     withheld = LoadedTable(spark, str(tmp_path / "withheld"), SILVER)
     stored = [event(1, "conversion")]
@@ -98,7 +120,8 @@ def test_splitting_keeps_valid_events_unchanged(spark, warehouse, tmp_path):
     cleaning.split_late(rows, warehouse.late, "load")
 
     assert_same_rows(valid.read().drop("load_id"), rows.where("arrival_seq != 2"))
-    assert values(warehouse.invalid.read(), "id", "validation_errors") == [(2, ["user_id is required"])]
+    quarantined = values(warehouse.invalid.read(), "id", "validation_errors")
+    assert quarantined == [(2, ["user_id is required"])]
     assert values(warehouse.late.read(), "event_id", "cost") == [("e3", 1)]
 
 
@@ -168,7 +191,8 @@ def test_replaying_late_events_twice_counts_them_once(spark, warehouse):
     events = [event(1), event(2, time=at(days=1)), event(3), event(4, event_id="e3")]
     events.append(event(5, event_id="e1"))
     cleaning.backfill(frame(spark, events, DECODED_EVENT), warehouse, "history")
-    add_minutes(warehouse, minute(START, impressions=1, updated_at=at(days=40_000), insert_seq=2**62))
+    stamped_ahead = minute(START, impressions=1, updated_at=at(days=40_000), insert_seq=2**62)
+    add_minutes(warehouse, stamped_ahead)
 
     for _ in range(2):
         corrected = reports.replay_late_events(warehouse)

@@ -75,8 +75,13 @@ def with_member(name, written):
                 '" padded "': " padded ",
                 '""': "",
                 '"null"': "null",
-                '":{[x"': ":{[x",
-                r'"a\"\\: 1, é🐾"': 'a"\\: 1, é🐾',
+                '":1"': ":1",
+                '"#null"': "#null",
+                '"#:x"': "#:x",
+                '"[1]"': "[1]",
+                r'"\u007b}"': "{}",
+                ' \n true ': "true",
+                r'"a\"\\: 1, \u00e9\ud83d\udc3e"': 'a"\\: 1, é🐾',
                 "1.50": "1.50",
                 "12345678901234567890123": "12345678901234567890123",
                 "false": "false",
@@ -97,7 +102,7 @@ def test_each_kind_of_field_takes_its_own_values(spark, name, cases):
 
 
 def test_names_are_exact_top_level_and_unescaped(spark):
-    text = r'{"Ad_Id": "x", "sdk": {"os": "y"}, "user_id": "u", "_malformed": 1, "_seal": 2}'
+    text = r'{"Ad_Id": "x", "sdk": {"os": "y"}, "user\u005fid": "u", "_malformed": 1, "_seal": 2}'
 
     (row,) = run(spark, parse_events, [text])
 
@@ -135,7 +140,7 @@ def test_the_gate_agrees_with_a_strict_parser_on_mutated_lines(spark):
 
     verdicts = {row["raw_line"]: row["error"] for row in rows if row["raw_line"]}
     assert len(set(verdicts.values())) == 4
-    assert [text for text, error in verdicts.items() if error != brute_force.judge_line(text)[0]] == []
+    assert verdicts == {text: brute_force.judge_line(text)[0] for text in verdicts}
 
 
 def test_every_broken_rule_is_listed_in_order(spark):
@@ -143,7 +148,7 @@ def test_every_broken_rule_is_listed_in_order(spark):
     events = [
         event(1, event_id="\xa0"),
         dict.fromkeys(EVENT) | {"arrival_seq": 2},
-        event(3, "Click", ad_id="　\x1f", cost=below_zero, conversion_value=below_zero),
+        event(3, "Click", ad_id="\u3000\x1f", cost=below_zero, conversion_value=below_zero),
         event(4, "conversion", conversion_id=" ", revenue=below_zero),
     ]
 

@@ -7,8 +7,8 @@ from decimal import Decimal
 
 import pytest
 
-from adweir.plans import insights, raw, reports, reports_sql, streams
-from adweir.schemas import AMOUNTS, EVENT, MONEY_FIELDS, TIME_FIELDS, WINDOW_METRICS
+from adweir.plans import audits, cleaning, insights, raw, reports, reports_sql, streams
+from adweir.schemas import AMOUNTS, EVENT, WINDOW_METRICS
 from tests import brute_force
 from tests.brute_force import grouped, minute_of
 from tests.support import assert_same_rows, records_of, run_sql, stored
@@ -62,28 +62,25 @@ def test_validate_payloads(spark, data_dir, objects):
     check(raw.validate_payloads(spark, data_dir), expected)
 
 
-def test_normalize_events(spark, data_dir, objects):
-    def typed(name, value):
-        if value in (None, ""):
-            return None
-        if name in MONEY_FIELDS:
-            return brute_force.rounded(Decimal(value))
-        return brute_force.iso_datetime(value) if name in TIME_FIELDS else value
+def test_normalize_events(spark, data_dir, bronze):
+    expected = [row | e for row in bronze if (e := brute_force.normalize(row["raw_payload"]))]
+    check(raw.normalize_events(spark, data_dir), expected)
 
-    def fits(members):
-        return all(Decimal(members.get(name) or 0) < 10**12 for name in MONEY_FIELDS)
 
-    expected = [
-        {"id": row["id"]} | {name: typed(name, row["members"].get(name)) for name in EVENT}
-        for row in objects
-        if not row["payload_errors"] and fits(row["members"])
-    ]
-    check(raw.normalize_events(spark, data_dir), expected)
+def test_recoverable_invalid_events(spark, data_dir, bronze):
+    known = stored(data_dir, "silver_ad_events") + [row for row in bronze if not row["errors"]]
+    taken, expected = {row["event_id"] for row in known}, []
+    for row in bronze:
+        event = brute_force.normalize(row["raw_payload"])
+        if event and not brute_force.event_errors(event) and event["event_id"] not in taken:
+            taken.add(event["event_id"])
+            expected.append(row | event)
+    check(audits.recoverable_invalid_events(spark, data_dir), expected)
 
 
 def test_validator_disagreements(spark, data_dir, objects):
     expected = [
-        row | {"stream_errors": row["errors"], "accepted_by": "payload" if row["errors"] else "stream"}
+        dict(row, stream_errors=row["errors"], accepted_by="payload" if row["errors"] else "stream")
         for row in objects
         if bool(row["errors"]) != bool(row["payload_errors"])
     ]
@@ -121,6 +118,10 @@ def test_invalid_events_by_file(spark, data_dir, bronze):
     check(raw.invalid_events_by_file(spark, data_dir), expected)
 
 
+def test_reprocess_bronze(spark, data_dir, bronze):
+    check(cleaning.reprocess_bronze(spark, data_dir), list(brute_force.route(bronze)))
+
+
 def test_clean_events_stream(spark, data_dir, bronze):
     check(streams.clean_events_stream(spark, data_dir, waves=3), list(brute_force.route(bronze)))
 

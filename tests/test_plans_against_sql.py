@@ -3,46 +3,35 @@
 import pytest
 
 from adweir.plans import (
-    audits,
     audits_sql,
-    cleaning,
     cleaning_sql,
-    insights,
     insights_sql,
-    raw,
     raw_sql,
-    reports,
     reports_sql,
-    serving,
     serving_sql,
-    streams,
     streams_sql,
 )
+from adweir.plans.catalog import all_queries
 from tests.support import assert_same_rows, run_sql
 
-CASES = [
-    pytest.param(getattr(queries, name.lower()), statement, id=name.lower())
-    for queries, statements in (
-        (raw, raw_sql),
-        (cleaning, cleaning_sql),
-        (reports, reports_sql),
-        (audits, audits_sql),
-        (streams, streams_sql),
-        (serving, serving_sql),
-        (insights, insights_sql),
-    )
-    for name, statement in vars(statements).items()
-    if name.isupper() and not name.startswith("_") and hasattr(queries, name.lower())
-]
+MODULES = (raw_sql, cleaning_sql, reports_sql, audits_sql, streams_sql, serving_sql, insights_sql)
+STATEMENTS = {
+    name: getattr(module, name.upper())
+    for module in MODULES
+    for name in all_queries()
+    if hasattr(module, name.upper())
+}
 
 # A mean that lies halfway between two four-place values may be rounded either way.
-ROUNDED_MEANS = (reports.campaign_summary, reports.top_campaigns)
+ROUNDED_MEANS = ("campaign_summary", "top_campaigns")
 
 
-@pytest.mark.parametrize(("query", "statement"), CASES)
-def test_query_matches_its_sql(spark, data_dir, query, statement):
-    actual, expected = query(spark, data_dir), run_sql(data_dir, statement)
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_query_matches_its_sql(spark, data_dir, name):
+    expected = run_sql(data_dir, STATEMENTS[name])
+
+    actual = all_queries()[name](spark, data_dir)
 
     assert expected
     assert actual.columns == list(expected[0])
-    assert_same_rows(actual, expected, 1.001e-4 if query in ROUNDED_MEANS else 1e-9)
+    assert_same_rows(actual, expected, 1.001e-4 if name in ROUNDED_MEANS else 1e-9)

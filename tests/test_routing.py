@@ -57,7 +57,7 @@ def test_duplicates_do_not_extend_the_retention(spark):
     [
         pytest.param(20_000, HOUR, [0], id="dense"),
         pytest.param(12_000, HOUR, [0] * 3000 + [5000, 9000], id="dense with pauses"),
-        pytest.param(1_500, timedelta(seconds=1), [0, 3, 40], id="more periods than one pass takes"),
+        pytest.param(1_500, timedelta(seconds=1), [0, 3, 40], id="very many periods"),
     ],
 )
 def test_a_hot_key_is_deduplicated_exactly(spark, rows, retention, pauses):

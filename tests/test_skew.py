@@ -48,7 +48,9 @@ def largest_task_share(rows):
 
 @pytest.mark.usefixtures("shuffles_only")
 @pytest.mark.parametrize("by", [[], ["key"]], ids=["whole table", "by key"])
-@pytest.mark.parametrize(("running", "aggregate"), [(max_of, F.max), (min_of, F.min), (sum_of, F.sum)])
+@pytest.mark.parametrize(
+    ("running", "aggregate"), [(max_of, F.max), (min_of, F.min), (sum_of, F.sum)]
+)
 def test_a_sliced_scan_equals_a_window(skewed, by, running, aggregate):
     earlier = Window.partitionBy(*by).orderBy("instant", "id")
     window = aggregate("value").over(earlier.rowsBetween(Window.unboundedPreceding, -1))

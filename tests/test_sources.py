@@ -19,7 +19,9 @@ def folder_of(rows):
 def test_a_load_is_published_whole_or_not_at_all_and_only_once(spark, tmp_path):
     topic = open_topic(spark, str(tmp_path / "topic"))
     half_written = spark.range(0, 8, numPartitions=8).selectExpr(
-        "id AS arrival_seq", "'k' AS message_key", "IF(id < 7, 'v', raise_error('lost')) message_value"
+        "id AS arrival_seq",
+        "'k' AS message_key",
+        "IF(id < 7, 'v', raise_error('lost')) AS message_value",
     )
     with pytest.raises(Exception, match="lost"):
         topic.publish(half_written, "load")
@@ -58,7 +60,8 @@ def test_scratch_lies_in_the_shared_folder_and_ends_with_its_scope(spark):
         assert scoped.exists()
 
     assert lasting.exists() and not scoped.exists()
-    assert all(path.is_relative_to(spark.conf.get("spark.checkpoint.dir")) for path in (lasting, scoped))
+    shared = spark.conf.get("spark.checkpoint.dir")
+    assert lasting.is_relative_to(shared) and scoped.is_relative_to(shared)
 
 
 def test_a_cluster_must_name_its_shared_folder():

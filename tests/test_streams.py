@@ -48,6 +48,12 @@ def output(spark, tmp_path):
     return FolderTopic(spark, str(tmp_path / "output"))
 
 
+@pytest.fixture
+def start_metrics(warehouse, output):
+    outputs = {"minutely": warehouse.minutely, "metrics_topic": output}
+    return partial(minutes.start_campaign_metrics, **outputs)
+
+
 def test_cleaning_remembers_its_watermark_and_keys(run_with_crashes, warehouse, output):
     waves = [
         [event(1), event(2, "conversion"), event(3, "conversion", conversion_id="v2")],
@@ -122,17 +128,15 @@ def test_each_minute_is_stored_and_published_once(spark, run_with_crashes, wareh
     assert values(set_aside.read(), "arrival_seq", "error") == [(6, "event_time is required")]
 
 
-def test_an_undecodable_message_stops_the_metrics(run_with_crashes, warehouse, output):
-    start = partial(minutes.start_campaign_metrics, minutely=warehouse.minutely, metrics_topic=output)
-
+def test_an_undecodable_message_stops_the_metrics(run_with_crashes, start_metrics):
     with pytest.raises(StreamingQueryException, match="message 2 is undecodable"):
-        run_with_crashes(start, [[event(1), event(2, message_value="{")]])
+        run_with_crashes(start_metrics, [[event(1), event(2, message_value="{")]])
 
 
-def test_publishing_metrics_can_be_switched_off(run_with_crashes, warehouse, output):
-    start = partial(minutes.start_campaign_metrics, minutely=warehouse.minutely, metrics_topic=output)
+def test_publishing_metrics_can_be_switched_off(run_with_crashes, start_metrics, warehouse, output):
+    waves = [[event(1), event(2, time=at(hours=1))]]
 
-    run_with_crashes(partial(start, publish=False), [[event(1), event(2, time=at(hours=1))]])
+    run_with_crashes(partial(start_metrics, publish=False), waves)
 
     assert (warehouse.minutely.read().count(), output.read().count()) == (1, 0)
 
@@ -153,7 +157,8 @@ def test_upserts_write_full_totals_of_changed_minutes_only(run_with_crashes, war
 
     versions = warehouse.minutely.read()
     assert values(versions, "impressions") == [1, 1, 2]
-    assert values(current_rows(versions), "window_start", "impressions") == [(START, 2), (at(days=3), 1)]
+    current = values(current_rows(versions), "window_start", "impressions")
+    assert current == [(START, 2), (at(days=3), 1)]
 
 
 def test_the_first_message_of_an_event_id_is_stored(spark, run_with_crashes, warehouse, tmp_path):
