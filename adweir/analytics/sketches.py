@@ -12,6 +12,7 @@ from adweir.operators.skew import salted_join
 from adweir.operators.summaries import leaders
 from adweir.schemas import CAMPAIGN, CAMPAIGN_IDS, METRIC_DATE
 from adweir.sources.tables import DatedTable
+from adweir.sources.workspace import materialize
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p95": 0.95, "p99": 0.99}
 SKEW_PRONE_KEYS = ("event_id", "conversion_id", "user_id", "campaign_id")
@@ -96,7 +97,7 @@ def audience_overlap(events: DataFrame, campaigns: int = 50) -> DataFrame:
     impressions = events.where(is_type("impression"))
     sizes = impressions.groupBy("campaign_id").count()
     largest = leaders(sizes, campaigns, F.desc("count"), "campaign_id")
-    audiences = (
+    audiences = materialize(
         impressions.join(F.broadcast(largest), "campaign_id")
         .groupBy("place", "campaign_id")
         .agg(F.theta_sketch_agg(_user_hash(), _AUDIENCE_PRECISION).alias("users"))

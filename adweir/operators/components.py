@@ -9,7 +9,7 @@ logarithmic number of passes, each smaller than the last. See Bögeholz, Brand a
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adweir.operators.skew import salted_join
+from adweir.operators.skew import salt, salted_join
 from adweir.sources.workspace import materialize
 
 
@@ -18,36 +18,41 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     A component is named after one of its nodes, so an unlinked node can safely name its own.
     """
-    pairs = links.toDF("node", "neighbour").where("node != neighbour")
-    both_ways = F.array(
-        F.struct("node", "neighbour"), F.expr("struct(neighbour AS node, node AS neighbour)")
-    )
-    edges = materialize(pairs.select(F.inline(both_ways)))
+    edges = _edges(links)
     merges = []
     while not edges.isEmpty():
         merges.append(materialize(_choose_targets(edges, seed=len(merges))))
-        edges = materialize(_contract(edges, merges[-1]))
+        edges = _edges(_between_targets(edges, merges[-1]))
 
-    labels = edges.toDF("node", "component")
+    labels = edges.selectExpr("a AS node", "a AS component")
     for merge in reversed(merges):
         later = labels.withColumnRenamed("node", "target")
-        labels = salted_join(merge, later, ["target"], spread_by="node", how="left").select(
-            "node", F.coalesce("component", "target").alias("component")
-        )
+        joined = salted_join(merge, later, ["target"], spread_by="node", how="left")
+        labels = joined.select("node", F.coalesce("component", "target").alias("component"))
     return labels
 
 
+def _edges(links: DataFrame) -> DataFrame:
+    """Each link once and without loops, with a salt that spreads the edges of a hub."""
+    pairs = links.toDF("a", "b").where("a != b")
+    distinct = pairs.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+    return materialize(distinct.withColumn("salt", salt(links.sparkSession, "a", "b")))
+
+
 def _choose_targets(edges: DataFrame, seed: int) -> DataFrame:
-    candidates = [
+    """Per node, the ``target`` that it merges into and the ``salts`` of its edges."""
+    draws = [
         F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("target"))
-        for end in ("node", "neighbour")
+        for end in ("a", "b")
     ]
-    return edges.groupBy("node").agg(F.min(F.least(*candidates))["target"].alias("target"))
+    ends = edges.withColumn("node", F.explode(F.array("a", "b")))
+    return ends.groupBy("node").agg(
+        F.min(F.least(*draws)).target.alias("target"), F.collect_set("salt").alias("salts")
+    )
 
 
-def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
-    """Rename one end of every edge and turn it around, twice; then drop the loops."""
-    for _ in range(2):
-        renamed = salted_join(edges, merge, ["node"], spread_by="neighbour")
-        edges = renamed.selectExpr("neighbour AS node", "target AS neighbour").distinct()
-    return edges.where("node != neighbour")
+def _between_targets(edges: DataFrame, merge: DataFrame) -> DataFrame:
+    targets = merge.select("node", F.explode("salts"), "target")
+    for end in ("a", "b"):
+        edges = edges.join(targets.toDF(end, "salt", f"{end}_target"), [end, "salt"])
+    return edges.select("a_target", "b_target")

@@ -130,7 +130,10 @@ def _earlier_rows(by: Sequence[str], order: Order) -> WindowSpec:
 
 
 def _find_cuts(rows: DataFrame, place: Column) -> list[list[int]]:
-    """Sorted places that cut every oversized key into slices of about equal size."""
+    """Sorted places that cut every oversized key into slices of about equal size.
+
+    The sample's size follows the number of tasks, not the number of rows.
+    """
     slices = min(_SLICES_PER_TASK * shuffle_partitions(rows.sparkSession), _MAX_SLICES)
     fraction = min(1.0, slices * _SAMPLES_PER_SLICE / max(rows.count(), 1))
     sample = sorted(row[0] for row in rows.sample(fraction, seed=0).select(place).collect())

@@ -144,7 +144,8 @@ def duplicate_originals(duplicates: DataFrame, silver: DataFrame) -> DataFrame:
         F.struct("event_id", "campaign_id", "processed_at").alias("original"),
     )
     originals = first_rows(stored.where(F.isnotnull("key")), ["key"], "id")
-    spread = copies.withColumn("copy", F.xxhash64("event_id", "detected_at"))
+    # Retried writes repeat whole rows, so only a number of their own can spread them.
+    spread = materialize(copies.withColumn("copy", F.monotonically_increasing_id()))
     same_campaign = F.col("campaign_id").eqNullSafe(F.col("original.campaign_id"))
     return salted_join(spread, originals, ["key"], spread_by="copy", how="left").select(
         *copies.columns[:4],

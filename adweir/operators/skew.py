@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adweir.session import shuffle_partitions
@@ -20,6 +20,11 @@ def last_rows(rows: DataFrame, keys: Sequence[str], order: Column | str) -> Data
     return _one_row_per_key(rows, keys, F.max_by, order)
 
 
+def salt(spark: SparkSession, *columns: str) -> Column:
+    """A repeatable hash with as many values as a shuffle has tasks."""
+    return F.pmod(F.xxhash64(*columns), F.lit(shuffle_partitions(spark))).cast("int")
+
+
 def salted_join(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], *, spread_by: str, how: str = "inner"
 ) -> DataFrame:
@@ -64,5 +69,4 @@ def _one_row_per_key(
 
 
 def _salted(rows: DataFrame, spread_by: str) -> DataFrame:
-    salts = shuffle_partitions(rows.sparkSession)
-    return rows.withColumn(_SALT, F.pmod(F.xxhash64(spread_by), F.lit(salts)).cast("int"))
+    return rows.withColumn(_SALT, salt(rows.sparkSession, spread_by))

@@ -83,7 +83,7 @@ class KafkaTopic:
             F.encode("message_value", "UTF-8").alias("value"),
         )
         settings = self._settings({"topic": self.name, "kafka.acks": "all"})
-        records.write.format("kafka").options(**settings).save(mode="append")
+        records.write.save(format="kafka", mode="append", **settings)
 
     def read_stream(self) -> DataFrame:
         """The topic as a stream, from its earliest message."""

@@ -1,5 +1,6 @@
 """Working space in the cluster's shared folder, where results outlive any executor."""
 
+import logging
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -10,24 +11,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adweir.sources.files import Files
 
+_log = logging.getLogger(__name__)
 _SETTING = "spark.checkpoint.dir"
 _scope: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """Name an unused folder that every executor can reach."""
-    return f"{_shared_folder(spark).rstrip('/')}/{label}-{uuid4().hex}"
+    """Name an unused folder that every executor can reach, and log where it is."""
+    path = _unused_path(spark, label)
+    _log.info("writing %s to %s", label, path)
+    return path
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Write rows to scratch space and read them back.
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Write rows to scratch space and read them back, in their own session or the given one.
 
     This cuts the lineage, computes a result once for several readers, and gives the optimizer its
     true size. The files last until the enclosing :func:`scratch_scope` or the application ends.
     """
-    spark = rows.sparkSession
+    spark = spark or rows.sparkSession
     scope = _scope.get()
-    path = f"{scope}/{uuid4().hex}" if scope else new_folder(spark, "scratch")
+    path = f"{scope}/{uuid4().hex}" if scope else _unused_path(spark, "scratch")
     rows.write.parquet(path)
     if not scope:
         Files(spark).remove_at_exit(path)
@@ -37,7 +41,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Free what is materialized in the block, so that an endless stream can't fill the disk."""
-    own_folder = new_folder(spark, "scratch")
+    own_folder = _unused_path(spark, "scratch")
     outer = _scope.set(own_folder)
     try:
         yield
@@ -46,6 +50,10 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         Files(spark).remove(own_folder)
 
 
+def _unused_path(spark: SparkSession, label: str) -> str:
+    return f"{_shared_folder(spark).rstrip('/')}/{label}-{uuid4().hex}"
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if folder := spark.conf.get(_SETTING, None) or context.getCheckpointDir():

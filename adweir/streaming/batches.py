@@ -15,7 +15,7 @@ from adweir.operators.skew import last_rows
 from adweir.schemas import Schema, ddl
 from adweir.sources.files import Files
 from adweir.sources.tables import LoadedTable, conform, no_rows
-from adweir.sources.workspace import scratch_scope
+from adweir.sources.workspace import materialize, scratch_scope
 
 # Aggregation state goes to disk instead of the heap, unless the session says otherwise.
 _STATE_DEFAULTS = {
@@ -57,6 +57,10 @@ def start_stream(
 
     def run(rows: DataFrame, number: int) -> None:
         with scratch_scope(spark):
+            if output_mode == "update":
+                # A stateful stream's own session has no adaptive execution, and without that
+                # every state partition would write a file of its own for every date.
+                rows = materialize(rows, spark)
             handle(Batch(rows, number, stream_id))
 
     writer = stream.writeStream.foreachBatch(run).trigger(availableNow=True)

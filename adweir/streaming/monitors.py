@@ -94,8 +94,8 @@ def start_advertiser_mart(
         seen.write_load(batch.rows, batch.load_id)
         keys = ["metric_date", "advertiser_id"]
         touched = materialize(seen.read_load(batch.load_id).select(*keys).distinct())
-        minutes = seen.read_dates(dates_of(touched)).join(touched, keys, "left_semi")
-        mart.append(metrics.as_new_versions(metrics.advertiser_metrics(minutes)))
+        days = metrics.advertiser_metrics(seen.read_dates(dates_of(touched)))
+        mart.append(metrics.as_new_versions(days.join(touched, keys, "left_semi")))
 
     return start_stream(versions, update, checkpoint, every)
 

@@ -227,7 +227,9 @@ def test_a_horizon_frees_the_state_of_old_windows(spark, tmp_path):
         query.awaitTermination()
 
     assert values(table.current(), "impressions") == [1] * 10
-    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 5
+    (state,) = query.lastProgress.stateOperators
+    assert state.numRowsTotal == 5
+    assert any(name.startswith("rocksdb") for name in state.customMetrics)
 
 
 def test_the_quality_monitor_counts_no_row_twice(spark, run_with_crashes, tmp_path):
