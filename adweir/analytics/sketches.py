@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from adweir.functions.measures import is_type
 from adweir.functions.times import utc_date
+from adweir.operators import bloom
 from adweir.operators.lateness import logging_delay
 from adweir.operators.skew import salted_join
 from adweir.operators.summaries import leaders
@@ -116,39 +117,24 @@ def audience_overlap(events: DataFrame, campaigns: int = 50) -> DataFrame:
 
 @dataclass(frozen=True)
 class IdFilter:
-    """A Bloom filter of event ids, stored as a table of 64-bit words so that it can be any size.
-
-    An id sets six bits in one word, so a lookup is a single join. With four ids per word the filter
-    takes two bytes per id and mistakes about 0.4% of unknown ids for stored ones.
-    """
+    """A saved Bloom filter of event ids. It stays a distributed table, so it can be any size."""
 
     spark: SparkSession
     path: str
 
     def save(self, stored: DataFrame) -> None:
         """Summarise the ``event_id`` column into the filter's folder, which must be new."""
-        words = stored.count() // 4 + 1
-        filled = stored.groupBy(_word(words).alias("word")).agg(F.bit_or(_bits()).alias("bits"))
+        words = bloom.words_for(stored.count())
+        filled = bloom.build_filter(stored, "event_id", words)
         filled.withColumn("words", F.lit(words).cast("bigint")).write.parquet(self.path)
 
     def screen(self, incoming: DataFrame) -> DataFrame:
         """Add ``maybe_stored``, which is never false for a stored id."""
         saved = self.spark.read.schema("word bigint, bits bigint, words bigint").parquet(self.path)
         (words,) = saved.select("words").first() or (1,)
-        probes = incoming.withColumn("word", _word(words))
+        probes = incoming.withColumn("word", bloom.word_of("event_id", words))
         found = salted_join(probes, saved, ["word"], spread_by="arrival_seq", how="left")
-        maybe_stored = F.col("bits").bitwiseAND(_bits()).eqNullSafe(_bits())
-        return found.select(*incoming.columns, maybe_stored.alias("maybe_stored"))
-
-
-def _word(words: int) -> Column:
-    return F.pmod(F.xxhash64("event_id"), F.lit(words))
-
-
-def _bits() -> Column:
-    """Each six bits of a second hash pick one of the word's 64 bits."""
-    picks = [f"shiftright(xxhash64(1, event_id), {6 * index}) & 63" for index in range(6)]
-    return F.expr(" | ".join(f"shiftleft(1L, int({pick}))" for pick in picks))
+        return found.select(*incoming.columns, bloom.passes("event_id").alias("maybe_stored"))
 
 
 def _user_hash() -> Column:

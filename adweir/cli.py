@@ -63,7 +63,7 @@ _OPTIONS = {
     "no-publish": {**_SWITCH, "help": "store closed minutes without publishing them"},
     "set-aside": {"help": "table for undecodable messages, which otherwise stop the job"},
     "events": {"help": "Parquet table of decoded events with arrival_seq"},
-    "load-id": {"help": "name of this backfill; a rerun must use the same"},
+    "load-id": {"help": "name of this backfill; a rerun under it adds nothing twice"},
     "date": {"type": date.fromisoformat, "help": "report date"},
     "interval-start": {"type": datetime.fromisoformat, "help": "start of the scheduled interval"},
     "output": {"help": "new folder for the result"},
@@ -157,9 +157,9 @@ def _replay_late(spark: SparkSession, args: Namespace) -> None:
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
-    """Write the current minutes as the minutely table of another warehouse folder."""
-    source, target = (Warehouse.at(spark, root).minutely for root in (args.warehouse, args.output))
-    maintenance.compact_minutes(source.read(), target)
+    """Copy all tables to a new warehouse folder, in few files and without old metric versions."""
+    source, target = (Warehouse.at(spark, root) for root in (args.warehouse, args.output))
+    maintenance.compact_warehouse(source, target)
 
 
 def _upgrade(spark: SparkSession, args: Namespace) -> None:

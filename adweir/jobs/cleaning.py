@@ -25,7 +25,7 @@ def backfill(
 ) -> DataFrame:
     """Clean a history of decoded events into the four silver tables; returns the routed events.
 
-    A rerun with the same ``load_id`` leaves the same tables.
+    A rerun with the same ``load_id`` only writes the tables that don't have that load yet.
     """
     return _clean(with_errors(events), warehouse, load_id, policy)
 

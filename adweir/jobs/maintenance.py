@@ -1,30 +1,46 @@
 """Upkeep of stored tables: schema upgrades, compaction, recomputation and republishing."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from adweir.operators import metrics
 from adweir.operators.messages import with_event_message, with_metric_message
-from adweir.sources.tables import LOAD_ID, LoadedTable, new_load_id, no_rows
+from adweir.schemas import VERSION
+from adweir.session import concurrently
+from adweir.sources.tables import DatedTable, LoadedTable, Table, new_load_id, no_rows
 from adweir.sources.topics import Topic
+from adweir.sources.warehouse import STORED_NAMES, Warehouse
 
 
 def upgrade_schema(table: LoadedTable) -> list[str]:
     """Add the declared columns that an older, undated table lacks; returns their names.
 
-    No data is rewritten. One empty file records the full schema, so that any reader which merges
+    No data is rewritten. An empty load records the full schema, so that any reader which merges
     Parquet schemas sees the new columns, as null on old rows.
     """
     stored = table.spark.read.parquet(table.path, mergeSchema=True).columns
     missing = [name for name in table.schema if name not in stored]
     if missing:
-        marker = f"{table.path}/{LOAD_ID}={new_load_id('upgrade')}"
-        no_rows(table.spark, table.schema).write.parquet(marker)
+        table.append(no_rows(table.spark, table.schema))
     return missing
 
 
-def compact_minutes(versions: DataFrame, target: LoadedTable) -> None:
-    """Write only the current rows to a new minutely table, sorted by campaign and time."""
-    target.write_load(metrics.current_rows(versions), "compacted")
+def compact(source: Table, target: DatedTable | LoadedTable) -> None:
+    """Copy a table into a new one with few, sorted files. Of metrics, only current rows are kept.
+
+    This merges the many small loads of a stream, and divides an imported table by date.
+    """
+    if target.exists():
+        raise FileExistsError(target.path)
+    is_versioned = VERSION.keys() <= source.schema.keys()
+    target.append(metrics.current_rows(source.read()) if is_versioned else source.read())
+
+
+def compact_warehouse(source: Warehouse, target: Warehouse) -> None:
+    """Compact every stored table that exists into another warehouse folder."""
+    tables = [(getattr(source, role), getattr(target, role)) for role in STORED_NAMES]
+    concurrently(source.spark, [partial(compact, old, new) for old, new in tables if old.exists()])
 
 
 def recompute_minutes(events: DataFrame, minutely: LoadedTable) -> None:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from adweir.functions.measures import is_type
 from adweir.functions.rules import broken
+from adweir.operators.bloom import possible_matches
 from adweir.operators.skew import absent_from, first_rows
 from adweir.operators.validation import valid_events
 from adweir.schemas import AMOUNTS, EVENT, EVENT_TYPES, IDENTITY_FIELDS
@@ -12,7 +13,8 @@ from adweir.schemas import AMOUNTS, EVENT, EVENT_TYPES, IDENTITY_FIELDS
 
 def new_events(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     """The first arrival of every event id that isn't stored yet."""
-    return absent_from(first_rows(incoming, ["event_id"], "arrival_seq"), stored, "event_id")
+    firsts = first_rows(incoming, ["event_id"], "arrival_seq")
+    return absent_from(firsts, possible_matches(stored, incoming, "event_id"), "event_id")
 
 
 def screen_events(incoming: DataFrame, stored: DataFrame) -> DataFrame:

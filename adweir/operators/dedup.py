@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from adweir.functions.measures import is_type, total
 from adweir.functions.times import HOUR, micros
+from adweir.operators.bloom import possible_matches
 from adweir.operators.ordered import max_of, min_of, with_earlier
 from adweir.operators.skew import salted_join
 from adweir.sources.workspace import materialize
@@ -53,7 +54,7 @@ def judge_repeats(
     were accepted before this input.
     """
     if held is not None:
-        relevant = held.join(rows.select(key).distinct(), key, "left_semi")
+        relevant = possible_matches(held, rows, key).join(rows.select(key).distinct(), key, "semi")
         latest = relevant.groupBy(key).agg(F.max(clock).alias(clock))
         ahead = materialize(latest).withColumn("arrival_seq", F.lit(_LEAST))
         rows = rows.unionByName(ahead, allowMissingColumns=True)

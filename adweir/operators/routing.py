@@ -62,7 +62,7 @@ def route_events(
     late = timed.select("arrival_seq", "watermark_time").dropna()
     punctual = timed.where(F.isnull("watermark_time")).drop("watermark_time")
     duplicates = _duplicates(punctual, policy, memory.holds)
-    set_aside = late.unionByName(duplicates, allowMissingColumns=True)
+    set_aside = materialize(late.unionByName(duplicates, allowMissingColumns=True))
 
     route = (
         F.when(~passes, "invalid")

@@ -28,7 +28,7 @@ def minutely_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def compact_minutely_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The minutely table, compacted to its current rows."""
     compacted = Warehouse.empty(spark).minutely
-    maintenance.compact_minutes(_minutely(spark, data_dir), compacted)
+    maintenance.compact(Warehouse.at(spark, data_dir).minutely, compacted)
     return compacted.read().select("insert_seq", "metric_date", *WINDOW_METRICS, "updated_at")
 
 

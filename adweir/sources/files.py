@@ -1,7 +1,13 @@
 """File operations on any file system that Spark itself can reach."""
 
+import logging
+from collections.abc import Callable
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
+_log = logging.getLogger(__name__)
+
 
 class Files:
     """Lists and moves files through Hadoop, with the session's settings and credentials."""
@@ -21,18 +27,22 @@ class Files:
         system.mkdirs(location)
 
     def file_names(self, folder: str) -> list[str]:
-        """The sorted names of the files directly in a folder; none if it doesn't exist."""
-        return sorted(e.getPath().getName() for e in self._entries(folder) if e.isFile())
+        """The sorted names of the files directly in a folder; none if it doesn't exist.
+
+        As for Spark's readers, a leading ``.`` or ``_`` hides a file.
+        """
+        names = [entry.getPath().getName() for entry in self._entries(folder) if entry.isFile()]
+        return sorted(name for name in names if not name.startswith((".", "_")))
+
+    def has_match(self, pattern: str) -> bool:
+        """True if some path matches the glob pattern."""
+        system, location = self._locate(pattern)
+        return bool(system.globStatus(location))
 
     def folder_names(self, folder: str) -> list[str]:
         """The sorted names of the folders directly in a folder; none if it doesn't exist."""
         return sorted(e.getPath().getName() for e in self._entries(folder) if e.isDirectory())
 
-    def matching(self, pattern: str) -> list[str]:
-        """The paths that match a glob pattern."""
-        system, location = self._locate(pattern)
-        return [entry.getPath().toString() for entry in system.globStatus(location) or ()]
-
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder within one file system, never onto an existing path."""
         system, location = self._locate(source)
@@ -42,6 +52,20 @@ class Files:
         if not system.rename(location, destination):
             raise OSError(f"could not move {source} to {target}")
 
+    def write_once(self, folder: str, write: Callable[[str], None]) -> bool:
+        """Have ``write`` fill a hidden folder, then rename that; false if ``folder`` was there.
+
+        Where renames are atomic, readers see the folder whole or not at all, and a retry after a
+        failure neither doubles nor removes anything.
+        """
+        if self.exists(folder):
+            _log.warning("keeping %s, which an earlier attempt wrote", folder)
+            return False
+        draft = f"{folder.rpartition('/')[0]}/_draft-{uuid4().hex}"
+        write(draft)
+        self.move(draft, folder)
+        return True
+
     def remove(self, path: str) -> None:
         """Remove a folder. Only for scratch folders that the caller has just made."""
         system, location = self._locate(path)

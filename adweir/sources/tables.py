@@ -17,7 +17,7 @@ LOAD_ID = "load_id"
 
 
 def new_load_id(label: str) -> str:
-    """A name for a load that is to be added to a table, not to replace an earlier attempt."""
+    """A name for a load that is new every time, not the retry of an earlier attempt."""
     return f"{label}-{uuid4().hex[:12]}"
 
 
@@ -77,13 +77,9 @@ class Table:
         is_since = (time >= since) & (day >= utc_date(since))
         return is_since if until is None else is_since & (time <= until) & (day <= utc_date(until))
 
-    @property
-    def _partitions(self) -> Schema:
-        return {self.date_column: "date"} if self.date_column else {}
-
     @property
     def _columns(self) -> Schema:
-        return {**self.schema, **self._partitions}
+        return {**self.schema, **({self.date_column: "date"} if self.date_column else {})}
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         """Cast to the schema and gather each date into few files without overloading a task."""
@@ -95,13 +91,11 @@ class Table:
         gathered = rows.hint("rebalance", self.date_column)
         return gathered.sortWithinPartitions(self.date_column, *self.sort_by)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        writer = rows.write.format("parquet").partitionBy(*self._partitions)
-        return writer.option("partitionOverwriteMode", "dynamic")
-
-    def _write_nothing(self, partition: str) -> None:
-        nothing = no_rows(self.spark, self.schema).drop(*self._partitions)
-        nothing.write.parquet(partition, mode="overwrite")
+    def _writer(self, arranged: DataFrame) -> DataFrameWriter:
+        # Spark stops seeing a folder's own files as soon as it has partition folders.
+        if Files(self.spark).has_match(f"{self.path}/*.parquet"):
+            raise ValueError(f"{self.path} holds loose files; compact it before writing to it")
+        return arranged.write.partitionBy(self.date_column) if self.date_column else arranged.write
 
 
 class DatedTable(Table):
@@ -109,34 +103,32 @@ class DatedTable(Table):
 
     def append(self, rows: DataFrame) -> None:
         """Add rows to their dates."""
-        self._writer(self._arranged(rows)).save(self.path, mode="append")
+        self._writer(self._arranged(rows)).parquet(self.path, mode="append")
 
     def replace_dates(self, rows: DataFrame, dates: Collection[date] = ()) -> None:
         """Replace every date that ``rows`` holds, and empty those of ``dates`` that it doesn't."""
-        written = Observation()
-        arranged = self._arranged(rows)
+        written, arranged = Observation(), self._arranged(rows)
         observed = arranged.observe(written, F.collect_set(self.date_column).alias("dates"))
-        self._writer(observed).save(self.path, mode="overwrite")
+        writer = self._writer(observed).option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path, mode="overwrite")
+        nothing = no_rows(self.spark, self.schema).drop(self.date_column).write.mode("overwrite")
         for day in set(dates).difference(written.get["dates"]):
-            self._write_nothing(f"{self.path}/{self.date_column}={day.isoformat()}")
+            nothing.parquet(f"{self.path}/{self.date_column}={day.isoformat()}")
 
 
 class LoadedTable(Table):
     """A table that grows by named loads, such as a collection run or a micro-batch.
 
-    Each load has its own partitions. Writing a load again replaces them, so a retry after a
-    failure never doubles a row.
+    Each load is a partition of its own that appears whole and only once, so a retry after a failure
+    never doubles a row.
     """
 
     def write_load(self, rows: DataFrame, load_id: str) -> None:
-        """Store the rows of one load, in place of all that was stored under its name before."""
+        """Store the rows of one load, unless an earlier attempt already did."""
         if not re.fullmatch(r"[\w.-]+", load_id, re.ASCII):
             raise ValueError(f"a load id takes letters, digits, '_', '.' and '-', not {load_id!r}")
-        any_date = f"{self.date_column}=*/" if self.date_column else ""
-        for partition in Files(self.spark).matching(f"{self.path}/{any_date}{LOAD_ID}={load_id}"):
-            self._write_nothing(partition)
-        labelled = self._arranged(rows).withColumn(LOAD_ID, F.lit(load_id))
-        self._writer(labelled).save(self.path, mode="overwrite")
+        writer = self._writer(self._arranged(rows))
+        Files(self.spark).write_once(f"{self.path}/{LOAD_ID}={load_id}", writer.parquet)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows as a load of their own."""
@@ -148,8 +140,8 @@ class LoadedTable(Table):
 
     def read_without(self, load_id: str) -> DataFrame:
         """The table as a load must see it: without what an earlier attempt of it left behind."""
-        return self.read_or_empty().where(F.col(LOAD_ID) != load_id)
+        return self.read_or_empty().where(~F.col(LOAD_ID).eqNullSafe(load_id))
 
     @property
-    def _partitions(self) -> Schema:
-        return {**super()._partitions, LOAD_ID: "string"}
+    def _columns(self) -> Schema:
+        return {**super()._columns, LOAD_ID: "string"}

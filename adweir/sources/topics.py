@@ -6,7 +6,6 @@ messages of one micro-batch.
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -29,8 +28,7 @@ _KAFKA_SCHEME = "kafka://"
 class FolderTopic:
     """A topic kept as Parquet segments, one per load. With another schema it carries typed rows.
 
-    A segment is written aside and then renamed. On a file system with atomic renames, readers
-    therefore see a load whole or not at all, and exactly once.
+    Readers see a load whole or not at all, and exactly once.
     """
 
     spark: SparkSession
@@ -44,11 +42,8 @@ class FolderTopic:
 
     def publish(self, messages: DataFrame, load_id: str) -> None:
         """Publish a load, unless an earlier attempt already did."""
-        files = Files(self.spark)
-        segment, draft = f"{self.path}/{load_id}", f"{self.path}/_draft-{uuid4().hex}"
-        if not files.exists(segment):
-            conform(messages, self.schema).write.parquet(draft)
-            files.move(draft, segment)
+        writer = conform(messages, self.schema).write
+        Files(self.spark).write_once(f"{self.path}/{load_id}", writer.parquet)
 
     def read(self) -> DataFrame:
         """Everything published so far."""

@@ -122,10 +122,11 @@ class CarriedRows:
 
     def save(self, batch: Batch, rows: DataFrame) -> None:
         """Save rows for the next batch, and free this run's copies that no retry can need."""
-        conform(rows, self._schema).write.parquet(self._path(batch.number), mode="overwrite")
-        self._saved_in_this_run.append(self._path(batch.number))
+        files, path = Files(self._spark), self._path(batch.number)
+        if files.write_once(path, conform(rows, self._schema).write.parquet):
+            self._saved_in_this_run.append(path)
         if len(self._saved_in_this_run) > 2:
-            Files(self._spark).remove(self._saved_in_this_run.popleft())
+            files.remove(self._saved_in_this_run.popleft())
 
     def _path(self, number: int) -> str:
         return f"{self._folder}/{number:09d}"

@@ -39,8 +39,8 @@ def impressions_in_marts(warehouse):
     return [values(getattr(warehouse, m).read(), "metric_date", "impressions") for m in MARTS]
 
 
-def data_files(table, pattern="*"):
-    return sorted(Path(table.path).glob(f"{pattern}/**/*.parquet"))
+def data_files(table, folder="*"):
+    return sorted(Path(table.path).rglob(f"{folder}/*.parquet"))
 
 
 def test_a_minute_counts_types_and_sums_money_over_all_of_them(spark):
@@ -80,17 +80,31 @@ def test_a_backfill_fills_four_tables_and_a_rerun_leaves_them(spark, warehouse):
         assert values(warehouse.late.read(), "watermark_time") == [at(seconds=-600.001)]
 
 
-def test_a_rerun_with_another_policy_leaves_nothing_of_the_first_run(spark, warehouse):
+def test_a_finished_load_is_never_touched_again(spark, warehouse):
     events = frame(spark, [event(1), event(2, time=at(days=-1))], DECODED_EVENT)
     cleaning.backfill(events, warehouse, "history")
+    written = data_files(warehouse.silver) + data_files(warehouse.late)
 
     cleaning.backfill(events, warehouse, "history", CleaningPolicy(allowed_delay=DAY))
-    assert (warehouse.silver.read().count(), warehouse.late.read().count()) == (2, 0)
 
-    cleaning.backfill(events, warehouse, "history")
+    assert data_files(warehouse.silver) + data_files(warehouse.late) == written
     assert (warehouse.silver.read().count(), warehouse.late.read().count()) == (1, 1)
 
 
+def test_an_imported_table_must_be_compacted_before_it_is_written_to(spark, warehouse, tmp_path):
+    frame(spark, [event(1)], SILVER).write.parquet(warehouse.silver.path, mode="append")
+    incoming = frame(spark, [event(2, event_id="e1"), event(3)], DECODED_EVENT)
+    with pytest.raises(ValueError, match="loose files"):
+        cleaning.insert_new_events(incoming, warehouse.silver, "load")
+    assert values(warehouse.silver.read_dates([TODAY]), "id") == [1]
+
+    compacted = Warehouse.at(spark, str(tmp_path / "compacted")).silver
+    maintenance.compact(warehouse.silver, compacted)
+    cleaning.insert_new_events(incoming, compacted, "load")
+
+    assert values(compacted.read(), "id", "event_date") == [(1, TODAY), (3, TODAY)]
+
+
 def test_merging_adds_no_id_twice_and_reports_what_it_withholds(spark, warehouse, tmp_path):
     withheld = LoadedTable(spark, str(tmp_path / "withheld"), SILVER)
     stored = [event(1, "conversion")]
@@ -202,8 +216,10 @@ def test_replaying_late_events_twice_counts_them_once(spark, warehouse):
         assert impressions_in_marts(warehouse) == [[(TODAY, 2)]] * 3
 
 
-def test_compaction_sorts_each_date_and_is_stable(spark, warehouse, odd_dir):
-    maintenance.compact_minutes(Warehouse.at(spark, odd_dir).minutely.read(), warehouse.minutely)
+def test_compaction_sorts_each_date_and_is_stable(spark, odd_dir):
+    warehouse = Warehouse.empty(spark)
+
+    maintenance.compact(Warehouse.at(spark, odd_dir).minutely, warehouse.minutely)
 
     compacted = warehouse.minutely.read()
     assert_same_rows(current_rows(compacted), compacted)
@@ -219,12 +235,12 @@ def test_a_schema_upgrade_adds_columns_once_without_rewriting_rows(spark, tmp_pa
     older = LoadedTable(spark, str(tmp_path / "table"), {"id": "bigint"})
     newer = replace(older, schema={"id": "bigint", "kafka_key": "string"})
     older.append(spark.range(1))
-    (original,) = data_files(older)
+    originals = data_files(older)
 
     assert maintenance.upgrade_schema(newer) == ["kafka_key"]
     upgraded = data_files(newer)
     assert maintenance.upgrade_schema(newer) == []
-    assert original in upgraded and data_files(newer) == upgraded
+    assert set(originals) < set(upgraded) and data_files(newer) == upgraded
 
     newer.append(frame(spark, [{"id": 1, "kafka_key": "u1"}], newer.schema))
     merged = spark.read.parquet(newer.path, mergeSchema=True)

@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from adweir.operators.admission import new_events
+from adweir.operators.bloom import possible_matches
 from adweir.operators.components import connected_components
 from adweir.operators.ordered import max_of, min_of, sum_of, with_earlier
 from adweir.operators.skew import rows_of_repeated_keys, salted_join
@@ -85,6 +87,17 @@ def test_rows_of_repeated_keys(skewed):
     assert largest_task_share(repeated) < 0.4
 
 
+def test_a_large_batch_keeps_all_its_matches_and_little_else_of_a_history(spark):
+    history = spark.range(1_000_000).selectExpr("id", "concat('e', id) AS event_id")
+    batch = spark.range(900_000, 1_200_000).selectExpr("id arrival_seq", "concat('e', id) event_id")
+
+    kept = possible_matches(history, batch, "event_id")
+
+    assert kept.where("id >= 900000").count() == 100_000
+    assert kept.where("id < 900000").count() < 9_000
+    assert values(new_events(batch, history), "arrival_seq") == [*range(1_000_000, 1_200_000)]
+
+
 def test_components_of_a_long_chain_a_star_and_a_ring(spark):
     chain = [(n, n + 1) for n in range(2000)]
     star = [(5000, n) for n in range(5001, 8000)]
