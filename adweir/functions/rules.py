@@ -16,9 +16,6 @@ def any_of(conditions: Iterable[Column]) -> Column:
 
 
 def broken(rules: Rules) -> Column:
-    """The messages of the broken rules, in the rules' order.
-
-    ``array_remove`` stays in generated code, which ``array_compact`` would leave.
-    """
-    messages = [F.when(condition, message).otherwise("") for message, condition in rules.items()]
-    return F.array_remove(F.array(*messages), "")
+    """The messages of the broken rules, in the rules' order. Most rows skip building the list."""
+    messages = F.array(*(F.when(condition, message) for message, condition in rules.items()))
+    return F.when(any_of(rules.values()), F.array_compact(messages)).otherwise(F.array())

@@ -20,6 +20,7 @@ from adweir.session import shuffle_partitions
 _SLICES_PER_TASK = 4
 _MAX_SLICES = 16_384
 _SAMPLES_PER_SLICE = 16
+_PLACES = "array<array<bigint>>"
 
 Order = Sequence[Column | str]
 
@@ -146,12 +147,12 @@ def _find_cuts(rows: DataFrame, place: Column) -> list[list[int]]:
 def _with_slice(rows: DataFrame, place: Column, cuts: list[list[int]]) -> DataFrame:
     """Add ``_slice``, the number of cuts at or below a place; 0 for a null place.
 
-    The binary search is spelled out step by step, which keeps it in generated code.
+    The binary search is spelled out level by level, which keeps it in generated code.
     """
-    known = F.from_json(F.lit(json.dumps(cuts)), "array<array<bigint>>")
     rows = rows.withColumns({"_place": place, "_slice": F.lit(0)})
     for power in reversed(range(len(cuts).bit_length())):
-        further = F.col("_slice") + (1 << power)
-        is_past = F.try_element_at(known, further) <= F.col("_place")
-        rows = rows.withColumn("_slice", F.when(is_past, further).otherwise(F.col("_slice")))
+        stride = 1 << power
+        level = F.from_json(F.lit(json.dumps(cuts[stride - 1 :: 2 * stride])), _PLACES)
+        is_past = F.get(level, F.col("_slice")) <= F.col("_place")
+        rows = rows.withColumn("_slice", 2 * F.col("_slice") + F.when(is_past, 1).otherwise(0))
     return rows.drop("_place")

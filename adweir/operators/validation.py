@@ -56,5 +56,4 @@ def valid_events(events: DataFrame) -> DataFrame:
 def with_errors(events: DataFrame) -> DataFrame:
     """Add ``is_valid`` and ``errors``, the messages of all rules that an event breaks."""
     rules = event_rules()
-    errors = F.when(F.col("is_valid"), F.array()).otherwise(broken(rules))
-    return events.withColumn("is_valid", ~any_of(rules.values())).withColumn("errors", errors)
+    return events.withColumns({"is_valid": ~any_of(rules.values()), "errors": broken(rules)})

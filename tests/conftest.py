@@ -1,6 +1,7 @@
 """One Spark session for all tests, and the sample warehouses."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -14,6 +15,7 @@ def spark(tmp_path_factory):
     """The session's time zone is far from UTC on purpose: no result may depend on it."""
     home = tmp_path_factory.mktemp("spark")
     settings = {
+        "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.checkpoint.dir": str(home / "shared"),
@@ -61,3 +63,25 @@ def warehouse(spark, tmp_path):
     tables = Warehouse.at(spark, str(tmp_path / "warehouse"))
     tables.create_missing()
     return tables
+
+
+@pytest.fixture(scope="module")
+def running_queries(request, spark):
+    """Start the queries of a module's selected tests side by side; one alone leaves cores idle."""
+
+    def run(query, folder):
+        return query(spark, folder).toArrow()
+
+    pool, futures = ThreadPoolExecutor(4), {}
+    for test in request.session.items:
+        if test.module is request.module and "result" in test.fixturenames:
+            folder = request.getfixturevalue(f"{test.callspec.params['data_dir']}_dir")
+            futures[test] = pool.submit(run, test.callspec.params["query"], folder)
+    yield futures
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(request, running_queries, query, data_dir):
+    """What the test's ``query`` gives on its ``data_dir``, as an Arrow table."""
+    return running_queries[request.node].result()

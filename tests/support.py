@@ -4,12 +4,14 @@ import json
 import math
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
+from functools import partial
 from pathlib import Path
 from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from adweir.schemas import EVENT, MESSAGE, METRICS
 
@@ -43,6 +45,11 @@ def crash_after(owner, name):
     return patch.object(owner, name, work_and_crash)
 
 
+def of_query(function, **options):
+    """Mark a test as checking the ``result`` of a query."""
+    return pytest.mark.parametrize("query", [partial(function, **options)], ids=[function.__name__])
+
+
 def at(**offset):
     """An instant relative to the start of the tests' day."""
     return START + timedelta(**offset)
@@ -126,7 +133,8 @@ def records_of(rows):
 
 def values(rows, *columns):
     """The sorted values of one column, or tuples of several."""
-    found = sorted((tuple(row.values()) for row in records_of(rows.select(*columns))), key=_order)
+    records = records_of(rows.select(list(columns)))
+    found = sorted((tuple(row.values()) for row in records), key=_order)
     return found if len(columns) > 1 else [value for (value,) in found]
 
 

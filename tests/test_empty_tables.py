@@ -27,9 +27,10 @@ def empty_dir(odd_dir, tmp_path_factory):
     return str(folder)
 
 
-@pytest.mark.parametrize("name", all_queries())
-def test_query_on_empty_tables(spark, empty_dir, name):
-    rows = records_of(all_queries()[name](spark, empty_dir))
+@pytest.mark.parametrize("data_dir", ["empty"], indirect=True)
+@pytest.mark.parametrize("query", all_queries().values())
+def test_query_on_empty_tables(query, result):
+    rows = records_of(result)
 
-    assert len(rows) == FIXED_ROWS.get(name, 0)
+    assert len(rows) == FIXED_ROWS.get(query.__name__, 0)
     assert all(value == 0 for row in rows for value in list(row.values())[1:])

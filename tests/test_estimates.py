@@ -20,7 +20,18 @@ from adweir.plans.shared_sql import CURRENT_DAYS
 from adweir.schemas import CAMPAIGN_DAYS, SILVER
 from adweir.sources.warehouse import Warehouse
 from tests.brute_force import event_errors, grouped
-from tests.support import START, at, event, frame, minute, records_of, run_sql, stored, values
+from tests.support import (
+    START,
+    at,
+    event,
+    frame,
+    minute,
+    of_query,
+    records_of,
+    run_sql,
+    stored,
+    values,
+)
 
 CUTOFF = estimates.RESPONSE_CUTOFF
 
@@ -39,10 +50,11 @@ def data_dir(request):
     return request.getfixturevalue(f"{request.param}_dir")
 
 
-def test_reach(spark, data_dir):
+@of_query(estimates.approx_campaign_reach)
+def test_reach(result, data_dir):
     days = grouped(of_type(data_dir, "impression"), lambda e: (campaign(e), e["event_time"].date()))
 
-    rows = records_of(estimates.approx_campaign_reach(spark, data_dir))
+    rows = records_of(result)
 
     assert {(campaign(r), r["metric_date"]): r["impressions"] for r in rows} == {
         key: len(events) for key, events in days.items()
@@ -54,11 +66,12 @@ def test_reach(spark, data_dir):
             assert abs(row[column] - exact) <= max(2, 0.05 * exact) and row[column] >= 1
 
 
-def test_delay_quantiles(spark, data_dir):
+@of_query(estimates.approx_delay_quantiles)
+def test_delay_quantiles(result, data_dir):
     valid = [row for row in stored(data_dir, "ad_events") if not event_errors(row)]
     groups = grouped(valid, lambda e: (e["ingestion_time"].date(), e["device_type"]))
 
-    rows = records_of(estimates.approx_delay_quantiles(spark, data_dir))
+    rows = records_of(result)
 
     assert len(rows) == len(groups)
     for row in rows:
@@ -70,10 +83,11 @@ def test_delay_quantiles(spark, data_dir):
             assert bisect_right(delays, row[name]) / len(delays) >= quantile - 0.005
 
 
-def test_heavy_keys(spark, data_dir):
+@of_query(estimates.approx_heavy_keys)
+def test_heavy_keys(result, data_dir):
     events = stored(data_dir, "ad_events")
 
-    rows = records_of(estimates.approx_heavy_keys(spark, data_dir))
+    rows = records_of(result)
 
     for name in sketches.SKEW_PRONE_KEYS:
         counts = Counter(row[name] for row in events if row[name] is not None)
@@ -85,14 +99,13 @@ def test_heavy_keys(spark, data_dir):
             assert abs(row["estimated_rows"] - counts[value]) <= 0.0005 * total
 
 
-def test_audience_overlap(spark, data_dir):
+@of_query(estimates.approx_audience_overlap)
+def test_audience_overlap(result, data_dir):
     shown = grouped(of_type(data_dir, "impression"), lambda e: e["campaign_id"])
     largest = sorted(shown, key=lambda name: (-len(shown[name]), name))[:50]
     users = {name: {e["user_id"] for e in shown[name]} for name in largest}
 
-    result = estimates.approx_audience_overlap(spark, data_dir)
-
-    rows = values(result, *result.columns)
+    rows = values(result, *result.column_names)
     assert [row[:2] for row in rows] == list(combinations(sorted(largest), 2))
     for a, b, combined, shared in rows:
         exact = len(users[a] | users[b])
@@ -112,11 +125,12 @@ def test_audience_overlap_beyond_the_size_of_a_sketch(spark):
     assert users == pytest.approx((700_000, 300_000), abs=14_000)
 
 
-def test_the_screen_misses_no_stored_id_and_suspects_few_others(spark, data_dir):
+@of_query(estimates.approx_stored_event_screen)
+def test_the_screen_misses_no_stored_id_and_suspects_few_others(result, data_dir):
     stored_ids = {row["event_id"] for row in stored(data_dir, "silver_ad_events")}
     incoming = [row for row in stored(data_dir, "ad_events") if row["event_id"] is not None]
 
-    rows = records_of(estimates.approx_stored_event_screen(spark, data_dir))
+    rows = records_of(result)
 
     assert len(rows) == len(incoming)
     ids = {row["event_id"] for row in incoming}
@@ -157,7 +171,7 @@ def converted(clicks, events):
         (estimates.conversion_model, "click", converted),
     ],
 )
-def test_response_models_against_the_placement_baseline(spark, data_dir, query, kind, labels_of):
+def test_response_models_against_the_placement_baseline(result, data_dir, query, kind, labels_of):
     events = stored(data_dir, "silver_ad_events")
     past = [e for e in events if e["event_time"] < CUTOFF]
     training = [e for e in past if e["event_type"] == kind]
@@ -169,9 +183,7 @@ def test_response_models_against_the_placement_baseline(spark, data_dir, query,
         for place, label in zip((e["placement"] for e in held_out), labels)
     )
 
-    result = query(spark, data_dir)
-
-    rows = values(result, *result.columns)
+    rows = values(result, *result.column_names)
     assert [row[:2] for row in rows] == sorted(zip((e["event_id"] for e in held_out), labels))
     assert all(0 < probability < 1 for *_, probability in rows)
     loss = -fmean(log(probability if label else 1 - probability) for _, label, probability in rows)
@@ -201,14 +213,15 @@ def test_a_model_without_any_history_still_scores(spark, tmp_path):
     assert evaluation.log_loss == pytest.approx(evaluation.baseline_log_loss)
 
 
+@of_query(estimates.spend_forecast)
 @pytest.mark.parametrize("data_dir", ["large", "sample"], indirect=True)
-def test_the_forecast_beats_the_mean(spark, data_dir):
+def test_the_forecast_beats_the_mean(result, data_dir):
     days = run_sql(data_dir, f"FROM {CURRENT_DAYS}")
     history = grouped((d for d in days if d["metric_date"] < estimates.FORECAST_START), campaign)
     means = {key: fmean(d["cost"] for d in past) for key, past in history.items() if len(past) >= 7}
     costs = {(campaign(day), day["metric_date"]): day["cost"] for day in days}
 
-    rows = records_of(estimates.spend_forecast(spark, data_dir))
+    rows = records_of(result)
 
     assert Counter(map(campaign, rows)) == dict.fromkeys(means, 7)
     assert all(row["actual_cost"] == costs.get((campaign(row), row["metric_date"])) for row in rows)
@@ -234,8 +247,9 @@ def test_the_forecast_copes_with_odd_histories_and_ignores_the_future(spark):
     }
 
 
-def test_segments_are_tight_and_converged(spark, data_dir):
-    rows = records_of(estimates.campaign_segments(spark, data_dir))
+@of_query(estimates.campaign_segments)
+def test_segments_are_tight_and_converged(result):
+    rows = records_of(result)
 
     rates = np.array([[row[name] for name in RATES] for row in rows])
     points = (rates - rates.mean(axis=0)) / rates.std(axis=0)

@@ -11,12 +11,13 @@ from adweir.plans import audits, cleaning, insights, raw, reports, reports_sql,
 from adweir.schemas import AMOUNTS, EVENT, WINDOW_METRICS
 from tests import brute_force
 from tests.brute_force import grouped, minute_of
-from tests.support import assert_same_rows, records_of, run_sql, stored
+from tests.support import assert_same_rows, of_query, records_of, run_sql, stored
 
 
 def check(actual, expected):
     assert expected
-    assert_same_rows(actual, [{name: row[name] for name in actual.columns} for row in expected])
+    names = actual.column_names
+    assert_same_rows(actual, [{name: row[name] for name in names} for row in expected])
 
 
 @pytest.fixture
@@ -53,21 +54,25 @@ def timed_topic(clean_topic):
     return events
 
 
-def test_parse_events(spark, data_dir, bronze):
-    check(raw.parse_events(spark, data_dir), bronze)
+@of_query(raw.parse_events)
+def test_parse_events(result, bronze):
+    check(result, bronze)
 
 
-def test_validate_payloads(spark, data_dir, objects):
+@of_query(raw.validate_payloads)
+def test_validate_payloads(result, objects):
     expected = [row | {"errors": row["payload_errors"]} for row in objects]
-    check(raw.validate_payloads(spark, data_dir), expected)
+    check(result, expected)
 
 
-def test_normalize_events(spark, data_dir, bronze):
+@of_query(raw.normalize_events)
+def test_normalize_events(result, bronze):
     expected = [row | e for row in bronze if (e := brute_force.normalize(row["raw_payload"]))]
-    check(raw.normalize_events(spark, data_dir), expected)
+    check(result, expected)
 
 
-def test_recoverable_invalid_events(spark, data_dir, bronze):
+@of_query(audits.recoverable_invalid_events)
+def test_recoverable_invalid_events(result, data_dir, bronze):
     known = stored(data_dir, "silver_ad_events") + [row for row in bronze if not row["errors"]]
     taken, expected = {row["event_id"] for row in known}, []
     for row in bronze:
@@ -75,19 +80,21 @@ def test_recoverable_invalid_events(spark, data_dir, bronze):
         if event and not brute_force.event_errors(event) and event["event_id"] not in taken:
             taken.add(event["event_id"])
             expected.append(row | event)
-    check(audits.recoverable_invalid_events(spark, data_dir), expected)
+    check(result, expected)
 
 
-def test_validator_disagreements(spark, data_dir, objects):
+@of_query(raw.validator_disagreements)
+def test_validator_disagreements(result, objects):
     expected = [
         dict(row, stream_errors=row["errors"], accepted_by="payload" if row["errors"] else "stream")
         for row in objects
         if bool(row["errors"]) != bool(row["payload_errors"])
     ]
-    check(raw.validator_disagreements(spark, data_dir), expected)
+    check(result, expected)
 
 
-def test_payload_field_profile(spark, data_dir, objects):
+@of_query(raw.payload_field_profile)
+def test_payload_field_profile(result, objects):
     kinds = {str: "string", brute_force.Number: "number", bool: "boolean", type(None): "null"}
     kinds |= {dict: "object", list: "array"}
     per_date = Counter(row["loaded_at"].date() for row in objects)
@@ -101,10 +108,11 @@ def test_payload_field_profile(spark, data_dir, objects):
         | {"share": count / per_date[day], "is_known": name in EVENT}
         for (day, name, kind), count in counts.items()
     ]
-    check(raw.payload_field_profile(spark, data_dir), expected)
+    check(result, expected)
 
 
-def test_invalid_events_by_file(spark, data_dir, bronze):
+@of_query(raw.invalid_events_by_file)
+def test_invalid_events_by_file(result, bronze):
     expected = []
     for name, rows in grouped(bronze, lambda row: row["source_file"]).items():
         bad = [row for row in rows if row["errors"]]
@@ -115,53 +123,61 @@ def test_invalid_events_by_file(spark, data_dir, bronze):
             | {"rule_failures": len(bad) - unparsable, "bad_share": len(bad) / len(rows)}
             | {"first_bad_line": min(lines, default=None)}
         )
-    check(raw.invalid_events_by_file(spark, data_dir), expected)
+    check(result, expected)
 
 
-def test_reprocess_bronze(spark, data_dir, bronze):
-    check(cleaning.reprocess_bronze(spark, data_dir), list(brute_force.route(bronze)))
+@of_query(cleaning.reprocess_bronze)
+def test_reprocess_bronze(result, bronze):
+    check(result, list(brute_force.route(bronze)))
 
 
-def test_clean_events_stream(spark, data_dir, bronze):
-    check(streams.clean_events_stream(spark, data_dir, waves=3), list(brute_force.route(bronze)))
+@of_query(streams.clean_events_stream, waves=3)
+def test_clean_events_stream(result, bronze):
+    check(result, list(brute_force.route(bronze)))
 
 
-def test_no_id_expires_by_the_wall_clock_within_a_short_run(spark, data_dir, bronze):
+@of_query(streams.clean_events_live_broker)
+def test_no_id_expires_by_the_wall_clock_within_a_short_run(result, bronze):
     a_century = 876_000
     expected = list(brute_force.route(bronze, a_century, a_century))
-    check(streams.clean_events_live_broker(spark, data_dir), expected)
+    check(result, expected)
 
 
-def test_campaign_metrics_stream(spark, data_dir, timed_topic):
+@of_query(streams.campaign_metrics_stream, waves=3)
+def test_campaign_metrics_stream(result, timed_topic):
     newest = max(event["event_time"] for event in timed_topic)
     expected = [
         row | {"window_end": row["window_start"] + timedelta(minutes=1)}
         for row in brute_force.minute_metrics(e for e in timed_topic if not e["dropped"])
         if newest >= row["window_start"] + timedelta(minutes=11)
     ]
-    check(streams.campaign_metrics_stream(spark, data_dir, waves=3), expected)
+    check(result, expected)
 
 
-def test_stream_late_drop(spark, data_dir, timed_topic):
+@of_query(streams.stream_late_drop, waves=3)
+def test_stream_late_drop(result, timed_topic):
     expected = [event for event in timed_topic if event["dropped"]]
-    check(streams.stream_late_drop(spark, data_dir, waves=3), expected)
+    check(result, expected)
 
 
-def test_stream_minutely_upsert(spark, data_dir, timed_topic):
+@of_query(streams.stream_minutely_upsert, waves=3)
+def test_stream_minutely_upsert(result, timed_topic):
     expected = brute_force.minute_metrics(timed_topic)
-    check(streams.stream_minutely_upsert(spark, data_dir, waves=3), expected)
+    check(result, expected)
 
 
-def test_stream_silver_insert(spark, data_dir, clean_topic):
+@of_query(streams.stream_silver_insert, waves=3)
+def test_stream_silver_insert(result, clean_topic):
     copies = grouped(clean_topic, lambda event: event["event_id"])
     firsts = [events[0] for event_id, events in copies.items() if event_id is not None]
     expected = [event | {name: event[name] or 0 for name in AMOUNTS} for event in firsts]
-    check(streams.stream_silver_insert(spark, data_dir, waves=3), expected)
+    check(result, expected)
 
 
-def test_clean_messages_decode_to_the_stored_events(spark, data_dir):
+@of_query(reports.encode_clean_messages)
+def test_clean_messages_decode_to_the_stored_events(result, data_dir):
     decoded = []
-    for row in records_of(reports.encode_clean_messages(spark, data_dir)):
+    for row in records_of(result):
         members = brute_force.load(row["message_value"])
         assert list(members) == list(EVENT)
         assert (row["event_id"], row["message_key"]) == (members["event_id"], members["user_id"])
@@ -173,10 +189,11 @@ def test_clean_messages_decode_to_the_stored_events(spark, data_dir):
     assert_same_rows(*([{name: row[name] for name in EVENT} for row in side] for side in sides))
 
 
-def test_metric_messages_decode_to_the_current_minutes(spark, data_dir):
+@of_query(reports.encode_metric_messages)
+def test_metric_messages_decode_to_the_current_minutes(result, data_dir):
     readers = {"timestamp": datetime.fromisoformat, "double": float, "bigint": int, "string": str}
     decoded = []
-    for row in records_of(reports.encode_metric_messages(spark, data_dir)):
+    for row in records_of(result):
         assert row["message_key"] == f"{row['campaign_id']}|{row['advertiser_id']}"
         members = json.loads(row["message_value"], parse_float=Decimal)
         decoded.append({n: readers.get(WINDOW_METRICS[n], Decimal)(v) for n, v in members.items()})
@@ -185,7 +202,8 @@ def test_metric_messages_decode_to_the_current_minutes(spark, data_dir):
     assert_same_rows(decoded, run_sql(data_dir, statement))
 
 
-def test_placement_removal_effects(spark, data_dir):
+@of_query(insights.placement_removal_effects)
+def test_placement_removal_effects(result, data_dir):
     start, won, lost = object(), object(), object()
 
     def count_moves(events):
@@ -223,4 +241,4 @@ def test_placement_removal_effects(spark, data_dir):
             for placement, touches in moves_out.items()
             if placement is not start
         ]
-    check(insights.placement_removal_effects(spark, data_dir), expected)
+    check(result, expected)

@@ -26,12 +26,10 @@ STATEMENTS = {
 ROUNDED_MEANS = ("campaign_summary", "top_campaigns")
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_sql(spark, data_dir, name):
-    expected = run_sql(data_dir, STATEMENTS[name])
-
-    actual = all_queries()[name](spark, data_dir)
+@pytest.mark.parametrize("query", [all_queries()[name] for name in STATEMENTS])
+def test_query_matches_its_sql(query, data_dir, result):
+    expected = run_sql(data_dir, STATEMENTS[query.__name__])
 
     assert expected
-    assert actual.columns == list(expected[0])
-    assert_same_rows(actual, expected, 1.001e-4 if name in ROUNDED_MEANS else 1e-9)
+    assert result.column_names == list(expected[0])
+    assert_same_rows(result, expected, 1.001e-4 if query.__name__ in ROUNDED_MEANS else 1e-9)
