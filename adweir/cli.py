@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adweir.functions.times import HOUR
 from adweir.jobs import cleaning, collection, end_to_end, maintenance, reports, serving
+from adweir.operators.parsing import parse_events
 from adweir.operators.routing import CleaningPolicy
 from adweir.plans.catalog import all_queries
 from adweir.schemas import DECODED_EVENT
@@ -22,10 +23,10 @@ from adweir.sources.database import Database
 from adweir.sources.tables import Table
 from adweir.sources.topics import open_topic
 from adweir.sources.warehouse import Warehouse
+from adweir.streaming import matching, minutes, monitors, visits
 from adweir.streaming.cleaning import WALL_CLOCK, start_cleaning
 from adweir.streaming.collection import file_log, start_collection
-from adweir.streaming.minutes import start_campaign_metrics
-from adweir.streaming.silver import set_aside_table
+from adweir.streaming.silver import set_aside_table, start_silver_insert
 
 Command = Callable[[SparkSession, Namespace], None]
 
@@ -52,6 +53,7 @@ _OPTIONS = {
     "metrics-topic": {"metavar": "TOPIC", "help": "closed minutes"},
     "checkpoint": {"help": "shared folder for the stream's progress and state"},
     "every": {"type": seconds, "help": "run without end, a batch every so many seconds"},
+    "horizon": {"type": hours, "help": "forget windows this many hours behind; by default never"},
     "event-retention": {"type": hours, "default": CleaningPolicy.event_retention, "help": "hours"},
     "conversion-retention": {
         "type": hours,
@@ -66,7 +68,7 @@ _OPTIONS = {
     "load-id": {"help": "name of this backfill; a rerun under it adds nothing twice"},
     "date": {"type": date.fromisoformat, "help": "report date"},
     "interval-start": {"type": datetime.fromisoformat, "help": "start of the scheduled interval"},
-    "output": {"help": "new folder for the result"},
+    "output": {"help": "folder for the result"},
     "url": {"help": "JDBC address; credentials come from JDBC_USER and JDBC_PASSWORD"},
 }
 
@@ -80,7 +82,7 @@ def _run(spark: SparkSession, args: Namespace) -> None:
 
 def _collect(spark: SparkSession, args: Namespace) -> None:
     """Publish and archive the waiting log files. With --warehouse, record them in bronze."""
-    bronze = Warehouse.at(spark, args.warehouse).bronze if args.warehouse else None
+    bronze = _warehouse(spark, args).bronze if args.warehouse else None
     folders = (args.landing, args.archive, args.quarantine)
     collector = collection.Collector(spark, *folders, open_topic(spark, args.raw_topic), bronze)
     for run in collector.collect(skip_recorded=args.skip_recorded):
@@ -109,7 +111,7 @@ def _clean(spark: SparkSession, args: Namespace) -> None:
     start_cleaning(
         open_topic(spark, args.raw_topic),
         args.checkpoint,
-        warehouse=Warehouse.at(spark, args.warehouse),
+        warehouse=_warehouse(spark, args),
         clean_topic=open_topic(spark, args.clean_topic),
         policy=_policy(args, WALL_CLOCK if args.wall_clock else CleaningPolicy.clock),
         every=args.every,
@@ -118,7 +120,7 @@ def _clean(spark: SparkSession, args: Namespace) -> None:
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Clean a history of decoded events, or else all of bronze, into the four silver tables."""
-    warehouse = Warehouse.at(spark, args.warehouse)
+    warehouse = _warehouse(spark, args)
     if args.events:
         job, history = cleaning.backfill, Table(spark, args.events, DECODED_EVENT)
     else:
@@ -128,10 +130,10 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
 
 def _metrics(spark: SparkSession, args: Namespace) -> None:
     """Turn clean events into one-minute campaign metrics."""
-    start_campaign_metrics(
+    minutes.start_campaign_metrics(
         open_topic(spark, args.clean_topic),
         args.checkpoint,
-        minutely=Warehouse.at(spark, args.warehouse).minutely,
+        minutely=_warehouse(spark, args).minutely,
         metrics_topic=open_topic(spark, args.metrics_topic),
         publish=not args.no_publish,
         set_aside=set_aside_table(spark, args.set_aside) if args.set_aside else None,
@@ -139,20 +141,91 @@ def _metrics(spark: SparkSession, args: Namespace) -> None:
     ).awaitTermination()
 
 
+def _store(spark: SparkSession, args: Namespace) -> None:
+    """Fill another warehouse's clean table from the clean topic, ignoring redelivered events."""
+    start_silver_insert(
+        open_topic(spark, args.clean_topic),
+        args.checkpoint,
+        silver=_warehouse(spark, args).silver,
+        set_aside=set_aside_table(spark, args.set_aside),
+        every=args.every,
+    ).awaitTermination()
+
+
+def _upsert_metrics(spark: SparkSession, args: Namespace) -> None:
+    """Keep minute metrics current with every clean event, however late."""
+    source, minutely = open_topic(spark, args.clean_topic), _warehouse(spark, args).minutely
+    minutes.start_minutely_upsert(
+        source, args.checkpoint, minutely=minutely, horizon=args.horizon, every=args.every
+    ).awaitTermination()
+
+
+def _audit_drops(spark: SparkSession, args: Namespace) -> None:
+    """Keep the clean events that the metrics command drops because their minute had closed."""
+    source = open_topic(spark, args.clean_topic)
+    dropped = minutes.dropped_events_table(spark, args.output)
+    minutes.start_drop_audit(
+        source, args.checkpoint, dropped=dropped, every=args.every
+    ).awaitTermination()
+
+
+def _sliding(spark: SparkSession, args: Namespace) -> None:
+    """Follow the clean table and keep five-minute advertiser metrics."""
+    events = _warehouse(spark, args).silver.read_stream()
+    results = monitors.sliding_table(spark, args.output)
+    monitors.start_sliding_metrics(
+        events, args.checkpoint, results=results, horizon=args.horizon, every=args.every
+    ).awaitTermination()
+
+
+def _visits(spark: SparkSession, args: Namespace) -> None:
+    """Follow the clean table and group each user's events into visits."""
+    events = _warehouse(spark, args).silver.read_stream()
+    table = visits.visits_table(spark, args.output)
+    visits.start_visits(events, args.checkpoint, visits=table, every=args.every).awaitTermination()
+
+
+def _match_clicks(spark: SparkSession, args: Namespace) -> None:
+    """Follow the clean table and match impressions with their clicks."""
+    events = _warehouse(spark, args).silver.read_stream()
+    matches = matching.matches_table(spark, args.output)
+    matching.start_click_matching(
+        events, args.checkpoint, matches=matches, every=args.every
+    ).awaitTermination()
+
+
+def _live_report(spark: SparkSession, args: Namespace) -> None:
+    """Follow the minutely table and keep the advertiser mart current."""
+    warehouse = _warehouse(spark, args)
+    versions = warehouse.minutely.read_stream()
+    monitors.start_advertiser_mart(
+        versions, args.checkpoint, mart=warehouse.advertiser, every=args.every
+    ).awaitTermination()
+
+
+def _monitor(spark: SparkSession, args: Namespace) -> None:
+    """Count the raw topic's invalid and delayed events hour by hour."""
+    events = parse_events(open_topic(spark, args.raw_topic).read_stream(), "message_value")
+    results = monitors.quality_table(spark, args.output)
+    monitors.start_quality_monitor(
+        events, args.checkpoint, results=results, every=args.every
+    ).awaitTermination()
+
+
 def _report(spark: SparkSession, args: Namespace) -> None:
     """Rebuild one date, by default yesterday, in the hourly, daily and advertiser marts."""
-    warehouse = Warehouse.at(spark, args.warehouse)
+    warehouse = _warehouse(spark, args)
     print("rebuilt", reports.daily_report(warehouse, args.date, args.interval_start))
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the dates of the daily mart whose minutes have changed since."""
-    _show(reports.refresh_daily_mart(Warehouse.at(spark, args.warehouse)))
+    _show(reports.refresh_daily_mart(_warehouse(spark, args)))
 
 
 def _replay_late(spark: SparkSession, args: Namespace) -> None:
     """Count stored late events after all, and rebuild the reports they touch."""
-    corrected = reports.replay_late_events(Warehouse.at(spark, args.warehouse))
+    corrected = reports.replay_late_events(_warehouse(spark, args))
     print("corrected minutes:", corrected.count())
 
 
@@ -164,14 +237,14 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
 
 def _upgrade(spark: SparkSession, args: Namespace) -> None:
     """Add the columns that an older bronze table lacks."""
-    print("added columns:", maintenance.upgrade_schema(Warehouse.at(spark, args.warehouse).bronze))
+    print("added columns:", maintenance.upgrade_schema(_warehouse(spark, args).bronze))
 
 
 def _serve(spark: SparkSession, args: Namespace) -> None:
     """Deliver clean events and metrics, of one date or all, to a SQL database."""
     login = {name: os.environ.get(f"JDBC_{name.upper()}") for name in ("user", "password")}
     database = Database(spark, args.url, {name: value for name, value in login.items() if value})
-    warehouse, dates = Warehouse.at(spark, args.warehouse), args.date and [args.date]
+    warehouse, dates = _warehouse(spark, args), args.date and [args.date]
     print("new events:", serving.serve_events(warehouse, database, dates))
     print("metric rows:", serving.serve_metrics(warehouse, database, dates))
 
@@ -185,6 +258,10 @@ def _query(spark: SparkSession, args: Namespace) -> None:
         _show(result)
 
 
+def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
+    return Warehouse.at(spark, args.warehouse)
+
+
 def _policy(args: Namespace, clock: str = CleaningPolicy.clock) -> CleaningPolicy:
     return CleaningPolicy(args.event_retention, args.conversion_retention, clock=clock)
 
@@ -223,6 +300,14 @@ def build_parser() -> ArgumentParser:
         "clean-topic metrics-topic warehouse checkpoint",
         "no-publish set-aside every",
     )
+    add("store", _store, "clean-topic warehouse set-aside checkpoint", "every")
+    add("upsert-metrics", _upsert_metrics, "clean-topic warehouse checkpoint", "horizon every")
+    add("audit-drops", _audit_drops, "clean-topic output checkpoint", "every")
+    add("sliding", _sliding, "warehouse output checkpoint", "horizon every")
+    add("visits", _visits, "warehouse output checkpoint", "every")
+    add("match-clicks", _match_clicks, "warehouse output checkpoint", "every")
+    add("live-report", _live_report, "warehouse checkpoint", "every")
+    add("monitor", _monitor, "raw-topic output checkpoint", "every")
     add("report", _report, "warehouse", "date interval-start")
     add("refresh", _refresh, "warehouse")
     add("replay-late", _replay_late, "warehouse")

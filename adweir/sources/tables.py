@@ -134,6 +134,18 @@ class LoadedTable(Table):
         """Add rows as a load of their own."""
         self.write_load(rows, new_load_id("append"))
 
+    def read_stream(self) -> DataFrame:
+        """The rows of all loads, present and future, as a stream."""
+        Files(self.spark).make_folder(self.path)
+        reader = self.spark.readStream.schema(ddl(self.schema))
+        rows = reader.parquet(self.path, recursiveFileLookup=True)
+        if self.date_column not in self.schema:
+            return rows
+        # A stream that starts on an empty table can't discover partitions, so read the folder name.
+        folder = F.regexp_extract("_metadata.file_path", rf"/{self.date_column}=([^/]+)/", 1)
+        day = F.coalesce(self.date_column, folder.try_cast("date"))
+        return rows.withColumn(self.date_column, day)
+
     def read_load(self, load_id: str) -> DataFrame:
         """The rows of one load."""
         return self.read_or_empty().where(F.col(LOAD_ID) == load_id)

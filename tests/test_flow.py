@@ -10,9 +10,10 @@ from adweir.jobs.end_to_end import logs_to_reports
 from adweir.plans.audits import mart_reconciliation, minutely_reconciliation
 from adweir.schemas import DECODED_EVENT
 from adweir.sources.tables import DatedTable, LoadedTable
+from adweir.sources.topics import FolderTopic
 from adweir.sources.warehouse import Warehouse
 from adweir.streaming.batches import CarriedRows
-from tests.support import Crash, at, crash_after, event, frame, payload, values
+from tests.support import START, Crash, at, crash_after, event, frame, messages, payload, values
 
 EVENTS = [
     event(1),
@@ -33,6 +34,17 @@ def landing(tmp_path):
     return str(folder)
 
 
+@pytest.fixture
+def adweir(spark, tmp_path, capsys):
+    """Run a command line, in which ``~`` is the test's folder, and return what it prints."""
+
+    def run(line):
+        main(line.replace("~", str(tmp_path)).split())
+        return capsys.readouterr().out
+
+    return run
+
+
 def test_the_flow_survives_a_stop_in_each_stage_and_takes_new_files(spark, landing, tmp_path):
     root = str(tmp_path / "warehouse")
     for step in ((LoadedTable, "write_load"), (CarriedRows, "save"), (DatedTable, "replace_dates")):
@@ -54,11 +66,7 @@ def test_the_flow_survives_a_stop_in_each_stage_and_takes_new_files(spark, landi
     assert mart_reconciliation(spark, root).isEmpty()
 
 
-def test_the_commands_chain_into_the_same_flow(spark, landing, tmp_path, capsys):
-    def adweir(line):
-        main(line.replace("~", str(tmp_path)).split())
-        return capsys.readouterr().out
-
+def test_the_commands_chain_into_the_same_flow(spark, adweir, landing, tmp_path):
     tables = Warehouse.at(spark, f"{tmp_path}/w")
     collect = "--landing ~/landing --quarantine ~/bad"
 
@@ -82,12 +90,42 @@ def test_the_commands_chain_into_the_same_flow(spark, landing, tmp_path, capsys)
     assert values(spark.read.parquet(f"{tmp_path}/top"), "place", "impressions") == [(1, 2), (2, 0)]
 
 
-def test_the_backfill_command_takes_both_retention_times(spark, tmp_path):
+def test_live_views_follow_tables_that_start_empty(spark, adweir, tmp_path):
+    followers = [
+        "live-report --warehouse ~/w --checkpoint ~/1",
+        "visits --warehouse ~/w --output ~/visits --checkpoint ~/2",
+        "match-clicks --warehouse ~/w --output ~/matches --checkpoint ~/3",
+        "sliding --warehouse ~/w --output ~/sliding --checkpoint ~/4",
+    ]
+    readers = [
+        "store --clean-topic ~/clean --warehouse ~/w --set-aside ~/aside --checkpoint ~/5",
+        "upsert-metrics --clean-topic ~/clean --warehouse ~/w --horizon 24 --checkpoint ~/6",
+        "audit-drops --clean-topic ~/clean --output ~/dropped --checkpoint ~/7",
+        "monitor --raw-topic ~/clean --output ~/quality --checkpoint ~/8",
+    ]
+    events = [event(1), event(2, time=at(minutes=45)), event(3, "click")]
+    FolderTopic(spark, f"{tmp_path}/clean").publish(messages(spark, map(payload, events)), "load")
+
+    for line in followers + readers + followers:
+        adweir(line)
+
+    def written(name, column):
+        return values(spark.read.parquet(f"{tmp_path}/{name}").dropna(subset=column), column)
+
+    mart = Warehouse.at(spark, f"{tmp_path}/w").advertiser.read()
+    assert values(mart, "metric_date", "impressions", "clicks") == [(START.date(), 2, 1)]
+    assert written("visits", "clicks") == [0, 1]
+    assert written("matches", "click_id") == written("dropped", "event_id") == ["e3"]
+    assert sum(written("sliding", "impressions")) == 10
+    assert written("quality", "events") == [3]
+
+
+def test_the_backfill_command_takes_both_retention_times(spark, adweir, tmp_path):
     events = [event(1), event(2, time=at(hours=2), event_id="e1")]
     frame(spark, events, DECODED_EVENT).write.parquet(f"{tmp_path}/events")
-    paths = f"--events {tmp_path}/events --warehouse {tmp_path} --load-id history"
+    paths = "--events ~/events --warehouse ~ --load-id history"
 
-    main(f"backfill {paths} --event-retention 1 --conversion-retention 3".split())
+    adweir(f"backfill {paths} --event-retention 1 --conversion-retention 3")
 
     duplicates = Warehouse.at(spark, str(tmp_path)).duplicate.read()
     assert values(duplicates, "duplicate_key_value") == ["event:e1"]
