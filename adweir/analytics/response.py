@@ -79,7 +79,8 @@ def train(examples: DataFrame, path: str) -> None:
     one_of_each = examples.sparkSession.range(0, 2, numPartitions=1).select(
         F.col("id").cast("double").alias("label"), F.lit(1).alias("count")
     )
-    cells = materialize(counted.unionByName(one_of_each, allowMissingColumns=True))
+    in_order = counted.sortWithinPartitions(*counted.columns)
+    cells = materialize(in_order.unionByName(one_of_each, allowMissingColumns=True))
     size = cells.agg(F.sum("count")).first()[0]
     hasher = FeatureHasher(inputCols=_FEATURES, outputCol="features", numFeatures=_HASHED_FEATURES)
     regression = LogisticRegression(

@@ -230,6 +230,16 @@ def test_the_forecast_beats_the_mean(result, data_dir):
     assert error <= 0.6 * sum(abs(means[campaign(r)] - float(r["actual_cost"])) for r in known)
 
 
+def test_the_forecast_does_not_depend_on_the_order_of_rows(spark, sample_dir):
+    daily = Warehouse.at(spark, sample_dir).daily.read()
+
+    first, second = (
+        spend.forecast(rows, estimates.FORECAST_START) for rows in (daily, daily.repartition(7))
+    )
+
+    assert values(first, *first.columns) == values(second, *first.columns)
+
+
 def test_the_forecast_copes_with_odd_histories_and_ignores_the_future(spark):
     histories = {"flat": [5] * 7, "free": [0] * 9, "refunds": [-3] * 8, "short": [9] * 6}
     days = [
