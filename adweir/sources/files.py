@@ -52,6 +52,15 @@ class Files:
         if not system.rename(location, destination):
             raise OSError(f"could not move {source} to {target}")
 
+    def write_bytes(self, path: str, content: bytes) -> None:
+        """Create a small new file."""
+        system, location = self._locate(path)
+        stream = system.create(location, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def write_once(self, folder: str, write: Callable[[str], None]) -> bool:
         """Have ``write`` fill a hidden folder, then rename that; false if ``folder`` was there.
 
