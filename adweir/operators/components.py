@@ -3,28 +3,35 @@
 In each pass every node merges into whichever of itself and its neighbours has the least hash. That
 removes a constant share of the nodes whatever the graph's shape, so even a long chain needs only a
 logarithmic number of passes, each smaller than the last. See Bögeholz, Brand and Todor,
-"In-database connected component analysis", ICDE 2020.
+"In-database connected component analysis", ICDE 2020. Once few enough edges are left, one task
+finishes them, which saves the many last passes that would cost only their latency.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adweir.operators.skew import salt, salted_join
 from adweir.sources.workspace import materialize
 
+MAX_EDGES_IN_TASK = 500_000
+
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, max_in_task: int = MAX_EDGES_IN_TASK) -> DataFrame:
     """``node`` and ``component`` for the nodes that two-column ``links`` join to another node.
 
     A component is named after one of its nodes, so an unlinked node can safely name its own.
     """
     edges = _edges(links)
     merges = []
-    while not edges.isEmpty():
+    while edges.count() > max_in_task:
         merges.append(materialize(_choose_targets(edges, seed=len(merges))))
         edges = _edges(_between_targets(edges, merges[-1]))
 
-    labels = edges.selectExpr("a AS node", "a AS component")
+    labels = materialize(_finish(edges.select("a", "b")))
     for merge in reversed(merges):
         later = labels.withColumnRenamed("node", "target")
         joined = salted_join(merge, later, ["target"], spread_by="node", how="left")
@@ -56,3 +63,22 @@ def _between_targets(edges: DataFrame, merge: DataFrame) -> DataFrame:
     for end in ("a", "b"):
         edges = edges.join(targets.toDF(end, "salt", f"{end}_target"), [end, "salt"])
     return edges.select("a_target", "b_target")
+
+
+def _finish(edges: DataFrame) -> DataFrame:
+    """Label a graph of bounded size by hooking roots onto lesser ones and flattening the trees."""
+
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not (held := list(batches)):
+            return
+        ends = pa.concat_arrays(pa.concat_batches(held).columns).dictionary_encode()
+        pairs, roots = ends.indices.to_numpy().reshape(2, -1), np.arange(len(ends.dictionary))
+        while pairs.size:
+            np.minimum.at(roots, pairs.max(axis=0), pairs.min(axis=0))
+            while not np.array_equal(roots, roots[roots]):
+                roots = roots[roots]
+            pairs = roots[pairs]
+            pairs = pairs[:, pairs[0] != pairs[1]]
+        yield pa.record_batch({"node": ends.dictionary, "component": ends.dictionary.take(roots)})
+
+    return edges.coalesce(1).mapInArrow(label, edges.toDF("node", "component").schema)

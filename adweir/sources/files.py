@@ -21,6 +21,11 @@ class Files:
         system, location = self._locate(path)
         return system.exists(location)
 
+    def uri(self, path: str) -> str:
+        """The path with its file system spelled out, for readers other than Hadoop."""
+        system, location = self._locate(path)
+        return system.makeQualified(location).toUri().toString()
+
     def make_folder(self, path: str) -> None:
         """Create a folder and its parents unless they exist."""
         system, location = self._locate(path)
