@@ -44,14 +44,14 @@ class Mix(NamedTuple):
             )
         )
 
-    def apply(self, documents: DataFrame) -> DataFrame:
+    def apply(self, documents: DataFrame, *, with_order: bool = True) -> DataFrame:
         """The documents that were planned for, once per time they are taken.
 
-        Each has its ``epoch``, from 1, and its ``position``, the number of words before it in the
-        mix. These replace input columns of the same name.
+        ``with_order`` adds each one's ``epoch``, from 1, and its ``position``, the number of words
+        before it in the mix. These replace input columns of the same name.
         """
         taken = packed(documents, record_key("source")).join(self.schedule, "record")
-        return unpacked(taken, ["epoch", "position"])
+        return unpacked(taken, ["epoch", "position"] if with_order else [])
 
 
 def plan_mix(

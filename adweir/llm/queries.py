@@ -8,12 +8,20 @@ from pyspark.sql import functions as F
 
 from adweir.llm.columns import whole_text
 from adweir.llm.decontamination import flag_contaminated
+from adweir.llm.extraction import extract_main_text
+from adweir.llm.fuzzy_lines import drop_repeated_lines
+from adweir.llm.kneser_ney import train_character_model
+from adweir.llm.lm_scoring import score_documents
 from adweir.llm.mixing import Mix, cyclic_weights, plan_mix
+from adweir.llm.near_duplicates import near_duplicate_classes
+from adweir.llm.quality import judge_quality, measure_quality, perplexity_bands
+from adweir.llm.runtime import settle
 from adweir.llm.sharding import assign_shards, shard_of
 from adweir.llm.token_counts import count_tokens
 from adweir.llm.toxicity import fit_toxicity, score_toxicity
 
 TOKEN_LIMIT = 512
+FOLDS, HELD_OUT_FOLD = 7, 2
 SHARDS = 16
 SOURCE_WEIGHTS = (3, 1, 2)
 BUDGET_SHARE = 1.5
@@ -31,6 +39,11 @@ def standard_mix(documents: DataFrame) -> Mix:
     return plan_mix(documents, weights, budget_share=BUDGET_SHARE, max_epochs=MAX_EPOCHS)
 
 
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's class of exact and near copies, and whether another stands for it."""
+    return near_duplicate_classes(read_table(spark, folder, "documents"))
+
+
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's length in bytes and tokens, and whether it exceeds a 512-token context."""
     return count_tokens(read_table(spark, folder, "documents")).select(
@@ -41,6 +54,15 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log10 chance under a unigram and a trigram model of six in seven documents."""
+    fold = F.crc32(F.col("doc_id").cast("string")) % FOLDS
+    documents = read_table(spark, folder, "documents").select(
+        "doc_id", fold.eqNullSafe(HELD_OUT_FOLD).alias("held_out"), "text"
+    )
+    return score_documents(documents, ~F.col("held_out"))
+
+
 def shard_assignment(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's place among 16 shards, its size and checksum, and its shard among 17.
 
@@ -76,3 +98,24 @@ def toxicity_severity(spark: SparkSession, folder: str) -> DataFrame:
     grades = read_table(spark, folder, "labels").selectExpr("doc_id", "int(toxic) AS grade")
     model = fit_toxicity(documents, grades, split_top_grade=True)
     return score_toxicity(documents, model).drop("text")
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's word statistics and perplexity, its bands, and whether it is kept."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "lang", "text")
+    measured = settle(measure_quality(documents, train_character_model(documents)).drop("text"))
+    return judge_quality(measured, perplexity_bands(measured)).select(
+        *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
+        *("base_failed", "kept", "log_perplexity", "lower_band", "upper_band"),
+    )
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each web page's article as plain text, and its length in code points."""
+    extracted = extract_main_text(read_table(spark, folder, "pages"))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's text without the lines that an earlier line equals or resembles."""
+    return drop_repeated_lines(read_table(spark, folder, "documents").select("doc_id", "text"))

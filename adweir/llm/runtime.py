@@ -52,7 +52,7 @@ def per_text(
     prepare_workers(spark)
 
     def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([kernel(texts[part]) for part in _parts(texts, slice_bytes)])
+        return pa.concat_arrays([kernel(texts[part]) for part in text_parts(texts, slice_bytes)])
 
     # The mark stops the optimizer from copying the call into a filter, which would run it twice.
     return F.arrow_udf(apply, returns).asNondeterministic()
@@ -94,10 +94,15 @@ def text_slices(
 ) -> Iterator[pa.RecordBatch]:
     """Cut batches by the size of their ``text`` column. A longer text stays whole."""
     for batch in batches:
-        for part in _parts(batch["text"], slice_bytes):
+        for part in text_parts(batch["text"], slice_bytes):
             yield batch[part]
 
 
+def text_parts(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
+    """Consecutive stretches of texts with about that many bytes."""
+    return portions(pc.binary_length(texts).to_numpy() + _ROW_BYTES, slice_bytes)
+
+
 def settle(rows: DataFrame) -> DataFrame:
     """Materialize rows in the shared folder and free the shuffle files that led to them."""
     with freeing_shuffles(rows.sparkSession):
@@ -116,10 +121,6 @@ def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
             spark.conf.set(_FREE_SHUFFLES, before)
 
 
-def _parts(texts: pa.Array, slice_bytes: int) -> Iterator[slice]:
-    return portions(pc.binary_length(texts).to_numpy() + _ROW_BYTES, slice_bytes)
-
-
 def _whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
     unfinished = []
     for batch in filter(len, batches):

@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 from adweir.llm.columns import type_of
 from adweir.llm.runtime import settle
 
-_SALTS = 64
-
 
 def with_running_totals(
     rows: DataFrame, order: Sequence[Column | str], totals: Mapping[str, str]
@@ -40,23 +38,32 @@ def with_group_totals(
     key: str,
     totals: Mapping[str, Column],
     *,
-    spread_by: Sequence[str],
+    spread_by: str,
     having: Column | None = None,
 ) -> DataFrame:
     """Add aggregates over the rows with the same non-null key, keeping groups that meet ``having``.
 
-    Totals are pre-aggregated in each task and joined back under 64 salts, taken from ``spread_by``.
-    A group's totals go only to the salts that it has, so rare keys aren't multiplied. Both sides of
-    the join are plain shuffles, which adaptive execution can split further. Rows are read twice.
+    Totals are pre-aggregated in each task and joined back under salts. The rows are read twice.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(_SALTS)).cast("int"))
-    groups = salted.groupBy(key).agg(
-        F.expr("bit_or(shiftleft(1L, _salt))").alias("_salts"),
-        *(total.alias(name) for name, total in totals.items()),
-    )
+    salted = with_salt(rows, spread_by)
+    groups = salted.groupBy(key).agg(salts_seen(), *(of.alias(name) for name, of in totals.items()))
     if having is not None:
         groups = groups.where(having)
-    lowest = "bit_count(if(_salts = shiftleft(1L, 63), ~_salts, _salts - 1))"
-    salts = F.expr(f"if(bit_count(_salts) = 1, array({lowest}), sequence(0, {_SALTS - 1}))")
-    spread = groups.withColumn("_salt", F.explode(salts)).where("bit_get(_salts, _salt) = 1")
-    return salted.join(spread, [key, "_salt"]).drop("_salt", "_salts")
+    return salted.join(once_per_salt(groups), [key, "_salt"]).drop("_salt")
+
+
+def with_salt(rows: DataFrame, spread_by: str) -> DataFrame:
+    """Add ``_salt``, one of 64 values. Adaptive execution can split a salted join further."""
+    return rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(64)).cast("int"))
+
+
+def salts_seen() -> Column:
+    """The aggregate ``_salts``: a group's salts as bits, which is far cheaper than a set."""
+    return F.expr("bit_or(shiftleft(1L, _salt))").alias("_salts")
+
+
+def once_per_salt(groups: DataFrame) -> DataFrame:
+    """Copy each group to the salts that it has seen, so that rare keys aren't multiplied."""
+    possible = "if(bit_count(_salts) = 1, array(length(bin(_salts)) - 1), sequence(0, 63))"
+    spread = groups.withColumn("_salt", F.explode(F.expr(possible)))
+    return spread.where("bit_get(_salts, _salt) = 1").drop("_salts")

@@ -60,6 +60,12 @@ def split_on_space(texts: pa.Array) -> Words:
     return _words(data, translate(data, _NOT_WHITE, bool), bounds, bounds)
 
 
+def split_lines(texts: pa.Array) -> Words:
+    """The lines that aren't empty, in place of words."""
+    data, bounds = text_bytes(texts)
+    return _words(data, data != ord("\n"), bounds, bounds)
+
+
 def split_normalized(texts: pa.Array) -> Words:
     """Lower-case words between white space and punctuation. An ideograph or kana starts a word."""
     data, bounds = text_bytes(pc.utf8_lower(texts))
