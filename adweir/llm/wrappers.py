@@ -22,7 +22,7 @@ Shape = tuple[str, tuple]
 MAX_SLOTS, MAX_TEXTS = 1_000, 64
 
 _PROSE = frozenset("p h2 h3 h4 h5 h6 pre blockquote".split())
-_RECORDS = frozenset("li tr dd dt section article".split())
+_RECORDS = frozenset("li dd dt section article".split())
 _UNNAMED_RUN = 6
 _TEMPLATE_SHARE = 0.8
 # Articles may share a paragraph by chance, so template text among them needs more evidence.
