@@ -12,6 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from adweir.llm.arrays import portions, run_bounds
 from adweir.sources.files import Files
@@ -71,7 +72,7 @@ def map_texts(
 def map_batches(
     rows: DataFrame,
     kernel: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
-    schema: str,
+    schema: StructType | str,
 ) -> DataFrame:
     """``mapInArrow`` for kernels of this package."""
     prepare_workers(rows.sparkSession)

@@ -16,10 +16,11 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from adweir.llm import parcels
 from adweir.llm.arrays import bounds_of, ranges, run_sums
-from adweir.llm.columns import type_of, whole_text
+from adweir.llm.columns import whole_text
 from adweir.llm.parcels import Parcel, as_batches, deliver, joined, scatter
 from adweir.llm.runtime import SLICE_BYTES, freeing_shuffles, map_batches, settle, text_slices
 from adweir.llm.words import split_on_space
@@ -72,7 +73,8 @@ def encode_corpus(documents: DataFrame, learn_from: Column, block_tokens: int) -
         F.coalesce(learn_from, F.lit(False)).alias("learned"),
         whole_text(),
     )
-    schema = f"kind string, {parcels.SCHEMA}, number long, row {type_of(texts, 'row')}"
+    schema = StructType.fromDDL(f"kind string, {parcels.SCHEMA}, number long")
+    schema.add("row", texts.schema["row"].dataType.toNullable())
     folder = new_folder(spark, "encoded-corpus")
     with scratch_scope(spark), freeing_shuffles(spark):
         cut = settle(map_batches(texts, partial(_cut_blocks, block_tokens), schema))
