@@ -8,9 +8,14 @@ from pyspark.sql import functions as F
 from adweir.analytics.attribution import CUSTOMER
 from adweir.functions.measures import is_type
 from adweir.operators.ordered import max_of, with_earlier
+from adweir.operators.skew import salted_join
+from adweir.sources.workspace import materialize
 
-# An advertiser's chain is solved as one matrix with a row per placement: 200 MB at this size.
-MAX_PLACEMENTS = 5_000
+PLACEMENTS_PER_TASK = 1_000
+
+# Journeys are followed until no more than this share of them is still under way.
+_UNDECIDED = 1e-12
+_CELLS_AT_ONCE = 1 << 19
 
 _EFFECTS = (
     "advertiser_id string, placement string, touches bigint, "
@@ -40,37 +45,71 @@ def journey_moves(events: DataFrame) -> DataFrame:
     )
 
 
-def removal_effects(events: DataFrame) -> DataFrame:
+def removal_effects(events: DataFrame, per_task: int = PLACEMENTS_PER_TASK) -> DataFrame:
     """Per advertiser and placement, the chance of converting with and without that placement.
 
-    Spark reduces the events to move counts; only those are solved in Python.
+    Spark reduces the events to move counts; only those are solved in Python. A chain of up to
+    ``per_task`` placements is solved as one matrix. A larger one stays sparse, and its placements
+    are shared out among tasks, each of which follows the journeys until all are decided.
     """
 
-    # Defined here so that it travels by value and executors needn't have this package.
+    # These are defined here so that they travel by value and executors needn't have this package.
+    def by_inverse(start, wins, sources, targets, shares):
+        matrix = np.eye(len(start))
+        matrix[sources, targets] -= shares
+        visits = np.linalg.inv(matrix)
+        wins_from, ever_enters = visits @ wins, start @ visits / visits.diagonal()
+        return start @ wins_from, start @ wins_from - ever_enters * wins_from
+
+    def by_walking(start, wins, sources, targets, shares, removed):
+        entered, first_moves = np.unique(targets, return_index=True)
+        is_open = np.arange(len(start)) != removed[:, None]
+        under_way, won = start * is_open, np.zeros(len(removed))
+        while under_way.sum(axis=1).max(initial=0) > _UNDECIDED:
+            won += under_way @ wins
+            arriving = np.add.reduceat(under_way[:, sources] * shares, first_moves, axis=1)
+            under_way = np.zeros_like(under_way)
+            under_way[:, entered] = arriving
+            under_way *= is_open
+        return won
+
     def solve(moves: pd.DataFrame) -> pd.DataFrame:
-        advertiser = moves.advertiser_id.iloc[0]
-        placements = pd.Index(sorted(moves.target.dropna().unique()))
-        if len(placements) > MAX_PLACEMENTS:
-            raise ValueError(f"{advertiser} has more than {MAX_PLACEMENTS} placements")
-        # Null gets index -1, so the last row is the start and the last column is a conversion.
-        counts = np.zeros((len(placements) + 1, len(placements) + 1), dtype="int64")
-        sources, targets = map(placements.get_indexer, (moves.source, moves.target))
-        counts[sources, targets] = moves.moves
-        touches = counts[:, :-1].sum(axis=0)
-        start = counts[-1, :-1] / counts[-1].sum()
-
-        visits = np.linalg.inv(np.eye(len(placements)) - counts[:-1, :-1] / touches[:, None])
-        wins_from = visits @ (counts[:-1, -1] / touches)
-        ever_enters = start @ visits / visits.diagonal()
-        overall = start @ wins_from
+        advertiser, part, parts = moves.iloc[0][["advertiser_id", "part", "parts"]]
+        touches = moves.groupby("target").moves.sum()
+
+        def per_placement(rows: pd.DataFrame, end: str) -> np.ndarray:
+            return rows.set_index(end).moves.reindex(touches.index, fill_value=0).to_numpy()
+
+        starts = per_placement(moves[moves.source.isna()], "target")
+        wins = per_placement(moves[moves.target.isna()], "source") / touches.to_numpy()
+        inner = moves.dropna(subset=["source", "target"]).sort_values(["target", "source"])
+        sources, targets = map(touches.index.get_indexer, (inner.source, inner.target))
+        shares = inner.moves.to_numpy() / touches.to_numpy()[sources]
+        chain = starts / starts.sum(), wins, sources, targets, shares
+
+        own = np.arange(part, len(touches), parts)
+        if parts == 1:
+            overall, without = by_inverse(*chain)
+        else:
+            pieces = len(own) * len(moves) // _CELLS_AT_ONCE + 1
+            trials = np.array_split(np.append(-1, own), pieces)
+            overall, *without = np.concatenate([by_walking(*chain, removed) for removed in trials])
         return pd.DataFrame(
             {
                 "advertiser_id": advertiser,
-                "placement": placements,
-                "touches": touches,
+                "placement": touches.index[own],
+                "touches": touches.to_numpy()[own],
                 "conversion_probability": overall,
-                "probability_without": np.clip(overall - ever_enters * wins_from, 0, overall),
+                "probability_without": np.clip(without, 0, overall),
             }
         )
 
-    return journey_moves(events).groupBy("advertiser_id").applyInPandas(solve, _EFFECTS)
+    moves = materialize(journey_moves(events)).withColumn("owner", F.struct("advertiser_id"))
+    sizes = moves.groupBy("owner").agg(F.ceil(F.count_distinct("target") / per_task).alias("parts"))
+    return (
+        salted_join(moves, sizes, ["owner"], spread_by="target")
+        .drop("owner")
+        .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        .groupBy("advertiser_id", "part")
+        .applyInPandas(solve, _EFFECTS)
+    )

@@ -33,6 +33,11 @@ _AMBIGUOUS = rf'(?:(:){_SPACE}"(?=[#{{\[\\])({_CONTENT})"|:{_SPACE}({_UNQUOTED})
 _AFTER_PLAIN_NAME = rf'"(?<=\w"){_SPACE}{_AMBIGUOUS}'
 # For arbitrary names, \G chains the matches and every string on the way is stepped over.
 _AFTER_ANY_NAME = rf'\G((?:[^":]++|"{_CONTENT}"|:(?={_SPACE}(?:[{{\[]|"[^#{{\[\\])))*+){_AMBIGUOUS}'
+# The parser refuses numbers of over 1,000 digits, so long ones are quoted wherever they stand.
+_LONG_NUMBER = (
+    rf'\G((?:[^"\d-]++|"{_CONTENT}"|(?![-+.\deE]{{900}})[-+.\deE]++)*+)'
+    rf"({_UNQUOTED})(?={_SPACE}[,\]}}])"
+)
 
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -54,7 +59,8 @@ def read_object(text: Column, names: Iterable[str]) -> Column:
     unclosed = F.substr(tidy.cast("binary"), F.lit(1), F.octet_length(tidy) - 1).cast("string")
     sealed = F.concat(unclosed, F.lit(f',"{EVIDENCE[0]}":"'), _fingerprint(text), F.lit('"}'))
     marked = F.regexp_replace(F.when(tidy.endswith("}"), sealed), _AFTER_PLAIN_NAME, '":"#$1$2$3"')
-    return F.from_json(marked, ddl(dict.fromkeys([*names, *EVIDENCE], "string")), _STRICT)
+    fields = ddl(dict.fromkeys([*names, *EVIDENCE], "string"))
+    return F.from_json(_with_long_numbers_quoted(marked, text), fields, _STRICT)
 
 
 def was_object(text: Column, seal: Column, malformed: Column) -> Column:
@@ -81,7 +87,8 @@ def is_value(text: Column) -> Column:
 def all_members(text: Column) -> Column:
     """The ``(key, value)`` pairs of name and token in a strict JSON object, each name once."""
     marked = F.regexp_replace(text, _AFTER_ANY_NAME, '$1:"#$2$3$4"')
-    members = F.map_entries(F.from_json(marked, "map<string,string>"))
+    parsable = _with_long_numbers_quoted(marked, text)
+    members = F.map_entries(F.from_json(parsable, "map<string,string>"))
     return F.transform(F.array(members), _last_of_each_name)[0]
 
 
@@ -121,6 +128,11 @@ def type_of(token: Column) -> Column:
     )
 
 
+def _with_long_numbers_quoted(marked: Column, text: Column) -> Column:
+    may_have_one = (F.octet_length(text) > 1000) & text.rlike(r"\d{300}")
+    return F.when(may_have_one, F.regexp_replace(marked, _LONG_NUMBER, '$1"#$2"')).otherwise(marked)
+
+
 def _fingerprint(text: Column) -> Column:
     return F.xxhash64(text).cast("string")
 
