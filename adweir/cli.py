@@ -1,6 +1,6 @@
 """Collect, clean, measure and analyse advertising events.
 
-A TOPIC is a shared folder or kafka://host:port/name.
+A TOPIC is a shared folder or kafka://host:port/name. Add ?partitions=N unless it has three.
 """
 
 import inspect
@@ -8,7 +8,7 @@ import logging
 import os
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import date, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,15 +17,16 @@ from adweir.jobs import cleaning, collection, end_to_end, maintenance, reports,
 from adweir.operators.parsing import parse_events
 from adweir.operators.routing import CleaningPolicy
 from adweir.plans.catalog import all_queries
-from adweir.schemas import DECODED_EVENT
+from adweir.schemas import DECODED_EVENT, SILVER
 from adweir.session import session_builder
 from adweir.sources.database import Database
-from adweir.sources.tables import Table
+from adweir.sources.tables import LoadedTable, Table
 from adweir.sources.topics import open_topic
 from adweir.sources.warehouse import Warehouse
 from adweir.streaming import matching, minutes, monitors, visits
 from adweir.streaming.cleaning import WALL_CLOCK, start_cleaning
 from adweir.streaming.collection import file_log, start_collection
+from adweir.streaming.holds import Holds
 from adweir.streaming.silver import set_aside_table, start_silver_insert
 
 Command = Callable[[SparkSession, Namespace], None]
@@ -41,6 +42,12 @@ def seconds(text: str) -> timedelta:
     return timedelta(seconds=float(text))
 
 
+def moment(text: str) -> datetime:
+    """Read an ISO date or time, which is in UTC unless it says otherwise."""
+    parsed = datetime.fromisoformat(text)
+    return parsed if parsed.tzinfo else parsed.replace(tzinfo=UTC)
+
+
 _SWITCH = {"action": "store_true"}
 _OPTIONS = {
     "warehouse": {"help": "folder of the bronze, silver and gold tables"},
@@ -53,7 +60,12 @@ _OPTIONS = {
     "metrics-topic": {"metavar": "TOPIC", "help": "closed minutes"},
     "checkpoint": {"help": "shared folder for the stream's progress and state"},
     "every": {"type": seconds, "help": "run without end, a batch every so many seconds"},
-    "horizon": {"type": hours, "help": "forget windows this many hours behind; by default never"},
+    "run-id": {"help": "name of this run in bronze"},
+    "withheld": {"help": "table for clean events whose conversion id is already stored"},
+    "record-bronze": {**_SWITCH, "help": "record the messages read, with partition and offset"},
+    "clock-lag": {"type": hours, "help": "free ids this many hours after their retention ends"},
+    "cutoff": {"type": moment, "help": "free ids whose retention has ended by this time"},
+    "repeats": {"help": "table for messages that were fetched or published again"},
     "event-retention": {"type": hours, "default": CleaningPolicy.event_retention, "help": "hours"},
     "conversion-retention": {
         "type": hours,
@@ -65,7 +77,7 @@ _OPTIONS = {
     "no-publish": {**_SWITCH, "help": "store closed minutes without publishing them"},
     "set-aside": {"help": "table for undecodable messages, which otherwise stop the job"},
     "events": {"help": "Parquet table of decoded events with arrival_seq"},
-    "load-id": {"help": "name of this backfill; a rerun under it adds nothing twice"},
+    "load-id": {"help": "name of this load; a rerun under it adds nothing twice"},
     "date": {"type": date.fromisoformat, "help": "report date"},
     "interval-start": {"type": datetime.fromisoformat, "help": "start of the scheduled interval"},
     "output": {"help": "folder for the result"},
@@ -85,7 +97,7 @@ def _collect(spark: SparkSession, args: Namespace) -> None:
     bronze = _warehouse(spark, args).bronze if args.warehouse else None
     folders = (args.landing, args.archive, args.quarantine)
     collector = collection.Collector(spark, *folders, open_topic(spark, args.raw_topic), bronze)
-    for run in collector.collect(skip_recorded=args.skip_recorded):
+    for run in collector.collect(run_id=args.run_id, skip_recorded=args.skip_recorded):
         print(run)
 
 
@@ -102,6 +114,7 @@ def _watch(spark: SparkSession, args: Namespace) -> None:
         topic=open_topic(spark, args.raw_topic),
         quarantine=args.quarantine,
         log=file_log(spark, args.file_log),
+        bronze=_warehouse(spark, args).bronze if args.warehouse else None,
         every=args.every,
     ).awaitTermination()
 
@@ -114,10 +127,46 @@ def _clean(spark: SparkSession, args: Namespace) -> None:
         warehouse=_warehouse(spark, args),
         clean_topic=open_topic(spark, args.clean_topic),
         policy=_policy(args, WALL_CLOCK if args.wall_clock else CleaningPolicy.clock),
+        withheld=_withheld(spark, args),
+        record_bronze=args.record_bronze,
+        clock_lag=args.clock_lag,
         every=args.every,
     ).awaitTermination()
 
 
+def _clean_and_count(spark: SparkSession, args: Namespace) -> None:
+    """Run cleaning and minute metrics as two streams joined by the clean topic."""
+    streams = end_to_end.raw_to_metrics(
+        open_topic(spark, args.raw_topic),
+        args.checkpoint,
+        warehouse=_warehouse(spark, args),
+        clean_topic=open_topic(spark, args.clean_topic),
+        metrics_topic=open_topic(spark, args.metrics_topic),
+        policy=_policy(args),
+        every=args.every,
+    )
+    ended = []
+    while len(ended) < len(streams):
+        ended = [stream for stream in streams if stream.awaitTermination(1)]
+
+
+def _free_holds(spark: SparkSession, args: Namespace) -> None:
+    """Free the ids of a cleaning checkpoint whose retention has ended."""
+    holds = Holds(spark, args.checkpoint, _policy(args))
+    holds.free(args.cutoff)
+    _show(holds.current().groupBy("key_type").count())
+
+
+def _merge_partitions(spark: SparkSession, args: Namespace) -> None:
+    """Publish a reader's record of a topic's partitions in one order, each message once."""
+    maintenance.merge_fetched(
+        _warehouse(spark, args).fetched.read(),
+        open_topic(spark, args.raw_topic),
+        maintenance.repeats_table(spark, args.repeats),
+        args.load_id,
+    )
+
+
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Clean a history of decoded events, or else all of bronze, into the four silver tables."""
     warehouse = _warehouse(spark, args)
@@ -125,7 +174,8 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
         job, history = cleaning.backfill, Table(spark, args.events, DECODED_EVENT)
     else:
         job, history = cleaning.reprocess, warehouse.bronze
-    _show(job(history.read(), warehouse, args.load_id, _policy(args)).groupBy("route").count())
+    routed = job(history.read(), warehouse, args.load_id, _policy(args), _withheld(spark, args))
+    _show(routed.groupBy("route").count())
 
 
 def _metrics(spark: SparkSession, args: Namespace) -> None:
@@ -156,7 +206,7 @@ def _upsert_metrics(spark: SparkSession, args: Namespace) -> None:
     """Keep minute metrics current with every clean event, however late."""
     source, minutely = open_topic(spark, args.clean_topic), _warehouse(spark, args).minutely
     minutes.start_minutely_upsert(
-        source, args.checkpoint, minutely=minutely, horizon=args.horizon, every=args.every
+        source, args.checkpoint, minutely=minutely, every=args.every
     ).awaitTermination()
 
 
@@ -174,7 +224,7 @@ def _sliding(spark: SparkSession, args: Namespace) -> None:
     events = _warehouse(spark, args).silver.read_stream()
     results = monitors.sliding_table(spark, args.output)
     monitors.start_sliding_metrics(
-        events, args.checkpoint, results=results, horizon=args.horizon, every=args.every
+        events, args.checkpoint, results=results, every=args.every
     ).awaitTermination()
 
 
@@ -262,6 +312,10 @@ def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
     return Warehouse.at(spark, args.warehouse)
 
 
+def _withheld(spark: SparkSession, args: Namespace) -> LoadedTable | None:
+    return LoadedTable(spark, args.withheld, SILVER) if args.withheld else None
+
+
 def _policy(args: Namespace, clock: str = CleaningPolicy.clock) -> CleaningPolicy:
     return CleaningPolicy(args.event_retention, args.conversion_retention, clock=clock)
 
@@ -284,16 +338,16 @@ def build_parser() -> ArgumentParser:
 
     retention = "event-retention conversion-retention"
     add("run", _run, "landing warehouse", retention)
-    add("collect", _collect, "landing archive quarantine raw-topic", "warehouse skip-recorded")
+    collected = "landing quarantine raw-topic"
+    add("collect", _collect, f"{collected} archive", "warehouse run-id skip-recorded")
     add("dry-run", _dry_run, "landing")
-    add("watch", _watch, "landing quarantine raw-topic file-log checkpoint", "every")
-    add(
-        "clean",
-        _clean,
-        "raw-topic clean-topic warehouse checkpoint",
-        f"{retention} wall-clock every",
-    )
-    add("backfill", _backfill, "warehouse load-id", f"events {retention}")
+    add("watch", _watch, f"{collected} file-log checkpoint", "warehouse every")
+    add("merge-partitions", _merge_partitions, "warehouse raw-topic repeats load-id")
+    cleaned = "raw-topic clean-topic warehouse checkpoint"
+    add("clean", _clean, cleaned, f"{retention} wall-clock clock-lag withheld record-bronze every")
+    add("clean-and-count", _clean_and_count, f"{cleaned} metrics-topic", f"{retention} every")
+    add("free-holds", _free_holds, "checkpoint cutoff", retention)
+    add("backfill", _backfill, "warehouse load-id", f"events {retention} withheld")
     add(
         "metrics",
         _metrics,
@@ -301,9 +355,9 @@ def build_parser() -> ArgumentParser:
         "no-publish set-aside every",
     )
     add("store", _store, "clean-topic warehouse set-aside checkpoint", "every")
-    add("upsert-metrics", _upsert_metrics, "clean-topic warehouse checkpoint", "horizon every")
+    add("upsert-metrics", _upsert_metrics, "clean-topic warehouse checkpoint", "every")
     add("audit-drops", _audit_drops, "clean-topic output checkpoint", "every")
-    add("sliding", _sliding, "warehouse output checkpoint", "horizon every")
+    add("sliding", _sliding, "warehouse output checkpoint", "every")
     add("visits", _visits, "warehouse output checkpoint", "every")
     add("match-clicks", _match_clicks, "warehouse output checkpoint", "every")
     add("live-report", _live_report, "warehouse checkpoint", "every")

@@ -22,12 +22,14 @@ def backfill(
     warehouse: Warehouse,
     load_id: str,
     policy: CleaningPolicy = CleaningPolicy(),
+    withheld: LoadedTable | None = None,
 ) -> DataFrame:
     """Clean a history of decoded events into the four silver tables; returns the routed events.
 
-    A rerun with the same ``load_id`` only writes the tables that don't have that load yet.
+    A rerun with the same ``load_id`` only writes the tables that don't have that load yet. For
+    ``withheld``, see :func:`route_writes`.
     """
-    return _clean(with_errors(events), warehouse, load_id, policy)
+    return _clean(with_errors(events), warehouse, load_id, policy, withheld)
 
 
 def reprocess(
@@ -35,25 +37,49 @@ def reprocess(
     warehouse: Warehouse,
     load_id: str,
     policy: CleaningPolicy = CleaningPolicy(),
+    withheld: LoadedTable | None = None,
 ) -> DataFrame:
     """Like :func:`backfill`, from the raw messages in bronze. It gives the stream's verdicts."""
     messages = bronze.select(F.col("id").alias("arrival_seq"), "raw_payload")
     events = materialize(parse_and_validate(messages, "raw_payload"))
-    return _clean(events, warehouse, load_id, policy)
+    return _clean(events, warehouse, load_id, policy, withheld)
 
 
-def route_writes(routed: DataFrame, warehouse: Warehouse, load_id: str) -> list[Callable[[], None]]:
-    """The four independent actions that store routed events as one load."""
-    writes = [partial(insert_new_events, on_route(routed, "clean"), warehouse.silver, load_id)]
+def route_writes(
+    routed: DataFrame, warehouse: Warehouse, load_id: str, withheld: LoadedTable | None = None
+) -> list[Callable[[], object]]:
+    """The four independent actions that store routed events as one load.
+
+    A conversion id can come back as clean after its retention. Given a ``withheld`` table, such
+    events go there, and conversion ids stay unique in the clean table.
+    """
+    clean = on_route(routed, "clean")
+    writes = [partial(insert_new_events, clean, warehouse.silver, load_id, withheld)]
     for route in ("invalid", "late", "duplicate"):
         table = getattr(warehouse, route)
         writes.append(partial(table.write_load, _as_stored(on_route(routed, route)), load_id))
     return writes
 
 
-def insert_new_events(events: DataFrame, silver: LoadedTable, load_id: str) -> None:
-    """Store the first arrival of each event id. An id that is already stored wins."""
-    silver.write_load(_as_stored(new_events(events, silver.read_without(load_id))), load_id)
+def insert_new_events(
+    events: DataFrame, silver: LoadedTable, load_id: str, withheld: LoadedTable | None = None
+) -> None:
+    """Store the first arrival of each event id. An id that is already stored wins.
+
+    New events whose conversion id is taken go to ``withheld`` instead, if there is such a table.
+    """
+    stored = silver.read_without(load_id)
+    if withheld is None:
+        silver.write_load(_as_stored(new_events(events, stored)), load_id)
+        return
+    screened = _as_stored(materialize(screen_events(events, stored)))
+    concurrently(
+        events.sparkSession,
+        [
+            partial(silver.write_load, screened.where("NOT withheld"), load_id),
+            partial(withheld.write_load, screened.where("withheld"), load_id),
+        ],
+    )
 
 
 def split_valid(
@@ -86,22 +112,18 @@ def merge_events(
 
     Events with a stored id are skipped. New events whose conversion id is taken go to ``withheld``.
     """
-    stored = silver.read_without(load_id)
-    screened = _as_stored(materialize(screen_events(valid_events(events), stored)))
-    concurrently(
-        events.sparkSession,
-        [
-            partial(silver.write_load, screened.where("NOT withheld"), load_id),
-            partial(withheld.write_load, screened.where("withheld"), load_id),
-        ],
-    )
+    insert_new_events(valid_events(events), silver, load_id, withheld)
 
 
 def _clean(
-    judged: DataFrame, warehouse: Warehouse, load_id: str, policy: CleaningPolicy
+    judged: DataFrame,
+    warehouse: Warehouse,
+    load_id: str,
+    policy: CleaningPolicy,
+    withheld: LoadedTable | None,
 ) -> DataFrame:
-    routed = materialize(route_events(judged, policy))
-    concurrently(warehouse.spark, route_writes(routed, warehouse, load_id))
+    routed = materialize(route_events(judged, policy), apart_by="route")
+    concurrently(warehouse.spark, route_writes(routed, warehouse, load_id, withheld))
     return routed
 
 

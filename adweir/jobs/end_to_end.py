@@ -1,20 +1,21 @@
-"""The whole flow in one call, from landing log files to the advertiser report."""
+"""Whole flows in one call: from log files to reports, and from raw messages to minutes."""
 
 import logging
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Row, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from adweir.jobs.collection import CollectionRun, Collector
 from adweir.jobs.reports import dates_of, rebuild_reports, stale_dates
 from adweir.operators.quality import table_row_counts
 from adweir.operators.routing import CleaningPolicy
 from adweir.operators.summaries import top_campaigns
-from adweir.sources.topics import CLEAN_TOPIC, RAW_TOPIC, FolderTopic
+from adweir.sources.topics import CLEAN_TOPIC, PARTITIONS, RAW_TOPIC, FolderTopic, Topic
 from adweir.sources.warehouse import Warehouse
 from adweir.streaming.cleaning import start_cleaning
-from adweir.streaming.minutes import start_minutely_upsert
+from adweir.streaming.minutes import start_campaign_metrics, start_minutely_upsert
 
 _log = logging.getLogger(__name__)
 
@@ -39,7 +40,8 @@ def logs_to_reports(
     """
     warehouse = Warehouse.at(spark, root)
     warehouse.create_missing()
-    raw, clean = (FolderTopic(spark, f"{root}/topics/{name}") for name in (RAW_TOPIC, CLEAN_TOPIC))
+    raw = FolderTopic(spark, f"{root}/topics/{RAW_TOPIC}", partitions=PARTITIONS)
+    clean = FolderTopic(spark, f"{root}/topics/{CLEAN_TOPIC}")
 
     archive, quarantine = f"{root}/archive", f"{root}/quarantine"
     collections = Collector(spark, landing, archive, quarantine, raw, warehouse.bronze).collect()
@@ -62,3 +64,33 @@ def logs_to_reports(
     )
     _log.info("finished %s", report)
     return report
+
+
+def raw_to_metrics(
+    raw_topic: Topic,
+    checkpoint: str,
+    *,
+    warehouse: Warehouse,
+    clean_topic: Topic,
+    metrics_topic: Topic,
+    policy: CleaningPolicy = CleaningPolicy(),
+    every: timedelta | None = None,
+) -> tuple[StreamingQuery, StreamingQuery]:
+    """Start cleaning and minute metrics as two streams that share only the clean topic.
+
+    Each resumes from a checkpoint of its own. Without ``every``, cleaning catches up first, so
+    that the metrics see all that it publishes.
+    """
+    cleaning = start_cleaning(
+        raw_topic,
+        f"{checkpoint}/cleaning",
+        warehouse=warehouse,
+        clean_topic=clean_topic,
+        policy=policy,
+        every=every,
+    )
+    if every is None:
+        cleaning.awaitTermination()
+    outputs = {"minutely": warehouse.minutely, "metrics_topic": metrics_topic}
+    counting = start_campaign_metrics(clean_topic, f"{checkpoint}/metrics", **outputs, every=every)
+    return cleaning, counting

@@ -2,15 +2,17 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from adweir.operators import metrics
 from adweir.operators.messages import with_event_message, with_metric_message
-from adweir.schemas import VERSION
+from adweir.operators.partitions import merge_partitions
+from adweir.schemas import POSITION, VERSION
 from adweir.session import concurrently
 from adweir.sources.tables import DatedTable, LoadedTable, Table, new_load_id, no_rows
 from adweir.sources.topics import Topic
 from adweir.sources.warehouse import STORED_NAMES, Warehouse
+from adweir.sources.workspace import materialize
 
 
 def upgrade_schema(table: LoadedTable) -> list[str]:
@@ -61,3 +63,27 @@ def republish_minutes(versions: DataFrame, topic: Topic) -> DataFrame:
     messages = with_metric_message(metrics.current_rows(versions))
     topic.publish(messages, new_load_id("republish"))
     return messages
+
+
+def repeats_table(spark: SparkSession, path: str) -> LoadedTable:
+    """The table in which :func:`merge_fetched` reports the rows that it leaves out."""
+    schema = {"id": "bigint", "kafka_topic": "string", **POSITION, "repeat": "string"}
+    return LoadedTable(spark, path, schema)
+
+
+def merge_fetched(fetched: DataFrame, topic: Topic, repeats: LoadedTable, load_id: str) -> DataFrame:
+    """Publish what a reader fetched from several partitions as one input for cleaning.
+
+    Returns the messages, each once, with their ``arrival_seq`` and ``order_time``.
+    """
+    merged = materialize(merge_partitions(fetched))
+    messages = merged.where("repeat IS NULL")
+    keyed = messages.withColumnsRenamed({"kafka_key": "message_key", "raw_payload": "message_value"})
+    concurrently(
+        repeats.spark,
+        [
+            partial(topic.publish, keyed, load_id),
+            partial(repeats.write_load, merged.where("repeat IS NOT NULL"), load_id),
+        ],
+    )
+    return messages

@@ -9,12 +9,25 @@ from adweir.operators.bloom import possible_matches
 from adweir.operators.skew import absent_from, first_rows
 from adweir.operators.validation import valid_events
 from adweir.schemas import AMOUNTS, EVENT, EVENT_TYPES, IDENTITY_FIELDS
+from adweir.sources.workspace import materialize
 
 
 def new_events(incoming: DataFrame, stored: DataFrame) -> DataFrame:
-    """The first arrival of every event id that isn't stored yet."""
-    firsts = first_rows(incoming, ["event_id"], "arrival_seq")
-    return absent_from(firsts, possible_matches(stored, incoming, "event_id"), "event_id")
+    """The first arrival of every event id that isn't stored yet.
+
+    The few ids that are repeated or stored are found from the id column alone. Only their events
+    are compared as whole rows.
+    """
+    ids = incoming.select("event_id")
+    taken = possible_matches(stored.select("event_id"), ids, "event_id")
+    claims = ids.withColumn("is_stored", F.lit(False)).union(
+        taken.join(ids.distinct(), "event_id", "left_semi").withColumn("is_stored", F.lit(True))
+    )
+    per_id = claims.groupBy("event_id").agg(F.count("*").alias("claims"), F.max("is_stored"))
+    contested = materialize(per_id.toDF("event_id", "claims", "is_stored").where("claims > 1"))
+    repeated = incoming.join(contested.where("NOT is_stored"), "event_id", "left_semi")
+    firsts = first_rows(repeated, ["event_id"], "arrival_seq")
+    return incoming.join(contested, "event_id", "left_anti").unionByName(firsts)
 
 
 def screen_events(incoming: DataFrame, stored: DataFrame) -> DataFrame:

@@ -4,6 +4,8 @@ A key sets six bits in one word. With four keys per word, a filter takes two byt
 mistakes about 0.4% of other keys for its own.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,13 +38,16 @@ def passes(key: str) -> Column:
     return F.col("bits").bitwiseAND(_bits(key)).eqNullSafe(_bits(key))
 
 
-def possible_matches(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+def possible_matches(
+    stored: DataFrame, batch: DataFrame, key: str, row_count: int | None = None
+) -> DataFrame:
     """All rows of ``stored`` whose key is in ``batch``, and usually few others.
 
     Put before an exact join, this spares a long history the shuffle when the batch is too large to
-    broadcast but its filter isn't. For other sizes ``stored`` is returned as it is.
+    broadcast but its filter isn't. For other sizes ``stored`` is returned as it is. A known
+    ``row_count`` of the batch, or an upper bound, saves counting it.
     """
-    keys = batch.count()
+    keys = batch.count() if row_count is None else row_count
     if not _MIN_KEYS <= keys <= _MAX_KEYS:
         return stored
     words = min(words_for(keys), _MAX_BROADCAST_WORDS)
@@ -50,6 +55,14 @@ def possible_matches(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame
     return stored.join(bloom, (word_of(key, words) == F.col("word")) & passes(key), "left_semi")
 
 
+def with_keys_of(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Exactly the stored rows whose keys, null included, occur in a materialized batch."""
+    key = F.struct(*keys).alias("_key")
+    wanted = batch.select(key)
+    suspects = possible_matches(stored.select("*", key), wanted, "_key")
+    return suspects.join(wanted, "_key", "left_semi").drop("_key")
+
+
 def _bits(key: str) -> Column:
     """Each six bits of a second hash pick one of the word's 64 bits."""
     picks = [f"shiftright(xxhash64(1, {key}), {6 * index}) & 63" for index in range(_BITS_PER_KEY)]

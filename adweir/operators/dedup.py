@@ -46,19 +46,21 @@ def judge_repeats(
     *,
     clock: str = "ingestion_time",
     held: DataFrame | None = None,
+    row_count: int | None = None,
 ) -> DataFrame:
     """Every row but the first of its key, with ``is_duplicate`` and that ``first`` row as a struct.
 
     ``rows`` should be narrow. It needs ``arrival_seq``, the key and the clock, none of them null.
     Without a ``retention`` a key is held forever. ``held`` gives the key and clock of rows that
-    were accepted before this input.
+    were accepted before this input. A known ``row_count``, or an upper bound, saves counting.
     """
     if held is not None:
-        relevant = possible_matches(held, rows, key).join(rows.select(key).distinct(), key, "semi")
+        suspects = possible_matches(held, rows, key, row_count)
+        relevant = suspects.join(rows.select(key).distinct(), key, "semi")
         latest = relevant.groupBy(key).agg(F.max(clock).alias(clock))
         ahead = materialize(latest).withColumn("arrival_seq", F.lit(_LEAST))
         rows = rows.unionByName(ahead, allowMissingColumns=True)
-    repeats = _repeats(rows, key, clock)
+    repeats = _repeats(rows, key, clock, row_count)
     if retention is None:
         judged = repeats.withColumn("is_duplicate", F.lit(True))
     else:
@@ -121,11 +123,11 @@ def _positive_micros(retention: timedelta) -> int:
     return micros(retention)
 
 
-def _repeats(rows: DataFrame, key: str, clock: str) -> DataFrame:
+def _repeats(rows: DataFrame, key: str, clock: str, row_count: int | None = None) -> DataFrame:
     """Every row but a key's ``first``. ``is_newest`` marks a clock past all earlier ones."""
     whole_row = F.struct("arrival_seq", *rows.drop("arrival_seq", key).columns)
     earlier = {"first": min_of(whole_row), "newest": max_of(clock)}
-    scanned = with_earlier(rows, earlier, by=[key], order=["arrival_seq"])
+    scanned = with_earlier(rows, earlier, by=[key], order=["arrival_seq"], row_count=row_count)
     marked = scanned.withColumn("is_newest", F.col(clock) > F.col("newest")).drop("newest")
     return materialize(marked.where(F.isnotnull("first")))
 

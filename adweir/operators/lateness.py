@@ -19,7 +19,10 @@ ALLOWED_DELAY = timedelta(minutes=10)
 
 
 def with_newest_event_time(
-    events: DataFrame, where: Column | None = None, newest_before: int | None = None
+    events: DataFrame,
+    where: Column | None = None,
+    newest_before: int | None = None,
+    row_count: int | None = None,
 ) -> DataFrame:
     """Add ``newest_event_time``, the greatest ``event_time`` with a lower ``arrival_seq``.
 
@@ -27,7 +30,9 @@ def with_newest_event_time(
     in input processed earlier, in epoch microseconds.
     """
     name = "newest_event_time"
-    scanned = with_earlier(events, {name: max_of("event_time")}, order=["arrival_seq"], where=where)
+    scanned = with_earlier(
+        events, {name: max_of("event_time")}, order=["arrival_seq"], where=where, row_count=row_count
+    )
     if newest_before is None:
         return scanned
     return scanned.withColumn(name, F.greatest(name, instant(newest_before)))
@@ -38,13 +43,14 @@ def with_watermark(
     is_valid: Column,
     delay: timedelta = ALLOWED_DELAY,
     newest_before: int | None = None,
+    row_count: int | None = None,
 ) -> DataFrame:
     """The valid events, with the ``watermark_time`` that each met on arrival, and ``is_late``.
 
     Times are compared in milliseconds. An event exactly ``delay`` behind is on time, and so is
     the very first, which meets no watermark.
     """
-    scanned = with_newest_event_time(events, is_valid, newest_before)
+    scanned = with_newest_event_time(events, is_valid, newest_before, row_count)
     marks = {"watermark_time": _watermark(delay), "is_late": _is_late(delay)}
     return scanned.withColumns(marks).drop("newest_event_time")
 

@@ -32,18 +32,32 @@ def current_rows(versions: DataFrame, *columns: str) -> DataFrame:
     return last_rows(needed, keys, F.struct(*VERSION)).drop(*VERSION)
 
 
-def as_new_versions(rows: DataFrame, superseded: DataFrame | None = None) -> DataFrame:
-    """Stamp rows with the time of this write, which also serves as its ``insert_seq``.
+def as_version(rows: DataFrame, stamp: int) -> DataFrame:
+    """Stamp rows with a time in epoch microseconds, which also serves as their ``insert_seq``."""
+    return rows.withColumns({"updated_at": instant(stamp), "insert_seq": F.lit(stamp)})
 
-    If ``superseded`` holds later stamps, as after a clock ran ahead, the new rows still win.
+
+def as_new_versions(rows: DataFrame, superseded: DataFrame) -> DataFrame:
+    """Stamp rows with the time of this write.
+
+    Where ``superseded`` holds later stamps, as after a clock ran ahead, the new rows still win.
+    That is settled date by date, so one date's future stamp never spreads to another.
     """
     now = time.time_ns() // 1000
-    updated_at = insert_seq = now
-    if superseded is not None:
-        stamp, seq = superseded.agg(F.max(F.unix_micros("updated_at")), F.max("insert_seq")).first()
-        if stamp is not None:
-            updated_at, insert_seq = max(now, stamp), max(now, seq + 1)
-    return rows.withColumns({"updated_at": instant(updated_at), "insert_seq": F.lit(insert_seq)})
+    needed = superseded.groupBy("metric_date").agg(
+        F.greatest(F.max(F.unix_micros("updated_at")), F.lit(now)).alias("stamp"),
+        F.greatest(F.max("insert_seq") + 1, F.lit(now)).alias("seq"),
+    )
+    ahead = needed.where(f"metric_date IS NOT NULL AND greatest(stamp, seq) > {now}").collect()
+    if not ahead:
+        return as_version(rows, now)
+
+    def of_date(field: str) -> Column:
+        by_date = F.create_map(*(F.lit(row[key]) for row in ahead for key in ("metric_date", field)))
+        return F.coalesce(by_date[F.col("metric_date")], F.lit(now))
+
+    stamps = {"updated_at": F.timestamp_micros(of_date("stamp")), "insert_seq": of_date("seq")}
+    return rows.withColumns(stamps)
 
 
 def event_minute() -> Column:
@@ -91,10 +105,14 @@ def daily_metrics(windows: DataFrame) -> DataFrame:
 
 def advertiser_metrics(campaigns: DataFrame) -> DataFrame:
     """Roll versioned campaign rows of any grain up to advertisers and days."""
+    return advertiser_days(current_rows(campaigns, *MEASURES))
+
+
+def advertiser_days(parts: DataFrame) -> DataFrame:
+    """Sum any parts of campaigns' measures per advertiser and day."""
     keys = ("metric_date", "advertiser_id")
     return (
-        current_rows(campaigns, *MEASURES)
-        .groupBy(*keys)
+        parts.groupBy(*keys)
         .agg(F.count_distinct("campaign_id").alias("campaign_count"), *summed_measures())
         .select(*keys, "campaign_count", *metric_columns())
     )

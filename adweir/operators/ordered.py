@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 from adweir.functions.times import micros
 from adweir.session import shuffle_partitions
 
+# Slices with fewer rows than this setting would cost more in Spark jobs than they save.
+MIN_SLICE_SETTING, _MIN_SLICE_DEFAULT = "spark.adweir.minSliceRows", "100000"
+
 _SLICES_PER_TASK = 4
 _MAX_SLICES = 16_384
 _SAMPLES_PER_SLICE = 16
@@ -55,16 +58,20 @@ def with_earlier(
     by: Sequence[str] = (),
     order: Order,
     where: Column | None = None,
+    row_count: int | None = None,
+    min_slice_rows: int | None = None,
 ) -> DataFrame:
     """Add aggregates over each row's earlier rows with the same key; null for a key's first row.
 
     ``order`` lists non-null integers that together tell a key's rows apart. The rows are shuffled
     once but scanned several times, so materialize them if they are costly. A costly filter that
-    keeps most rows is better passed as ``where``, which the scans for the sample leave out.
+    keeps most rows is better passed as ``where``, which the scans for the sample leave out. A known
+    ``row_count``, or an upper bound, saves one more scan.
     """
     key_hash = F.xxhash64(F.lit(0), *by)
     place = F.array(key_hash, *order).cast("array<bigint>")
-    cuts = _find_cuts(rows, place)
+    least = min_slice_rows or int(rows.sparkSession.conf.get(MIN_SLICE_SETTING, _MIN_SLICE_DEFAULT))
+    cuts = _find_cuts(rows, place, rows.count() if row_count is None else row_count, least)
     if where is not None:
         rows = rows.where(where)
     if not cuts:
@@ -130,13 +137,16 @@ def _earlier_rows(by: Sequence[str], order: Order) -> WindowSpec:
     return Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _find_cuts(rows: DataFrame, place: Column) -> list[list[int]]:
+def _find_cuts(rows: DataFrame, place: Column, count: int, min_rows: int) -> list[list[int]]:
     """Sorted places that cut every oversized key into slices of about equal size.
 
     The sample's size follows the number of tasks, not the number of rows.
     """
     slices = min(_SLICES_PER_TASK * shuffle_partitions(rows.sparkSession), _MAX_SLICES)
-    fraction = min(1.0, slices * _SAMPLES_PER_SLICE / max(rows.count(), 1))
+    slices = min(slices, count // min_rows)
+    if slices < 2:
+        return []
+    fraction = min(1.0, slices * _SAMPLES_PER_SLICE / count)
     sample = sorted(row[0] for row in rows.sample(fraction, seed=0).select(place).collect())
     cuts = []
     for _, places in groupby(sample, key=lambda sampled: sampled[0]):

@@ -1,8 +1,8 @@
 """Give every event exactly one route: invalid, late, duplicate or clean, tested in that order."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +16,8 @@ from adweir.schemas import AMOUNTS
 from adweir.sources.workspace import materialize
 
 VERDICT = ("route", "errors", "watermark_time", "duplicate_key_type", "duplicate_key_value")
+# The column that each of the two tests for duplicates looks at, by its key type.
+KEY_COLUMNS = {"event_id": "event_id", "conversion_id": "second_key"}
 
 
 @dataclass(frozen=True)
@@ -30,21 +32,27 @@ class CleaningPolicy:
     allowed_delay: timedelta = ALLOWED_DELAY
     clock: str = "ingestion_time"
 
+    def retention(self, key_type: str) -> timedelta | None:
+        """The retention time of one of the :data:`KEY_COLUMNS`."""
+        return self.event_retention if key_type == "event_id" else self.conversion_retention
+
 
 @dataclass(frozen=True)
 class Memory:
     """What earlier input left behind: its newest event time in epoch microseconds, and its holds.
 
-    ``holds`` has a row per accepted event id: ``event_id``, the clock, and the ``second_key`` if
-    that was accepted too.
+    ``holds`` has, by key type, the key column and the clock of the accepted rows.
     """
 
     newest_event_time: int | None = None
-    holds: DataFrame | None = None
+    holds: Mapping[str, DataFrame] = field(default_factory=dict)
 
 
 def route_events(
-    events: DataFrame, policy: CleaningPolicy = CleaningPolicy(), memory: Memory = Memory()
+    events: DataFrame,
+    policy: CleaningPolicy = CleaningPolicy(),
+    memory: Memory = Memory(),
+    row_count: int | None = None,
 ) -> DataFrame:
     """Add the :data:`VERDICT` columns to events with ``arrival_seq``, ``is_valid`` and ``errors``.
 
@@ -54,14 +62,15 @@ def route_events(
     The tests run on a few narrow columns. Whole events are joined once, on their unique arrival,
     to the small share that was set aside.
     """
-    passes = F.col("is_valid")
-    valid = with_watermark(events, passes, policy.allowed_delay, memory.newest_event_time)
+    passes, count = F.col("is_valid"), events.count() if row_count is None else row_count
+    valid = with_watermark(events, passes, policy.allowed_delay, memory.newest_event_time, count)
+    kind = F.when(F.col("is_late"), "late").when(is_type("conversion"), "conversion")
     missed = F.when(F.col("is_late"), F.col("watermark_time")).alias("watermark_time")
-    keys = ["event_id", dedup.second_key().alias("second_key")]
-    timed = materialize(valid.select("arrival_seq", *keys, policy.clock, missed))
-    late = timed.select("arrival_seq", "watermark_time").dropna()
-    punctual = timed.where(F.isnull("watermark_time")).drop("watermark_time")
-    duplicates = _duplicates(punctual, policy, memory.holds)
+    narrow = ["arrival_seq", "event_id", dedup.second_key().alias("second_key"), policy.clock, missed]
+    timed = materialize(valid.select(*narrow, kind.otherwise("other").alias("kind")), apart_by="kind")
+    late = timed.where("kind = 'late'").select("arrival_seq", "watermark_time")
+    punctual = timed.where("kind != 'late'").drop("watermark_time")
+    duplicates = _duplicates(punctual, policy, memory.holds, count)
     set_aside = materialize(late.unionByName(duplicates, allowMissingColumns=True))
 
     route = (
@@ -103,31 +112,34 @@ def money_ledger(routed: DataFrame) -> DataFrame:
     )
 
 
-def _duplicates(punctual: DataFrame, policy: CleaningPolicy, holds: DataFrame | None) -> DataFrame:
+def _duplicates(
+    punctual: DataFrame, policy: CleaningPolicy, holds: Mapping[str, DataFrame], row_count: int
+) -> DataFrame:
     """``arrival_seq``, key type and key value of the events that fail either test.
 
     Other than conversions, only events whose id was accepted twice can share a second key. The
     second test therefore sees a few percent of the rows.
     """
-    judge = partial(dedup.judge_repeats, clock=policy.clock, held=holds)
-    by_event_id = judge(punctual, "event_id", policy.event_retention)
+
+    def judge(rows: DataFrame, key_type: str) -> DataFrame:
+        known = {"clock": policy.clock, "held": holds.get(key_type), "row_count": row_count}
+        return dedup.judge_repeats(rows, KEY_COLUMNS[key_type], policy.retention(key_type), **known)
+
+    by_event_id = judge(punctual.drop("kind"), "event_id")
 
     columns = ["arrival_seq", "second_key", policy.clock]
     is_conversion = F.col("second_key").startswith(dedup.CONVERSION_PREFIX)
     rejected, returned = by_event_id.where("is_duplicate"), by_event_id.where("NOT is_duplicate")
-    conversions = punctual.where(is_conversion).join(rejected, "arrival_seq", "left_anti")
+    conversions = punctual.where("kind = 'conversion'").join(rejected, "arrival_seq", "left_anti")
     accepted_twice = returned.select(F.inline(F.array(F.struct(*columns), "first"))).distinct()
     rivals = conversions.select(*columns).union(accepted_twice.where(~is_conversion))
-    by_second_key = judge(materialize(rivals), "second_key", policy.conversion_retention)
-
-    return _reasons(by_event_id, "event_id", "event_id").union(
-        _reasons(by_second_key, "conversion_id", "second_key")
-    )
+    by_second_key = judge(materialize(rivals), "conversion_id")
+    return _reasons(by_event_id, "event_id").union(_reasons(by_second_key, "conversion_id"))
 
 
-def _reasons(repeats: DataFrame, key_type: str, key: str) -> DataFrame:
+def _reasons(repeats: DataFrame, key_type: str) -> DataFrame:
     return repeats.where("is_duplicate").select(
         "arrival_seq",
         F.lit(key_type).alias("duplicate_key_type"),
-        F.col(key).alias("duplicate_key_value"),
+        F.col(KEY_COLUMNS[key_type]).alias("duplicate_key_value"),
     )

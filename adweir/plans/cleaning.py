@@ -1,6 +1,6 @@
 """Queries that validate, route and deduplicate the feed of decoded events."""
 
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,11 +12,13 @@ from adweir.schemas import AMOUNTS, CAMPAIGN, DECODED_EVENT, SILVER
 from adweir.sources.tables import LOAD_ID, LoadedTable
 from adweir.sources.warehouse import Warehouse
 from adweir.sources.workspace import materialize, new_folder
+from adweir.streaming.holds import Holds
 
 # A backfill sees history all at once, so it can afford to remember ids twice as long.
 BACKFILL_POLICY = routing.CleaningPolicy(timedelta(hours=48), timedelta(hours=336))
 DELAYS_IN_MINUTES = (1, 5, 10, 30, 60, 180)
 RETENTIONS_IN_HOURS = (1, 24, 48, 168, 336)
+HOLD_CUTOFF = datetime(2026, 3, 24, tzinfo=UTC)
 
 
 def validate_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,6 +89,16 @@ def route_money_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return routing.money_ledger(routing.route_events(with_errors(_events(spark, data_dir))))
 
 
+def expire_dedup_state(
+    spark: SparkSession, data_dir: str, cutoff: datetime = HOLD_CUTOFF
+) -> DataFrame:
+    """The ids that cleaning the feed still holds once those that expire by the cutoff are freed."""
+    holds = Holds(spark, new_folder(spark, "cleaning-state"), routing.CleaningPolicy())
+    holds.record(routing.route_events(with_errors(_events(spark, data_dir))), "feed")
+    holds.free(cutoff)
+    return holds.current()
+
+
 def silver_insert(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the clean table after the feed has been merged into it."""
     source, silver = Warehouse.at(spark, data_dir), Warehouse.empty(spark).silver

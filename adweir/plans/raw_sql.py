@@ -40,3 +40,25 @@ FROM (
 )
 GROUP BY collector_run_id
 """
+
+MERGE_TOPIC_PARTITIONS = """
+WITH messages AS (
+    FROM bronze_broker_events
+    QUALIFY id = min(id) OVER (PARTITION BY kafka_topic, kafka_partition, kafka_offset)
+), timed AS (
+    SELECT *, max(kafka_timestamp) OVER (
+        PARTITION BY kafka_topic, kafka_partition ORDER BY kafka_offset
+    ) AS order_time
+    FROM messages
+), placed AS (
+    SELECT *, rank() OVER (ORDER BY order_time, kafka_topic, kafka_partition, kafka_offset) AS place
+    FROM timed
+), published_once AS (
+    FROM placed
+    QUALIFY source_file IS NULL OR source_line_number IS NULL
+         OR place = min(place) OVER (PARTITION BY source_file, source_line_number)
+)
+SELECT id, row_number() OVER (ORDER BY place) AS arrival_number, order_time,
+       kafka_topic, kafka_partition, kafka_offset, kafka_key, raw_payload
+FROM published_once
+"""

@@ -57,6 +57,7 @@ ROW_ID = {"id": "bigint"}
 PAYLOAD = {"raw_payload": "string"}
 
 MESSAGE = ARRIVAL | {"message_key": "string", "message_value": "string"}
+POSITION = {"kafka_partition": "int", "kafka_offset": "bigint"}
 DECODED_EVENT = ARRIVAL | EVENT
 
 BAD_LINE = {
@@ -75,13 +76,13 @@ BRONZE = {
     "collector_run_id": "string",
     "kafka_key": "string",
     "kafka_topic": "string",
-    "kafka_partition": "int",
-    "kafka_offset": "bigint",
+    **POSITION,
     "event_id": "string",
     "event_time": "timestamp",
     "ingestion_time": "timestamp",
     "loaded_at": "timestamp",
 }
+FETCHED = BRONZE | {"kafka_timestamp": "timestamp"}
 
 SILVER = ROW_ID | EVENT | PAYLOAD | {"processed_at": "timestamp"}
 INVALID = {

@@ -1,12 +1,20 @@
 """File operations on any file system that Spark itself can reach."""
 
+import json
 import logging
 from collections.abc import Callable
+from typing import Any
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject, is_instance_of
 from pyspark.sql import SparkSession
 
+# By default, a stream of files silently skips those that are a week older than the newest.
+ANY_FILE_AGE = {"maxFileAge": "365000d"}
+
 _log = logging.getLogger(__name__)
+_DRAFT = "_draft-"
+_NOTE = "_note.json"
 
 
 class Files:
@@ -14,6 +22,7 @@ class Files:
 
     def __init__(self, spark: SparkSession):
         self._hadoop = spark._jvm.org.apache.hadoop.fs
+        self._gateway = spark.sparkContext._gateway
         self._settings = spark._jsc.hadoopConfiguration()
 
     def exists(self, path: str) -> bool:
@@ -32,12 +41,8 @@ class Files:
         system.mkdirs(location)
 
     def file_names(self, folder: str) -> list[str]:
-        """The sorted names of the files directly in a folder; none if it doesn't exist.
-
-        As for Spark's readers, a leading ``.`` or ``_`` hides a file.
-        """
-        names = [entry.getPath().getName() for entry in self._entries(folder) if entry.isFile()]
-        return sorted(name for name in names if not name.startswith((".", "_")))
+        """The sorted names of the files directly in a folder; none if it doesn't exist."""
+        return sorted(e.getPath().getName() for e in self._entries(folder) if e.isFile())
 
     def has_match(self, pattern: str) -> bool:
         """True if some path matches the glob pattern."""
@@ -45,8 +50,9 @@ class Files:
         return bool(system.globStatus(location))
 
     def folder_names(self, folder: str) -> list[str]:
-        """The sorted names of the folders directly in a folder; none if it doesn't exist."""
-        return sorted(e.getPath().getName() for e in self._entries(folder) if e.isDirectory())
+        """The sorted names of the finished folders in a folder; none if it doesn't exist."""
+        names = [e.getPath().getName() for e in self._entries(folder) if e.isDirectory()]
+        return sorted(name for name in names if not name.startswith(_DRAFT))
 
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder within one file system, never onto an existing path."""
@@ -54,9 +60,17 @@ class Files:
         destination = self._hadoop.Path(target)
         if system.exists(destination):
             raise FileExistsError(target)
-        if not system.rename(location, destination):
+        if not self._for_names(system, source, target).rename(location, destination):
             raise OSError(f"could not move {source} to {target}")
 
+    def copy(self, source: str, target: str) -> None:
+        """Copy a file so that the copy appears whole."""
+        draft = _draft_beside(target)
+        system, location = self._locate(source)
+        origin = self._for_names(system, source), location
+        self._hadoop.FileUtil.copy(*origin, *self._locate(draft), False, self._settings)
+        self.move(draft, target)
+
     def write_bytes(self, path: str, content: bytes) -> None:
         """Create a small new file."""
         system, location = self._locate(path)
@@ -75,11 +89,25 @@ class Files:
         if self.exists(folder):
             _log.warning("keeping %s, which an earlier attempt wrote", folder)
             return False
-        draft = f"{folder.rpartition('/')[0]}/_draft-{uuid4().hex}"
+        draft = _draft_beside(folder)
         write(draft)
         self.move(draft, folder)
         return True
 
+    def write_note(self, folder: str, note: Any) -> bool:
+        """Create a folder with a small JSON note in it, as :meth:`write_once` does."""
+        content = json.dumps(note).encode()
+        return self.write_once(folder, lambda draft: self.write_bytes(f"{draft}/{_NOTE}", content))
+
+    def read_note(self, folder: str) -> Any:
+        """The note with which a folder was created."""
+        system, location = self._locate(f"{folder}/{_NOTE}")
+        stream = system.open(location)
+        try:
+            return json.loads(stream.readAllBytes())
+        finally:
+            stream.close()
+
     def remove(self, path: str) -> None:
         """Remove a folder. Only for scratch folders that the caller has just made."""
         system, location = self._locate(path)
@@ -97,3 +125,14 @@ class Files:
     def _locate(self, path: str) -> tuple:
         location = self._hadoop.Path(path)
         return location.getFileSystem(self._settings), location
+
+    def _for_names(self, system: JavaObject, *paths: str) -> JavaObject:
+        """Hadoop can't name the checksum of a file with a colon, so such files go without."""
+        has_colon = any(":" in path.rpartition("/")[2] for path in paths)
+        if has_colon and is_instance_of(self._gateway, system, self._hadoop.ChecksumFileSystem):
+            return system.getRawFileSystem()
+        return system
+
+
+def _draft_beside(path: str) -> str:
+    return f"{path.rpartition('/')[0]}/{_DRAFT}{uuid4().hex}"

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from adweir.functions.times import utc_date
 from adweir.schemas import Schema, ddl
-from adweir.sources.files import Files
+from adweir.sources.files import ANY_FILE_AGE, Files
 
 LOAD_ID = "load_id"
 
@@ -123,12 +123,12 @@ class LoadedTable(Table):
     never doubles a row.
     """
 
-    def write_load(self, rows: DataFrame, load_id: str) -> None:
-        """Store the rows of one load, unless an earlier attempt already did."""
+    def write_load(self, rows: DataFrame, load_id: str) -> bool:
+        """Store the rows of one load; false if an earlier attempt already did."""
         if not re.fullmatch(r"[\w.-]+", load_id, re.ASCII):
             raise ValueError(f"a load id takes letters, digits, '_', '.' and '-', not {load_id!r}")
         writer = self._writer(self._arranged(rows))
-        Files(self.spark).write_once(f"{self.path}/{LOAD_ID}={load_id}", writer.parquet)
+        return Files(self.spark).write_once(f"{self.path}/{LOAD_ID}={load_id}", writer.parquet)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows as a load of their own."""
@@ -137,7 +137,7 @@ class LoadedTable(Table):
     def read_stream(self) -> DataFrame:
         """The rows of all loads, present and future, as a stream."""
         Files(self.spark).make_folder(self.path)
-        reader = self.spark.readStream.schema(ddl(self.schema))
+        reader = self.spark.readStream.schema(ddl(self.schema)).options(**ANY_FILE_AGE)
         rows = reader.parquet(self.path, recursiveFileLookup=True)
         if self.date_column not in self.schema:
             return rows

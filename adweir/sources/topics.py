@@ -1,25 +1,30 @@
 """Message topics, in Kafka or in a shared folder.
 
-Both kinds give ``message_key`` and ``message_value`` as UTF-8 text. ``arrival_seq`` orders the
-messages of one micro-batch.
+Both kinds give ``message_key`` and ``message_value`` as UTF-8 text. A key decides its partition,
+and a partition gets its messages in order of ``arrival_seq``.
 """
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from adweir.operators.ordered import sum_of, with_earlier
-from adweir.schemas import MESSAGE, Schema, ddl
-from adweir.sources.files import Files
+from adweir.schemas import MESSAGE, POSITION, Schema, ddl
+from adweir.sources.files import ANY_FILE_AGE, Files
 from adweir.sources.tables import conform
 from adweir.sources.workspace import materialize
 
 RAW_TOPIC = "ad-events-raw"
 CLEAN_TOPIC = "ad-events-clean"
 METRICS_TOPIC = "campaign-metrics"
+PARTITIONS = 3
+
+# The headers of a Kafka record: its load, its number among that load's records for the partition,
+# and its arrival at the publisher.
+HEADERS = {"sent_load": "string", "sent_number": "bigint", "sent_seq": "bigint"}
 
 _KAFKA_SCHEME = "kafka://"
 
@@ -28,21 +33,42 @@ _KAFKA_SCHEME = "kafka://"
 class FolderTopic:
     """A topic kept as Parquet segments, one per load. With another schema it carries typed rows.
 
-    Readers see a load whole or not at all, and exactly once.
+    Readers see a load whole or not at all, and exactly once. With ``partitions``, each message also
+    has a partition and an offset, and there may be only one publisher at a time.
     """
 
     spark: SparkSession
     path: str
     schema: Schema = field(default_factory=lambda: MESSAGE)
+    partitions: int | None = None
 
     @property
     def name(self) -> str:
         """The folder's name."""
         return self.path.rstrip("/").rpartition("/")[2]
 
+    def place(self, messages: DataFrame, load_id: str) -> DataFrame:
+        """Add the partition and offset at which a load will be found, the same on every attempt."""
+        if not self.partitions:
+            return messages.withColumns({n: F.lit(None).cast(kind) for n, kind in POSITION.items()})
+        keyed = messages.withColumn("kafka_partition", _partition_of_key(self.partitions))
+        sizes = dict(keyed.groupBy("kafka_partition").count().collect())
+        start = F.get(F.lit(self._reserve(sizes, load_id)), F.col("kafka_partition"))
+        counted = with_earlier(
+            keyed,
+            {"kafka_offset": sum_of(F.lit(1))},
+            by=["kafka_partition"],
+            order=["arrival_seq"],
+            row_count=sum(sizes.values()),
+        )
+        offset = start + F.coalesce("kafka_offset", F.lit(0))
+        return materialize(counted.withColumn("kafka_offset", offset))
+
     def publish(self, messages: DataFrame, load_id: str) -> None:
-        """Publish a load, unless an earlier attempt already did."""
-        writer = conform(messages, self.schema).write
+        """Publish a load, unless an earlier attempt already did. Placed messages keep their place."""
+        if self.partitions and "kafka_offset" not in messages.columns:
+            messages = self.place(conform(messages, self.schema), load_id)
+        writer = conform(messages, self._columns).write
         Files(self.spark).write_once(f"{self.path}/{load_id}", writer.parquet)
 
     def read(self) -> DataFrame:
@@ -51,56 +77,81 @@ class FolderTopic:
 
     def read_stream(self) -> DataFrame:
         """The topic as a stream, from its earliest message."""
-        return self._scan(self.spark.readStream)
+        return self._scan(self.spark.readStream.options(**ANY_FILE_AGE))
 
-    def in_arrival_order(self, batch: DataFrame, batch_number: int) -> DataFrame:
-        """Materialize a micro-batch. Its publishers have already set ``arrival_seq``."""
-        return materialize(batch)
+    @property
+    def _columns(self) -> Schema:
+        return {**self.schema, **(POSITION if self.partitions else {})}
 
     def _scan(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         Files(self.spark).make_folder(self.path)
-        return reader.schema(ddl(self.schema)).parquet(self.path, recursiveFileLookup=True)
+        return reader.schema(ddl(self._columns)).parquet(self.path, recursiveFileLookup=True)
+
+    def _reserve(self, sizes: Mapping[int, int], load_id: str) -> list[int]:
+        """The load's first offset in each partition, from a ledger with a numbered note per load."""
+        files, ledger = Files(self.spark), f"{self.path}/_offsets"
+        entries = files.folder_names(ledger)
+        if own := [entry for entry in entries if entry.partition("-")[2] == load_id]:
+            return files.read_note(f"{ledger}/{own[0]}")["starts"]
+        starts = [0] * self.partitions
+        if entries:
+            starts = files.read_note(f"{ledger}/{entries[-1]}")["ends"]
+        if len(starts) != self.partitions:
+            raise ValueError(f"{self.path} has {len(starts)} partitions, not {self.partitions}")
+        ends = [start + sizes.get(partition, 0) for partition, start in enumerate(starts)]
+        files.write_note(f"{ledger}/{len(entries):012d}-{load_id}", {"starts": starts, "ends": ends})
+        return starts
 
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A Kafka topic. It needs Spark's Kafka connector, whose sink delivers at least once."""
+    """A Kafka topic with at least that many ``partitions``. It needs Spark's Kafka connector.
+
+    The connector delivers at least once. The :data:`HEADERS` let this library's streams drop what
+    was sent again, and restore the publisher's order across partitions.
+    """
 
     spark: SparkSession
     servers: str
     name: str
     options: Mapping[str, str] = field(default_factory=dict)
+    partitions: int = PARTITIONS
+
+    def place(self, messages: DataFrame, load_id: str) -> DataFrame:
+        """Add each message's partition. Offsets are null, as only the topic's readers learn them."""
+        placed = messages.withColumn("kafka_partition", _partition_of_key(self.partitions))
+        return placed.withColumn("kafka_offset", F.lit(None).cast("bigint"))
 
     def publish(self, messages: DataFrame, load_id: str) -> None:
-        """Send a load and wait for all replicas. A retried load is sent again."""
-        records = messages.sortWithinPartitions("arrival_seq").select(
+        """Send a load and wait for all replicas. Order needs one sending task per partition."""
+        in_order = Window.partitionBy("kafka_partition").orderBy(*MESSAGE)
+        sent = F.lit(load_id), F.row_number().over(in_order), F.col("arrival_seq")
+        headers = [
+            F.struct(F.lit(name).alias("key"), value.cast("string").cast("binary").alias("value"))
+            for name, value in zip(HEADERS, sent)
+        ]
+        records = self.place(messages, load_id).select(
             F.encode("message_key", "UTF-8").alias("key"),
             F.encode("message_value", "UTF-8").alias("value"),
+            F.col("kafka_partition").alias("partition"),
+            F.array(*headers).alias("headers"),
         )
         settings = self._settings({"topic": self.name, "kafka.acks": "all"})
         records.write.save(format="kafka", mode="append", **settings)
 
     def read_stream(self) -> DataFrame:
-        """The topic as a stream, from its earliest message."""
-        settings = self._settings({"subscribe": self.name, "startingOffsets": "earliest"})
-        return self.spark.readStream.load(format="kafka", **settings).select(
-            F.col("key").cast("string").alias("message_key"),
-            F.col("value").cast("string").alias("message_value"),
-            F.col("timestamp").alias("kafka_timestamp"),
-            F.col("partition").alias("kafka_partition"),
-            F.col("offset").alias("kafka_offset"),
+        """The topic as a stream, from its earliest message. Other producers' headers are null."""
+        wanted = {"subscribe": self.name, "startingOffsets": "earliest", "includeHeaders": "true"}
+        header = "try_cast(string(get(filter(headers, h -> h.key = '{0}'), 0).value) AS {1}) AS {0}"
+        return self.spark.readStream.load(format="kafka", **self._settings(wanted)).selectExpr(
+            "string(key) AS message_key",
+            "string(value) AS message_value",
+            "timestamp AS kafka_timestamp",
+            "partition AS kafka_partition",
+            "offset AS kafka_offset",
+            *(header.format(*named) for named in HEADERS.items()),
         )
 
-    def in_arrival_order(self, batch: DataFrame, batch_number: int) -> DataFrame:
-        """Materialize a micro-batch, numbered by broker time, then partition and offset.
-
-        Each batch has its own range of 2^36 numbers, so a retry gives the same ones.
-        """
-        order = [F.unix_micros("kafka_timestamp"), "kafka_partition", "kafka_offset"]
-        ranked = with_earlier(materialize(batch), {"arrival_seq": sum_of(F.lit(1))}, order=order)
-        seq = F.coalesce("arrival_seq", F.lit(0)) + (batch_number << 36)
-        return materialize(ranked.withColumn("arrival_seq", seq))
-
     def _settings(self, defaults: Mapping[str, str]) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **defaults, **self.options}
 
@@ -109,10 +160,19 @@ Topic = FolderTopic | KafkaTopic
 
 
 def open_topic(spark: SparkSession, location: str) -> Topic:
-    """The topic at ``kafka://host:port[,host:port]/name``, or else in the given folder."""
-    if not location.startswith(_KAFKA_SCHEME):
-        return FolderTopic(spark, location)
-    servers, _, name = location.removeprefix(_KAFKA_SCHEME).partition("/")
+    """The topic at ``kafka://host:port[,host:port]/name``, or else in the given folder.
+
+    It has three partitions, unless the location ends in ``?partitions=N``.
+    """
+    address, _, count = location.partition("?partitions=")
+    partitions = int(count or PARTITIONS)
+    if not address.startswith(_KAFKA_SCHEME):
+        return FolderTopic(spark, address, partitions=partitions)
+    servers, _, name = address.removeprefix(_KAFKA_SCHEME).partition("/")
     if not (servers and name):
         raise ValueError(f"expected {_KAFKA_SCHEME}host:port/topic, not {location}")
-    return KafkaTopic(spark, servers, name)
+    return KafkaTopic(spark, servers, name, partitions=partitions)
+
+
+def _partition_of_key(partitions: int) -> Column:
+    return F.pmod(F.xxhash64("message_key"), F.lit(partitions)).cast("int")

@@ -32,6 +32,7 @@ class Warehouse:
     spark: SparkSession
     decoded: Table
     clean_messages: Table
+    fetched: Table
     bronze: LoadedTable
     silver: LoadedTable
     invalid: LoadedTable
@@ -56,6 +57,7 @@ class Warehouse:
             spark=spark,
             decoded=Table(spark, f"{root}/ad_events.parquet", schemas.DECODED_EVENT),
             clean_messages=Table(spark, f"{root}/clean_topic.parquet", schemas.MESSAGE),
+            fetched=Table(spark, f"{root}/bronze_broker_events.parquet", schemas.FETCHED),
             bronze=LoadedTable(spark, path["bronze"], schemas.BRONZE),
             silver=LoadedTable(spark, path["silver"], schemas.SILVER, **by_event_date),
             invalid=LoadedTable(spark, path["invalid"], schemas.INVALID),

@@ -23,16 +23,19 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return path
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, spark: SparkSession | None = None, *, apart_by: str | None = None
+) -> DataFrame:
     """Write rows to scratch space and read them back, in their own session or the given one.
 
     This cuts the lineage, computes a result once for several readers, and gives the optimizer its
     true size. The files last until the enclosing :func:`scratch_scope` or the application ends.
+    ``apart_by`` names a column of a few labels, so that a reader of one label scans no others.
     """
     spark = spark or rows.sparkSession
     scope = _scope.get()
     path = f"{scope}/{uuid4().hex}" if scope else _unused_path(spark, "scratch")
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=apart_by)
     if not scope:
         Files(spark).remove_at_exit(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -1,5 +1,6 @@
 """Micro-batch plumbing: stable load names, state carried between batches, and stream start-up."""
 
+import time
 from collections import deque
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
@@ -70,13 +71,6 @@ def start_stream(
         return writer.start(outputMode=output_mode, checkpointLocation=checkpoint)
 
 
-def with_horizon(events: DataFrame, horizon: timedelta | None) -> DataFrame:
-    """Let Spark forget windows, and ignore their events, once they are ``horizon`` behind."""
-    if horizon is None:
-        return events
-    return events.withWatermark("event_time", f"{horizon.total_seconds()} seconds")
-
-
 @dataclass(frozen=True)
 class UpsertTable:
     """A result that a stream keeps revising. Each batch writes only the rows that it changed."""
@@ -104,16 +98,33 @@ class UpsertTable:
         return newest.selectExpr(*columns).drop("batch_number")
 
 
-class CarriedRows:
-    """Rows that each batch hands to the next, kept in the stream's checkpoint folder.
+class _Carried:
+    """State that each batch hands to the next, kept in the stream's checkpoint folder.
 
-    A batch reads only what its predecessor saved, so a retry never sees its own first attempt.
+    A batch reads only what its predecessor saved, so a retry never starts from its first attempt.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: Schema):
-        self._spark, self._folder, self._schema = spark, folder, schema
+    def __init__(self, spark: SparkSession, folder: str):
+        self._files, self._folder = Files(spark), folder
         self._saved_in_this_run: deque[str] = deque()
 
+    def _path(self, number: int) -> str:
+        return f"{self._folder}/{number:09d}"
+
+    def _note_saved(self, path: str) -> None:
+        """Free this run's copies that no retry can need."""
+        self._saved_in_this_run.append(path)
+        if len(self._saved_in_this_run) > 2:
+            self._files.remove(self._saved_in_this_run.popleft())
+
+
+class CarriedRows(_Carried):
+    """Rows that each batch hands to the next."""
+
+    def __init__(self, spark: SparkSession, folder: str, schema: Schema):
+        super().__init__(spark, folder)
+        self._spark, self._schema = spark, schema
+
     def load(self, batch: Batch) -> DataFrame:
         """What the previous batch saved."""
         if batch.number == 0:
@@ -121,32 +132,56 @@ class CarriedRows:
         return self._spark.read.schema(ddl(self._schema)).parquet(self._path(batch.number - 1))
 
     def save(self, batch: Batch, rows: DataFrame) -> None:
-        """Save rows for the next batch, and free this run's copies that no retry can need."""
-        files, path = Files(self._spark), self._path(batch.number)
-        if files.write_once(path, conform(rows, self._schema).write.parquet):
-            self._saved_in_this_run.append(path)
-        if len(self._saved_in_this_run) > 2:
-            files.remove(self._saved_in_this_run.popleft())
+        """Save rows for the next batch."""
+        path = self._path(batch.number)
+        if self._files.write_once(path, conform(rows, self._schema).write.parquet):
+            self._note_saved(path)
 
-    def _path(self, number: int) -> str:
-        return f"{self._folder}/{number:09d}"
+
+class CarriedValue(_Carried):
+    """A number that each batch hands to the next, without a Spark job."""
+
+    def __init__(self, spark: SparkSession, folder: str, initial: int | None = None):
+        super().__init__(spark, folder)
+        self._initial = initial
+
+    def load(self, batch: Batch) -> int | None:
+        """What the previous batch saved."""
+        if batch.number == 0:
+            return self._initial
+        return self._files.read_note(self._path(batch.number - 1))
+
+    def save(self, batch: Batch, value: int | None) -> int | None:
+        """Save a value for the next batch and return it. On a retry, the first attempt's holds."""
+        path = self._path(batch.number)
+        if not self._files.write_note(path, value):
+            return self._files.read_note(path)
+        self._note_saved(path)
+        return value
 
 
 class EventClock:
     """The newest event time that a stream has seen, in epoch microseconds."""
 
     def __init__(self, spark: SparkSession, checkpoint: str):
-        self._state = CarriedRows(spark, f"{checkpoint}/event_clock", {"newest": "bigint"})
-
-    def advance(self, batch: Batch, events: DataFrame) -> tuple[int | None, int | None]:
-        """Record the batch's events; returns the newest time before them and after them."""
-        earlier = self._state.load(batch).select("newest", F.col("newest").alias("before"))
-        arrived = events.select(F.unix_micros("event_time").alias("newest"))
-        times = earlier.unionByName(arrived, allowMissingColumns=True)
-        before, after = times.agg(F.max("before"), F.max("newest")).first()
-        one_row = events.sparkSession.range(0, 1, numPartitions=1)
-        self._state.save(batch, one_row.select(F.lit(after).alias("newest")))
-        return before, after
+        self._newest = CarriedValue(spark, f"{checkpoint}/event_clock")
+
+    def advance(self, batch: Batch, newest: int | None) -> tuple[int | None, int | None]:
+        """Record the batch's newest time, if it has one; returns the clock before and after."""
+        before = self._newest.load(batch)
+        known = [moment for moment in (before, newest) if moment is not None]
+        return before, self._newest.save(batch, max(known, default=None))
+
+
+class VersionClock:
+    """Stamps for a stream's writes, which keep rising even if the machine's clock is set back."""
+
+    def __init__(self, spark: SparkSession, checkpoint: str):
+        self._last = CarriedValue(spark, f"{checkpoint}/version_clock", initial=0)
+
+    def stamp(self, batch: Batch) -> int:
+        """The batch's time of writing in epoch microseconds, the same on every attempt."""
+        return self._last.save(batch, max(time.time_ns() // 1000, self._last.load(batch) + 1))
 
 
 def _stream_id(spark: SparkSession, checkpoint: str) -> str:

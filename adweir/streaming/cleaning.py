@@ -1,23 +1,26 @@
 """The cleaning stream: raw messages in; clean, invalid, late and duplicate events out."""
 
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from adweir.functions.times import instant, shift
+from adweir.functions.times import DAY, micros
 from adweir.jobs.cleaning import route_writes
-from adweir.operators.dedup import second_key
 from adweir.operators.messages import with_event_message
 from adweir.operators.parsing import parse_and_validate
 from adweir.operators.routing import CleaningPolicy, Memory, on_route, route_events
+from adweir.schemas import BRONZE, MESSAGE
 from adweir.session import concurrently
 from adweir.sources.tables import LoadedTable
 from adweir.sources.topics import Topic
 from adweir.sources.warehouse import Warehouse
 from adweir.sources.workspace import materialize
+from adweir.streaming.arrivals import Arrivals
 from adweir.streaming.batches import Batch, EventClock, start_stream
+from adweir.streaming.holds import Holds
 
 # As a policy's clock, this expires ids by the time of processing. Spark logs that time with each
 # micro-batch, so a retry still reaches the same verdicts.
@@ -31,59 +34,59 @@ def start_cleaning(
     warehouse: Warehouse,
     clean_topic: Topic,
     policy: CleaningPolicy = CleaningPolicy(),
+    withheld: LoadedTable | None = None,
+    record_bronze: bool = False,
+    clock_lag: timedelta | None = None,
     every: timedelta | None = None,
 ) -> StreamingQuery:
     """Route every raw message to one of the four silver tables, and publish the clean events.
 
-    The watermark and the held keys are kept under ``checkpoint``, beside Spark's offsets.
+    The watermark and the held keys are kept under ``checkpoint``, beside Spark's offsets. Expired
+    keys are freed day by day if the policy's clock is known never to fall more than ``clock_lag``
+    behind an earlier batch, which the wall clock is. ``withheld`` takes clean events whose
+    conversion id is stored. ``record_bronze`` is for topics whose publishers keep no bronze.
     """
-    spark = warehouse.spark
-    clock, holds = EventClock(spark, checkpoint), _Holds(spark, checkpoint, policy)
+    spark, arrivals = warehouse.spark, Arrivals(source, checkpoint)
+    clock, holds = EventClock(spark, checkpoint), Holds(spark, checkpoint, policy)
+    if clock_lag is None and policy.clock == WALL_CLOCK:
+        clock_lag = timedelta(0)
     messages = source.read_stream().withColumnRenamed("message_value", "raw_payload")
     received = messages.withColumn(WALL_CLOCK, F.current_timestamp())
 
     def clean(batch: Batch) -> None:
-        events = source.in_arrival_order(batch.rows, batch.number)
-        valid = events.where("is_valid")
-        (newest_before, _), held = concurrently(
-            spark, [lambda: clock.advance(batch, valid), lambda: holds.still_held(batch, valid)]
-        )
-        routed = materialize(route_events(events, policy, Memory(newest_before, held)))
-        clean_messages = with_event_message(on_route(routed, "clean"))
-        concurrently(
-            spark,
-            [
-                *route_writes(routed, warehouse, batch.load_id),
-                lambda: clean_topic.publish(clean_messages, batch.load_id),
-                lambda: holds.record(batch, routed),
-            ],
-        )
-
-    return start_stream(parse_and_validate(received, "raw_payload"), clean, checkpoint, every)
+        events = arrivals.of(batch)
+        count, newest, earliest = events.selectExpr(
+            "count(*)",
+            "unix_micros(max(event_time) FILTER (WHERE is_valid))",
+            f"unix_micros(min({policy.clock}) FILTER (WHERE is_valid))",
+        ).first()
+        newest_before, _ = clock.advance(batch, newest)
+        memory = Memory(newest_before, holds.reaching(earliest, batch.load_id) if batch.number else {})
+        routed = materialize(route_events(events, policy, memory, count), apart_by="route")
 
+        clean_messages = with_event_message(on_route(routed, "clean")).select(*MESSAGE)
+        writes = [
+            *route_writes(routed, warehouse, batch.load_id, withheld),
+            partial(clean_topic.publish, clean_messages, batch.load_id),
+            partial(holds.record, routed, batch.load_id),
+        ]
+        if record_bronze:
+            recorded = _as_bronze(events, source.name)
+            writes.append(partial(warehouse.bronze.write_load, recorded, batch.load_id))
+        concurrently(spark, writes)
+        if clock_lag is not None and earliest is not None:
+            whole_days = (earliest - micros(clock_lag)) // micros(DAY)
+            holds.free(datetime.fromtimestamp(0, UTC) + whole_days * DAY)
 
-class _Holds:
-    """The keys that earlier batches accepted, divided by date so that expired ones aren't read."""
-
-    def __init__(self, spark: SparkSession, checkpoint: str, policy: CleaningPolicy):
-        schema = {"event_id": "string", "second_key": "string", policy.clock: "timestamp"}
-        self._table = LoadedTable(spark, f"{checkpoint}/holds", schema, "held_on", policy.clock)
-        self._policy = policy
+    return start_stream(parse_and_validate(received, "raw_payload"), clean, checkpoint, every)
 
-    def still_held(self, batch: Batch, valid: DataFrame) -> DataFrame | None:
-        """The holds that are recent enough to reject one of these events."""
-        if batch.number == 0:
-            return None
-        policy, holds = self._policy, self._table.read_without(batch.load_id)
-        retentions = (policy.event_retention, policy.conversion_retention)
-        if None in retentions:
-            return holds
-        (earliest,) = valid.agg(F.unix_micros(F.min(policy.clock))).first()
-        return holds.where(self._table.is_between(shift(instant(earliest), -max(retentions))))
 
-    def record(self, batch: Batch, routed: DataFrame) -> None:
-        """Clean events hold both keys. Events rejected for their second key hold their id."""
-        is_clean = F.col("route") == "clean"
-        holders = routed.where(is_clean | (F.col("duplicate_key_type") == "conversion_id"))
-        held = holders.withColumn("second_key", F.when(is_clean, second_key()))
-        self._table.write_load(held, batch.load_id)
+def _as_bronze(events: DataFrame, topic_name: str) -> DataFrame:
+    unknown = {name: F.lit(None) for name in BRONZE if name not in events.columns}
+    known = {
+        "id": F.col("arrival_seq"),
+        "kafka_key": F.col("message_key"),
+        "kafka_topic": F.lit(topic_name),
+        "loaded_at": F.col(WALL_CLOCK),
+    }
+    return events.withColumns(unknown | known)

@@ -1,18 +1,24 @@
 """Watch a landing folder and collect each new log file once."""
 
+import logging
+import threading
+import time
 from datetime import timedelta
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from adweir.jobs.collection import publish_lines
 from adweir.operators import gate
 from adweir.session import concurrently
 from adweir.sources.files import Files
-from adweir.sources.landing import number_lines, scan_lines, write_quarantine
+from adweir.sources.landing import copy_unreadable, number_lines, scan_in_place, write_quarantine
 from adweir.sources.tables import LoadedTable
 from adweir.sources.topics import Topic
-from adweir.streaming.batches import Batch, start_stream
+from adweir.streaming.batches import Batch, CarriedValue, start_stream
 
+_log = logging.getLogger(__name__)
 _FILE_COUNTS = {
     "source_file": "string",
     "sent_records": "bigint",
@@ -33,27 +39,45 @@ def start_collection(
     topic: Topic,
     quarantine: str,
     log: LoadedTable,
+    bronze: LoadedTable | None = None,
     every: timedelta | None = None,
 ) -> StreamingQuery:
     """Publish the accepted lines of files as they appear, and quarantine the refused ones.
 
-    Files must appear whole, for instance by a rename. They stay where they are; the checkpoint
-    remembers which have been consumed.
+    Files must appear whole, for instance by a rename, and may be of any age. They stay where they
+    are, and the checkpoint remembers which have been consumed. To keep a folder from growing, use
+    the collector instead, which archives.
     """
-    spark = topic.spark
+    spark, copies = topic.spark, f"{checkpoint}/escaped"
     Files(spark).make_folder(landing)
+    lines_so_far = CarriedValue(spark, f"{checkpoint}/lines_so_far", initial=0)
 
     def collect(batch: Batch) -> None:
-        lines = number_lines(batch.rows, first_seq=batch.number << 36)
+        before = lines_so_far.load(batch)
+        lines = number_lines(batch.rows, first_seq=before + 1)
+        accepted = gate.accepted_lines(lines)
         counts = lines.groupBy("source_file").agg(*gate.line_counts())
         concurrently(
             spark,
             [
-                lambda: topic.publish(gate.raw_messages(gate.accepted_lines(lines)), batch.load_id),
+                lambda: publish_lines(accepted, topic, bronze, batch.stream_id, batch.load_id),
                 lambda: write_quarantine(gate.refused_lines(lines), quarantine, batch.load_id),
                 lambda: log.write_load(counts, batch.load_id),
+                lambda: lines_so_far.save(batch, before + lines.count()),
             ],
         )
 
-    judged = gate.judge_lines(scan_lines(spark.readStream, landing))
-    return start_stream(judged, collect, checkpoint, every)
+    def keep_copying() -> None:
+        while query.isActive:
+            try:
+                copy_unreadable(spark, landing, copies)
+            except (OSError, Py4JJavaError):
+                _log.exception("could not copy a log file of %s; trying again", landing)
+            time.sleep(every.total_seconds())
+
+    copy_unreadable(spark, landing, copies)
+    judged = gate.judge_lines(scan_in_place(spark.readStream, landing, copies))
+    query = start_stream(judged, collect, checkpoint, every)
+    if every is not None:
+        threading.Thread(target=keep_copying, daemon=True).start()
+    return query

@@ -1,7 +1,7 @@
 """Match the impression stream with the click stream, whichever side arrives first.
 
 A stream-stream outer join needs a watermark and drops what falls behind it. Here waiting events
-live in a table divided by date, of which each batch reads only the time range it can match.
+live in a table divided by date, of which each batch takes only the time slots that it can match.
 """
 
 from datetime import timedelta
@@ -12,7 +12,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from adweir.analytics.attribution import CLICK_WINDOW
 from adweir.functions.measures import is_type
-from adweir.functions.times import floor_to, instant, seconds_between, shift
+from adweir.functions.times import floor_to, seconds_between, shift, utc_date
+from adweir.jobs.reports import dates_of
+from adweir.operators.bloom import with_keys_of
 from adweir.operators.skew import salted_join
 from adweir.schemas import SILVER
 from adweir.session import concurrently
@@ -63,10 +65,7 @@ def start_click_matching(
 
     def match(batch: Batch) -> None:
         new = materialize(batch.rows)
-        time = F.unix_micros("event_time")
-        first, last = map(instant, new.agg(F.min(time), F.max(time)).first())
-        is_near = waiting.is_between(shift(first, -window), shift(last, window))
-        old = waiting.read_without(batch.load_id).where(is_near).select(*_WAITING)
+        old = materialize(_within_reach(waiting.read_without(batch.load_id), new, window))
         pairs = _pairs(new, new.union(old), window).union(_pairs(old, new, window))
         shown = new.where(is_type("impression")).withColumnRenamed("event_id", "impression_id")
         results = pairs.unionByName(shown, allowMissingColumns=True)
@@ -82,6 +81,18 @@ def start_click_matching(
     return start_stream(relevant, match, checkpoint, every)
 
 
+def _within_reach(waiting: DataFrame, new: DataFrame, window: timedelta) -> DataFrame:
+    """The waiting events of the same user and ad in a new event's time slot or one beside it."""
+    slot = floor_to("event_time", window)
+    beside = F.when(is_type("click"), shift(slot, -window)).otherwise(shift(slot, window))
+    slots = new.select("user_id", "ad_id", F.explode(F.array(slot, beside)).alias("slot"))
+    wanted = materialize(slots.distinct())
+    spanned = F.sequence(utc_date("slot"), utc_date(shift("slot", window)))
+    dates = dates_of(wanted.select(F.explode(spanned).alias("metric_date")))
+    on_dates = waiting.where(F.col("event_date").isin(dates)).withColumn("slot", slot)
+    return with_keys_of(on_dates, wanted, wanted.columns).select(*_WAITING)
+
+
 def _pairs(shown: DataFrame, clicked: DataFrame, window: timedelta) -> DataFrame:
     """A click can only match impressions in its own time slot or the one before."""
     slot = floor_to("event_time", window)

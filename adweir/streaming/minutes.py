@@ -15,15 +15,17 @@ from adweir.functions.times import instant
 from adweir.operators import metrics
 from adweir.operators.lateness import ALLOWED_DELAY, minute_is_closed, with_newest_event_time
 from adweir.operators.messages import with_metric_message
-from adweir.schemas import CAMPAIGN, DECODED_EVENT, MEASURES, WINDOW_METRICS
+from adweir.schemas import AMOUNTS, CAMPAIGN, DECODED_EVENT, EVENT, MEASURES, WINDOW_METRICS
 from adweir.session import concurrently
 from adweir.sources.tables import LoadedTable
 from adweir.sources.topics import Topic
 from adweir.sources.workspace import materialize
-from adweir.streaming.batches import Batch, CarriedRows, EventClock, start_stream, with_horizon
+from adweir.streaming.arrivals import Arrivals
+from adweir.streaming.batches import Batch, CarriedRows, EventClock, VersionClock, start_stream
 from adweir.streaming.silver import decoded_stream
 
 _OPEN_MINUTES = {name: WINDOW_METRICS[name] for name in (*metrics.MINUTE_KEY, *MEASURES)}
+_UNCOUNTED_FIELDS = EVENT.keys() - {"event_type", "event_time", *CAMPAIGN, *AMOUNTS}
 _DROPPED_EVENTS = DECODED_EVENT | {"window_start": "timestamp", "newest_event_time": "timestamp"}
 
 
@@ -42,26 +44,27 @@ def start_campaign_metrics(
 
     An undecodable message stops the stream, unless there is a table to ``set_aside`` to.
     """
-    spark = minutely.spark
-    clock = EventClock(spark, checkpoint)
+    spark, arrivals = minutely.spark, Arrivals(source, checkpoint)
+    clock, versions = EventClock(spark, checkpoint), VersionClock(spark, checkpoint)
     open_minutes = CarriedRows(spark, f"{checkpoint}/open_minutes", _OPEN_MINUTES)
 
     def count(batch: Batch) -> None:
-        messages = source.in_arrival_order(batch.rows, batch.number)
+        messages = arrivals.of(batch)
         events, undecodable = messages.where("error IS NULL"), messages.where("error IS NOT NULL")
         if set_aside is None and (bad := undecodable.select("arrival_seq", "error").first()):
             raise ValueError(f"message {bad.arrival_seq} is undecodable: {bad.error}")
 
-        newest_before, newest = clock.advance(batch, events)
+        newest_before, newest = clock.advance(batch, _newest_time(events))
         counted = _with_is_dropped(events, newest_before, delay).where("NOT is_dropped")
         parts = metrics.minute_totals(counted).unionByName(open_minutes.load(batch))
         totals = materialize(parts.groupBy(*metrics.MINUTE_KEY).agg(*summed_measures()))
         is_closed = minute_is_closed(F.col("window_start"), instant(newest), delay)
-        closed = metrics.finish_minutes(totals.where(is_closed))
+        finished = metrics.finish_minutes(totals.where(is_closed))
+        closed = metrics.as_version(finished, versions.stamp(batch))
 
         writes = [
             lambda: open_minutes.save(batch, totals.where(~is_closed)),
-            lambda: minutely.write_load(metrics.as_new_versions(closed), batch.load_id),
+            lambda: minutely.write_load(closed, batch.load_id),
         ]
         if publish:
             writes.append(lambda: metrics_topic.publish(with_metric_message(closed), batch.load_id))
@@ -69,7 +72,9 @@ def start_campaign_metrics(
             writes.append(lambda: set_aside.write_load(undecodable, batch.load_id))
         concurrently(spark, writes)
 
-    return start_stream(decoded_stream(source, "event_time"), count, checkpoint, every)
+    counted_fields = decoded_stream(source, "event_time").drop(*_UNCOUNTED_FIELDS)
+    text = F.when(F.isnotnull("error"), F.col("message_value"))
+    return start_stream(counted_fields.withColumn("message_value", text), count, checkpoint, every)
 
 
 def dropped_events_table(spark: SparkSession, path: str) -> LoadedTable:
@@ -86,11 +91,11 @@ def start_drop_audit(
     every: timedelta | None = None,
 ) -> StreamingQuery:
     """Keep exactly the events that :func:`start_campaign_metrics` drops without a trace."""
-    clock = EventClock(dropped.spark, checkpoint)
+    arrivals, clock = Arrivals(source, checkpoint), EventClock(dropped.spark, checkpoint)
 
     def audit(batch: Batch) -> None:
-        events = source.in_arrival_order(batch.rows, batch.number)
-        newest_before, _ = clock.advance(batch, events)
+        events = arrivals.of(batch)
+        newest_before, _ = clock.advance(batch, _newest_time(events))
         judged = _with_is_dropped(events, newest_before, delay)
         dropped.write_load(judged.where("is_dropped"), batch.load_id)
 
@@ -103,23 +108,27 @@ def start_minutely_upsert(
     checkpoint: str,
     *,
     minutely: LoadedTable,
-    horizon: timedelta | None = None,
     every: timedelta | None = None,
 ) -> StreamingQuery:
     """Write a minute's full totals as a new version whenever an event changes them.
 
-    Without a ``horizon`` no event is too late, and the state holds one row per minute and campaign.
+    No event is too late, so the keyed state holds one row per minute and campaign.
     """
-    events = with_horizon(decoded_stream(source, "event_time").where("error IS NULL"), horizon)
+    versions = VersionClock(minutely.spark, checkpoint)
+    events = decoded_stream(source, "event_time").where("error IS NULL")
     totals = events.groupBy(F.window("event_time", "1 minute"), *CAMPAIGN).agg(*event_measures())
     changed = metrics.finish_minutes(totals.withColumn("window_start", F.col("window.start")))
 
     def upsert(batch: Batch) -> None:
-        minutely.write_load(metrics.as_new_versions(batch.rows), batch.load_id)
+        minutely.write_load(metrics.as_version(batch.rows, versions.stamp(batch)), batch.load_id)
 
     return start_stream(changed, upsert, checkpoint, every, output_mode="update")
 
 
+def _newest_time(events: DataFrame) -> int | None:
+    return events.agg(F.unix_micros(F.max("event_time"))).first()[0]
+
+
 def _with_is_dropped(events: DataFrame, newest_before: int | None, delay: timedelta) -> DataFrame:
     minutes = events.select("*", metrics.event_minute())
     scanned = with_newest_event_time(minutes, newest_before=newest_before)

@@ -6,18 +6,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from adweir.functions.measures import event_measures, metric_columns, ratio
+from adweir.functions.measures import event_measures, metric_columns, ratio, summed_measures
 from adweir.functions.times import HOUR, floor_to
 from adweir.jobs.reports import dates_of
 from adweir.operators import metrics
+from adweir.operators.bloom import with_keys_of
 from adweir.operators.lateness import ALLOWED_DELAY, logging_delay
 from adweir.operators.validation import is_valid
-from adweir.schemas import AMOUNTS, CAMPAIGN_WINDOWS, METRICS, MONEY_TOTAL, WINDOW
+from adweir.schemas import (
+    AMOUNTS,
+    CAMPAIGN,
+    CAMPAIGN_WINDOWS,
+    MEASURES,
+    METRICS,
+    MONEY_TOTAL,
+    WINDOW,
+)
+from adweir.session import concurrently
 from adweir.sources.tables import DatedTable, LoadedTable
 from adweir.sources.workspace import materialize
-from adweir.streaming.batches import Batch, UpsertTable, start_stream, with_horizon
+from adweir.streaming.batches import Batch, UpsertTable, VersionClock, start_stream
 
 _SLIDING = WINDOW | {"advertiser_id": "string"} | METRICS | dict.fromkeys(AMOUNTS, MONEY_TOTAL)
+_CHANGES = {name: CAMPAIGN_WINDOWS[name] for name in ("metric_date", *CAMPAIGN, *MEASURES)}
+_CHANGES |= dict.fromkeys(AMOUNTS, MONEY_TOTAL)
 _QUALITY = {
     "hour_start": "timestamp",
     "events": "bigint",
@@ -42,15 +54,14 @@ def start_sliding_metrics(
     *,
     results: UpsertTable,
     minutes: int = 5,
-    horizon: timedelta | None = None,
     every: timedelta | None = None,
 ) -> StreamingQuery:
     """Keep advertiser metrics for windows of some ``minutes`` that start at every minute.
 
-    Without a ``horizon`` every event counts, however late.
+    Every event counts, however late.
     """
     window = F.window("event_time", f"{minutes} minutes", "1 minute")
-    totals = with_horizon(events, horizon).groupBy(window, "advertiser_id").agg(*event_measures())
+    totals = events.groupBy(window, "advertiser_id").agg(*event_measures())
     changed = totals.select(
         F.col("window.start").alias("window_start"),
         F.col("window.end").alias("window_end"),
@@ -85,21 +96,41 @@ def start_advertiser_mart(
 ) -> StreamingQuery:
     """Keep the advertiser mart current from a stream of minute versions.
 
-    A replayed minute replaces its earlier contribution, so totals can fall. Each batch therefore
-    recomputes the advertisers' days that it touches from the versions seen so far.
+    A replayed minute replaces its earlier contribution, so totals can fall. For the minutes that it
+    touches, a batch records the new measures less those held before, per campaign and day. An
+    advertiser's day is the sum of these changes.
     """
-    seen = LoadedTable(mart.spark, f"{checkpoint}/minutes", CAMPAIGN_WINDOWS, "metric_date")
+    spark = mart.spark
+    seen = LoadedTable(spark, f"{checkpoint}/minutes", CAMPAIGN_WINDOWS, "metric_date")
+    changes = LoadedTable(spark, f"{checkpoint}/changes", _CHANGES, "metric_date")
+    clock = VersionClock(spark, checkpoint)
 
     def update(batch: Batch) -> None:
-        seen.write_load(batch.rows, batch.load_id)
-        keys = ["metric_date", "advertiser_id"]
-        touched = materialize(seen.read_load(batch.load_id).select(*keys).distinct())
-        days = metrics.advertiser_metrics(seen.read_dates(dates_of(touched)))
-        mart.append(metrics.as_new_versions(days.join(touched, keys, "left_semi")))
+        arrived = materialize(batch.rows.select(*CAMPAIGN_WINDOWS))
+        dates = dates_of(arrived)
+        on_dates = seen.read_without(batch.load_id).where(F.col("metric_date").isin(dates))
+        earlier = with_keys_of(on_dates.select(*CAMPAIGN_WINDOWS), arrived, metrics.key_of(arrived))
+        changed = _changes(materialize(metrics.current_rows(earlier)), arrived)
+        concurrently(
+            spark,
+            [
+                lambda: seen.write_load(arrived, batch.load_id),
+                lambda: changes.write_load(changed, batch.load_id),
+            ],
+        )
+        day = ["metric_date", "advertiser_id"]
+        touched = with_keys_of(changes.read_dates(dates), changes.read_load(batch.load_id), day)
+        mart.append(metrics.as_version(metrics.advertiser_days(touched), clock.stamp(batch)))
 
     return start_stream(versions, update, checkpoint, every)
 
 
+def _changes(held: DataFrame, arrived: DataFrame) -> DataFrame:
+    current = metrics.current_rows(held.unionByName(arrived), *MEASURES)
+    taken_back = held.select(*current.columns).withColumns({n: -F.col(n) for n in MEASURES})
+    return current.union(taken_back).groupBy("metric_date", *CAMPAIGN).agg(*summed_measures())
+
+
 def _start_upserts(
     changed: DataFrame, results: UpsertTable, checkpoint: str, every: timedelta | None
 ) -> StreamingQuery:

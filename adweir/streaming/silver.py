@@ -14,6 +14,7 @@ from adweir.schemas import AMOUNTS, MESSAGE
 from adweir.session import concurrently
 from adweir.sources.tables import LoadedTable
 from adweir.sources.topics import Topic
+from adweir.streaming.arrivals import Arrivals
 from adweir.streaming.batches import Batch, start_stream
 
 
@@ -38,9 +39,10 @@ def start_silver_insert(
     every: timedelta | None = None,
 ) -> StreamingQuery:
     """Store the first message of every event id; later ones change nothing, however late."""
+    arrivals = Arrivals(source, checkpoint)
 
     def insert(batch: Batch) -> None:
-        messages = source.in_arrival_order(batch.rows, batch.number)
+        messages = arrivals.of(batch)
         events = messages.where(F.isnull("error")).withColumns(
             {"raw_payload": F.col("message_value"), **{name: or_zero(name) for name in AMOUNTS}}
         )

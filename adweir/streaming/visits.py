@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from adweir.functions.measures import event_measures, summed_measures
 from adweir.functions.times import floor_to, instant, shift
+from adweir.operators.bloom import possible_matches
 from adweir.schemas import AMOUNTS, COUNTS, MONEY_TOTAL
 from adweir.sources.workspace import materialize
 from adweir.streaming.batches import Batch, UpsertTable, start_stream
@@ -53,10 +54,15 @@ def start_visits(
 
     def update(batch: Batch) -> None:
         fragments = materialize(_fragments(batch.rows, silence))
-        (earliest,) = fragments.agg(F.unix_micros(F.min("first_event_time"))).first()
-        # A visit's newer versions never end earlier, so this filter can't uncover an old one.
-        is_near = visits.versions.is_between(shift(instant(earliest), -silence))
-        stored = current_visits(visits, visits.versions.read_without(batch.load_id).where(is_near))
+        since = shift(F.min("first_event_time"), -silence).alias("since")
+        users = materialize(fragments.groupBy("user_id").agg(since))
+        count, earliest = users.agg(F.count("*"), F.unix_micros(F.min("since"))).first()
+        # A visit's newer versions never end earlier, so these filters can't uncover an old one.
+        is_recent = visits.versions.is_between(instant(earliest))
+        recent = visits.versions.read_without(batch.load_id).where(is_recent)
+        reaches = F.expr("user_id <=> active AND last_event_time >= since")
+        suspects = possible_matches(recent, users, "user_id", count)
+        stored = current_visits(visits, suspects.join(users.toDF("active", "since"), reaches, "semi"))
         visits.upsert(batch, _changed_visits(fragments, stored, silence))
 
     return start_stream(events, update, checkpoint, every)

@@ -5,6 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from adweir.operators.ordered import MIN_SLICE_SETTING
 from adweir.session import session_builder
 from adweir.sources.warehouse import Warehouse
 from tests.odd_warehouse import write_odd_warehouse
@@ -24,6 +25,8 @@ def spark(tmp_path_factory):
         "spark.sql.ui.explainMode": "simple",
         "spark.sql.ui.retainedExecutions": "10",
         "spark.sql.artifact.isolation.enabled": "false",
+        # The sample tables are then scanned in slices, and hand-made rows in one piece.
+        MIN_SLICE_SETTING: "50",
     }
     session = session_builder("tests").master("local[*]").config(map=settings).getOrCreate()
     session.sparkContext.setLogLevel("OFF")
@@ -32,15 +35,22 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def sample_dir():
+def samples():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def sample_dir(samples):
     """A warehouse with some ten thousand events and every usual kind of fault."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return os.path.join(samples, "sf0.01")
 
 
 @pytest.fixture(scope="session")
-def large_dir():
+def large_dir(samples):
     """Ten times the sample, for tests of accuracy."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return os.path.join(samples, "sf0.1")
 
 
 @pytest.fixture(scope="session")

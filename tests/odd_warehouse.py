@@ -108,6 +108,7 @@ def write_odd_warehouse(folder, seed=0, size=900):
         ("gold_advertiser_mart_daily", timedelta(days=1), schemas.ADVERTISER_DAYS),
     ):
         tables[name] = ([_version(random, seq, step) for seq in range(size // 2)], schema)
+    tables["bronze_broker_events"] = ([_fetched_row(random, row) for row in feed], schemas.FETCHED)
     for name, (rows, schema) in tables.items():
         shuffled = random.sample(rows, len(rows))
         pq.write_table(arrow_table(shuffled, schema), f"{folder}/{name}.parquet")
@@ -183,6 +184,15 @@ def _bronze_row(random, row):
     }
 
 
+def _fetched_row(random, row):
+    return _bronze_row(random, row) | {
+        "kafka_topic": random.choice(["raw", "raw", "RAW"]),
+        "kafka_partition": random.choice([0, 0, 1]),
+        "kafka_offset": random.choice([2**33, *range(300)]),
+        "kafka_timestamp": ORIGIN + timedelta(seconds=int(random.expovariate(0.1))),
+    }
+
+
 def _rejected(random, row):
     reasons, prefixes = [None, "first", "First", "second"], ["e", "event:e", "conversion:e"]
     return row | {

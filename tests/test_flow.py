@@ -12,7 +12,7 @@ from adweir.schemas import DECODED_EVENT
 from adweir.sources.tables import DatedTable, LoadedTable
 from adweir.sources.topics import FolderTopic
 from adweir.sources.warehouse import Warehouse
-from adweir.streaming.batches import CarriedRows
+from adweir.streaming.batches import CarriedValue
 from tests.support import START, Crash, at, crash_after, event, frame, messages, payload, values
 
 EVENTS = [
@@ -47,7 +47,8 @@ def adweir(spark, tmp_path, capsys):
 
 def test_the_flow_survives_a_stop_in_each_stage_and_takes_new_files(spark, landing, tmp_path):
     root = str(tmp_path / "warehouse")
-    for step in ((LoadedTable, "write_load"), (CarriedRows, "save"), (DatedTable, "replace_dates")):
+    steps = (LoadedTable, "write_load"), (CarriedValue, "save"), (DatedTable, "replace_dates")
+    for step in steps:
         with crash_after(*step), pytest.raises((Crash, StreamingQueryException)):
             logs_to_reports(spark, landing, root)
 
@@ -83,6 +84,7 @@ def test_the_commands_chain_into_the_same_flow(spark, adweir, landing, tmp_path)
     adweir("replay-late --warehouse ~/w")
     assert values(tables.advertiser.read(), "impressions") == [2]
 
+    assert "event_id" not in adweir("free-holds --checkpoint ~/cleaning --cutoff 2026-05-21")
     assert "2026" not in adweir("refresh --warehouse ~/w")
     assert "[]" in adweir("upgrade --warehouse ~/w")
     adweir("compact --warehouse ~/w --output ~/compacted")
@@ -99,7 +101,7 @@ def test_live_views_follow_tables_that_start_empty(spark, adweir, tmp_path):
     ]
     readers = [
         "store --clean-topic ~/clean --warehouse ~/w --set-aside ~/aside --checkpoint ~/5",
-        "upsert-metrics --clean-topic ~/clean --warehouse ~/w --horizon 24 --checkpoint ~/6",
+        "upsert-metrics --clean-topic ~/clean --warehouse ~/w --checkpoint ~/6",
         "audit-drops --clean-topic ~/clean --output ~/dropped --checkpoint ~/7",
         "monitor --raw-topic ~/clean --output ~/quality --checkpoint ~/8",
     ]
@@ -129,3 +131,13 @@ def test_the_backfill_command_takes_both_retention_times(spark, adweir, tmp_path
 
     duplicates = Warehouse.at(spark, str(tmp_path)).duplicate.read()
     assert values(duplicates, "duplicate_key_value") == ["event:e1"]
+
+
+def test_a_backfill_can_withhold_conversion_ids_that_come_back(spark, adweir, tmp_path):
+    events = [event(1, "conversion"), event(2, "conversion", at(days=8), conversion_id="v1")]
+    frame(spark, events, DECODED_EVENT).write.parquet(f"{tmp_path}/events")
+
+    adweir("backfill --events ~/events --warehouse ~ --load-id history --withheld ~/withheld")
+
+    assert values(Warehouse.at(spark, str(tmp_path)).silver.read(), "id") == [1]
+    assert values(spark.read.parquet(f"{tmp_path}/withheld"), "id") == [2]

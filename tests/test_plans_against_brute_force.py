@@ -2,7 +2,7 @@
 
 import json
 from collections import Counter
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 from decimal import Decimal
 
 import pytest
@@ -131,6 +131,24 @@ def test_reprocess_bronze(result, bronze):
     check(result, list(brute_force.route(bronze)))
 
 
+@of_query(cleaning.expire_dedup_state, cutoff=datetime(2026, 3, 20, 12, tzinfo=UTC))
+def test_expire_dedup_state(query, result, data_dir):
+    feed, holds = sorted(stored(data_dir, "ad_events"), key=lambda row: row["arrival_seq"]), {}
+    for row in brute_force.route(e | {"errors": brute_force.event_errors(e)} for e in feed):
+        is_conversion = row["event_type"] == "conversion"
+        second = ("conversion:{conversion_id}" if is_conversion else "event:{event_id}").format(**row)
+        if row["route"] == "clean" or row["duplicate_key_type"] == "conversion_id":
+            holds["event_id", row["event_id"]] = row, timedelta(hours=24)
+        if row["route"] == "clean":
+            holds["conversion_id", second] = row, timedelta(hours=168)
+    expected = [
+        {"key_type": kind, "key_value": key, "kept_seq": row["arrival_seq"], "expires_at": end}
+        for (kind, key), (row, retention) in holds.items()
+        if (end := row["ingestion_time"] + retention) > query.keywords["cutoff"]
+    ]
+    check(result, expected)
+
+
 @of_query(streams.clean_events_stream, waves=3)
 def test_clean_events_stream(result, bronze):
     check(result, list(brute_force.route(bronze)))

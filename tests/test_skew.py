@@ -98,14 +98,16 @@ def test_a_large_batch_keeps_all_its_matches_and_little_else_of_a_history(spark)
     assert values(new_events(batch, history), "arrival_seq") == [*range(1_000_000, 1_200_000)]
 
 
-def test_components_of_a_long_chain_a_star_and_a_ring(spark):
+@pytest.mark.parametrize("max_in_task", [0, 1_000, 10_000])
+def test_components_of_a_long_chain_a_star_and_a_ring(spark, max_in_task):
     chain = [(n, n + 1) for n in range(2000)]
     star = [(5000, n) for n in range(5001, 8000)]
     ring = [(9000 + n, 9000 + (n + 1) % 5) for n in range(5)]
     links = Random(0).sample(chain + star + ring * 2, 5009) + [(-1, -1), (-2, None)]
 
     labels = connected_components(
-        frame(spark, [{"a": a, "b": b} for a, b in links], {"a": "bigint", "b": "bigint"})
+        frame(spark, [{"a": a, "b": b} for a, b in links], {"a": "bigint", "b": "bigint"}),
+        max_in_task,
     )
 
     groups = grouped(values(labels, "node", "component"), lambda pair: pair[1])

@@ -2,18 +2,14 @@
 
 from pathlib import Path
 from types import SimpleNamespace
-from unittest.mock import patch
 from urllib.parse import urlparse
 
 import pytest
-from pyspark.sql import DataFrameWriter
-from pyspark.sql.streaming import DataStreamReader
 
 from adweir.session import concurrently
 from adweir.sources.topics import FolderTopic, KafkaTopic, open_topic
 from adweir.sources.workspace import materialize, new_folder, scratch_scope
-from adweir.streaming.batches import start_stream
-from tests.support import Crash, at, frame, messages, values
+from tests.support import Crash, messages, values
 
 
 def folder_of(rows):
@@ -39,52 +35,11 @@ def test_a_load_is_published_whole_or_not_at_all_and_only_once(spark, tmp_path):
 
 def test_kafka_locations(spark):
     assert open_topic(spark, "kafka://a:1,b:2/raw") == KafkaTopic(spark, "a:1,b:2", "raw")
+    assert open_topic(spark, "kafka://a:1/raw?partitions=12").partitions == 12
     with pytest.raises(ValueError, match="expected"):
         open_topic(spark, "kafka://a:1")
 
 
-def test_kafka_topics_send_and_read_utf8_from_the_earliest_offset(spark, tmp_path):
-    """Parquet files stand in for the connector, so that no broker is needed."""
-    topic = KafkaTopic(spark, "a:1", "raw", {"kafka.client.id": "test"})
-    shared = {"format": "kafka", "kafka.bootstrap.servers": "a:1", "kafka.client.id": "test"}
-    records = "key binary, value binary, timestamp timestamp, partition int, offset bigint"
-
-    def send(writer, mode, **options):
-        assert options == shared | {"topic": "raw", "kafka.acks": "all"}
-        writer.parquet(f"{tmp_path}/broker", mode)
-
-    def subscribe(reader, **options):
-        assert options == shared | {"subscribe": "raw", "startingOffsets": "earliest"}
-        return reader.schema(records).parquet(f"{tmp_path}/broker")
-
-    with patch.object(DataFrameWriter, "save", send):
-        topic.publish(messages(spark, ["정원"]).fillna("é", "message_key"), "load")
-    with patch.object(DataStreamReader, "load", subscribe):
-        stream = topic.read_stream()
-
-    received = []
-    start_stream(
-        stream,
-        lambda batch: received.extend(values(batch.rows, "message_key", "message_value")),
-        f"{tmp_path}/checkpoint",
-    ).awaitTermination()
-    assert received == [("é", "정원")]
-
-
-def test_kafka_messages_are_ordered_by_time_then_partition_and_offset(spark):
-    schema = {"kafka_timestamp": "timestamp", "kafka_partition": "int", "kafka_offset": "bigint"}
-    positions = [(at(seconds=n % 7), n % 3, 2**40 + n) for n in range(200)]
-    batch = frame(spark, [dict(zip(schema, position)) for position in positions], schema)
-
-    earlier, later = (
-        values(KafkaTopic(spark, "a:1", "raw").in_arrival_order(batch, n), "arrival_seq", *schema)
-        for n in (4, 5)
-    )
-
-    assert [row[1:] for row in earlier] == sorted(positions)
-    assert len({row[0] for row in earlier + later}) == 400 and earlier[-1][0] < later[0][0]
-
-
 def test_scratch_lies_in_the_shared_folder_and_ends_with_its_scope(spark):
     lasting = folder_of(materialize(spark.range(3)))
     with scratch_scope(spark):

@@ -6,17 +6,20 @@ The messages are made up, and the undecodable ones are cut off on purpose.
 import json
 from datetime import timedelta
 from functools import partial
+from itertools import count
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from adweir.operators.metrics import current_rows
 from adweir.operators.routing import CleaningPolicy
-from adweir.schemas import CAMPAIGN_WINDOWS, EVENT, MESSAGE, SILVER
+from adweir.schemas import CAMPAIGN_WINDOWS, DECODED_EVENT, EVENT, MESSAGE, SILVER
 from adweir.sources.tables import DatedTable, LoadedTable
 from adweir.sources.topics import FolderTopic
-from adweir.streaming import matching, minutes, monitors, silver, visits
+from adweir.streaming import batches, matching, minutes, monitors, silver, visits
 from adweir.streaming.cleaning import WALL_CLOCK, start_cleaning
+from adweir.streaming.holds import Holds
 from tests.support import START, at, crash_after, event, frame, messages, minute, payload, values
 
 
@@ -43,6 +46,12 @@ def run_with_crashes(spark, tmp_path):
     return run
 
 
+@pytest.fixture
+def clock_running_backwards(monkeypatch):
+    moments = count(int(START.timestamp()) * 10**9, -60 * 10**9)
+    monkeypatch.setattr(batches, "time", SimpleNamespace(time_ns=lambda: next(moments)))
+
+
 @pytest.fixture
 def output(spark, tmp_path):
     return FolderTopic(spark, str(tmp_path / "output"))
@@ -66,8 +75,9 @@ def test_cleaning_remembers_its_watermark_and_keys(run_with_crashes, warehouse,
             event(9, time=at(days=7)),
         ],
     ]
+    start = partial(start_cleaning, warehouse=warehouse, clean_topic=output)
 
-    run_with_crashes(partial(start_cleaning, warehouse=warehouse, clean_topic=output), waves)
+    run_with_crashes(partial(start, clock_lag=timedelta(hours=1)), waves)
 
     assert values(warehouse.silver.read(), "id") == [1, 2, 9]
     assert payload(event(1)) in values(warehouse.silver.read(), "raw_payload")
@@ -83,6 +93,28 @@ def test_cleaning_remembers_its_watermark_and_keys(run_with_crashes, warehouse,
     assert list(json.loads(published[0][2])) == list(EVENT)
 
 
+def test_freeing_removes_this_runs_expired_holds_and_hides_the_others(spark, tmp_path):
+    def record(holds, load_id, events):
+        schema = DECODED_EVENT | {"route": "string", "duplicate_key_type": "string"}
+        holds.record(frame(spark, [row | {"route": "clean"} for row in events], schema), load_id)
+
+    earlier, holds = (Holds(spark, str(tmp_path), CleaningPolicy()) for _ in range(2))
+    record(earlier, "earlier", [event(1, time=at(days=-9))])
+    times = at(days=-9), at(days=-1), at(days=-1, microseconds=1)
+    record(holds, "own", [event(seq, time=time) for seq, time in enumerate(times, 2)])
+
+    for _ in range(2):
+        holds.free(START)
+
+    left = values(earlier.current(), "key_value", "expires_at")
+    assert left == [
+        ("e4", at(microseconds=1)),
+        ("event:e3", at(days=6)),
+        ("event:e4", at(days=6, microseconds=1)),
+    ]
+    assert {path.parent.name for path in tmp_path.rglob("held_on=2026-05-10")} == {"load_id=earlier"}
+
+
 def test_live_cleaning_expires_ids_by_the_wall_clock(spark, warehouse, output, tmp_path):
     source, moment = FolderTopic(spark, str(tmp_path / "source")), timedelta(milliseconds=50)
     query = start_cleaning(
@@ -150,6 +182,7 @@ def test_the_drop_audit_keeps_only_events_of_closed_minutes(spark, run_with_cras
     assert values(dropped.read(), "arrival_seq", "newest_event_time") == [(3, at(seconds=659))]
 
 
+@pytest.mark.usefixtures("clock_running_backwards")
 def test_upserts_write_full_totals_of_changed_minutes_only(run_with_crashes, warehouse):
     waves = [[event(1), event(2, time=at(days=3))], [event(3)]]
 
@@ -216,19 +249,17 @@ def test_sliding_windows_stay_open_across_stops(spark, run_with_crashes, tmp_pat
     assert windows == [(at(minutes=m), n) for m, n in enumerate([1, 1, 2, 2, 2, 1, 1], -4)]
 
 
-def test_a_horizon_frees_the_state_of_old_windows(spark, tmp_path):
+def test_window_state_is_kept_on_disk_and_no_event_is_too_late(spark, tmp_path):
     source = FolderTopic(spark, str(tmp_path / "source"), SILVER)
     table = monitors.sliding_table(spark, str(tmp_path / "sliding"))
     for number, time in enumerate([START, at(days=1), START]):
         source.publish(frame(spark, [event(number, time=time)], SILVER), f"wave-{number}")
-        query = monitors.start_sliding_metrics(
-            source.read_stream(), str(tmp_path / "state"), results=table, horizon=timedelta(hours=1)
-        )
+        events, checkpoint = source.read_stream(), str(tmp_path / "state")
+        query = monitors.start_sliding_metrics(events, checkpoint, results=table)
         query.awaitTermination()
 
-    assert values(table.current(), "impressions") == [1] * 10
+    assert values(table.current(), "impressions") == [1] * 5 + [2] * 5
     (state,) = query.lastProgress.stateOperators
-    assert state.numRowsTotal == 5
     assert any(name.startswith("rocksdb") for name in state.customMetrics)
 
 
@@ -242,6 +273,7 @@ def test_the_quality_monitor_counts_no_row_twice(spark, run_with_crashes, tmp_pa
     assert values(hours, *hours.columns) == [(None, 1, 1, 1, 0, None), (START, 2, 1, 0.5, 1, 601)]
 
 
+@pytest.mark.usefixtures("clock_running_backwards")
 def test_a_replayed_minute_can_lower_the_advertiser_mart(run_with_crashes, warehouse):
     waves = [
         [minute(START, clicks=5), minute(START, clicks=1, campaign_id="c2", insert_seq=2)],
