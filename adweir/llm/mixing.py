@@ -130,8 +130,8 @@ def _schedule(records: DataFrame, budget: float, max_epochs: int, seed: int) ->
         .withColumn("epoch", F.explode(F.sequence(F.lit(1), F.lit(max_epochs))))
         .withColumn("draw", F.xxhash64(F.lit(seed), "epoch", "record"))
     )
-    order = ["epoch", "draw", "record.content"]
-    queued = with_earlier(turns, {"served": sum_of("words")}, by=["queue"], order=order)
+    served, order = {"served": sum_of("words")}, ["epoch", "draw", "record.content"]
+    queued = with_earlier(turns, served, by=["queue"], order=order, min_slice_rows=1)
     finish = (F.coalesce("served", F.lit(0)) + F.col("words")) / F.col("weight")
     timed = queued.select("record", "epoch", "draw", "words", finish.alias("finish"))
     merged = with_running_totals(timed, ["finish", "draw", "record"], {"end": "words"})
