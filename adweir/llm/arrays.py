@@ -69,18 +69,32 @@ def find(sorted_keys: np.ndarray, keys: np.ndarray) -> np.ndarray:
 def row_order(columns: Sequence[np.ndarray]) -> np.ndarray:
     """The order that sorts rows of non-negative integers, several times faster than ``lexsort``.
 
-    Columns are packed into one integer, which is replaced by its rank whenever it would overflow.
+    This is a radix sort whose digits are as wide as fits in one integer beside the row's number.
     """
-    key = columns[0].astype(np.int64)
-    for column in columns[1:]:
-        width = int(column.max(initial=0)).bit_length()
-        if int(key.max(initial=0)).bit_length() + width > 63:
-            key = np.unique(key, return_inverse=True)[1]
-        key = key << width | column
-    return np.argsort(key)
+    numbers = order = np.arange(len(columns[0]))
+    number_bits = len(numbers).bit_length()
+    for digit in _digits(columns, 63 - number_bits):
+        keys = (digit if order is numbers else digit[order]) << number_bits | numbers
+        keys.sort()
+        keys &= (1 << number_bits) - 1
+        order = keys if order is numbers else order[keys]
+    return order
 
 
 def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Cut rows into consecutive slices whose sizes, but for the last row's, sum to under a limit."""
     for start, end in pairwise(run_bounds(bounds_of(sizes)[:-1] // limit).tolist()):
         yield slice(start, end)
+
+
+def _digits(columns: Sequence[np.ndarray], width: int) -> Iterator[np.ndarray]:
+    """The columns' bits, written one after the other, in groups of ``width`` from the right."""
+    digit, used = 0, 0
+    for column in reversed(columns):
+        left = int(column.max(initial=0)).bit_length()
+        while used + left > width:
+            room = width - used
+            yield digit | (column & (1 << room) - 1) << used
+            column, left, digit, used = column >> room, left - room, 0, 0
+        digit, used = digit | column << used, used + left
+    yield digit

@@ -9,7 +9,7 @@ import numpy as np
 
 from adweir.llm.arrays import bounds_of, changes
 
-_PATHS_AT_ONCE = 1 << 15
+_PATHS_AT_ONCE = 1 << 14
 # The place of each byte's first, second, ... set bit.
 _SET_BITS = np.argsort(np.arange(256)[:, None] >> np.arange(8) & 1 == 0, kind="stable")
 
@@ -49,7 +49,12 @@ class EliasFano:
         return self._length
 
     def __getitem__(self, numbers: np.ndarray) -> np.ndarray:
-        return self._select(numbers, ones=True) - numbers << self._width | self._low_bits(numbers)
+        return self._value(numbers, self._select(numbers, ones=True))
+
+    def with_next(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The values at these places and at the places after them."""
+        first, second = self._select_two(numbers, ones=True)
+        return self._value(numbers, first), self._value(numbers + 1, second)
 
     def successor(
         self, values: np.ndarray, first: np.ndarray, end: np.ndarray
@@ -57,31 +62,45 @@ class EliasFano:
         """In each range, the first place that holds at least the value, and whether it equals it."""
         highs = np.minimum(values >> self._width, self._zeros_before[-1] - 1)
         lows = values - (highs << self._width)
-        after = self._select(highs, ones=False) - highs
-        start = np.where(highs > 0, self._select(np.maximum(highs - 1, 0), ones=False) + 1 - highs, 0)
+        opening, closing = self._select_two(np.maximum(highs - 1, 0), ones=False)
+        start = np.where(highs > 0, opening + 1 - highs, 0)
+        after = np.where(highs > 0, closing - highs, opening)
         start, after = start.clip(first, end), after.clip(first, end)
 
-        open_ = np.flatnonzero(start < after)
-        left, right, wanted = start[open_], after[open_], lows[open_]
-        while len(open_):
-            middle = left + right >> 1
-            below = self._low_bits(middle) < wanted
-            left, right = np.where(below, middle + 1, left), np.where(below, right, middle)
-            start[open_] = left
-            going = np.flatnonzero(left < right)
-            open_, left, right, wanted = open_[going], left[going], right[going], wanted[going]
+        # Every search halves its step at the same time, so the widest go first and the rest join.
+        rounds = np.frexp(after - start)[1].astype(np.int8)
+        order = np.argsort(-rounds, kind="stable")
+        below, last, wanted = start[order] - 1, after[order] - 1, lows[order]
+        for power in reversed(range(rounds.max(initial=0))):
+            busy = slice(np.count_nonzero(rounds > power))
+            probes = np.minimum(below[busy] + (1 << power), last[busy])
+            below[busy] += (self._low_bits(probes) < wanted[busy]) * (probes - below[busy])
+        start[order] = below + 1
         return start, (start < after) & (self._low_bits(start) == lows)
 
     @staticmethod
     def _low_words(length: int, width: int) -> int:
         return length * width // 64 + 2
 
+    def _value(self, numbers: np.ndarray, high_places: np.ndarray) -> np.ndarray:
+        return high_places - numbers << self._width | self._low_bits(numbers)
+
     def _low_bits(self, numbers: np.ndarray) -> np.ndarray:
         places = numbers * self._width
         words, shifts = places >> 6, (places & 63).view(np.uint64)
         bits = self._lows[words] >> shifts | self._lows[1:][words] << 64 - shifts
         return bits.view(np.int64) & (1 << self._width) - 1
 
+    def _select_two(self, ranks: np.ndarray, ones: bool) -> tuple[np.ndarray, np.ndarray]:
+        """Also the place of the next such bit, which mostly lies in the same word."""
+        places = self._select(ranks, ones)
+        words = self._highs[places >> 6] if ones else ~self._highs[places >> 6]
+        ahead = words >> ((places & 63) + 1).view(np.uint64)
+        following = places + np.bitwise_count(ahead ^ ahead - 1)
+        elsewhere = np.flatnonzero(ahead == 0)
+        following[elsewhere] = self._select(ranks[elsewhere] + 1, ones)
+        return places, following
+
     def _select(self, ranks: np.ndarray, ones: bool) -> np.ndarray:
         """The places of the ones, or the zeros, that have so many others before them."""
         before = self._ones_before if ones else self._zeros_before
@@ -131,11 +150,11 @@ class Trie:
         nodes, reached = np.zeros(len(paths[0]), np.int64), []
         for (pointers, stored), words in zip(self._levels, paths):
             is_new = changes(nodes, words) & (nodes >= 0)
-            parents = nodes[is_new]
+            parents, sought = nodes.compress(is_new), words.compress(is_new)
             is_new_parent = changes(parents)
-            distinct, which = parents[is_new_parent], is_new_parent.cumsum() - 1
-            first, end = pointers[distinct], pointers[distinct + 1]
-            relative = stored[first][which] + words[is_new]
+            distinct, which = parents.compress(is_new_parent), is_new_parent.cumsum() - 1
+            first, end = pointers.with_next(distinct)
+            relative = stored[first][which] + sought
             places, found = stored.successor(relative, first[which] + 1, end[which] + 1)
             children = np.append(-1, np.where(found, places - 1, -1))
             nodes = children[is_new.cumsum() * (nodes >= 0)]

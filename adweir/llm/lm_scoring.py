@@ -28,7 +28,7 @@ DISCOUNT = 0.8
 BLOCK_TOKENS = 1 << 20
 
 _log = logging.getLogger(__name__)
-_LOOKUPS_AT_ONCE = 1 << 18
+_LOOKUPS_AT_ONCE = 600_000
 
 
 def score_documents(
@@ -142,7 +142,7 @@ def _ask_shards(model: NgramModel, block: int, content: Iterator[Parcel]) -> Ite
     """Any task can map a shard, so one that is asked too much gets several addresses."""
     tokens, lengths, _ = next(content).columns
     paths = _paths(tokens, model.order)
-    order = row_order(paths)
+    order = row_order(paths[:1])
     columns = [column[order] for column in (*paths, owners(lengths))]
     del paths, order
 

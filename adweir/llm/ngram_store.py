@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem, LocalFileSystem
 
-from adweir.llm.arrays import bounds_of, mix, run_bounds, run_sums
+from adweir.llm.arrays import bounds_of, mix, row_order, run_bounds, run_sums
 from adweir.llm.elias_fano import Trie
 from adweir.llm.vocabulary import Frequencies
 
@@ -59,6 +59,7 @@ class NgramModel(NamedTuple):
         shards = self.shard_of(paths)
         for shard in np.unique(shards[run_bounds(shards)[:-1]]).tolist():
             rows = np.flatnonzero(shards == shard)
+            rows = rows[row_order([column[rows] for column in paths])]
             *levels, backoffs, chances = _map_arrays(self._file(len(paths), shard))
             *_, contexts, ngrams = Trie(levels).walk([column[rows] for column in paths])
             backoff, chance = backoffs.view(np.uint8)[contexts], chances.view(np.uint8)[ngrams]

@@ -24,13 +24,21 @@ SLICE_BYTES = 1 << 20
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _ROW_BYTES = 64
+# By default a worker returns every large array to the system and faults the next one in anew, which
+# on a virtual machine can cost more than the computation. With these settings it reuses its memory.
+_WORKER_ENVIRONMENT = {
+    "MALLOC_MMAP_THRESHOLD_": str(32 << 20),
+    "MALLOC_TRIM_THRESHOLD_": str(256 << 20),
+    "NUMPY_MADVISE_HUGEPAGE": "0",
+    "ARROW_DEFAULT_MEMORY_POOL": "system",
+}
 
 _lock = threading.Lock()
 _supplied_applications: set[str] = set()
 
 
 def prepare_workers(spark: SparkSession) -> None:
-    """Send this package to the executors, and limit Arrow batches to 8 MB unless a limit is set."""
+    """Send this package to the executors, and bound the workers' memory where nothing is set."""
     context = spark.sparkContext
     with _lock:
         if context.applicationId not in _supplied_applications:
@@ -38,6 +46,8 @@ def prepare_workers(spark: SparkSession) -> None:
             Files(spark).write_bytes(archive, _zipped_package())
             Files(spark).remove_at_exit(archive)
             context.addPyFile(archive)
+            for name, value in _WORKER_ENVIRONMENT.items():
+                context.environment.setdefault(name, value)
             _supplied_applications.add(context.applicationId)
     if spark.conf.get(_BATCH_BYTES, None) is None:
         spark.conf.set(_BATCH_BYTES, str(8 * SLICE_BYTES))

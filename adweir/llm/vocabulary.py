@@ -116,7 +116,9 @@ def _block_rows(block: int, batches: tuple, hashes: tuple) -> Iterator[pa.Record
     texts, tokens = pa.concat_batches(batches), np.concatenate(hashes)
     learned = texts["learned"].to_numpy(zero_copy_only=False)
     lengths = np.diff(np.flatnonzero(tokens == _END_HASH), prepend=-1)
-    words, places = np.unique(tokens, return_inverse=True)
+    encoded = pc.dictionary_encode(tokens)
+    words, ranks = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
+    places = ranks[encoded.indices.to_numpy()]
     counts = np.bincount(places[learned.repeat(lengths)], minlength=len(words))
 
     def rows(kind: str, numbers: np.ndarray, row: pa.Array, *columns: np.ndarray) -> pa.RecordBatch:
