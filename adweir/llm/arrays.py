@@ -82,7 +82,7 @@ def row_order(columns: Sequence[np.ndarray]) -> np.ndarray:
 
 
 def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
-    """Cut rows into consecutive slices whose sizes, but for the last row's, sum to under a limit."""
+    """Cut rows into slices whose sizes, but for the last row's, sum to under a limit."""
     for start, end in pairwise(run_bounds(bounds_of(sizes)[:-1] // limit).tolist()):
         yield slice(start, end)
 

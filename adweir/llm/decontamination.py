@@ -135,7 +135,7 @@ def _hash_seeds(seed_filter: Broadcast | None, batch: pa.RecordBatch) -> pa.Reco
 
 
 def _build_filter(items: DataFrame, seeds: int) -> np.ndarray:
-    """A Bloom filter in which a seed's top bits pick a cell and its low bits set four bits there."""
+    """A Bloom filter: a seed's top bits pick a cell, and its low bits set four bits there."""
     bits = min((8 * seeds + 1).bit_length(), _MAX_FILTER_BITS)
     marks = " | ".join(f"shiftleft(1L, int(shiftright(seed, {by}) & 63))" for by in _FILTER_SHIFTS)
     filled = (

@@ -25,8 +25,8 @@ _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _CHROME_TAGS = frozenset("nav aside footer header form menu dialog".split())
 _BLOCK_TAGS = _HEADINGS.union(
     _CHROME_TAGS,
-    "address article blockquote caption center dd details div dl dt fieldset figcaption figure".split(),
-    "hgroup li main ol p pre section summary table tbody td tfoot th thead tr ul".split(),
+    "address article blockquote caption center dd details div dl dt fieldset figcaption".split(),
+    "figure hgroup li main ol p pre section summary table tbody td tfoot th thead tr ul".split(),
 )
 _WIDGET_TAGS = frozenset("button select object video audio canvas".split())
 _CONTENTLESS_TAGS = frozenset("area base col embed img input link meta source track wbr".split())
@@ -53,7 +53,7 @@ _MAX_DEPTH = 100
 
 
 class Block(NamedTuple):
-    """The text between two block boundaries, its number in the page, and how much of it is links."""
+    """The text between two block boundaries, its number in the page, and its length in links."""
 
     number: int
     text: str

@@ -35,7 +35,10 @@ def _upper_bound(first: str, second: str, limit: int) -> int:
             continue
         if anchor := _shared_snippet(left, right):
             here, there = anchor
-            parts += [(left[:here], right[:there]), (left[here + _ANCHOR :], right[there + _ANCHOR :])]
+            parts += [
+                (left[:here], right[:there]),
+                (left[here + _ANCHOR :], right[there + _ANCHOR :]),
+            ]
         else:
             cost += max(len(left), len(right))
     return cost

@@ -59,7 +59,7 @@ class EliasFano:
     def successor(
         self, values: np.ndarray, first: np.ndarray, end: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """In each range, the first place that holds at least the value, and whether it equals it."""
+        """In each range, the first place with at least the value, and whether it equals it."""
         highs = np.minimum(values >> self._width, self._zeros_before[-1] - 1)
         lows = values - (highs << self._width)
         opening, closing = self._select_two(np.maximum(highs - 1, 0), ones=False)

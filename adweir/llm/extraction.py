@@ -57,9 +57,9 @@ def extract_main_text(
     joined by line breaks in page order. Wrappers are broadcast up to ``max_broadcast_bytes`` and
     joined under salts beyond that.
 
-    A null or empty page gives an empty text. A page without a host, or alone on it, is judged by its
-    own structure. Of equally weighty slots the first wins. Repeated rows each get the same text, and
-    no rows give no rows. An input column ``text`` is replaced.
+    A null or empty page gives an empty text. A page without a host, or alone on it, is judged by
+    its own structure. Of equally weighty slots the first wins. Repeated rows each get the same
+    text, and no rows give no rows. An input column ``text`` is replaced.
     """
     wrappers = induce_wrappers(pages) if wrappers is None else wrappers.select("host", "wrapper")
     size = wrappers.selectExpr("sum(octet_length(host) + octet_length(wrapper) + 64)").first()[0]
@@ -71,7 +71,9 @@ def extract_main_text(
         wrapped = salted_join(hosted, wrappers, ["host"], spread_by="spread", how="left")
     prepare_workers(pages.sparkSession)
     extract = F.arrow_udf(_main_texts, "string").asNondeterministic()
-    return unpacked(wrapped.withColumn("text", extract(whole_text("row.html"), "wrapper")), ["text"])
+    return unpacked(
+        wrapped.withColumn("text", extract(whole_text("row.html"), "wrapper")), ["text"]
+    )
 
 
 def _host() -> Column:

@@ -110,7 +110,9 @@ def _buckets(max_distance: int, max_group: int, nodes: DataFrame) -> DataFrame:
     return settle(members.select("node", "n_words", "table", "bucket"))
 
 
-def _screen(max_distance: int, left: np.ndarray, right: np.ndarray, tables: np.ndarray) -> np.ndarray:
+def _screen(
+    max_distance: int, left: np.ndarray, right: np.ndarray, tables: np.ndarray
+) -> np.ndarray:
     """Close pairs, in the table of the first block that they agree in."""
     differing = (left ^ right).view(">u8").astype(np.uint64).ravel()
     blocks = np.array(split_mask(0, max_distance)).view(np.uint64)
@@ -132,7 +134,9 @@ def _without_lines(marked: DataFrame) -> DataFrame:
     text, removed = F.col("row.text"), F.col("removed")
 
     def remaining(lines):
-        numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed.cast("array<int>"))
+        numbers = F.array_except(
+            F.sequence(F.lit(0), F.size(lines) - 1), removed.cast("array<int>")
+        )
         return F.array_join(F.transform(numbers, lambda number: lines[number]), "\n")
 
     shortened = F.transform(F.array(F.split(text, "\n")), remaining)[0]

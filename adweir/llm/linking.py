@@ -61,7 +61,7 @@ class Similarity(NamedTuple):
 def group_similar(
     occurrences: DataFrame, similarity: Similarity, block_words: int = BLOCK_WORDS
 ) -> DataFrame:
-    """Per occurrence, its ``place``, the least place in its class as ``leader``, and ``class_size``.
+    """Per occurrence: its ``place``, its class's least place as ``leader``, and ``class_size``.
 
     An occurrence of a text has a sortable ``place``, its ``n_words``, a 64-bit ``digest`` and a
     binary ``sketch`` of fixed length. Texts that agree in digest and sketch count as equal.
@@ -77,9 +77,10 @@ def group_similar(
 
     totals = {"leader": F.min("place"), "class_size": F.sum("copies")}
     narrow = nodes.select(identity.alias("identity"), "node", "place", "copies", "_salts")
-    grouped = settle(narrow.join(classes, "node", "left").where("copies > 1 OR component >= 0"))
-    linked = with_group_totals(grouped.where("component >= 0"), "component", totals, spread_by="node")
-    only_equal = grouped.where("component IS NULL").withColumns(
+    is_linked = F.isnotnull("component")
+    grouped = settle(narrow.join(classes, "node", "left").where(is_linked | (F.col("copies") > 1)))
+    linked = with_group_totals(grouped.where(is_linked), "component", totals, spread_by="node")
+    only_equal = grouped.where(~is_linked).withColumns(
         {"leader": F.col("place"), "class_size": F.col("copies")}
     )
     leaders = linked.unionByName(only_equal).select("identity", "_salts", *totals)
@@ -142,8 +143,8 @@ def _home_tiles(members: DataFrame) -> DataFrame:
 
 def _visiting_tiles(members: DataFrame, classes: DataFrame, block_words: int) -> DataFrame:
     """Meet every block with every *party* of the nodes outside the bucket's largest class."""
-    labelled = members.join(classes, "node", "left")
-    labelled = with_salt(settle(labelled.withColumn("class", F.coalesce("component", "node"))), "node")
+    joined = with_salt(members, "node").join(classes, "node", "left")
+    labelled = settle(joined.withColumn("class", F.coalesce("component", "node")))
     buckets = (
         labelled.groupBy("bucket", "class")
         .agg(F.sum(_weight()).alias("words"), salts_seen())
@@ -154,7 +155,9 @@ def _visiting_tiles(members: DataFrame, classes: DataFrame, block_words: int) ->
             F.bit_or("_salts").alias("_salts"),
         )
     )
-    unsettled = settle(labelled.join(once_per_salt(buckets.where("parties > 0")), ["bucket", "_salt"]))
+    unsettled = settle(
+        labelled.join(once_per_salt(buckets.where("parties > 0")), ["bucket", "_salt"])
+    )
     hosts = unsettled.withColumn("party", F.explode(_all_of("parties")))
     guests = unsettled.where("class != largest").withColumn("block", F.explode(_all_of("blocks")))
     return _tile_rows(hosts, _dealt_to("blocks"), "party", side=F.lit(0), label="class").union(
@@ -163,7 +166,9 @@ def _visiting_tiles(members: DataFrame, classes: DataFrame, block_words: int) ->
 
 
 def _verified_links(tiles: DataFrame, similarity: Similarity) -> DataFrame:
-    involved = map_groups(tiles, "tile", partial(_involved, similarity.screen), tiles.schema.toDDL())
+    involved = map_groups(
+        tiles, "tile", partial(_involved, similarity.screen), tiles.schema.toDDL()
+    )
     seats = F.collect_list(F.struct("tile", "side", "label", "table")).alias("seats")
     wanted = settle(involved.groupBy("node", "sketch", "place").agg(seats))
     seated = similarity.with_texts(wanted).select("node", "sketch", "text", F.inline("seats"))
@@ -194,7 +199,9 @@ def _involved(screen: Callable, tiles: pa.RecordBatch) -> pa.RecordBatch:
     return tiles.filter(involved)
 
 
-def _spanning_links(screen: Callable, verifier_of: Callable, tiles: pa.RecordBatch) -> pa.RecordBatch:
+def _spanning_links(
+    screen: Callable, verifier_of: Callable, tiles: pa.RecordBatch
+) -> pa.RecordBatch:
     """Labels are shared by the batch's tiles, so a link found in one saves work in the others."""
     verifier, labels, links = verifier_of(tiles["text"]), tiles["label"].to_numpy().copy(), []
     for left, right in _plausible_pairs(screen, tiles, labels):

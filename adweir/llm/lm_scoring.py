@@ -39,7 +39,7 @@ def score_documents(
     discount: float = DISCOUNT,
     block_tokens: int = BLOCK_TOKENS,
 ) -> DataFrame:
-    """Learn from the rows where ``learn_from`` holds, and score all rows in place of their ``text``.
+    """Learn from the rows where ``learn_from`` holds, and replace every ``text`` by its scores.
 
     Tokens are a text's words between ASCII white space, with A-Z in lower case, and then one end.
 
@@ -50,9 +50,9 @@ def score_documents(
     A task holds about ``block_tokens`` tokens or n-grams, at some 200 bytes each. It changes no
     result. Every block writes to every shard, so keep it above ten times the root of all tokens.
 
-    A null text is empty and has one token. A null ``learn_from`` is false, and with nothing to learn
-    from both scores are 0. Each row counts and is scored on its own, whatever its id, and no rows
-    give no rows. The results replace input columns of the same name.
+    A null text is empty and has one token. A null ``learn_from`` is false, and with nothing to
+    learn from both scores are 0. Each row counts and is scored on its own, whatever its id, and no
+    rows give no rows. The results replace input columns of the same name.
     """
     corpus = encode_corpus(documents, learn_from, block_tokens)
     model = train_model(corpus, order, discount, block_tokens)
@@ -70,7 +70,9 @@ def score_documents(
     return unpacked(scored, ["n_tokens", "n_known", *results]).drop("text")
 
 
-def train_model(corpus: EncodedCorpus, order: int, discount: float, shard_tokens: int) -> NgramModel:
+def train_model(
+    corpus: EncodedCorpus, order: int, discount: float, shard_tokens: int
+) -> NgramModel:
     """Write the tries to the shared folder, where they stay until the application ends."""
     if order not in (2, 3) or not 0 < discount < 1:
         raise ValueError("the order must be 2 or 3, and the discount between 0 and 1")
@@ -86,7 +88,9 @@ def train_model(corpus: EncodedCorpus, order: int, discount: float, shard_tokens
     for length in range(2, order + 1):
         counted = open_in_place(corpus.blocks, partial(_count_block, model, length))
         written = deliver(
-            counted.union(every_shard), partial(_write_shard, model, length), "ngrams long, size long"
+            counted.union(every_shard), partial(
+                _write_shard, model, length
+            ), "ngrams long, size long"
         )
         with freeing_shuffles(spark):
             ((ngrams, size),) = written.agg(F.sum("ngrams"), F.sum("size")).collect()
@@ -138,7 +142,9 @@ def _write_shard(
     yield pa.record_batch({"ngrams": [len(counts)], "size": [size]})
 
 
-def _ask_shards(model: NgramModel, block: int, content: Iterator[Parcel]) -> Iterator[pa.RecordBatch]:
+def _ask_shards(
+    model: NgramModel, block: int, content: Iterator[Parcel]
+) -> Iterator[pa.RecordBatch]:
     """Any task can map a shard, so one that is asked too much gets several addresses."""
     tokens, lengths, _ = next(content).columns
     paths = _paths(tokens, model.order)

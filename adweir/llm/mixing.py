@@ -57,16 +57,17 @@ class Mix(NamedTuple):
 def plan_mix(
     documents: DataFrame, weights: DataFrame, *, budget_share: float, max_epochs: int, seed: int = 0
 ) -> Mix:
-    """Plan a mix of ``budget_share`` times all words, using a document ``max_epochs`` times at most.
+    """Plan a mix of ``budget_share`` times all words, in at most ``max_epochs`` per source.
 
     ``weights`` has a ``source`` and its ``weight``. A source's target is its share of the budget,
     limited to what its epochs hold; the excess goes to the others by weight. Documents stay whole,
     so a source misses its target by about one document. Results don't depend on partitioning.
 
-    Null is a source like any other. A source without a positive weight gives nothing, and one listed
-    twice has the sum. Null and empty texts have size 0. Repeated rows all count and are taken
-    together; documents that merely share an id, or lack one, are taken separately. Equal finish
-    times are ordered by a hash. Other columns are ignored, and no documents give an empty mix.
+    Null is a source like any other. A source without a positive weight gives nothing, and one
+    listed twice has the sum. Null and empty texts have size 0. Repeated rows all count and are
+    taken together; documents that merely share an id, or lack one, are taken separately. Equal
+    finish times are ordered by a hash. Other columns are ignored, and no documents give an empty
+    mix.
     """
     if budget_share < 0 or max_epochs < 1:
         raise ValueError("the budget can't be negative, and there must be an epoch")

@@ -51,7 +51,7 @@ def near_duplicate_classes(
 
 
 def drop_near_duplicates(documents: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """One unchanged row for each class of :func:`near_duplicate_classes`, even if that row repeats."""
+    """One unchanged row per class of :func:`near_duplicate_classes`, even if that row repeats."""
     leaders = _classes(documents, threshold, BLOCK_WORDS).where("place = leader")
     distinct = packed(documents, record_key()).dropDuplicates(["record"])
     return unpacked(distinct.join(settle(leaders.select("place.record").distinct()), "record"))
@@ -66,12 +66,16 @@ def _classes(documents: DataFrame, threshold: float, block_words: int) -> DataFr
     sketches = map_texts(texts, _sketch, schema, _SLICE_BYTES)
 
     def with_texts(wanted: DataFrame) -> DataFrame:
-        return wanted.join(texts.dropDuplicates(["record"]), F.col("place.record") == F.col("record"))
+        return wanted.join(
+            texts.dropDuplicates(["record"]), F.col("place.record") == F.col("record")
+        )
 
     similarity = Similarity(
         _bands, partial(_screen, threshold), with_texts, partial(_ShingleVerifier, threshold)
     )
-    return group_similar(sketches.withColumn("place", place).drop("record"), similarity, block_words)
+    return group_similar(
+        sketches.withColumn("place", place).drop("record"), similarity, block_words
+    )
 
 
 def _sketch(batch: pa.RecordBatch) -> pa.RecordBatch:

@@ -69,7 +69,7 @@ class NgramModel(NamedTuple):
         return costs
 
     def write_shard(self, shard: int, paths: Sequence[np.ndarray], counts: np.ndarray) -> int:
-        """Smooth and store a shard's sorted n-grams, after all shorter ones; give the file's size."""
+        """Smooth and store a shard's sorted n-grams, after all shorter ones; returns the bytes."""
         bounds = run_bounds(*paths[:-1])
         totals, successors = run_sums(counts, bounds), np.diff(bounds)
         left_over = self.discount * successors / totals

@@ -38,7 +38,9 @@ class OrdinalModel(NamedTuple):
         return 0.5 + 0.5 * np.tanh(margins / 2)
 
 
-def fit_ordinal(features: SparseRows, width: int, grades: np.ndarray, penalty: float) -> OrdinalModel:
+def fit_ordinal(
+    features: SparseRows, width: int, grades: np.ndarray, penalty: float
+) -> OrdinalModel:
     """Maximise the likelihood of grades 0, 1, ... less ``penalty`` times the weights' L1 norm.
 
     The steps are Adam's with soft thresholding. Thresholds stay ordered because the gaps between
@@ -67,7 +69,9 @@ def _as_model(point: np.ndarray, width: int) -> OrdinalModel:
     return OrdinalModel(point[:width], np.cumsum(np.append(first, np.exp(log_gaps))))
 
 
-def _gradient(point: np.ndarray, features: SparseRows, width: int, grades: np.ndarray) -> np.ndarray:
+def _gradient(
+    point: np.ndarray, features: SparseRows, width: int, grades: np.ndarray
+) -> np.ndarray:
     """Of the negative log likelihood. A grade's chance is the drop in exceedance across it."""
     model = _as_model(point, width)
     above = np.pad(model.exceedance(features), [(0, 0), (1, 1)], constant_values=[(0, 0), (1, 0)])

@@ -47,7 +47,9 @@ def weighted_shingles(texts: pa.Array) -> Shingles:
     for of_one_text in np.split(hashes, text_bounds[1:-1]):
         of_one_text.sort()
     runs = run_bounds(hashes, owners(windows))
-    return Shingles(hashes[runs[:-1]], np.diff(runs).astype(np.int32), runs.searchsorted(text_bounds))
+    return Shingles(
+        hashes[runs[:-1]], np.diff(runs).astype(np.int32), runs.searchsorted(text_bounds)
+    )
 
 
 def signatures(shingles: Shingles, size: int) -> np.ndarray:
@@ -64,7 +66,9 @@ def signatures(shingles: Shingles, size: int) -> np.ndarray:
     clocks, drawn = np.zeros(len(seeds), np.float32), 0
     while len(seeds):
         burst = min(drawn // 2 + 1, _MAX_BURST)
-        draws = mix(seeds + np.arange(drawn + 1, drawn + burst + 1, dtype=np.uint64)[:, None] * GOLDEN)
+        draws = mix(
+            seeds + np.arange(drawn + 1, drawn + burst + 1, dtype=np.uint64)[:, None] * GOLDEN
+        )
         uniform = ((draws >> 41).astype(np.float32) + 0.5) / 2**23
         times = clocks - paces * np.log(uniform).cumsum(axis=0)
         targets = texts * size + ((draws & 0xFFFFFFFF) * size >> 32).view(np.int64)

@@ -81,7 +81,9 @@ def perplexity_bands(measured: DataFrame) -> DataFrame:
         .where(F.col("documents") >= MIN_LANGUAGE_DOCUMENTS)
     )
     deviation = F.abs(F.col("log_perplexity") - F.col("centre")) / _chance_scale()
-    spread = F.greatest(_MAD_TO_DEVIATION * _median(deviation), _MIN_RELATIVE_SPREAD * F.col("centre"))
+    spread = F.greatest(
+        _MAD_TO_DEVIATION * _median(deviation), _MIN_RELATIVE_SPREAD * F.col("centre")
+    )
     centred = _with_language_rows(sound, settle(centres)).where("centre IS NOT NULL")
     return settle(centred.groupBy("language", "centre").agg(spread.alias("spread")))
 
@@ -99,7 +101,9 @@ def judge_quality(
     within = F.col("log_perplexity").between(F.col("lower_band"), F.col("upper_band"))
     judged = (
         _with_language_rows(facts, bands)
-        .withColumns({"lower_band": F.col("centre") - margin, "upper_band": F.col("centre") + margin})
+        .withColumns(
+            {"lower_band": F.col("centre") - margin, "upper_band": F.col("centre") + margin}
+        )
         .withColumn("kept", ~F.col("base_failed") & F.coalesce(within, F.lit(True)))
     )
     return unpacked(judged, ["lower_band", "upper_band", "kept"])
@@ -130,13 +134,16 @@ def _chance_scale() -> Column:
 def _with_language_rows(rows: DataFrame, per_language: DataFrame) -> DataFrame:
     if per_language.count() <= MAX_BROADCAST_LANGUAGES:
         return rows.join(F.broadcast(per_language), "language", "left")
-    return salted_join(settle(rows), per_language, ["language"], spread_by="log_perplexity", how="left")
+    return salted_join(
+        settle(rows), per_language, ["language"], spread_by="log_perplexity", how="left"
+    )
 
 
 def _measure(model: Broadcast, texts: pa.Array) -> pa.Array:
     words = split_on_space(texts)
     n_words, n_repeats = words.counts(), _repeat_words(words)
-    white_bytes = pc.binary_length(texts).to_numpy() - run_sums(words.ends - words.starts, words.bounds)
+    word_bytes = run_sums(words.ends - words.starts, words.bounds)
+    white_bytes = pc.binary_length(texts).to_numpy() - word_bytes
     symbols = np.flatnonzero(translate(words.data, _IS_SYMBOL, bool))
     first_word_starts = np.append(words.starts, len(words.data))[words.bounds]
     spelled = split_normalized(texts).counts()
@@ -169,5 +176,7 @@ def _repeat_words(words: Words) -> np.ndarray:
 def _duplicate_lines(lines: Words, words: Words) -> np.ndarray:
     worded = words.starts.searchsorted(lines.starts) < words.starts.searchsorted(lines.ends)
     texts = lines.owners()[worded]
-    _, firsts = np.unique(lines.hashes()[worded] + texts.view(np.uint64) * GOLDEN, return_index=True)
+    _, firsts = np.unique(
+        lines.hashes()[worded] + texts.view(np.uint64) * GOLDEN, return_index=True
+    )
     return np.bincount(np.delete(texts, firsts), minlength=len(words.counts()))

@@ -55,7 +55,7 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's log10 chance under a unigram and a trigram model of six in seven documents."""
+    """Each document's log10 chance under unigram and trigram models of six in seven documents."""
     fold = F.crc32(F.col("doc_id").cast("string")) % FOLDS
     documents = read_table(spark, folder, "documents").select(
         "doc_id", fold.eqNullSafe(HELD_OUT_FOLD).alias("held_out"), "text"
@@ -74,7 +74,8 @@ def shard_assignment(spark: SparkSession, folder: str) -> DataFrame:
         F.crc32(whole_text()).alias("text_crc32"),
         F.lit("key").alias("law"),
     )
-    return assign_shards(documents, SHARDS).withColumn("grown_shard", shard_of("doc_id", SHARDS + 1))
+    grown = shard_of("doc_id", SHARDS + 1)
+    return assign_shards(documents, SHARDS).withColumn("grown_shard", grown)
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
@@ -113,7 +114,9 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Each web page's article as plain text, and its length in code points."""
     extracted = extract_main_text(read_table(spark, folder, "pages"))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    return extracted.select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars")
+    )
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:

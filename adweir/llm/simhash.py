@@ -30,7 +30,9 @@ def simhashes(words: Words, hashes: np.ndarray) -> np.ndarray:
 
     Counting a word once keeps the common words of a language from making all long texts alike.
     """
-    features = np.sort(words.owners().view(np.uint64) << _FEATURE_BITS | hashes >> 64 - _FEATURE_BITS)
+    features = np.sort(
+        words.owners().view(np.uint64) << _FEATURE_BITS | hashes >> 64 - _FEATURE_BITS
+    )
     features = features[changes(features)]
     bounds = run_bounds(features >> _FEATURE_BITS)
     votes = mix(features << 64 - _FEATURE_BITS)
@@ -119,7 +121,9 @@ def _close_pairs(
         left, in_order = np.flatnonzero(ahead), prints[members]
         for distance in range(1, ahead.max() + 1):
             left = left[ahead[left] >= distance]
-            close = left[np.bitwise_count(in_order[left] ^ in_order[left + distance]) <= max_distance]
+            close = left[
+                np.bitwise_count(in_order[left] ^ in_order[left + distance]) <= max_distance
+            ]
             if close.size:
                 yield members[np.stack([close, close + distance])]
 

@@ -36,7 +36,7 @@ class _StateMaps(NamedTuple):
 
 
 def scan(step: Step, chunks: np.ndarray) -> Scan:
-    """Follow the columns of ``chunks``, which are consecutive pieces of one input, from ``START``."""
+    """Follow the columns of ``chunks``, the consecutive pieces of one input, from ``START``."""
     maps = _state_maps(step, chunks)
     slots, totals = maps.next_slots, maps.emitted
     distance = 1

@@ -64,7 +64,7 @@ def count_tokens(documents: DataFrame, tokenizer_file: str | None = None) -> Dat
 
 
 def read_vocabulary(path: str) -> Vocabulary:
-    """Read a byte-level BPE tokenizer, and refuse any whose counts the transducers wouldn't give."""
+    """Read a byte-level BPE tokenizer, and refuse any that the transducers would miscount."""
     with open(path, "rb") as file:
         content = file.read()
     tokenizer = json.loads(content)

@@ -79,7 +79,9 @@ def fit_toxicity(
 
     columns, values = (table[name].combine_chunks() for name in ("columns", "values"))
     rows = owners(columns.value_lengths().to_numpy())
-    features = SparseRows(rows, columns.flatten().to_numpy(), values.flatten().to_numpy(), len(table))
+    features = SparseRows(
+        rows, columns.flatten().to_numpy(), values.flatten().to_numpy(), len(table)
+    )
     known = table["grade"].to_numpy()
     if split_top_grade and known.any():
         density, worst = features.times(np.ones(len(markers))), known == known.max()
@@ -88,7 +90,7 @@ def fit_toxicity(
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add the expected grade as ``severity``, and ``toxic`` if a grade above 0 is the likelier case.
+    """Add the expected grade as ``severity``, and ``toxic`` if it is likelier above 0 than not.
 
     ``toxic_chance`` is the chance of that and ``grade`` the median grade. These four replace input
     columns of the same name. Whole texts are scored, each row on its own and without a shuffle. A
@@ -136,7 +138,9 @@ def _count_features(batch: pa.RecordBatch) -> pa.RecordBatch:
     bounds = run_bounds(features)
     toxic = run_sums(batch["grade"].to_numpy()[pairs - features] > 0, bounds)
     distinct = features[bounds[:-1]].view(np.int64)
-    return pa.record_batch({"feature": distinct, "toxic": toxic, "harmless": np.diff(bounds) - toxic})
+    return pa.record_batch(
+        {"feature": distinct, "toxic": toxic, "harmless": np.diff(bounds) - toxic}
+    )
 
 
 def _marker_densities(markers: np.ndarray, texts: pa.Array) -> SparseRows:

@@ -54,7 +54,7 @@ class Frequencies(NamedTuple):
 
 
 class EncodedCorpus(NamedTuple):
-    """``blocks`` are parcels of the ids of all tokens, and per text its length and if it is learned.
+    """``blocks`` are parcels of all tokens' ids, the texts' lengths, and which texts are learned.
 
     ``documents`` has the input ``row`` with a null text, its ``block`` and ``number`` there,
     ``n_tokens``, ``n_known``, and ``log_counts``, the sum of log10(count + 1) over its tokens.
@@ -175,7 +175,9 @@ def _answer(
     ids[known] = frequencies.first_ids[rows] + turns
     by_block = np.split(which, bounds_of([len(parcel.columns[0]) for parcel in asked])[1:-1])
     return as_batches(
-        Parcel(parcel.sender, shard, [ids[own], counts[own]]) for parcel, own in zip(asked, by_block)
+        Parcel(
+            parcel.sender, shard, [ids[own], counts[own]]
+        ) for parcel, own in zip(asked, by_block)
     )
 
 
@@ -186,7 +188,9 @@ def _apply_answers(block: int, arrived: Iterator[Parcel]) -> Iterator[pa.RecordB
     known = run_sums((counts > 0)[places], bounds)
     log_counts = run_sums(np.log10(counts + 1)[places], bounds, np.float64)
     encoded = Parcel(block, _BLOCK_ITSELF, [ids[places], lengths, learned])
-    return as_batches([encoded, Parcel(block, _TOTALS, [lengths, known, log_counts.view(np.int64)])])
+    return as_batches(
+        [encoded, Parcel(block, _TOTALS, [lengths, known, log_counts.view(np.int64)])]
+    )
 
 
 def _text_totals(block: int, totals: Iterator[Parcel]) -> Iterator[pa.RecordBatch]:

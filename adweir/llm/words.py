@@ -17,7 +17,7 @@ _FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
 class Words(NamedTuple):
-    """Words as spans of ``data``. Text ``i`` has the words from ``bounds[i]`` to ``bounds[i+1]``."""
+    """Spans of ``data``. Text ``i`` has the words from ``bounds[i]`` to ``bounds[i+1]``."""
 
     data: np.ndarray
     starts: np.ndarray

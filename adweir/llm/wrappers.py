@@ -90,7 +90,7 @@ def page_slots(element: Element) -> Slot:
 
 @lru_cache(maxsize=4096)
 def match_trees(first: Shape, second: Shape) -> tuple[int, tuple[tuple[int, int], ...]]:
-    """The most nodes that can be paired keeping labels, parents and order, and the paired children."""
+    """How many nodes can be paired keeping labels, parents and order, and which children are."""
     if first[0] != second[0]:
         return 0, ()
     best = [(0, ())] * (len(second[1]) + 1)

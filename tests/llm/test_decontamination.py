@@ -13,7 +13,15 @@ from adweir.llm.decontamination import (
     find_overlaps,
     flag_contaminated,
 )
-from tests.llm.corpus import assert_clashes_kept, edited, numbered, prose, records, table, with_clashes
+from tests.llm.corpus import (
+    assert_clashes_kept,
+    edited,
+    numbered,
+    prose,
+    records,
+    table,
+    with_clashes,
+)
 
 ITEMS = "item_id long, text string"
 
@@ -47,7 +55,9 @@ def test_overlaps_equal_brute_force(spark, limit):
         quote = edited(items[number % 4], chance.sample(range(22), chance.randint(0, 8)), number)
         quote = " ".join(quote.split()[chance.randint(0, 6) :])
         texts.append(f"{prose(number, chance.randint(0, 9))} {quote} {prose(-number, number % 3)}")
-    expected = {(n, n % 4, *span) for n, text in enumerate(texts) if (span := overlap(text, items[n % 4]))}
+    expected = {
+        (n, n % 4, *span) for n, text in enumerate(texts) if (span := overlap(text, items[n % 4]))
+    }
     benchmark = table(spark, list(enumerate(items)), ITEMS)
 
     found = find_overlaps(numbered(spark, texts), benchmark, max_broadcast_seeds=limit)

@@ -11,7 +11,8 @@ PAGES = "page_id long, url string, html string"
 LEGAL = prose("legal", 150)
 
 LAYOUTS = {
-    "semantic": """<header><h1>Site</h1></header><nav>{menu}</nav><div class="cookieBanner">{ad}</div>
+    "semantic": """<header><h1>Site</h1></header><nav>{menu}</nav>
+        <div class="cookieBanner">{ad}</div>
         <main class="has-sidebar"><article><header><h1>{title}</h1></header>{body}
         <div class="ad-slot">{ad}</div><form><p>Write to us</p></form><section>{articles}</section>
         </article><aside>{ad}</aside></main><footer>{ad}</footer>""",
@@ -42,7 +43,9 @@ def site(layout, size):
             "ad": prose(f"ad {number}", 12),
             "legal": LEGAL,
             "articles": "".join(f"<article><p>{text}</p></article>" for text in remarks),
-            "comments": "".join(f"<div class=c><div class=n>Kim</div><p>{r}</p></div>" for r in remarks),
+            "comments": "".join(
+                f"<div class=c><div class=n>Kim</div><p>{r}</p></div>" for r in remarks
+            ),
         }
         html = f"<html><head><title>{title}</title></head><body>{LAYOUTS[layout].format(**parts)}"
         yield html, "\n".join([title, *paragraphs])
@@ -50,12 +53,18 @@ def site(layout, size):
 
 @pytest.mark.parametrize("limit", [1 << 20, 0], ids=["broadcast", "salted join"])
 def test_articles_are_recovered_exactly(spark, limit):
-    pages = [(f"https://h{n}.test/", *page) for n, name in enumerate(LAYOUTS) for page in site(name, 25)]
+    pages = [
+        (f"https://h{n}.test/", *page) for n, name in enumerate(LAYOUTS) for page in site(name, 25)
+    ]
     rows = [(number, url, html) for number, (url, html, _) in enumerate(pages)]
 
-    found = by_id(extract_main_text(table(spark, rows, PAGES), max_broadcast_bytes=limit), "page_id")
+    found = by_id(
+        extract_main_text(table(spark, rows, PAGES), max_broadcast_bytes=limit), "page_id"
+    )
 
-    assert [(url, found[n]["text"]) for n, url, _ in rows] == [(url, text) for url, _, text in pages]
+    assert [(url, found[n]["text"]) for n, url, _ in rows] == [
+        (url, text) for url, _, text in pages
+    ]
 
 
 def test_wrappers_do_not_depend_on_partitioning(spark):
@@ -75,7 +84,10 @@ def test_wrappers_do_not_depend_on_partitioning(spark):
         ("<p> a &amp;lt;\n b&#233;&nbsp;<b>c</b>d<br>e</p>", "a &lt; bé cd\ne"),
         ("<p>a<script>x='</p>'</script><!-- <p> -->b<style>p{}</style>", "ab"),
         ("<P title='>'>1 < 2 <span hidden>no <span>no</span></span><button>Go</button>", "1 < 2"),
-        ("<article><p>a<ul><li>b<li>c</ul><p>d <a href=x>e</a></p></div></article>", "a\nb\nc\nd e"),
+        (
+            "<article><p>a<ul><li>b<li>c</ul><p>d <a href=x>e</a></p></div></article>",
+            "a\nb\nc\nd e",
+        ),
         ("<div>" * 5_000 + "deep", "deep"),
         ("plain <a" + " <a" * 50_000, "plain"),
         ("<nav>menu</nav><footer>end", ""),
@@ -108,7 +120,9 @@ def test_a_wrapper_stays_small_however_pages_differ():
 def test_odd_rows(spark):
     long = [prose(n, 50) for n in range(6_000)]
     rows = [(1, "http://a.test", None), (2, None, ""), (None, "no url", "<p>alone")]
-    rows += [(3, "http://a.test", "<p>copied")] * 9 + [(4, "http://a.test", "<p>".join(["", *long]))]
+    rows += [(3, "http://a.test", "<p>copied")] * 9 + [
+        (4, "http://a.test", "<p>".join(["", *long]))
+    ]
 
     found = records(extract_main_text(with_clashes(table(spark, rows, PAGES), "text")))
 

@@ -50,7 +50,13 @@ def test_edit_distance_is_exact(first, second, shared):
 def test_normal_form():
     lines = ["  Hello,\tWORLD! ", "", "---", "«Été» — l’an 2", "東京タワー。ok"]
 
-    assert normalized_lines(pa.array(lines)) == ["hello world", "", "", "été l an 2", "東 京 タ ワ ー ok"]
+    assert normalized_lines(pa.array(lines)) == [
+        "hello world",
+        "",
+        "",
+        "été l an 2",
+        "東 京 タ ワ ー ok",
+    ]
 
 
 @pytest.mark.parametrize("max_group", [10_000, 1_500], ids=["split in tasks", "split by Spark"])
@@ -60,15 +66,21 @@ def test_close_fingerprints_share_a_bucket(spark, max_group):
     flips = np.bitwise_or.reduce(1 << chance.integers(0, 64, (400, 4)), axis=1)
     prints = np.unique(np.append(prints, prints[:400] ^ flips))
     buckets = defaultdict(dict)
-    for row in records(neighbourhoods(spark.createDataFrame(pa.table({"simhash": prints})), 4, max_group)):
+    for row in records(
+        neighbourhoods(spark.createDataFrame(pa.table({"simhash": prints})), 4, max_group)
+    ):
         buckets[row["simhash"]].setdefault(row["table"], set()).add(row["bucket"])
 
-    close = np.argwhere(np.triu(np.bitwise_count((prints[:, None] ^ prints).view(np.uint64)) <= 4, 1))
+    close = np.argwhere(
+        np.triu(np.bitwise_count((prints[:, None] ^ prints).view(np.uint64)) <= 4, 1)
+    )
 
     assert len(close) >= 400
     assert set(buckets) == set(prints[close].ravel().tolist())
     for a, b in prints[close].tolist():
-        assert all(buckets[a][n] & buckets[b][n] for n, mask in enumerate(masks) if not (a ^ b) & mask)
+        assert all(
+            buckets[a][n] & buckets[b][n] for n, mask in enumerate(masks) if not (a ^ b) & mask
+        )
 
 
 @pytest.mark.parametrize("block_words", [1 << 20, 4096], ids=["whole buckets", "split buckets"])

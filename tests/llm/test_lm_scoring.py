@@ -13,7 +13,15 @@ from pyspark.sql import functions as F
 from adweir.llm.elias_fano import EliasFano, Trie
 from adweir.llm.lm_scoring import DISCOUNT, score_documents
 from adweir.llm.parcels import pack, unpack
-from tests.llm.corpus import assert_clashes_kept, by_id, numbered, prose, records, table, with_clashes
+from tests.llm.corpus import (
+    assert_clashes_kept,
+    by_id,
+    numbered,
+    prose,
+    records,
+    table,
+    with_clashes,
+)
 
 END = None
 NUMBERS = st.lists(st.integers(0, 40) | st.integers(0, 2**50), min_size=1, max_size=300)
@@ -50,7 +58,12 @@ def test_the_trie_finds_exactly_its_paths(paths):
 
 
 def test_parcels_round_trip():
-    columns = [np.array([-1, 2**62, 0]), np.zeros(5, np.int64), np.array([], np.int64), np.arange(999)]
+    columns = [
+        np.array([-1, 2**62, 0]),
+        np.zeros(5, np.int64),
+        np.array([], np.int64),
+        np.arange(999),
+    ]
 
     assert [column.tolist() for column in unpack(pack(columns))] == [c.tolist() for c in columns]
 

@@ -35,18 +35,27 @@ def test_targets_order_and_repeatability(spark):
         served[row["source"]] += len(row["text"].split())
         assert abs(served["large"] / 2 - served[None]) <= 15
     assert 4200 - 15 < served.total() <= 4200
-    assert Counter(row["doc_id"] for row in stream) == Counter({n: r["copies"] for n, r in report.items()})
+    assert Counter(row["doc_id"] for row in stream) == Counter(
+        {n: r["copies"] for n, r in report.items()}
+    )
 
 
 def test_odd_rows(spark):
     rows = [(1, None, "a"), (2, "", "a"), (3, "x y", "a"), (3, "x y", "a"), (3, "z", "a")]
-    rows += [(None, "w " * 200_000, "b"), (4, "unlisted", "c"), (5, "weightless", "d"), (6, " ", "e")]
+    rows += [
+        (None, "w " * 200_000, "b"),
+        (4, "unlisted", "c"),
+        (5, "weightless", "d"),
+        (6, " ", "e"),
+    ]
     documents = with_clashes(table(spark, rows, SOURCED), "epoch", "size")
     weights = [("a", 1.0), ("a", 1.0), ("b", 1.0), ("d", None), ("e", 9.0), ("absent", 9.0)]
 
     mix = plan_mix(documents, table(spark, weights, WEIGHTS), budget_share=5, max_epochs=2)
 
-    report = Counter((row["doc_id"], row["size"], row["target"], row["taken"]) for row in records(mix.report()))
+    report = Counter(
+        (row["doc_id"], row["size"], row["target"], row["taken"]) for row in records(mix.report())
+    )
     assert report == Counter(
         [(1, 0, 10, 0), (2, 0, 10, 0), (3, 2, 10, 4), (3, 2, 10, 4), (3, 1, 10, 2)]
         + [(None, 200_000, 400_000, 400_000), (4, 1, 0, 0), (5, 1, 0, 0), (6, 0, 0, 0)]

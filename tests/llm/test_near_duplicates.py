@@ -31,7 +31,9 @@ def similarity(x, y):
     """The definition, term by term."""
     terms = Counter((x[shingle], y[shingle]) for shingle in x.keys() | y.keys())
     return sum(
-        times / sum(n * max(other_x / own_x, other_y / own_y) for (other_x, other_y), n in terms.items())
+        times / sum(
+            n * max(other_x / own_x, other_y / own_y) for (other_x, other_y), n in terms.items()
+        )
         for (own_x, own_y), times in terms.items()
         if own_x and own_y
     )
@@ -81,7 +83,8 @@ def test_classes_equal_brute_force(spark, block_words):
 def test_odd_texts_and_the_threshold_itself(spark):
     long, base = prose(1, 200_000), prose(2, 104).split()
     at_threshold, other = " ".join(base[:84]), prose(3, 104).split()
-    texts = [None, "", " \n", "Two words", "two\tWORDS", "two more", long, edited(long, [199_990], 0)]
+    texts = [None, "", " \n", "Two words", "two\tWORDS", "two more"]
+    texts += [long, edited(long, [199_990], 0)]
     texts += [" ".join(base), at_threshold, " ".join(other), " ".join(other[:83])]
     texts += [f"{long[:500_000]} {prose(4, 100_000)}"]
 

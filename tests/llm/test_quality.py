@@ -37,7 +37,9 @@ def test_statistics_equal_plain_python(spark):
     texts += ["x " * 6, "y" * 1_500_000, (prose(2, 100_000) + "\n") * 2]
     documents = numbered(spark, texts)
 
-    measured = records(measure_quality(with_clashes(documents, "n_words"), train_character_model(documents)))
+    measured = records(
+        measure_quality(with_clashes(documents, "n_words"), train_character_model(documents))
+    )
 
     for row, text in zip(measured, texts, strict=True):
         assert plain_statistics(text or "").items() <= row.items()
@@ -94,8 +96,16 @@ def test_each_language_has_its_own_two_bands(spark):
     rows += [(n, compounds(n), None) for n in range(40, 80)] + [(None, prose(80, 200), "plain")] * 2
     rows += [(81, compounds(81), "too rare for bands")]
     too_high, too_low = (90, compounds(90), "plain"), (91, prose(91, 200), None)
-    rejected = [too_high, too_low, (92, None, "plain"), (93, "", None), (94, "again " * 50, "plain")]
-    documents = with_clashes(table(spark, rows + rejected, "doc_id long, text string, lang string"), "kept")
+    rejected = [
+        too_high,
+        too_low,
+        (92, None, "plain"),
+        (93, "", None),
+        (94, "again " * 50, "plain"),
+    ]
+    documents = with_clashes(
+        table(spark, rows + rejected, "doc_id long, text string, lang string"), "kept"
+    )
 
     kept = drop_low_quality(documents)
 
@@ -108,7 +118,9 @@ def test_the_bands_agree_with_labels_that_they_never_saw(spark, large_dir):
     verdicts = quality_verdicts(spark, large_dir).where("NOT base_failed")
     labelled = verdicts.join(read_table(spark, large_dir, "labels"), "doc_id")
 
-    kept = dict(labelled.selectExpr("quality", "int(kept) AS kept").groupBy("quality").avg("kept").collect())
+    kept = dict(
+        labelled.selectExpr("quality", "int(kept) AS kept").groupBy("quality").avg("kept").collect()
+    )
 
     assert kept[1] > 0.995
     assert kept[0] < 0.05

@@ -84,18 +84,38 @@ def test_page_texts(spark, sample_dir):
     found = by_id(queries.page_texts(spark, sample_dir), "page_id")
 
     for page in pq.read_table(f"{sample_dir}/pages.parquet").to_pylist():
-        blocks = re.split("<[^>]*>", re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1])
-        text = "\n".join(" ".join(html.unescape(block).split()) for block in blocks if block.strip())
-        assert list(found[page["page_id"]].values()) == [page["page_id"], page["url"], text, len(text)]
+        blocks = re.split(
+            "<[^>]*>", re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1]
+        )
+        text = "\n".join(
+            " ".join(html.unescape(block).split()) for block in blocks if block.strip()
+        )
+        assert list(found[page["page_id"]].values()) == [
+            page["page_id"],
+            page["url"],
+            text,
+            len(text),
+        ]
 
 
 def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     item = prose("item", 20)
-    clean = [(n, prose(n, 100), "en", "ab"[n % 2]) for n in range(39)] + [(None, prose(39, 100), None, "b")]
+    clean = [(n, prose(n, 100), "en", "ab"[n % 2]) for n in range(39)] + [
+        (None, prose(39, 100), None, "b")
+    ]
     spam = prose("spam", 100).replace(" ", "#$%7 q&* ")
-    doomed = [None, "", "too short", spam, edited(clean[0][1], [50], 0), f"{prose(40, 50_000)} {item}"]
+    doomed = [
+        None,
+        "",
+        "too short",
+        spam,
+        edited(clean[0][1], [50], 0),
+        f"{prose(40, 50_000)} {item}",
+    ]
     rows = clean + [clean[2]] + [(100 + n, text, "en", None) for n, text in enumerate(doomed)]
-    corpus = with_clashes(table(spark, rows, "doc_id long, text string, lang string, source string"))
+    corpus = with_clashes(
+        table(spark, rows, "doc_id long, text string, lang string, source string")
+    )
     corpus.write.parquet(f"{tmp_path}/documents.parquet")
     pq.write_table(pa.table({"item_id": [1], "text": [item]}), tmp_path / "benchmark.parquet")
 
@@ -126,6 +146,8 @@ def test_empty_tables_give_no_rows(spark, sample_dir, tmp_path):
         corpus_pipeline.run,
     ]
 
-    results = concurrently(spark, [lambda job=job: records(job(spark, str(tmp_path))) for job in jobs])
+    results = concurrently(
+        spark, [lambda job=job: records(job(spark, str(tmp_path))) for job in jobs]
+    )
 
     assert results == [[]] * len(jobs)

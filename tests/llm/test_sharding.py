@@ -29,9 +29,13 @@ def test_weights_and_movement(spark):
 
 
 def test_slots_are_gapless_and_independent_of_partitioning_and_key_type(spark):
-    wide, narrow = spark.range(0, 3_000, 1, 2), spark.range(0, 3_000, 1, 7).selectExpr("int(id) AS id")
+    wide, narrow = spark.range(0, 3_000, 1, 2), spark.range(0, 3_000, 1, 7).selectExpr(
+        "int(id) AS id"
+    )
 
-    first, second = (records(assign_shards(ids, 5, key="id").orderBy("id")) for ids in (wide, narrow))
+    first, second = (
+        records(assign_shards(ids, 5, key="id").orderBy("id")) for ids in (wide, narrow)
+    )
 
     assert first == second
     assert_gapless(first)

@@ -63,7 +63,8 @@ def test_the_scan_follows_a_transducer_that_never_forgets():
 
 
 def test_odd_rows(spark, encoded_lengths):
-    rows = [(1, None), (2, ""), (None, "It's one."), (3, "twice"), (3, "twice"), (4, "so long " * 400_000)]
+    rows = [(1, None), (2, ""), (None, "It's one."), (3, "twice"), (3, "twice")]
+    rows += [(4, "so long " * 400_000)]
 
     found = records(count_tokens(with_clashes(table(spark, rows), "N_TOKENS")))
 

@@ -6,7 +6,15 @@ import pytest
 from adweir.llm.ordinal import SparseRows, fit_ordinal
 from adweir.llm.queries import read_table
 from adweir.llm.toxicity import fit_toxicity, score_toxicity
-from tests.llm.corpus import assert_clashes_kept, numbered, prose, records, table, with_clashes, words
+from tests.llm.corpus import (
+    assert_clashes_kept,
+    numbered,
+    prose,
+    records,
+    table,
+    with_clashes,
+    words,
+)
 
 GRADES = "doc_id long, grade int"
 
@@ -30,7 +38,11 @@ def graded_text(seed, grade):
 
 
 def test_grades_are_predicted_in_order_and_odd_rows_are_scored(spark):
-    rows = [(n, graded_text(n, n % 3)) for n in range(240)] + [(0, None), (None, "zxqj"), (1, "zzz")]
+    rows = [(n, graded_text(n, n % 3)) for n in range(240)] + [
+        (0, None),
+        (None, "zxqj"),
+        (1, "zzz"),
+    ]
     grades = [(n, n % 3) for n in range(240)] + [(2, 0), (3, None), (None, 2), (6, -1), (999, 2)]
     model = fit_toxicity(with_clashes(table(spark, rows), "grade"), table(spark, grades, GRADES))
     unseen = [(grade, graded_text(900 + grade, grade)) for grade in range(3)]
