@@ -71,14 +71,18 @@ def repeats_table(spark: SparkSession, path: str) -> LoadedTable:
     return LoadedTable(spark, path, schema)
 
 
-def merge_fetched(fetched: DataFrame, topic: Topic, repeats: LoadedTable, load_id: str) -> DataFrame:
+def merge_fetched(
+    fetched: DataFrame, topic: Topic, repeats: LoadedTable, load_id: str
+) -> DataFrame:
     """Publish what a reader fetched from several partitions as one input for cleaning.
 
     Returns the messages, each once, with their ``arrival_seq`` and ``order_time``.
     """
     merged = materialize(merge_partitions(fetched))
     messages = merged.where("repeat IS NULL")
-    keyed = messages.withColumnsRenamed({"kafka_key": "message_key", "raw_payload": "message_value"})
+    keyed = messages.withColumnsRenamed(
+        {"kafka_key": "message_key", "raw_payload": "message_value"}
+    )
     concurrently(
         repeats.spark,
         [

@@ -31,7 +31,9 @@ def with_newest_event_time(
     """
     name = "newest_event_time"
     scanned = with_earlier(
-        events, {name: max_of("event_time")}, order=["arrival_seq"], where=where, row_count=row_count
+        events, {
+            name: max_of("event_time")
+        }, order=["arrival_seq"], where=where, row_count=row_count
     )
     if newest_before is None:
         return scanned

@@ -53,7 +53,9 @@ def as_new_versions(rows: DataFrame, superseded: DataFrame) -> DataFrame:
         return as_version(rows, now)
 
     def of_date(field: str) -> Column:
-        by_date = F.create_map(*(F.lit(row[key]) for row in ahead for key in ("metric_date", field)))
+        by_date = F.create_map(
+            *(F.lit(row[key]) for row in ahead for key in ("metric_date", field))
+        )
         return F.coalesce(by_date[F.col("metric_date")], F.lit(now))
 
     stamps = {"updated_at": F.timestamp_micros(of_date("stamp")), "insert_seq": of_date("seq")}

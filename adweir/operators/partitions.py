@@ -48,5 +48,7 @@ def merge_partitions(fetched: DataFrame) -> DataFrame:
 
     times = marked.select("id", F.timestamp_micros("order_mark").alias("order_time"))
     places = times.join(numbered.select("id", "arrival_seq"), "id", "left")
-    repeat = F.when(F.isnull("order_time"), "refetched").when(F.isnull("arrival_seq"), "republished")
+    repeat = F.when(F.isnull("order_time"), "refetched").when(
+        F.isnull("arrival_seq"), "republished"
+    )
     return fetched.join(places, "id", "left").withColumn("repeat", repeat)

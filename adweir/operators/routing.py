@@ -66,8 +66,9 @@ def route_events(
     valid = with_watermark(events, passes, policy.allowed_delay, memory.newest_event_time, count)
     kind = F.when(F.col("is_late"), "late").when(is_type("conversion"), "conversion")
     missed = F.when(F.col("is_late"), F.col("watermark_time")).alias("watermark_time")
-    narrow = ["arrival_seq", "event_id", dedup.second_key().alias("second_key"), policy.clock, missed]
-    timed = materialize(valid.select(*narrow, kind.otherwise("other").alias("kind")), apart_by="kind")
+    keys = ["arrival_seq", "event_id", dedup.second_key().alias("second_key")]
+    narrow = valid.select(*keys, policy.clock, missed, kind.otherwise("other").alias("kind"))
+    timed = materialize(narrow, apart_by="kind")
     late = timed.where("kind = 'late'").select("arrival_seq", "watermark_time")
     punctual = timed.where("kind != 'late'").drop("watermark_time")
     duplicates = _duplicates(punctual, policy, memory.holds, count)

@@ -65,7 +65,7 @@ class FolderTopic:
         return materialize(counted.withColumn("kafka_offset", offset))
 
     def publish(self, messages: DataFrame, load_id: str) -> None:
-        """Publish a load, unless an earlier attempt already did. Placed messages keep their place."""
+        """Publish a load, unless an earlier attempt did. Placed messages keep their place."""
         if self.partitions and "kafka_offset" not in messages.columns:
             messages = self.place(conform(messages, self.schema), load_id)
         writer = conform(messages, self._columns).write
@@ -88,7 +88,7 @@ class FolderTopic:
         return reader.schema(ddl(self._columns)).parquet(self.path, recursiveFileLookup=True)
 
     def _reserve(self, sizes: Mapping[int, int], load_id: str) -> list[int]:
-        """The load's first offset in each partition, from a ledger with a numbered note per load."""
+        """The load's first offset per partition, from a ledger with a numbered note per load."""
         files, ledger = Files(self.spark), f"{self.path}/_offsets"
         entries = files.folder_names(ledger)
         if own := [entry for entry in entries if entry.partition("-")[2] == load_id]:
@@ -99,7 +99,9 @@ class FolderTopic:
         if len(starts) != self.partitions:
             raise ValueError(f"{self.path} has {len(starts)} partitions, not {self.partitions}")
         ends = [start + sizes.get(partition, 0) for partition, start in enumerate(starts)]
-        files.write_note(f"{ledger}/{len(entries):012d}-{load_id}", {"starts": starts, "ends": ends})
+        files.write_note(
+            f"{ledger}/{len(entries):012d}-{load_id}", {"starts": starts, "ends": ends}
+        )
         return starts
 
 
@@ -118,7 +120,7 @@ class KafkaTopic:
     partitions: int = PARTITIONS
 
     def place(self, messages: DataFrame, load_id: str) -> DataFrame:
-        """Add each message's partition. Offsets are null, as only the topic's readers learn them."""
+        """Add each message's partition. Offsets are null, as only readers learn them."""
         placed = messages.withColumn("kafka_partition", _partition_of_key(self.partitions))
         return placed.withColumn("kafka_offset", F.lit(None).cast("bigint"))
 

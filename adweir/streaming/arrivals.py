@@ -48,7 +48,7 @@ class Arrivals:
         return materialize(messages.join(numbered.select(*POSITION, "arrival_seq"), [*POSITION]))
 
     def _sent_once(self, batch: Batch, records: DataFrame) -> DataFrame:
-        """A publisher writes a partition in order, so what isn't past its last record is a repeat."""
+        """A publisher writes a partition in order, so a record that falls back is a repeat."""
         records = records.withColumns(
             {
                 "publisher": F.regexp_replace("sent_load", _BATCH_NUMBER, ""),

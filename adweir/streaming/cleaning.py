@@ -61,7 +61,9 @@ def start_cleaning(
             f"unix_micros(min({policy.clock}) FILTER (WHERE is_valid))",
         ).first()
         newest_before, _ = clock.advance(batch, newest)
-        memory = Memory(newest_before, holds.reaching(earliest, batch.load_id) if batch.number else {})
+        memory = Memory(
+            newest_before, holds.reaching(earliest, batch.load_id) if batch.number else {}
+        )
         routed = materialize(route_events(events, policy, memory, count), apart_by="route")
 
         clean_messages = with_event_message(on_route(routed, "clean")).select(*MESSAGE)

@@ -26,7 +26,9 @@ class Holds:
         self._spark, self._files, self._policy = spark, Files(spark), policy
         self._cutoffs = f"{checkpoint}/holds/freed"
         self._tables = {
-            key_type: LoadedTable(spark, f"{checkpoint}/holds/{key_type}", _HOLD, "held_on", "held_at")
+            key_type: LoadedTable(
+                spark, f"{checkpoint}/holds/{key_type}", _HOLD, "held_on", "held_at"
+            )
             for key_type in KEY_COLUMNS
         }
         self._written_in_this_run: list[tuple[str, str]] = []
@@ -40,7 +42,9 @@ class Holds:
         }
 
         def write(key_type: str, table: LoadedTable) -> None:
-            rows = holders[key_type].select(KEY_COLUMNS[key_type], "arrival_seq", self._policy.clock)
+            rows = holders[key_type].select(
+                KEY_COLUMNS[key_type], "arrival_seq", self._policy.clock
+            )
             if table.write_load(rows.toDF(*_HOLD), load_id):
                 self._written_in_this_run.append((key_type, f"{table.path}/{LOAD_ID}={load_id}"))
 
@@ -66,7 +70,9 @@ class Holds:
         def of_type(key_type: str, table: LoadedTable) -> DataFrame:
             retention = self._policy.retention(key_type)
             end = shift("held_at", retention) if retention else instant(None)
-            last = last_rows(self._unfreed(key_type, table.read_or_empty()), ["key_value"], "kept_seq")
+            last = last_rows(
+                self._unfreed(key_type, table.read_or_empty()), ["key_value"], "kept_seq"
+            )
             return last.select(
                 F.lit(key_type).alias("key_type"), "key_value", "kept_seq", end.alias("expires_at")
             )

@@ -62,7 +62,8 @@ def start_visits(
         recent = visits.versions.read_without(batch.load_id).where(is_recent)
         reaches = F.expr("user_id <=> active AND last_event_time >= since")
         suspects = possible_matches(recent, users, "user_id", count)
-        stored = current_visits(visits, suspects.join(users.toDF("active", "since"), reaches, "semi"))
+        versions = suspects.join(users.toDF("active", "since"), reaches, "left_semi")
+        stored = current_visits(visits, versions)
         visits.upsert(batch, _changed_visits(fragments, stored, silence))
 
     return start_stream(events, update, checkpoint, every)

@@ -1,4 +1,4 @@
-"""Order and lineage on the Kafka path. Parquet files stand in for the broker; messages are made up."""
+"""Order and lineage on the Kafka path. Files stand in for the broker; messages are made up."""
 
 from collections import Counter
 from functools import partial
@@ -96,7 +96,9 @@ def test_the_publishers_order_is_restored_and_a_resent_load_counts_once(spark, b
 
 def test_other_producers_are_ordered_by_time_but_never_within_a_partition(broker, read_new):
     records = [("b", 0, 5), ("c", 0, 1), ("f", 0, 7), ("a", 1, 4), ("d", 1, 5), ("e", 1, 6)]
-    broker.append((None, text.encode(), part, None, at(seconds=time)) for text, part, time in records)
+    broker.append(
+        (None, text.encode(), part, None, at(seconds=time)) for text, part, time in records
+    )
 
     assert read_new() == [(seq, None, text) for seq, text in enumerate("abcdef", 1)]
 
@@ -112,7 +114,7 @@ def test_cleaning_can_record_partition_and_offset(spark, broker, warehouse, tmp_
     assert recorded == [(1, "e1", "raw", 2, 2**40), (2, None, "raw", 2, 2**40 + 1)]
 
 
-def test_a_batch_that_cleaning_sends_again_does_not_double_spend(spark, broker, warehouse, tmp_path):
+def test_a_batch_sent_again_does_not_double_spend(spark, broker, warehouse, tmp_path):
     raw, closed = (FolderTopic(spark, f"{tmp_path}/{name}") for name in ("raw", "closed"))
     events = [event(1), event(2, user_id="u2"), event(3, time=at(hours=1), user_id="u3")]
     raw.publish(messages(spark, map(payload, events)), "load")

@@ -136,7 +136,8 @@ def test_expire_dedup_state(query, result, data_dir):
     feed, holds = sorted(stored(data_dir, "ad_events"), key=lambda row: row["arrival_seq"]), {}
     for row in brute_force.route(e | {"errors": brute_force.event_errors(e)} for e in feed):
         is_conversion = row["event_type"] == "conversion"
-        second = ("conversion:{conversion_id}" if is_conversion else "event:{event_id}").format(**row)
+        prefix, key = ("conversion", "conversion_id") if is_conversion else ("event", "event_id")
+        second = f"{prefix}:{row[key]}"
         if row["route"] == "clean" or row["duplicate_key_type"] == "conversion_id":
             holds["event_id", row["event_id"]] = row, timedelta(hours=24)
         if row["route"] == "clean":

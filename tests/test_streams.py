@@ -112,7 +112,9 @@ def test_freeing_removes_this_runs_expired_holds_and_hides_the_others(spark, tmp
         ("event:e3", at(days=6)),
         ("event:e4", at(days=6, microseconds=1)),
     ]
-    assert {path.parent.name for path in tmp_path.rglob("held_on=2026-05-10")} == {"load_id=earlier"}
+    assert {
+        path.parent.name for path in tmp_path.rglob("held_on=2026-05-10")
+    } == {"load_id=earlier"}
 
 
 def test_live_cleaning_expires_ids_by_the_wall_clock(spark, warehouse, output, tmp_path):

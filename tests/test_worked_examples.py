@@ -131,7 +131,13 @@ def test_reach_by_frequency(ask):
 
 
 def test_a_click_a_full_minute_old_is_no_part_of_a_burst(ask):
-    times = [START, *[at(seconds=1)] * 7, *[at(seconds=59.999999)] * 2, at(seconds=60), at(seconds=61)]
+    times = [
+        START,
+        *[at(seconds=1)] * 7,
+        *[at(seconds=59.999999)] * 2,
+        at(seconds=60),
+        at(seconds=61),
+    ]
     silver = [event(n, "click", time) for n, time in enumerate(times, 10)]
 
     found = ask(insights.click_bursts, "event_id recent_clicks", silver=silver)
@@ -208,7 +214,10 @@ def test_an_advertiser_may_have_thousands_of_placements(ask):
 def test_every_event_check_fires(ask):
     faulty = [event(n, **{name: None}) for n, name in enumerate(schemas.IDENTITY_FIELDS)]
     faulty += [event(10, "Click"), event(11, ""), event(12, cost=-1, revenue=-1), event(13, cost=0)]
-    faulty += [event(14, "conversion", conversion_id=None), event(15, "conversion", conversion_id="")]
+    faulty += [
+        event(14, "conversion", conversion_id=None),
+        event(15, "conversion", conversion_id=""),
+    ]
     faulty += [event(16, event_id=None), *[event(17, "conversion", revenue=-1)] * 3]
     routed = {"invalid": [event(1)], "duplicate": [event(1)] * 2, "late": [event(1)] * 3}
 
@@ -231,7 +240,9 @@ def test_every_metric_check_fires(ask):
     sound = minute(START, impressions=1, clicks=1, cost=1, ctr=1, cvr=1, roas=1)
     negative = [sound | {rate: -0.1} for rate in ("ctr", "cvr", "roas")]
     minutely = [minute(START), sound, *negative, sound | {"cost": -1}, sound | {"revenue": -1}]
-    minutely += [sound | {"impressions": 0}] + [sound | {"clicks": 0}] * 4 + [sound | {"cost": 0}] * 5
+    minutely += [
+        sound | {"impressions": 0}
+    ] + [sound | {"clicks": 0}] * 4 + [sound | {"cost": 0}] * 5
     tables = {"minutely": minutely, "daily": negative * 2, "advertiser": negative * 3}
 
     assert dict(ask(audits.metric_quality_report, "check_name violations", **tables)) == {
@@ -246,25 +257,44 @@ def test_every_metric_check_fires(ask):
 
 
 def test_an_event_exactly_the_delay_behind_is_not_swept_up(ask):
-    feed = [event(1), event(2, time=at(minutes=-5)), event(3, time=at(minutes=-30, milliseconds=-1))]
+    feed = [
+        event(1),
+        event(2, time=at(minutes=-5)),
+        event(3, time=at(minutes=-30, milliseconds=-1)),
+    ]
     feed += [event(0, "invalid", at(days=9)), event(4, time=at(minutes=-1))]
 
     found = ask(cleaning.watermark_delay_sweep, "delay_minutes late_share late_cost", feed=feed)
 
-    assert found == [(1, 0.5, 2), (5, 0.25, 1), (10, 0.25, 1), (30, 0.25, 1), (60, 0, 0), (180, 0, 0)]
+    assert found == [
+        (1, 0.5, 2),
+        (5, 0.25, 1),
+        (10, 0.25, 1),
+        (30, 0.25, 1),
+        (60, 0, 0),
+        (180, 0, 0),
+    ]
 
 
 def test_a_repeat_exactly_the_retention_later_leaks(ask):
-    feed = [event(n, time=at(hours=hour), event_id="e") for n, hour in enumerate([0, 1, 24, 47, 168])]
+    feed = [
+        event(n, time=at(hours=hour), event_id="e") for n, hour in enumerate([0, 1, 24, 47, 168])
+    ]
 
-    found = ask(cleaning.dedup_retention_sweep, "retention_hours accepted rejected leaked", feed=feed)
+    found = ask(
+        cleaning.dedup_retention_sweep, "retention_hours accepted rejected leaked", feed=feed
+    )
 
     assert found == [(1, 5, 0, 4), (24, 3, 2, 2), (48, 2, 3, 1), (168, 2, 3, 1), (336, 1, 4, 0)]
 
 
 def test_retries_and_collisions(ask):
     feed = [event(1), event(2, event_id="e1", ingestion_time=at(days=1)), event(3), event(4)]
-    feed += [event(5, event_id="e3", os="", cost=2), event(6, event_id=None), event(7, event_id=None)]
+    feed += [
+        event(5, event_id="e3", os="", cost=2),
+        event(6, event_id=None),
+        event(7, event_id=None),
+    ]
     columns = "event_id copies variants differing_fields first_seq last_seq"
 
     found = ask(audits.duplicate_conflicts, columns, feed=feed)
@@ -333,18 +363,33 @@ def test_run_audit(ask):
 
 
 def test_partitions_merge_without_refetched_and_republished_messages(ask):
-    rows = [(0, 0, 5, 1), (0, 1, 1, 2), (1, 0, 3, 2), (1, 0, 9, 3), (1, 1, 5, None), (1, 2, 0, None)]
+    rows = [
+        (0, 0, 5, 1),
+        (0, 1, 1, 2),
+        (1, 0, 3, 2),
+        (1, 0, 9, 3),
+        (1, 1, 5, None),
+        (1, 2, 0, None),
+    ]
     names = "kafka_topic source_file kafka_partition kafka_offset kafka_timestamp source_line_number"
     fetched = bronze_rows(names, [("t", "f", p, o, at(seconds=s), line) for p, o, s, line in rows])
 
     found = ask(raw.merge_topic_partitions, "arrival_number id order_time", fetched=fetched)
 
-    assert found == [(1, 3, at(seconds=3)), *((*row, at(seconds=5)) for row in enumerate([1, 5, 6], 2))]
+    assert found == [
+        (1, 3, at(seconds=3)),
+        *((*row, at(seconds=5)) for row in enumerate([1, 5, 6], 2)),
+    ]
 
 
 def test_a_very_long_number_does_not_spoil_a_message(ask):
     long, start = "1" * 1_200, payload(event(1))[:-1]
-    endings = [f',"x-":{long}}}', f',"x":[1,-{long}.5 ,"{long}"]}}', f",{long}:1}}", f',"x-":0{long}}}']
+    endings = [
+        f',"x-":{long}}}',
+        f',"x":[1,-{long}.5 ,"{long}"]}}',
+        f",{long}:1}}",
+        f',"x-":0{long}}}',
+    ]
     bronze = bronze_rows("raw_payload", [(start + ending,) for ending in endings])
 
     found = ask(raw.parse_events, "id event_id", bronze=bronze)
@@ -354,7 +399,10 @@ def test_a_very_long_number_does_not_spoil_a_message(ask):
 
 def test_constraints(ask):
     feed = [event(1), event(2, user_id=" ", cost=0), event(3, "view", cost=-1, revenue=None)]
-    feed += [event(4, "conversion", conversion_id=None, event_id="e3"), event(5, conversion_id="v1")]
+    feed += [
+        event(4, "conversion", conversion_id=None, event_id="e3"),
+        event(5, conversion_id="v1"),
+    ]
     tables = {"feed": feed, "silver": [event(1, "conversion")]}
 
     assert ask(cleaning.constraint_violations, "arrival_seq constraint_name", **tables) == [
@@ -431,7 +479,9 @@ def test_the_rate_audit_allows_for_cut_off_digits(ask):
 
 def test_reasons_count_once_per_row(ask):
     reasons = [["a"], ["a", "a", None], ["a", "b"], []]
-    invalid = [event(1, validation_errors=r, campaign_id=c) for r, c in zip(reasons, ["x", None, *"yz"])]
+    invalid = [
+        event(1, validation_errors=r, campaign_id=c) for r, c in zip(reasons, ["x", None, *"yz"])
+    ]
     columns = "reason events sole_reason_events campaigns share"
 
     found = ask(audits.invalid_reason_report, columns, invalid=invalid)
@@ -442,7 +492,11 @@ def test_reasons_count_once_per_row(ask):
 def test_only_new_valid_late_events_have_an_impact(ask):
     silver = [event(1, "conversion", revenue=Decimal(4))]
     late = [event(1), event(2, "conversion", conversion_id="v1"), event(3, user_id=None)]
-    late += [event(4, cost=3), event(5, event_id="e4", cost=9), event(6, time=at(days=1), revenue=2)]
+    late += [
+        event(4, cost=3),
+        event(5, event_id="e4", cost=9),
+        event(6, time=at(days=1), revenue=2),
+    ]
     columns = "metric_date late_events late_cost on_time_events reported_roas corrected_roas"
 
     found = ask(audits.late_event_impact, columns, silver=silver, late=late)
