@@ -5,8 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adweir.operators.bloom import possible_matches
+
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
+_MAX_BROADCAST_KEYS = 200_000
+
 
 def whole_text(name: str = "text") -> Column:
     """A text column as valid UTF-8, with null as the empty text."""
@@ -23,7 +27,22 @@ def record_key(*further: str) -> Column:
 
     It is never null, and tells different documents apart even if their ids are equal or missing.
     """
-    return F.struct("doc_id", F.xxhash64("text", *further).alias("content")).alias("record")
+    # Declared nullable, as stored keys are. A join would otherwise cast the key and shuffle again.
+    content = F.try_add(F.xxhash64("text", *further), F.lit(0))
+    return F.struct("doc_id", content.alias("content")).alias("record")
+
+
+def join_texts(wanted: DataFrame, documents: DataFrame) -> DataFrame:
+    """Add the whole ``text`` to materialized rows that have a ``record``.
+
+    Other texts stay out of the shuffle as long as the keys, or a filter of them, can be broadcast.
+    """
+    texts, keys = documents.select(record_key(), "text"), wanted.select("record")
+    if (count := wanted.count()) <= _MAX_BROADCAST_KEYS:
+        texts = texts.join(F.broadcast(keys), "record", "left_semi")
+    else:
+        texts = possible_matches(texts, keys, "record", count)
+    return wanted.join(texts.dropDuplicates(["record"]).select("record", whole_text()), "record")
 
 
 def type_of(rows: DataFrame, name: str) -> str:

@@ -10,11 +10,11 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adweir.llm.arrays import GOLDEN, bounds_of, mix, owners, ranges, run_sums
-from adweir.llm.columns import packed, record_key, type_of, unpacked, whole_text
+from adweir.llm.columns import join_texts, packed, record_key, type_of, unpacked, whole_text
 from adweir.llm.edit_distance import is_within
 from adweir.llm.linking import BLOCK_WORDS, Similarity, group_similar
 from adweir.llm.runtime import map_texts, settle, text_parts
@@ -55,7 +55,7 @@ def drop_repeated_lines(
     similarity = Similarity(
         partial(_buckets, max_distance, max_group),
         partial(_screen, max_distance),
-        partial(_with_lines, texts),
+        partial(_with_lines, documents),
         partial(_LineVerifier, min_similarity),
     )
     repeats = settle(
@@ -121,19 +121,18 @@ def _screen(
     return (np.bitwise_count(differing) <= max_distance) & (tables == expected)
 
 
-def _with_lines(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+def _with_lines(documents: DataFrame, wanted: DataFrame) -> DataFrame:
     """Each document is joined and split once, however many of its lines are wanted."""
     by_document = wanted.groupBy("place.record").agg(F.collect_list(F.struct("*")).alias("wanted"))
     picks = "transform(wanted, w -> struct(w, lines[int(w.place.line)] AS text))"
     picked = F.expr(f"transform(array(split(text, '\\n')), lines -> {picks})[0]")
-    found = by_document.join(texts.dropDuplicates(["record"]), "record")
-    return found.select(F.inline(picked)).select("w.*", "text")
+    return join_texts(settle(by_document), documents).select(F.inline(picked)).select("w.*", "text")
 
 
 def _without_lines(marked: DataFrame) -> DataFrame:
     text, removed = F.col("row.text"), F.col("removed")
 
-    def remaining(lines):
+    def remaining(lines: Column) -> Column:
         numbers = F.array_except(
             F.sequence(F.lit(0), F.size(lines) - 1), removed.cast("array<int>")
         )

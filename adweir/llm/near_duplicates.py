@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adweir.llm.arrays import bounds_of, mix, portions, ranges, run_sums
-from adweir.llm.columns import packed, record_key, type_of, unpacked, whole_text
+from adweir.llm.columns import join_texts, packed, record_key, type_of, unpacked, whole_text
 from adweir.llm.linking import BLOCK_WORDS, Similarity, group_similar
 from adweir.llm.prob_minhash import Shingles, probability_jaccard, signatures, weighted_shingles
 from adweir.llm.runtime import map_texts, settle, text_parts
@@ -66,9 +66,7 @@ def _classes(documents: DataFrame, threshold: float, block_words: int) -> DataFr
     sketches = map_texts(texts, _sketch, schema, _SLICE_BYTES)
 
     def with_texts(wanted: DataFrame) -> DataFrame:
-        return wanted.join(
-            texts.dropDuplicates(["record"]), F.col("place.record") == F.col("record")
-        )
+        return join_texts(wanted.select("*", "place.record"), documents)
 
     similarity = Similarity(
         _bands, partial(_screen, threshold), with_texts, partial(_ShingleVerifier, threshold)
