@@ -371,7 +371,8 @@ def test_partitions_merge_without_refetched_and_republished_messages(ask):
         (1, 1, 5, None),
         (1, 2, 0, None),
     ]
-    names = "kafka_topic source_file kafka_partition kafka_offset kafka_timestamp source_line_number"
+    names = "kafka_topic source_file kafka_partition kafka_offset kafka_timestamp"
+    names += " source_line_number"
     fetched = bronze_rows(names, [("t", "f", p, o, at(seconds=s), line) for p, o, s, line in rows])
 
     found = ask(raw.merge_topic_partitions, "arrival_number id order_time", fetched=fetched)
