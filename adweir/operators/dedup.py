@@ -39,6 +39,14 @@ def second_key() -> Column:
     return F.coalesce(conversion, F.concat(F.lit(EVENT_PREFIX), "event_id"))
 
 
+def latest_holds(holds: DataFrame, rows: DataFrame, row_count: int) -> DataFrame:
+    """Of earlier holds, as a key and a clock, the last one for each key that the rows have."""
+    key, clock = holds.columns
+    suspects = possible_matches(holds, rows, key, row_count)
+    relevant = suspects.join(rows.select(key).distinct(), key, "left_semi")
+    return materialize(relevant.groupBy(key).agg(F.max(clock).alias(clock)))
+
+
 def judge_repeats(
     rows: DataFrame,
     key: str,
@@ -51,14 +59,11 @@ def judge_repeats(
     """Every row but the first of its key, with ``is_duplicate`` and that ``first`` row as a struct.
 
     ``rows`` should be narrow. It needs ``arrival_seq``, the key and the clock, none of them null.
-    Without a ``retention`` a key is held forever. ``held`` gives the key and clock of rows that
-    were accepted before this input. A known ``row_count``, or an upper bound, saves counting.
+    Without a ``retention`` a key is held forever. ``held`` gives the :func:`latest_holds` from
+    before this input. A known ``row_count``, or an upper bound, saves counting.
     """
     if held is not None:
-        suspects = possible_matches(held, rows, key, row_count)
-        relevant = suspects.join(rows.select(key).distinct(), key, "semi")
-        latest = relevant.groupBy(key).agg(F.max(clock).alias(clock))
-        ahead = materialize(latest).withColumn("arrival_seq", F.lit(_LEAST))
+        ahead = held.withColumn("arrival_seq", F.lit(_LEAST))
         rows = rows.unionByName(ahead, allowMissingColumns=True)
     repeats = _repeats(rows, key, clock, row_count)
     if retention is None:

@@ -3,6 +3,7 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from adweir.operators.lateness import ALLOWED_DELAY, with_watermark
 from adweir.operators.skew import first_rows
 from adweir.operators.validation import is_valid
 from adweir.schemas import AMOUNTS
+from adweir.session import concurrently
 from adweir.sources.workspace import materialize
 
 VERDICT = ("route", "errors", "watermark_time", "duplicate_key_type", "duplicate_key_value")
@@ -118,22 +120,27 @@ def _duplicates(
 ) -> DataFrame:
     """``arrival_seq``, key type and key value of the events that fail either test.
 
-    Other than conversions, only events whose id was accepted twice can share a second key. The
+    Other than conversions, only events whose id was accepted before can share a second key. The
     second test therefore sees a few percent of the rows.
     """
+    lookups = [partial(dedup.latest_holds, rows, punctual, row_count) for rows in holds.values()]
+    held = dict(zip(holds, concurrently(punctual.sparkSession, lookups)))
 
     def judge(rows: DataFrame, key_type: str) -> DataFrame:
-        known = {"clock": policy.clock, "held": holds.get(key_type), "row_count": row_count}
+        known = {"clock": policy.clock, "held": held.get(key_type), "row_count": row_count}
         return dedup.judge_repeats(rows, KEY_COLUMNS[key_type], policy.retention(key_type), **known)
 
     by_event_id = judge(punctual.drop("kind"), "event_id")
 
     columns = ["arrival_seq", "second_key", policy.clock]
-    is_conversion = F.col("second_key").startswith(dedup.CONVERSION_PREFIX)
     rejected, returned = by_event_id.where("is_duplicate"), by_event_id.where("NOT is_duplicate")
-    conversions = punctual.where("kind = 'conversion'").join(rejected, "arrival_seq", "left_anti")
-    accepted_twice = returned.select(F.inline(F.array(F.struct(*columns), "first"))).distinct()
-    rivals = conversions.select(*columns).union(accepted_twice.where(~is_conversion))
+    accepted_twice = returned.select(F.inline(F.array(F.struct(*columns), "first")))
+    others = accepted_twice.where(F.col("second_key").startswith(dedup.EVENT_PREFIX))
+    if held:
+        known = punctual.where("kind = 'other'").join(held["conversion_id"], "second_key", "semi")
+        others = others.union(known.select(*columns))
+    conversions = punctual.where("kind = 'conversion'").select(*columns)
+    rivals = conversions.union(others.distinct()).join(rejected, "arrival_seq", "left_anti")
     by_second_key = judge(materialize(rivals), "conversion_id")
     return _reasons(by_event_id, "event_id").union(_reasons(by_second_key, "conversion_id"))
 
