@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adweir.llm.runtime import settle
 from adweir.operators.bloom import possible_matches
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
@@ -33,10 +34,11 @@ def record_key(*further: str) -> Column:
 
 
 def join_texts(wanted: DataFrame, documents: DataFrame) -> DataFrame:
-    """Add the whole ``text`` to materialized rows that have a ``record``.
+    """Add the whole ``text`` to rows that have a ``record``.
 
     Other texts stay out of the shuffle as long as the keys, or a filter of them, can be broadcast.
     """
+    wanted = settle(wanted)
     texts, keys = documents.select(record_key(), "text"), wanted.select("record")
     if (count := wanted.count()) <= _MAX_BROADCAST_KEYS:
         texts = texts.join(F.broadcast(keys), "record", "left_semi")

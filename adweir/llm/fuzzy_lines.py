@@ -126,7 +126,7 @@ def _with_lines(documents: DataFrame, wanted: DataFrame) -> DataFrame:
     by_document = wanted.groupBy("place.record").agg(F.collect_list(F.struct("*")).alias("wanted"))
     picks = "transform(wanted, w -> struct(w, lines[int(w.place.line)] AS text))"
     picked = F.expr(f"transform(array(split(text, '\\n')), lines -> {picks})[0]")
-    return join_texts(settle(by_document), documents).select(F.inline(picked)).select("w.*", "text")
+    return join_texts(by_document, documents).select(F.inline(picked)).select("w.*", "text")
 
 
 def _without_lines(marked: DataFrame) -> DataFrame:

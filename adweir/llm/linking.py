@@ -135,8 +135,10 @@ def _tile_rows(members: DataFrame, *numbers: Column | str, side: Column, label:
 
 
 def _home_tiles(members: DataFrame) -> DataFrame:
-    is_scout = F.pmod(F.xxhash64("node"), F.col("size")) < _SCOUTS
-    homes = F.when(is_scout, _all_of("blocks")).otherwise(F.array(_dealt_to("blocks")))
+    """Each node in its own block. Blocks form a tree, and scouts also visit its parent."""
+    block = _dealt_to("blocks")
+    is_scout = (block > 0) & (F.pmod(F.xxhash64("node"), "size") < _SCOUTS * F.col("blocks"))
+    homes = F.when(is_scout, F.array(block, F.shiftright(block, 1))).otherwise(F.array(block))
     placed = members.withColumn("block", F.explode(homes))
     return _tile_rows(placed, "block", side=F.col("node"), label="node")
 
@@ -169,9 +171,9 @@ def _verified_links(tiles: DataFrame, similarity: Similarity) -> DataFrame:
     involved = map_groups(
         tiles, "tile", partial(_involved, similarity.screen), tiles.schema.toDDL()
     )
-    seats = F.collect_list(F.struct("tile", "side", "label", "table")).alias("seats")
-    wanted = settle(involved.groupBy("node", "sketch", "place").agg(seats))
-    seated = similarity.with_texts(wanted).select("node", "sketch", "text", F.inline("seats"))
+    seats = settle(involved)
+    texts = similarity.with_texts(seats.select("node", "place").distinct())
+    seated = seats.drop("place").join(texts.select("node", "text"), "node")
     span = partial(_spanning_links, similarity.screen, similarity.verifier)
     return settle(map_groups(seated, "tile", span, "a long, b long"))
 
