@@ -49,6 +49,8 @@ _CHROME_NAMES = frozenset(
 )
 # A class that starts like this describes the page, as in "has-sidebar".
 _QUALIFIERS = frozenset("has with without no tag category".split())
+# The header of one of these belongs to the article.
+_ARTICLE_NAMES = frozenset("article post entry story content".split())
 _MAX_DEPTH = 100
 
 
@@ -167,6 +169,8 @@ def _describe(tag: str, attributes: str) -> tuple[str, frozenset[str]]:
     chrome = _CHROME_TAGS & {tag}
     if tag not in ("h1", "main"):
         chrome |= _CHROME_NAMES.intersection(word for words in phrases for word in words)
+    if any(words[0] in _ARTICLE_NAMES for words in phrases):
+        chrome -= {"header"}
     invisible = values.get("aria-hidden") == "true" or _INVISIBLE.search(values.get("style", ""))
     if invisible or "hidden" in values:
         chrome |= {"hidden"}
@@ -179,6 +183,8 @@ def _drop_chrome(element: Element, page_chars: int, in_article: bool) -> None:
     def stays(child: Element | Block) -> bool:
         if isinstance(child, Block) or (child.holds_headline and 2 * child.chars > page_chars):
             return True
+        if child.chrome == {"form"} and child.chars == page_chars:
+            return len(child.children) > 1
         if in_article:
             return child.chrome <= {"header"} and child.tag != "article"
         return not child.chrome

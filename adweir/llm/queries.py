@@ -122,3 +122,17 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's text without the lines that an earlier line equals or resembles."""
     return drop_repeated_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+REPORTS = (
+    near_duplicates,
+    token_counts,
+    language_model_scores,
+    shard_assignment,
+    benchmark_contamination,
+    source_mix,
+    toxicity_severity,
+    quality_verdicts,
+    page_texts,
+    deduplicated_lines,
+)

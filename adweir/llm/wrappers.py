@@ -27,6 +27,8 @@ _UNNAMED_RUN = 6
 _TEMPLATE_SHARE = 0.8
 # Articles may share a paragraph by chance, so template text among them needs more evidence.
 _MIN_PAGES, _MIN_PAGES_AMONG_CONTENT = 2, 5
+# A slot like the weightiest one continues the article if it has this share of its weight.
+_SEQUEL_SHARE = 0.3
 _RECORD_FACTOR, _ARTICLE_FACTOR, _HEADLINE_FACTOR = 0.2, 10, 5
 
 
@@ -40,11 +42,11 @@ class Slot:
 
     label: str
     children: list["Slot"] = field(default_factory=list)
+    texts: dict[int, int] = field(default_factory=dict)
     pages: int = 1
     chars: int = 0
-    texts: dict[int, int] = field(default_factory=dict)
-    blocks: list[Block] = field(default_factory=list)
     repeated: bool = False
+    blocks: list[Block] = field(default_factory=list)
 
     def shape(self) -> Shape:
         """The tree of labels."""
@@ -62,7 +64,8 @@ class Slot:
 
         def fields(slot: Slot) -> list:
             texts = sorted(item for item in slot.texts.items() if item[1] >= min_pages)
-            return [slot.label, list(map(fields, slot.children)), slot.pages, slot.chars, texts]
+            children = list(map(fields, slot.children))
+            return [slot.label, children, texts, slot.pages, slot.chars, slot.repeated]
 
         return json.dumps(fields(self), separators=(",", ":"))
 
@@ -70,8 +73,8 @@ class Slot:
     def loads(cls, text: str) -> "Slot":
         """Read what :meth:`dumps` wrote."""
 
-        def build(label: str, children: list, pages: int, chars: int, texts: list) -> Slot:
-            return cls(label, [build(*child) for child in children], pages, chars, dict(texts))
+        def build(label: str, children: list, texts: list, *counts: int) -> Slot:
+            return cls(label, [build(*child) for child in children], dict(texts), *counts)
 
         return build(*json.loads(text))
 
@@ -127,7 +130,8 @@ def main_text(page: Slot, wrapper: Slot | None) -> str:
     if not weighed:
         return ""
     path = max(weighed, key=lambda candidate: candidate[0])[1]
-    leaves = [slot for slot in _region(path).walk() if slot.blocks]
+    weights = {candidate[-1]: weight for weight, candidate in weighed}
+    leaves = [leaf for part in _region(path, weights) for leaf in _leaves(part, path, learned)]
     if not any(leaf.label == "h1" for leaf in leaves):
         headlines = [slot for slot in page.walk() if slot.label == "h1" and slot.blocks]
         leaves += [slot for slot in headlines if slot.blocks[0] < leaves[0].blocks[0]][-1:]
@@ -158,7 +162,8 @@ def _leaf_kind(part: Element | Block) -> str | None:
 
 def _leaf(label: str, blocks: list[Block]) -> Slot:
     keys = list(map(_key, blocks))
-    return Slot(label, [], 1, sum(key >> 32 for key in keys), dict.fromkeys(keys, 1), blocks)
+    chars = sum(key >> 32 for key in keys)
+    return Slot(label, texts=dict.fromkeys(keys, 1), chars=chars, blocks=blocks)
 
 
 def _folded(slots: list[Slot]) -> Iterator[Slot]:
@@ -177,6 +182,7 @@ def _folded(slots: list[Slot]) -> Iterator[Slot]:
 def _merge(slot: Slot, other: Slot) -> None:
     slot.pages += other.pages
     slot.chars += other.chars
+    slot.repeated |= other.repeated
     slot.blocks += other.blocks
     for key, pages in other.texts.items():
         slot.texts[key] = slot.texts.get(key, 0) + pages
@@ -204,7 +210,7 @@ def _weighed_leaves(
     Lists of records, such as comments and teasers, count less, and text by a headline more.
     """
     parent = path[-1]
-    if parent.repeated and len(parent.children) > 1:
+    if _is_record(parent, learned):
         factor *= _RECORD_FACTOR
     if _tag(parent) in ("article", "main"):
         factor *= _ARTICLE_FACTOR
@@ -219,16 +225,44 @@ def _weighed_leaves(
             yield factor * (known.chars - recurring) / known.pages, [*path, child]
 
 
-def _region(path: list[Slot]) -> Slot:
-    """The article around the weightiest leaf, or else the parent of all sections like its own."""
+def _region(path: list[Slot], weights: dict[Slot, float]) -> list[Slot]:
+    """The article around the weightiest leaf, or else the sections that are like its own."""
     if articles := [slot for slot in path if _tag(slot) == "article"]:
-        return articles[-1]
+        return articles[-1:]
     for parent, slot in zip(path, path[1:-1]):
         namesakes = sum(sibling.label == slot.label for sibling in parent.children)
         among_prose = _tag(slot) not in ("div", "td", "main") and _has_prose(parent)
         if slot.repeated or ("." in slot.label and namesakes > 1) or among_prose:
-            return parent
-    return path[-2]
+            return [parent]
+    *above, section, leaf = path
+    if not above or len(section.children) > 1:
+        return [section]
+
+    has_headline = any(slot.label == "h1" for slot in above[-1].children)
+    is_paragraph = has_headline and leaf.label == "#text" and len(leaf.blocks) == 1
+
+    def continues(slot: Slot) -> bool:
+        if _tag(slot) != _tag(section) or slot.shape()[1] != section.shape()[1]:
+            return False
+        is_weighty = weights.get(slot.children[0], 0) >= _SEQUEL_SHARE * weights[leaf]
+        return is_weighty or (is_paragraph and slot.label == section.label)
+
+    return list(filter(continues, above[-1].children))
+
+
+def _leaves(slot: Slot, path: list[Slot], learned: dict[Slot, Slot]) -> Iterator[Slot]:
+    """The leaves of a region without its lists of records, such as comments."""
+    if slot.blocks:
+        yield slot
+    for child in slot.children:
+        is_own_kind = any(child.label == step.label for step in path)
+        if is_own_kind or _tag(child) != "div" or not _is_record(child, learned):
+            yield from _leaves(child, path, learned)
+
+
+def _is_record(slot: Slot, learned: dict[Slot, Slot]) -> bool:
+    """Whether it has several fields and repeats, on this page or another of the site."""
+    return len(slot.children) > 1 and (slot.repeated or learned.get(slot, slot).repeated)
 
 
 def _has_prose(slot: Slot) -> bool:

@@ -26,6 +26,10 @@ LAYOUTS = {
         <tr><td colspan=3>{legal}</table></form>""",
     "paragraph divs": """<div id="x">{menu}</div><div class="b"><h1>{title}</h1>{divs}</div>
         <div class="y">{comments}</div><div>{legal}</div>""",
+    "bare divs": "<div>{menu}</div><div><h1>{title}</h1>{bare}</div><div>{ad}</div>",
+    "split body": """<div class="post-header"><h1>{title}</h1></div><div class="e"><p>{first}</div>
+        <div class="k">{ad}</div><div class="m">{rest}</div><div class="f"><p>{legal}</p></div>""",
+    "comments inside": "<article><h1>{title}</h1>{body}<div>{comments}</div></article>",
 }
 
 
@@ -39,6 +43,9 @@ def site(layout, size):
             "title": title,
             "body": "".join(f"<p>{text}" for text in paragraphs),
             "divs": "".join(f"<div class=g>{text}</div>" for text in paragraphs),
+            "bare": "".join(f"<div>{text}</div>" for text in paragraphs),
+            "first": paragraphs[0],
+            "rest": "".join(f"<p>{text}" for text in paragraphs[1:]),
             "menu": " ".join(f'<a href="/{word}">{word}</a>' for word in words(number, 40)),
             "ad": prose(f"ad {number}", 12),
             "legal": LEGAL,

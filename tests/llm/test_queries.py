@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from adweir.llm import queries, queries_sql
+from adweir.llm.__main__ import main
 from adweir.llm.token_counts import DEFAULT_TOKENIZER
 from adweir.session import concurrently
 from tests.llm.corpus import assert_clashes_kept, by_id, edited, prose, records, table, with_clashes
@@ -57,9 +58,10 @@ def test_language_model_scores(spark, sample_dir, documents):
     assert sum(row["score"] - row["base_score"] for row in found.values() if row["held_out"]) > 0
 
 
-def test_shard_assignment(spark, sample_dir, documents):
-    found = by_id(queries.shard_assignment(spark, sample_dir))
+def test_shard_assignment_from_the_command_line(spark, sample_dir, documents, tmp_path):
+    main(["--corpus", sample_dir, "--output", f"{tmp_path}/shards", "shard_assignment"])
 
+    found = by_id(spark.read.parquet(f"{tmp_path}/shards"))
     assert {row["shard"] for row in found.values()} == set(range(16))
     for document in documents.to_pylist():
         row, content = found[document["doc_id"]], document["text"].encode()
@@ -132,19 +134,7 @@ def test_empty_tables_give_no_rows(spark, sample_dir, tmp_path):
     for name in TABLES:
         empty = pq.read_schema(f"{sample_dir}/{name}.parquet").empty_table()
         pq.write_table(empty, tmp_path / f"{name}.parquet")
-    jobs = [
-        queries.near_duplicates,
-        queries.token_counts,
-        queries.language_model_scores,
-        queries.shard_assignment,
-        queries.benchmark_contamination,
-        queries.source_mix,
-        queries.toxicity_severity,
-        queries.quality_verdicts,
-        queries.page_texts,
-        queries.deduplicated_lines,
-        corpus_pipeline.run,
-    ]
+    jobs = [*queries.REPORTS, corpus_pipeline.run]
 
     results = concurrently(
         spark, [lambda job=job: records(job(spark, str(tmp_path))) for job in jobs]
