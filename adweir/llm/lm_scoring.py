@@ -7,7 +7,7 @@ be looked up. A shard answers with one sum per document.
 
 import logging
 from collections.abc import Iterator, Sequence
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -47,8 +47,9 @@ def score_documents(
     - ``base_score``: the text's log10 chance under exact add-one unigram counts
     - ``score``: its log10 chance under the n-gram model
 
-    A task holds about ``block_tokens`` tokens or n-grams, at some 200 bytes each. It changes no
-    result. Every block writes to every shard, so keep it above ten times the root of all tokens.
+    A task holds about ``block_tokens`` tokens or n-grams, at some 200 bytes each, and at most one
+    more n-gram per distinct word for a hot context. It changes no result. Every block writes to
+    every shard, so keep it above ten times the square root of all tokens.
 
     A null text is empty and has one token. A null ``learn_from`` is false, and with nothing to
     learn from both scores are 0. Each row counts and is scored on its own, whatever its id, and no
@@ -86,7 +87,7 @@ def train_model(
     # An empty parcel has even a shard without n-grams written, so a missing file is an error.
     every_shard = spark.range(shards).selectExpr("id AS address", "-1L AS sender", "X'' AS payload")
     for length in range(2, order + 1):
-        counted = open_in_place(corpus.blocks, partial(_count_block, model, length))
+        counted = _counted(corpus.blocks, model, length)
         written = deliver(
             counted.union(every_shard), partial(
                 _write_shard, model, length
@@ -98,6 +99,19 @@ def train_model(
     return model
 
 
+def _counted(blocks: DataFrame, model: NgramModel, length: int) -> DataFrame:
+    """Parcels of n-gram counts for the shards.
+
+    Every block has many n-grams after the hot words. Those are first added up all over the cluster,
+    so that their shard gets each only once.
+    """
+    direct, hot = (
+        open_in_place(blocks, partial(_count_block, model, length, of_hot_words))
+        for of_hot_words in (False, True)
+    )
+    return direct.union(deliver(hot, partial(_add_up, model))) if model.hot_ids() else direct
+
+
 def _paths(tokens: np.ndarray, length: int) -> list[np.ndarray]:
     """Each token after its context, nearest word first. Before a text there are only ends."""
     context = [np.roll(tokens, 1)]
@@ -114,21 +128,28 @@ def _merged(paths: Sequence[np.ndarray], counts: np.ndarray) -> list[np.ndarray]
     return [*(column[firsts] for column in paths), run_sums(counts[order], bounds)]
 
 
-def _to_shards(model: NgramModel, block: int, columns: list[np.ndarray]) -> Iterator[Parcel]:
-    """Deal out paths with one further column. They keep their order, which compresses well."""
-    shards = model.shard_of(columns[:-1])
+def _deal(shards: np.ndarray, block: int, columns: list[np.ndarray]) -> Iterator[Parcel]:
+    """Send each row to its shard. Rows keep their order, which compresses well."""
     order = np.argsort(shards, kind="stable")
     for address, sender, (rows,) in scatter(shards[order], block, [order]):
         yield Parcel(address, sender, [column[rows] for column in columns])
 
 
 def _count_block(
-    model: NgramModel, length: int, block: int, content: Iterator[Parcel]
+    model: NgramModel, length: int, of_hot_words: bool, block: int, content: Iterator[Parcel]
 ) -> Iterator[pa.RecordBatch]:
     tokens, lengths, learned = next(content).columns
-    tokens = tokens[(learned > 0).repeat(lengths)]
-    counted = _merged(_paths(tokens, length), np.ones(len(tokens), np.int8))
-    return as_batches(_to_shards(model, block, counted))
+    paths = _paths(tokens[(learned > 0).repeat(lengths)], length)
+    rows = np.flatnonzero((reduce(np.maximum, paths[:-1]) < model.hot_ids()) == of_hot_words)
+    *paths, counts = _merged([column[rows] for column in paths], np.ones(len(rows), np.int8))
+    shards = model.shard_of([sum(paths)] if of_hot_words else paths)
+    return as_batches(_deal(shards, block, [*paths, counts]))
+
+
+def _add_up(model: NgramModel, address: int, counted: Iterator[Parcel]) -> Iterator[pa.RecordBatch]:
+    *paths, counts = joined(counted)
+    *paths, counts = _merged(paths, counts)
+    return as_batches(_deal(model.shard_of(paths), address, [*paths, counts]))
 
 
 def _write_shard(
@@ -156,7 +177,7 @@ def _ask_shards(
         copies = len(parcel.columns[0]) * model.shards // (2 * len(tokens)) + 1
         return parcel._replace(address=parcel.address + model.shards * (hash((block,)) % copies))
 
-    return as_batches(map(spread, _to_shards(model, block, columns)))
+    return as_batches(map(spread, _deal(model.shard_of(columns[:-1]), block, columns)))
 
 
 def _answer(model: NgramModel, address: int, asked: Iterator[Parcel]) -> Iterator[pa.RecordBatch]:

@@ -42,12 +42,16 @@ class NgramModel(NamedTuple):
         last, widths = paths[0][runs[:-1]], np.diff(runs)
         places = mix(last.astype(np.uint64)).repeat(widths)
         if len(paths) > 2:
-            room = _HOT_SHARE_OF_SHARD * max(self.frequencies.tokens.sum(), 1) / self.shards
-            spread = (self.frequencies.mean_counts(last) // room + 1).astype(np.uint64)
+            spread = self._spread(last)
             hot = np.flatnonzero((spread > 1).repeat(widths))
             places[hot] += mix(paths[1][hot].astype(np.uint64)) % spread.repeat(widths)[hot]
         return (places % self.shards).astype(np.min_scalar_type(self.shards))
 
+    def hot_ids(self) -> int:
+        """The words with a lower id are each frequent enough to unbalance a shard."""
+        first_ids = self.frequencies.first_ids
+        return int(first_ids[1:][self._spread(first_ids[:-1]) > 1].max(initial=0))
+
     def costs(self, paths: Sequence[np.ndarray]) -> np.ndarray:
         """The cost of each path's word after its context. Only the paths' shards are mapped."""
         if len(paths) == 1:
@@ -79,6 +83,10 @@ class NgramModel(NamedTuple):
         arrays = [*Trie.encode(paths), _quantised(left_over), _quantised(chances)]
         return _write_arrays(self._file(len(paths), shard), arrays)
 
+    def _spread(self, words: np.ndarray) -> np.ndarray:
+        room = _HOT_SHARE_OF_SHARD * max(self.frequencies.tokens.sum(), 1) / self.shards
+        return (self.frequencies.mean_counts(words) // room + 1).astype(np.uint64)
+
     def _file(self, order: int, shard: int) -> str:
         return f"{self.uri}/{order}-grams-{shard}.trie"
 
