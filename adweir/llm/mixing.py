@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from adweir.llm.columns import packed, record_key, unpacked, word_count
 from adweir.llm.runtime import settle
 from adweir.llm.totals import with_running_totals
-from adweir.operators.ordered import sum_of, with_earlier
 from adweir.operators.skew import salted_join
 
 
@@ -112,28 +111,31 @@ def _with_targets(queues: DataFrame, budget: float, max_epochs: int) -> DataFram
     Queues run dry in order of capacity per weight. Supposing that just the first few do gives a
     virtual time for the end, and the true time is the latest of these.
     """
-    queues = settle(queues.withColumn("capacity", F.col("source_size") * max_epochs))
-    served = queues.where("weight > 0").withColumn("dry_at", F.col("capacity") / F.col("weight"))
-    all_weight = served.agg(F.sum("weight")).first()[0] or 0.0
-    ordered = with_running_totals(
-        served, ["dry_at", "queue"], {"capacity_so_far": "capacity", "weight_so_far": "weight"}
+    capacity = F.when(F.col("weight") > 0, F.col("source_size") * max_epochs).otherwise(0)
+    queues = settle(
+        queues.withColumns({"capacity": capacity, "dry_at": F.try_divide(capacity, "weight")})
     )
-    words_left = budget - (F.col("capacity_so_far") - F.col("capacity"))
+    all_weight = queues.agg(F.sum("weight")).first()[0] or 0.0
+    ordered = with_running_totals(
+        queues, ["dry_at", "queue"], {"capacity_so_far": "capacity", "weight_so_far": "weight"}
+    ).withColumn("capacity_before", F.col("capacity_so_far") - F.col("capacity"))
     weight_left = F.greatest(all_weight - F.col("weight_so_far"), F.lit(0.0)) + F.col("weight")
-    end = ordered.agg(F.max(words_left / weight_left)).first()[0] or 0.0
-    return queues.withColumn("target", F.least(F.col("weight") * end, F.col("capacity")))
+    ends = F.when(F.col("weight") > 0, (budget - F.col("capacity_before")) / weight_left)
+    end = ordered.agg(F.max(ends)).first()[0] or 0.0
+    return ordered.withColumn("target", F.least(F.col("weight") * end, F.col("capacity")))
 
 
 def _schedule(records: DataFrame, budget: float, max_epochs: int, seed: int) -> DataFrame:
+    """All queues are summed end to end, so that a hot source spans many ranges."""
     turns = (
         records.where("weight > 0")
-        .select("record", "queue", "words", "weight")
+        .select("record", "words", "weight", "capacity_before", "capacity")
         .withColumn("epoch", F.explode(F.sequence(F.lit(1), F.lit(max_epochs))))
         .withColumn("draw", F.xxhash64(F.lit(seed), "epoch", "record"))
     )
-    served, order = {"served": sum_of("words")}, ["epoch", "draw", "record.content"]
-    queued = with_earlier(turns, served, by=["queue"], order=order, min_slice_rows=1)
-    finish = (F.coalesce("served", F.lit(0)) + F.col("words")) / F.col("weight")
+    in_line = ["capacity_before", "capacity", "epoch", "draw", "record"]
+    queued = with_running_totals(turns, in_line, {"words_so_far": "words"})
+    finish = (F.col("words_so_far") - F.col("capacity_before")) / F.col("weight")
     timed = queued.select("record", "epoch", "draw", "words", finish.alias("finish"))
     merged = with_running_totals(timed, ["finish", "draw", "record"], {"end": "words"})
     taken = merged.where(F.col("end") <= budget)
