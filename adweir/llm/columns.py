@@ -15,7 +15,7 @@ _MAX_BROADCAST_KEYS = 200_000
 
 def whole_text(name: str = "text") -> Column:
     """A text column as valid UTF-8, with null as the empty text."""
-    return F.make_valid_utf8(F.coalesce(F.col(name), F.lit(""))).alias("text")
+    return F.make_valid_utf8(F.coalesce(F.col(name).cast("string"), F.lit(""))).alias("text")
 
 
 def word_count() -> Column:

@@ -54,18 +54,20 @@ class MergeTransducer:
                 node = self._children.setdefault(node << 8 | byte, len(self._children) + 1)
             self._token_at[node] = token
         self._can_grow = {edge >> 8 for edge in self._children}
-        self.forget()
+        self._states = [array("i", (_ROOT, _NO_TOKEN, 0)).tobytes()]
+        self.forget(START)
 
     def __len__(self) -> int:
         """The number of transitions compiled so far."""
         return self._compiled
 
-    def forget(self) -> None:
-        """Drop all compiled transitions. State numbers from before mean nothing afterwards."""
-        self._states = [array("i", (_ROOT, _NO_TOKEN, 0)).tobytes()]
-        self._numbers = {self._states[START]: START}
+    def forget(self, current: int) -> int:
+        """Drop all transitions, and all states but the start and the current one, renumbered."""
+        self._states = [self._states[state] for state in sorted({START, current})]
+        self._numbers = {state: number for number, state in enumerate(self._states)}
         self._table = np.full(1 << 16, _FREE)
         self._compiled = 0
+        return len(self._states) - 1
 
     def step(self, states: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The next states and the changes in the token count."""

@@ -35,9 +35,9 @@ class _StateMaps(NamedTuple):
     emitted: np.ndarray
 
 
-def scan(step: Step, chunks: np.ndarray) -> Scan:
-    """Follow the columns of ``chunks``, the consecutive pieces of one input, from ``START``."""
-    maps = _state_maps(step, chunks)
+def scan(step: Step, chunks: np.ndarray, start: int = START) -> Scan:
+    """Follow the columns of ``chunks``, the consecutive pieces of one input, from a state."""
+    maps = _state_maps(step, chunks, start)
     slots, totals = maps.next_slots, maps.emitted
     distance = 1
     while distance < len(slots):
@@ -65,14 +65,14 @@ def _run(step: Step, states: np.ndarray, chunks: np.ndarray) -> tuple[np.ndarray
     return states, totals
 
 
-def _state_maps(step: Step, chunks: np.ndarray) -> _StateMaps:
+def _state_maps(step: Step, chunks: np.ndarray, start: int) -> _StateMaps:
     """Maps over only the states that matter: each covers all exits of the map before it.
 
     Slot 0 is the state that the end of the previous chunk suggests, which is nearly always right.
     """
     count = chunks.shape[1]
     suggested, _ = _run(step, np.full(count - 1, START), chunks[-_LOOK_BACK:, :-1])
-    entries = np.append(START, suggested)
+    entries = np.append(start, suggested)
     exits, emitted = _run(step, entries, chunks)
     missed = np.flatnonzero(exits[:-1] != entries[1:])
     further = _further_runs(step, chunks, entries, set(zip(missed + 1, exits[missed])))

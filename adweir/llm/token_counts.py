@@ -23,12 +23,12 @@ from adweir.llm.arrays import bounds_of
 from adweir.llm.columns import packed, unpacked, whole_text
 from adweir.llm.merge_transducer import CONTINUES, MergeTransducer
 from adweir.llm.runtime import per_text
-from adweir.llm.state_scan import scan, transduce
+from adweir.llm.state_scan import START, scan, transduce
 from adweir.llm.words import text_bytes
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-_CHUNK = 128
+_CHUNK, _CHUNKS_AT_ONCE = 128, 1 << 15
 _SLICE_BYTES = 2 << 20
 # A worker that has compiled more transitions starts afresh, which bounds its memory.
 _MAX_TRANSITIONS = 1_300_000
@@ -100,19 +100,28 @@ def count_batch(merger: MergeTransducer, specials: Sequence[bytes], texts: pa.Ar
 
     continues = np.ones(len(data), bool)
     continues[is_first] = ~starts_piece
-    totals = scan(merger.step, _as_chunks(data + continues * np.uint16(CONTINUES))).totals
+    totals = _running_counts(merger, _as_chunks(data + continues * np.uint16(CONTINUES)))
     return np.diff(totals[last_chunks], prepend=0)
 
 
+def _running_counts(merger: MergeTransducer, chunks: np.ndarray) -> np.ndarray:
+    """The tokens up to each chunk's end. A huge text takes several scans, which overlap by one."""
+    counts, state = [], START
+    for first in range(0, chunks.shape[1], _CHUNKS_AT_ONCE):
+        if len(merger) > _MAX_TRANSITIONS:
+            state = merger.forget(state)
+        entries, totals = scan(merger.step, chunks[:, first : first + _CHUNKS_AT_ONCE + 1], state)
+        counts.append(np.diff(totals[:_CHUNKS_AT_ONCE], prepend=0))
+        state = entries[-1]
+    return np.concatenate(counts).cumsum()
+
+
 def _count_on_worker(broadcast: Broadcast, texts: pa.Array) -> pa.Array:
     vocabulary = broadcast.value
     if vocabulary.digest not in _transducers:
         _transducers.clear()
         _transducers[vocabulary.digest] = MergeTransducer(vocabulary.merges)
-    merger = _transducers[vocabulary.digest]
-    if len(merger) > _MAX_TRANSITIONS:
-        merger.forget()
-    return pa.array(count_batch(merger, vocabulary.specials, texts))
+    return pa.array(count_batch(_transducers[vocabulary.digest], vocabulary.specials, texts))
 
 
 def _padded(texts: pa.Array, specials: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:

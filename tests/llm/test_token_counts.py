@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from adweir.llm import token_counts
 from adweir.llm.merge_transducer import MergeTransducer
 from adweir.llm.state_scan import scan
 from adweir.llm.token_counts import DEFAULT_TOKENIZER, count_batch, count_tokens, read_vocabulary
@@ -48,6 +49,14 @@ def test_pieces_that_span_many_chunks(counts, encoded_lengths):
     assert counts(texts) == encoded_lengths(texts)
 
 
+def test_a_worker_may_forget_its_transitions_in_mid_word(counts, encoded_lengths, monkeypatch):
+    monkeypatch.setattr(token_counts, "_CHUNKS_AT_ONCE", 7)
+    monkeypatch.setattr(token_counts, "_MAX_TRANSITIONS", 100)
+    texts = [prose(1, 2_000), "", prose(2, 500).replace(" ", "")]
+
+    assert counts(texts) == encoded_lengths(texts)
+
+
 def test_the_scan_follows_a_transducer_that_never_forgets():
     def step(states, symbols):
         following = (states + symbols) % 5
