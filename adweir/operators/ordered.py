@@ -59,7 +59,6 @@ def with_earlier(
     order: Order,
     where: Column | None = None,
     row_count: int | None = None,
-    min_slice_rows: int | None = None,
 ) -> DataFrame:
     """Add aggregates over each row's earlier rows with the same key; null for a key's first row.
 
@@ -70,8 +69,7 @@ def with_earlier(
     """
     key_hash = F.xxhash64(F.lit(0), *by)
     place = F.array(key_hash, *order).cast("array<bigint>")
-    least = min_slice_rows or int(rows.sparkSession.conf.get(MIN_SLICE_SETTING, _MIN_SLICE_DEFAULT))
-    cuts = _find_cuts(rows, place, rows.count() if row_count is None else row_count, least)
+    cuts = _find_cuts(rows, place, rows.count() if row_count is None else row_count)
     if where is not None:
         rows = rows.where(where)
     if not cuts:
@@ -137,13 +135,14 @@ def _earlier_rows(by: Sequence[str], order: Order) -> WindowSpec:
     return Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _find_cuts(rows: DataFrame, place: Column, count: int, min_rows: int) -> list[list[int]]:
+def _find_cuts(rows: DataFrame, place: Column, count: int) -> list[list[int]]:
     """Sorted places that cut every oversized key into slices of about equal size.
 
     The sample's size follows the number of tasks, not the number of rows.
     """
-    slices = min(_SLICES_PER_TASK * shuffle_partitions(rows.sparkSession), _MAX_SLICES)
-    slices = min(slices, count // min_rows)
+    spark = rows.sparkSession
+    min_rows = int(spark.conf.get(MIN_SLICE_SETTING, _MIN_SLICE_DEFAULT))
+    slices = min(_SLICES_PER_TASK * shuffle_partitions(spark), _MAX_SLICES, count // min_rows)
     if slices < 2:
         return []
     fraction = min(1.0, slices * _SAMPLES_PER_SLICE / count)
