@@ -25,8 +25,6 @@ from adweir.llm.words import split_normalized
 MAX_DISTANCE = 4
 MIN_SIMILARITY = 0.8
 
-_EQUAL_FINGERPRINTS = -1
-
 
 def drop_repeated_lines(
     documents: DataFrame,
@@ -54,7 +52,7 @@ def drop_repeated_lines(
     occurrences = lines.withColumn("place", place).drop("record", "line")
     similarity = Similarity(
         partial(_buckets, max_distance, max_group),
-        partial(_screen, max_distance),
+        _FingerprintScreen(max_distance),
         partial(_with_lines, documents),
         partial(_LineVerifier, min_similarity),
     )
@@ -98,29 +96,17 @@ def _sketch(batch: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def _buckets(max_distance: int, max_group: int, nodes: DataFrame) -> DataFrame:
-    """Lines with one fingerprint are a bucket, and so are those of a neighbourhood."""
+    """Table 0 has the lines with equal fingerprints, and the others their neighbourhoods."""
     simhash = F.conv(F.hex("sketch"), 16, -10).cast("long").alias("simhash")
     lines = with_salt(nodes.select("node", "n_words", simhash), "node")
     prints = settle(lines.groupBy("simhash").agg(F.count("*").alias("lines"), salts_seen()))
     close = neighbourhoods(prints, max_distance, max_group).join(prints, "simhash")
-    equal = prints.where("lines > 1").withColumns(
-        {"table": F.lit(_EQUAL_FINGERPRINTS), "bucket": F.col("simhash")}
-    )
+    close = close.withColumn("table", F.col("table") + 1)
+    equal = prints.where("lines > 1").selectExpr("*", "0 AS table", "simhash AS bucket")
     members = lines.join(once_per_salt(close.unionByName(equal)), ["simhash", "_salt"])
     return settle(members.select("node", "n_words", "table", "bucket"))
 
 
-def _screen(
-    max_distance: int, left: np.ndarray, right: np.ndarray, tables: np.ndarray
-) -> np.ndarray:
-    """Close pairs, in the table of the first block that they agree in."""
-    differing = (left ^ right).view(">u8").astype(np.uint64).ravel()
-    blocks = np.array(split_mask(0, max_distance)).view(np.uint64)
-    first = (differing[:, None] & blocks == 0).argmax(axis=1)
-    expected = np.where(differing == 0, _EQUAL_FINGERPRINTS, first)
-    return (np.bitwise_count(differing) <= max_distance) & (tables == expected)
-
-
 def _with_lines(documents: DataFrame, wanted: DataFrame) -> DataFrame:
     """Each document is joined and split once, however many of its lines are wanted."""
     by_document = wanted.groupBy("place.record").agg(F.collect_list(F.struct("*")).alias("wanted"))
@@ -148,6 +134,19 @@ def _without_lines(marked: DataFrame) -> DataFrame:
     return unpacked(marked.withColumns(results), list(results))
 
 
+class _FingerprintScreen:
+    def __init__(self, max_distance: int):
+        self._max_distance = max_distance
+        self._blocks = np.array([-1, *split_mask(0, max_distance)])
+
+    def shared_tables(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        agree = (left ^ right).view(">i8") & self._blocks == 0
+        return agree @ (1 << np.arange(len(self._blocks)))
+
+    def are_close(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return np.bitwise_count((left ^ right).view(np.uint64)).ravel() <= self._max_distance
+
+
 class _LineVerifier:
     def __init__(self, min_similarity: float, lines: pa.Array):
         self._lines = [line for part in text_parts(lines) for line in normalized_lines(lines[part])]

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adweir.llm.arrays import portions, ranges, run_bounds
+from adweir.llm.arrays import run_bounds
 from adweir.llm.runtime import map_groups, settle
 from adweir.llm.totals import once_per_salt, salts_seen, with_group_totals, with_salt
 from adweir.operators.components import connected_components
@@ -30,7 +30,19 @@ BLOCK_WORDS = 1 << 20
 # A text weighs at least this, which limits a block to some 2,000 texts.
 _MIN_WORDS = 512
 _SCOUTS = 8
-_PAIRS_AT_ONCE = 1 << 13
+_ROWS_AT_ONCE, _PAIRS_AT_ONCE = 128, 1 << 13
+# Two rows of a tile aren't compared if they share a mark. The lower bits stand for hash tables.
+_HOST, _GUEST, _INVOLVED = 1 << 60, 1 << 61, 1 << 62
+
+
+class Screen(Protocol):
+    """Compares pairs of sketches, given as two arrays with a row of bytes each."""
+
+    def shared_tables(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """A bit for each hash table in which the pair, if it is close, shares a bucket."""
+
+    def are_close(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Whether the pair is worth verifying."""
 
 
 class Verifier(Protocol):
@@ -47,13 +59,11 @@ class Similarity(NamedTuple):
     """How to find and judge candidates.
 
     ``buckets`` maps nodes to rows of ``node``, ``n_words``, ``bucket`` and its hash ``table``.
-    ``screen`` takes the sketches of pairs, as rows of bytes, and their tables. It says which pairs
-    are worth verifying there, and should accept a pair in only one of its tables.
     ``with_texts`` adds the ``text`` to rows that have a ``place``.
     """
 
     buckets: Callable[[DataFrame], DataFrame]
-    screen: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
+    screen: Screen
     with_texts: Callable[[DataFrame], DataFrame]
     verifier: Callable[[pa.Array], Verifier]
 
@@ -124,11 +134,11 @@ def _all_of(count: str) -> Column:
     return F.sequence(F.lit(0), F.col(count) - 1)
 
 
-def _tile_rows(members: DataFrame, *numbers: Column | str, side: Column, label: str) -> DataFrame:
-    """Within a tile, only nodes that differ both in ``side`` and in ``label`` are compared."""
+def _tile_rows(members: DataFrame, *numbers: Column | str, mark: int, label: str) -> DataFrame:
+    """Within a tile, nodes with the same ``label`` are known to be connected."""
     return members.select(
         F.xxhash64("bucket", *numbers).alias("tile"),
-        side.cast("long").alias("side"),
+        F.lit(mark).cast("long").alias("mark"),
         F.col(label).alias("label"),
         *("table", "node", "sketch", "place"),
     )
@@ -140,7 +150,7 @@ def _home_tiles(members: DataFrame) -> DataFrame:
     is_scout = (block > 0) & (F.pmod(F.xxhash64("node"), "size") < _SCOUTS * F.col("blocks"))
     homes = F.when(is_scout, F.array(block, F.shiftright(block, 1))).otherwise(F.array(block))
     placed = members.withColumn("block", F.explode(homes))
-    return _tile_rows(placed, "block", side=F.col("node"), label="node")
+    return _tile_rows(placed, "block", mark=0, label="node")
 
 
 def _visiting_tiles(members: DataFrame, classes: DataFrame, block_words: int) -> DataFrame:
@@ -162,8 +172,8 @@ def _visiting_tiles(members: DataFrame, classes: DataFrame, block_words: int) ->
     )
     hosts = unsettled.withColumn("party", F.explode(_all_of("parties")))
     guests = unsettled.where("class != largest").withColumn("block", F.explode(_all_of("blocks")))
-    return _tile_rows(hosts, _dealt_to("blocks"), "party", side=F.lit(0), label="class").union(
-        _tile_rows(guests, "block", _dealt_to("parties"), side=F.lit(1), label="class")
+    return _tile_rows(hosts, _dealt_to("blocks"), "party", mark=_HOST, label="class").union(
+        _tile_rows(guests, "block", _dealt_to("parties"), mark=_GUEST, label="class")
     )
 
 
@@ -178,40 +188,64 @@ def _verified_links(tiles: DataFrame, similarity: Similarity) -> DataFrame:
     return settle(map_groups(seated, "tile", span, "a long, b long"))
 
 
-def _plausible_pairs(
-    screen: Callable, tiles: pa.RecordBatch, labels: np.ndarray
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Pairs of row numbers, a few thousand at a time. The caller may merge labels meanwhile."""
-    bounds = run_bounds(tiles["tile"].to_numpy())
-    sides, tables, rows = tiles["side"].to_numpy(), tiles["table"].to_numpy(), np.arange(len(tiles))
-    sketches = np.frombuffer(b"".join(tiles["sketch"].to_pylist()), np.uint8).reshape(len(rows), -1)
-    later = np.repeat(bounds[1:], np.diff(bounds)) - rows - 1
-    for part in portions(later, _PAIRS_AT_ONCE):
-        left, right = rows[part].repeat(later[part]), ranges(rows[part] + 1, later[part])
-        apart = (labels[left] != labels[right]) & (sides[left] != sides[right])
-        left, right = left[apart], right[apart]
-        plausible = screen(sketches.take(left, 0), sketches.take(right, 0), tables[left])
-        yield left[plausible], right[plausible]
-
-
-def _involved(screen: Callable, tiles: pa.RecordBatch) -> pa.RecordBatch:
-    involved = np.zeros(len(tiles), bool)
-    for left, right in _plausible_pairs(screen, tiles, tiles["label"].to_numpy()):
-        involved[left] = involved[right] = True
-    return tiles.filter(involved)
-
-
-def _spanning_links(
-    screen: Callable, verifier_of: Callable, tiles: pa.RecordBatch
-) -> pa.RecordBatch:
+class _Tiles:
+    """A batch of whole tiles. Callers may add ``marks`` and merge ``labels`` between pairs."""
+
+    def __init__(self, screen: Screen, rows: pa.RecordBatch):
+        bounds = run_bounds(rows["tile"].to_numpy())
+        joined = np.frombuffer(b"".join(rows["sketch"].to_pylist()), np.uint8)
+        self._screen, self._sketches = screen, joined.reshape(len(rows), -1)
+        self._ends = bounds[1:].repeat(np.diff(bounds))
+        self._earlier_tables = (1 << rows["table"].to_numpy().astype(np.int64)) - 1
+
+        # Rows that meet the tile's typical sketch in the same earlier table have met each other.
+        samples = bounds[:-1], (bounds[:-1] + bounds[1:]) // 2, bounds[1:] - 1
+        first, middle, last = (self._sketches[sample] for sample in samples)
+        typical = np.where(first == middle, first, last).repeat(np.diff(bounds), axis=0)
+        met = screen.shared_tables(self._sketches, typical) & self._earlier_tables
+        self.marks, self.labels = rows["mark"].to_numpy() | met, rows["label"].to_numpy().copy()
+
+    def close_pairs(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Row numbers of pairs in their first shared table, a few thousand at a time."""
+        for left, right in self._open_pairs():
+            sketches = self._sketches.take(left, 0), self._sketches.take(right, 0)
+            close = np.flatnonzero(self._screen.are_close(*sketches))
+            shared = self._screen.shared_tables(*(side[close] for side in sketches))
+            close = close[shared & self._earlier_tables[left[close]] == 0]
+            yield left[close], right[close]
+
+    def _open_pairs(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for top in range(0, len(self._ends), _ROWS_AT_ONCE):
+            rows = slice(top, top + _ROWS_AT_ONCE)
+            others = slice(top, self._ends[rows][-1])
+            apart = self.marks[rows, None] & self.marks[others] == 0
+            apart &= self.labels[rows, None] != self.labels[others]
+            pairs = top + np.stack(np.divmod(np.flatnonzero(apart), apart.shape[1]))
+            pairs = pairs.compress((pairs[0] < pairs[1]) & (pairs[1] < self._ends[pairs[0]]), 1)
+            for start in range(0, pairs.shape[1], _PAIRS_AT_ONCE):
+                left, right = pairs[:, start : start + _PAIRS_AT_ONCE]
+                still = self.marks[left] & self.marks[right] == 0
+                still &= self.labels[left] != self.labels[right]
+                yield left[still], right[still]
+
+
+def _involved(screen: Screen, rows: pa.RecordBatch) -> pa.RecordBatch:
+    tiles = _Tiles(screen, rows)
+    for pairs in tiles.close_pairs():
+        tiles.marks[np.concatenate(pairs)] |= _INVOLVED
+    return rows.filter(tiles.marks & _INVOLVED != 0)
+
+
+def _spanning_links(screen: Screen, verifier_of: Callable, rows: pa.RecordBatch) -> pa.RecordBatch:
     """Labels are shared by the batch's tiles, so a link found in one saves work in the others."""
-    verifier, labels, links = verifier_of(tiles["text"]), tiles["label"].to_numpy().copy(), []
-    for left, right in _plausible_pairs(screen, tiles, labels):
+    tiles, verifier, links = _Tiles(screen, rows), verifier_of(rows["text"]), []
+    labels = tiles.labels
+    for left, right in tiles.close_pairs():
         for start, end in pairwise(run_bounds(left).tolist()):
             row, others = left[start], right[start:end]
             for other in verifier.shortlist(row, others[labels[others] != labels[row]]).tolist():
                 if labels[other] != labels[row] and verifier.are_similar(row, other):
                     labels[labels == labels[other]] = labels[row]
                     links.append((row, other))
-    ends = tiles["node"].to_numpy()[np.array(links, np.int64).reshape(-1, 2)]
+    ends = rows["node"].to_numpy()[np.array(links, np.int64).reshape(-1, 2)]
     return pa.record_batch({"a": ends[:, 0], "b": ends[:, 1]})

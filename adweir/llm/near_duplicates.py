@@ -69,7 +69,7 @@ def _classes(documents: DataFrame, threshold: float, block_words: int) -> DataFr
         return join_texts(wanted.select("*", "place.record"), documents)
 
     similarity = Similarity(
-        _bands, partial(_screen, threshold), with_texts, partial(_ShingleVerifier, threshold)
+        _bands, _SignatureScreen(threshold), with_texts, partial(_ShingleVerifier, threshold)
     )
     return group_similar(
         sketches.withColumn("place", place).drop("record"), similarity, block_words
@@ -96,16 +96,20 @@ def _bands(nodes: DataFrame) -> DataFrame:
     return banded.select("node", "n_words", "table", F.xxhash64("table", band).alias("bucket"))
 
 
-def _screen(threshold: float, left: np.ndarray, right: np.ndarray, bands: np.ndarray) -> np.ndarray:
-    """Pairs whose estimate is within chance of the threshold, in the first band that they share."""
-    deviation = math.sqrt(threshold * (1 - threshold) / _SIGNATURE_BYTES)
-    needed = (threshold - _SCREEN_DEVIATIONS * deviation) * _SIGNATURE_BYTES
-    agree = left == right
-    plausible = np.bitwise_count(agree.view(np.uint64)).sum(axis=1, dtype=np.uint8) >= needed
-    shared_bands = agree[plausible].reshape(-1, BANDS, BAND_BYTES)
-    shared_bands = np.logical_and.reduce([shared_bands[..., byte] for byte in range(BAND_BYTES)])
-    plausible[plausible] = shared_bands.argmax(axis=1) == bands[plausible]
-    return plausible
+class _SignatureScreen:
+    def __init__(self, threshold: float):
+        deviation = math.sqrt(threshold * (1 - threshold) / _SIGNATURE_BYTES)
+        self._needed = (threshold - _SCREEN_DEVIATIONS * deviation) * _SIGNATURE_BYTES
+
+    def shared_tables(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        agree = left == right
+        bands = np.logical_and.reduce([agree[:, byte::BAND_BYTES] for byte in range(BAND_BYTES)])
+        return np.packbits(bands, bitorder="little").view("<u4").astype(np.int64)
+
+    def are_close(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Whether the estimate is within chance of the threshold, or above it."""
+        agreeing = np.bitwise_count((left == right).view(np.uint64))
+        return agreeing.sum(axis=1, dtype=np.uint8) >= self._needed
 
 
 class _ShingleVerifier:
