@@ -42,10 +42,11 @@ def prepare_workers(spark: SparkSession) -> None:
     context = spark.sparkContext
     with _lock:
         if context.applicationId not in _supplied_applications:
+            shared = Files(spark)
             archive = f"{new_folder(spark, 'package')}.zip"
-            Files(spark).write_bytes(archive, _zipped_package())
-            Files(spark).remove_at_exit(archive)
-            context.addPyFile(archive)
+            shared.write_bytes(archive, _zipped_package())
+            shared.remove_at_exit(archive)
+            context.addPyFile(shared.uri(archive))
             for name, value in _WORKER_ENVIRONMENT.items():
                 context.environment.setdefault(name, value)
             _supplied_applications.add(context.applicationId)

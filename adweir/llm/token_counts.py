@@ -50,7 +50,7 @@ class Vocabulary(NamedTuple):
 def count_tokens(documents: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
     """Add ``n_tokens``, the length of each whole ``text`` in the tokens of a ``tokenizer.json``.
 
-    The file is read on the driver, by default from the folder that ``TOKENIZER_DIR`` names. No
+    Only the caller needs the file, by default in the folder that ``TOKENIZER_DIR`` names. No
     token is added, and a special string inside a text counts as one token.
 
     Null and empty texts have 0 tokens. Every row is counted on its own, repeated or not, and no

@@ -17,7 +17,7 @@ def with_running_totals(
     """Range-sort all rows and add sums of non-null columns up to and including each row.
 
     ``totals`` maps each new name to the column that it sums. Every range is summed on its own and
-    starts from the ranges before it, of which the driver sees one row each.
+    starts from the ranges before it, whose sums are collected as one row each.
     """
     ranged = settle(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
     sums = ranged.groupBy("_range").agg(*(F.sum(of).alias(name) for name, of in totals.items()))

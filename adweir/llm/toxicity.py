@@ -50,8 +50,8 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from ``grades``, which has a ``doc_id`` and a ``grade``: 0 if harmless, else 1, 2, ...
 
-    At most ``max_examples`` labelled documents are used, whole and chosen by a hash of the id. The
-    driver sees only their markers. Yes-or-no labels give a single threshold; ``split_top_grade``
+    At most ``max_examples`` labelled documents are used, whole and chosen by a hash of the id. Only
+    their markers are collected. Yes-or-no labels give a single threshold; ``split_top_grade``
     makes a further grade of the half of the worst examples that are densest in markers.
 
     Labels with a null id, a null or negative grade, or no document are ignored. An id with several
