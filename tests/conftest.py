@@ -17,6 +17,8 @@ def spark(tmp_path_factory):
     home = tmp_path_factory.mktemp("spark")
     settings = {
         "spark.driver.memory": "4g",
+        # Generated code runs only briefly in tests, so the optimizing compiler never pays.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.checkpoint.dir": str(home / "shared"),
@@ -28,7 +30,7 @@ def spark(tmp_path_factory):
         # The sample tables are then scanned in slices, and hand-made rows in one piece.
         MIN_SLICE_SETTING: "50",
     }
-    session = session_builder("tests").master("local[*]").config(map=settings).getOrCreate()
+    session = session_builder("tests").master("local[4]").config(map=settings).getOrCreate()
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
