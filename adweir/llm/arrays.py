@@ -91,7 +91,7 @@ def _digits(columns: Sequence[np.ndarray], width: int) -> Iterator[np.ndarray]:
     """The columns' bits, written one after the other, in groups of ``width`` from the right."""
     digit, used = 0, 0
     for column in reversed(columns):
-        left = int(column.max(initial=0)).bit_length()
+        column, left = np.asarray(column, np.int64), int(column.max(initial=0)).bit_length()
         while used + left > width:
             room = width - used
             yield digit | (column & (1 << room) - 1) << used

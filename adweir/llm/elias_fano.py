@@ -9,7 +9,6 @@ import numpy as np
 
 from adweir.llm.arrays import bounds_of, changes
 
-_PATHS_AT_ONCE = 1 << 14
 # The place of each byte's first, second, ... set bit.
 _SET_BITS = np.argsort(np.arange(256)[:, None] >> np.arange(8) & 1 == 0, kind="stable")
 
@@ -142,11 +141,6 @@ class Trie:
 
     def walk(self, paths: Sequence[np.ndarray]) -> list[np.ndarray]:
         """Per level, the node that each path reaches, or -1. Neighbours share their searches."""
-        starts = range(0, max(len(paths[0]), 1), _PATHS_AT_ONCE)
-        parts = [self._walk([words[at : at + _PATHS_AT_ONCE] for words in paths]) for at in starts]
-        return [np.concatenate(level) for level in zip(*parts)]
-
-    def _walk(self, paths: Sequence[np.ndarray]) -> list[np.ndarray]:
         nodes, reached = np.zeros(len(paths[0]), np.int64), []
         for (pointers, stored), words in zip(self._levels, paths):
             is_new = changes(nodes, words) & (nodes >= 0)

@@ -47,7 +47,7 @@ def score_documents(
     - ``base_score``: the text's log10 chance under exact add-one unigram counts
     - ``score``: its log10 chance under the n-gram model
 
-    A task holds about ``block_tokens`` tokens or n-grams, at some 200 bytes each, and at most one
+    A task holds about ``block_tokens`` tokens or n-grams, at some 100 bytes each, and at most one
     more n-gram per distinct word for a hot context. It changes no result. Every block writes to
     every shard, so keep it above ten times the square root of all tokens.
 
@@ -87,12 +87,8 @@ def train_model(
     # An empty parcel has even a shard without n-grams written, so a missing file is an error.
     every_shard = spark.range(shards).selectExpr("id AS address", "-1L AS sender", "X'' AS payload")
     for length in range(2, order + 1):
-        counted = _counted(corpus.blocks, model, length)
-        written = deliver(
-            counted.union(every_shard), partial(
-                _write_shard, model, length
-            ), "ngrams long, size long"
-        )
+        counted = _counted(corpus.blocks, model, length).union(every_shard)
+        written = deliver(counted, partial(_write_shard, model, length), "ngrams long, size long")
         with freeing_shuffles(spark):
             ((ngrams, size),) = written.agg(F.sum("ngrams"), F.sum("size")).collect()
         _log.info("stored %d %d-grams in %d bytes", ngrams, length, size)

@@ -22,6 +22,7 @@ from adweir.llm.vocabulary import Frequencies
 COST_UNIT = 16 / 255**2
 
 _HOT_SHARE_OF_SHARD = 0.25
+_PATHS_AT_ONCE = 1 << 14
 
 
 class NgramModel(NamedTuple):
@@ -59,29 +60,35 @@ class NgramModel(NamedTuple):
             chances = (self.frequencies.mean_counts(paths[0]) + 1) / outcomes
             return np.rint(-np.log10(chances) / COST_UNIT).astype(np.int64)
 
-        codes, unseen = np.zeros(len(paths[0]), np.int64), np.zeros(len(paths[0]), bool)
+        codes, unseen = np.zeros(len(paths[0]), np.uint8), np.zeros(len(paths[0]), bool)
         shards = self.shard_of(paths)
         for shard in np.unique(shards[run_bounds(shards)[:-1]]).tolist():
             rows = np.flatnonzero(shards == shard)
             rows = rows[row_order([column[rows] for column in paths])]
             *levels, backoffs, chances = _map_arrays(self._file(len(paths), shard))
-            *_, contexts, ngrams = Trie(levels).walk([column[rows] for column in paths])
-            backoff, chance = backoffs.view(np.uint8)[contexts], chances.view(np.uint8)[ngrams]
-            codes[rows], unseen[rows] = np.where(ngrams < 0, backoff, chance), ngrams < 0
-        costs = codes**2
+            trie = Trie(levels)
+            for part in np.array_split(rows, len(rows) // _PATHS_AT_ONCE + 1):
+                *_, contexts, ngrams = trie.walk([column[part] for column in paths])
+                backoff, chance = backoffs.view(np.uint8)[contexts], chances.view(np.uint8)[ngrams]
+                codes[part], unseen[part] = np.where(ngrams < 0, backoff, chance), ngrams < 0
+        costs = np.square(codes, dtype=np.int64)
         costs[unseen] += self.costs([column[unseen] for column in _shortened(paths)])
         return costs
 
     def write_shard(self, shard: int, paths: Sequence[np.ndarray], counts: np.ndarray) -> int:
         """Smooth and store a shard's sorted n-grams, after all shorter ones; returns the bytes."""
+        weights = self._smoothed(paths, counts)
+        return _write_arrays(self._file(len(paths), shard), [*Trie.encode(paths), *weights])
+
+    def _smoothed(self, paths: Sequence[np.ndarray], counts: np.ndarray) -> list[np.ndarray]:
+        """The contexts' back-off weights and the n-grams' chances, quantised."""
+        chances = 10.0 ** (-COST_UNIT * self.costs(_shortened(paths)))
         bounds = run_bounds(*paths[:-1])
         totals, successors = run_sums(counts, bounds), np.diff(bounds)
         left_over = self.discount * successors / totals
-        chances = 10.0 ** (-COST_UNIT * self.costs(_shortened(paths)))
         chances *= left_over.repeat(successors)
         chances += (counts - self.discount) / totals.repeat(successors)
-        arrays = [*Trie.encode(paths), _quantised(left_over), _quantised(chances)]
-        return _write_arrays(self._file(len(paths), shard), arrays)
+        return [_quantised(left_over), _quantised(chances)]
 
     def _spread(self, words: np.ndarray) -> np.ndarray:
         room = _HOT_SHARE_OF_SHARD * max(self.frequencies.tokens.sum(), 1) / self.shards

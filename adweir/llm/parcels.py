@@ -24,7 +24,7 @@ _COLUMN_HEADER, _PLANE_HEADER = struct.Struct("<IB"), struct.Struct("<I")
 
 
 class Parcel(NamedTuple):
-    """Columns of 64-bit integers, which may differ in length."""
+    """Columns of integers, which may differ in length."""
 
     address: int
     sender: int
@@ -96,15 +96,16 @@ def pack(columns: Sequence[np.ndarray]) -> bytes:
 
 
 def unpack(payload: pa.Buffer | bytes) -> list[np.ndarray]:
-    """The columns that were packed, as signed integers."""
+    """The columns that were packed, as signed integers of 32 bits if they are small, else 64."""
     codec, reader, columns = pa.Codec("zstd"), pa.BufferReader(payload), []
     while header := reader.read(_COLUMN_HEADER.size):
         length, width = _COLUMN_HEADER.unpack(header)
-        columns.append(np.zeros(length, "<i8"))
+        item_size = 4 if width < 4 else 8
+        columns.append(np.zeros(length, f"<i{item_size}"))
         for position in range(width):
             (size,) = _PLANE_HEADER.unpack(reader.read(_PLANE_HEADER.size))
             plane = codec.decompress(reader.read_buffer(size), length)
-            columns[-1].view(np.uint8)[position::8] = np.frombuffer(plane, np.uint8)
+            columns[-1].view(np.uint8)[position::item_size] = np.frombuffer(plane, np.uint8)
     return columns
 
 
@@ -116,3 +117,4 @@ def _handle_all(handle: Handler, batches: Iterator[pa.RecordBatch]) -> Iterator[
     )
     for address, own in groupby(parcels, attrgetter("address")):
         yield from handle(address, own)
+    pa.default_memory_pool().release_unused()

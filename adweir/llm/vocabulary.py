@@ -135,7 +135,8 @@ def _block_rows(block: int, batches: tuple, hashes: tuple) -> Iterator[pa.Record
 def _ask_shards(shards: int, block: int, lists: Iterator[Parcel]) -> Iterator[pa.RecordBatch]:
     """Shards own ranges of hashes, so their answers come back in the order of the block's words."""
     words, counts = next(lists).columns
-    return as_batches(scatter((words.view(np.uint64) >> 32) * shards >> 32, block, [words, counts]))
+    addresses = (words.astype(np.uint64) >> 32) * shards >> 32
+    return as_batches(scatter(addresses, block, [words, counts]))
 
 
 def _tally(asked: list[Parcel]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -175,9 +176,8 @@ def _answer(
     ids[known] = frequencies.first_ids[rows] + turns
     by_block = np.split(which, bounds_of([len(parcel.columns[0]) for parcel in asked])[1:-1])
     return as_batches(
-        Parcel(
-            parcel.sender, shard, [ids[own], counts[own]]
-        ) for parcel, own in zip(asked, by_block)
+        Parcel(parcel.sender, shard, [ids[own], counts[own]])
+        for parcel, own in zip(asked, by_block)
     )
 
 
@@ -194,7 +194,7 @@ def _apply_answers(block: int, arrived: Iterator[Parcel]) -> Iterator[pa.RecordB
 
 
 def _text_totals(block: int, totals: Iterator[Parcel]) -> Iterator[pa.RecordBatch]:
-    lengths, known, log_counts = next(totals).columns
+    lengths, known, log_counts = np.array(next(totals).columns, np.int64)
     yield pa.record_batch(
         {
             "block": np.full(len(lengths), block),
