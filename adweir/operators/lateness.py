@@ -30,11 +30,8 @@ def with_newest_event_time(
     in input processed earlier, in epoch microseconds.
     """
     name = "newest_event_time"
-    scanned = with_earlier(
-        events, {
-            name: max_of("event_time")
-        }, order=["arrival_seq"], where=where, row_count=row_count
-    )
+    newest = {name: max_of("event_time")}
+    scanned = with_earlier(events, newest, order=["arrival_seq"], where=where, row_count=row_count)
     if newest_before is None:
         return scanned
     return scanned.withColumn(name, F.greatest(name, instant(newest_before)))

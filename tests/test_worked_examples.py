@@ -240,9 +240,8 @@ def test_every_metric_check_fires(ask):
     sound = minute(START, impressions=1, clicks=1, cost=1, ctr=1, cvr=1, roas=1)
     negative = [sound | {rate: -0.1} for rate in ("ctr", "cvr", "roas")]
     minutely = [minute(START), sound, *negative, sound | {"cost": -1}, sound | {"revenue": -1}]
-    minutely += [
-        sound | {"impressions": 0}
-    ] + [sound | {"clicks": 0}] * 4 + [sound | {"cost": 0}] * 5
+    minutely += [sound | {"impressions": 0}]
+    minutely += [sound | {"clicks": 0}] * 4 + [sound | {"cost": 0}] * 5
     tables = {"minutely": minutely, "daily": negative * 2, "advertiser": negative * 3}
 
     assert dict(ask(audits.metric_quality_report, "check_name violations", **tables)) == {
