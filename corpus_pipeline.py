@@ -2,6 +2,9 @@
 
 Each stage's result is written to the cluster's shared folder and read back for the next, so losing
 an executor costs no more than its running tasks.
+
+In every stage, texts of any length are read whole, extra columns pass through whatever their names,
+and no rows give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,27 +18,45 @@ from adweir.llm.sharding import assign_shards
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are null, too short, repetitive or outside their perplexity bands."""
+    """Drop documents that are too short, repetitive or outside their perplexity bands.
+
+    Null and empty texts go, a null language is one of its own, and a document exactly on a band
+    stays. Repeated rows share their verdict.
+    """
     return drop_low_quality(docs)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the least id, of each group of exact and near copies."""
+    """Keep one row, that with the least id, of each group of exact and near copies.
+
+    Null and empty texts are one group. A null id comes last, equal ids go by a hash of the text,
+    and of repeated rows one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that quote the folder's benchmark. Null and empty texts quote nothing."""
+    """Drop documents that quote the folder's benchmark.
+
+    Null and empty texts stay. A row is judged by its own text, even if its id repeats or is null.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each row twice, once or not at all, as the weight of its source, even null, demands."""
+    """Take each row twice, once or not at all, as the weight of its source demands.
+
+    Null is the last source, and null and empty texts cost nothing. Ties go by a hash, and repeated
+    rows are taken together.
+    """
     return standard_mix(docs).apply(docs, with_order=False)
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add or replace ``shard`` and ``slot``. Rows with the same id, even null, share a shard."""
+    """Add or replace ``shard`` and ``slot``, which texts have no part in.
+
+    Rows with the same id, even null, get the same shard and consecutive slots.
+    """
     return assign_shards(docs, SHARDS)
 
 
