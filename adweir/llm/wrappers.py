@@ -6,6 +6,7 @@ text that recurs in a slot is template, and the slots with the most varying text
 """
 
 import json
+import math
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -23,7 +24,8 @@ MAX_SLOTS, MAX_TEXTS = 1_000, 64
 
 _PROSE = frozenset("p h2 h3 h4 h5 h6 pre blockquote".split())
 _RECORDS = frozenset("li dd dt section article".split())
-_UNNAMED_RUN = 6
+_UNNAMED_RUN, _MAX_RECORD_SHAPES = 6, 50
+_MAX_ALIGNMENT_CELLS = 50_000
 _TEMPLATE_SHARE = 0.8
 # Articles may share a paragraph by chance, so template text among them needs more evidence.
 _MIN_PAGES, _MIN_PAGES_AMONG_CONTENT = 2, 5
@@ -91,11 +93,17 @@ def page_slots(element: Element) -> Slot:
     return Slot(element.label, children)
 
 
-@lru_cache(maxsize=4096)
+@lru_cache(maxsize=512)
 def match_trees(first: Shape, second: Shape) -> tuple[int, tuple[tuple[int, int], ...]]:
-    """How many nodes can be paired keeping labels, parents and order, and which children are."""
+    """How many nodes can be paired keeping labels, parents and order, and which children are.
+
+    Hundreds of children on both sides are the flow of a long article, and are paired by position.
+    """
     if first[0] != second[0]:
         return 0, ()
+    if len(first[1]) * len(second[1]) > _MAX_ALIGNMENT_CELLS:
+        sizes = [match_trees(*pair)[0] for pair in zip(first[1], second[1])]
+        return sum(sizes) + 1, tuple((at, at) for at, size in enumerate(sizes) if size)
     best = [(0, ())] * (len(second[1]) + 1)
     for row, mine in enumerate(first[1]):
         diagonal = best[0]
@@ -136,17 +144,25 @@ def main_text(page: Slot, wrapper: Slot | None) -> str:
         headlines = [slot for slot in page.walk() if slot.label == "h1" and slot.blocks]
         leaves += [slot for slot in headlines if slot.blocks[0] < leaves[0].blocks[0]][-1:]
 
-    blocks = []
+    blocks, beside_content = [], set(path[-2].children)
+    usual = _pages_of_template([learned[slot] for slot in beside_content if slot in learned])
     for leaf in leaves:
-        known = learned.get(leaf, leaf)
-        is_content = leaf is path[-1] or leaf.label == "h1" or leaf in path[-2].children
+        is_content = leaf.label == "h1" or leaf in beside_content
         if is_content or leaf.chars >= sum(block.link_chars for block in leaf.blocks):
-            least = _MIN_PAGES_AMONG_CONTENT if is_content else _MIN_PAGES
-            least = max(least, _TEMPLATE_SHARE * known.pages)
-            blocks += [block for block in leaf.blocks if known.texts.get(_key(block), 0) < least]
+            least = max(usual, _MIN_PAGES_AMONG_CONTENT if is_content else _MIN_PAGES)
+            seen = learned.get(leaf, leaf).texts
+            blocks += [block for block in leaf.blocks if seen.get(_key(block), 0) < least]
     return "\n".join(block.text for block in sorted(blocks))
 
 
+def _pages_of_template(content: list[Slot]) -> float:
+    """On how many pages a text must recur. If the content itself does, the pages are copies."""
+    prose = [slot for slot in content if slot.label != "h1"]
+    if 3 * sum(map(_recurring, prose)) > sum(slot.chars for slot in prose):
+        return math.inf
+    return _TEMPLATE_SHARE * max((slot.pages for slot in content), default=0)
+
+
 def _key(block: Block) -> int:
     return len(block.text) - block.link_chars << 32 | zlib.crc32(block.text.encode())
 
@@ -169,8 +185,7 @@ def _leaf(label: str, blocks: list[Block]) -> Slot:
 def _folded(slots: list[Slot]) -> Iterator[Slot]:
     for label, run in groupby(slots, lambda slot: slot.label):
         first, *others = run
-        alike = "." in label and all(other.shape() == first.shape() for other in others)
-        if others and (alike or label in _RECORDS or len(others) >= _UNNAMED_RUN):
+        if others and _are_records(label, [slot.shape() for slot in (first, *others)]):
             for other in others:
                 _merge(first, other)
             for slot in first.walk():
@@ -179,6 +194,12 @@ def _folded(slots: list[Slot]) -> Iterator[Slot]:
         yield from (first, *others)
 
 
+def _are_records(label: str, shapes: list[Shape]) -> bool:
+    if label in _RECORDS or len(shapes) > _UNNAMED_RUN:
+        return len(set(shapes)) <= _MAX_RECORD_SHAPES
+    return "." in label and len(set(shapes)) == 1
+
+
 def _merge(slot: Slot, other: Slot) -> None:
     slot.pages += other.pages
     slot.chars += other.chars
@@ -221,8 +242,12 @@ def _weighed_leaves(
         if child.children:
             yield from _weighed_leaves([*path, child], learned, factor)
         elif child.chars:
-            recurring = sum((key >> 32) * (pages - 1) for key, pages in known.texts.items())
-            yield factor * (known.chars - recurring) / known.pages, [*path, child]
+            yield factor * (known.chars - _recurring(known)) / known.pages, [*path, child]
+
+
+def _recurring(slot: Slot) -> int:
+    """The characters that only repeat what another page has in this slot."""
+    return sum((key >> 32) * (pages - 1) for key, pages in slot.texts.items())
 
 
 def _region(path: list[Slot], weights: dict[Slot, float]) -> list[Slot]:

@@ -1,14 +1,21 @@
 """Wrappers find the articles of made-up sites, with and without telling markup."""
 
+from functools import reduce
+
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from adweir.llm.dom import parse
 from adweir.llm.extraction import extract_main_text, induce_wrappers
-from adweir.llm.wrappers import MAX_SLOTS, absorb, main_text, match_trees, page_slots
+from adweir.llm.wrappers import MAX_SLOTS, Slot, absorb, main_text, match_trees, page_slots
 from tests.llm.corpus import assert_clashes_kept, by_id, prose, records, table, with_clashes, words
 
 PAGES = "page_id long, url string, html string"
 LEGAL = prose("legal", 150)
+TAGS = "a article b br div form h1 h2 li main nav p section table td tr ul".split()
+SOUP = [f"<{slash}{tag}>" for tag in TAGS for slash in ("", "/")] + ["<div class=x>", "<p class=y>"]
+SOUP += ["one", " two\n", "&amp;", " "] * 5
 
 LAYOUTS = {
     "semantic": """<header><h1>Site</h1></header><nav>{menu}</nav>
@@ -105,6 +112,34 @@ def test_single_pages(html, text):
     assert main_text(page_slots(parse(html)), None) == text
 
 
+def texts_of_one_site(pages):
+    skeletons = [Slot.loads(page_slots(parse(html)).dumps()) for html in pages]
+    wrapper = reduce(absorb, skeletons)
+    return [main_text(page_slots(parse(html)), wrapper) for html in pages]
+
+
+def test_very_long_articles_of_mixed_blocks_stay_whole():
+    html = "<article>" + "<p>text<ul><li>a<li>b</ul>" * 4_000
+
+    assert texts_of_one_site([html, f"{html}<p>end"])[1] == "text\na\nb\n" * 4_000 + "end"
+
+
+def test_a_site_of_near_copies_keeps_its_article():
+    articles = [["Title", LEGAL, prose(seed, 10)] for seed in range(20)]
+
+    texts = texts_of_one_site(["<h1>{}</h1><p>{}<p>{}".format(*blocks) for blocks in articles])
+
+    assert texts == ["\n".join(blocks) for blocks in articles]
+
+
+@settings(database=None, deadline=None, max_examples=300)
+@given(st.lists(st.lists(st.sampled_from(SOUP), max_size=60).map("".join), min_size=1, max_size=6))
+def test_any_tag_soup_gives_tidy_text(pages):
+    for text in texts_of_one_site(pages):
+        assert "<" not in text
+        assert all(line and line == " ".join(line.split()) for line in text.splitlines())
+
+
 def test_tree_matching_keeps_order_and_prefers_larger_subtrees():
     leaf, list_ = ("p", ()), ("div", (("p", ()), ("p", ())))
 
