@@ -241,7 +241,9 @@ def _spanning_links(screen: Screen, verifier_of: Callable, rows: pa.RecordBatch)
     tiles, verifier, links = _Tiles(screen, rows), verifier_of(rows["text"]), []
     labels = tiles.labels
     for left, right in tiles.close_pairs():
-        for start, end in pairwise(run_bounds(left).tolist()):
+        # A row's first partner is tried alone, since a link to it often connects all the others.
+        bounds = run_bounds(left)
+        for start, end in pairwise(np.union1d(bounds, bounds[:-1] + 1).tolist()):
             row, others = left[start], right[start:end]
             for other in verifier.shortlist(row, others[labels[others] != labels[row]]).tolist():
                 if labels[other] != labels[row] and verifier.are_similar(row, other):
