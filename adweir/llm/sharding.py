@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adweir.llm.columns import packed, unpacked
+from adweir.llm.runtime import settle
 from adweir.session import shuffle_partitions
 
 # A number of equal shards, counted from 0, or the weight of each shard number.
@@ -21,6 +22,10 @@ Shards = int | Mapping[int, float]
 
 _SEGMENTS_PER_TASK = 8
 _MAX_SEGMENTS = 2**17
+# A key is hot if it has more rows than this, and more than two segments of the usual size.
+_MIN_HOT_ROWS = 1_000
+# What one task numbers, in the order of slots. The last two are 0 in a segment without a hot key.
+_PIECE = ["shard", "segment", "stretch", "salt"]
 
 
 def shard_of(key: Column | str, shards: Shards) -> Column:
@@ -41,6 +46,7 @@ def assign_shards(rows: DataFrame, shards: Shards, key: str = "doc_id") -> DataF
 
     Slots follow a hash of the key, so a shard is read in a repeatable random order. No task holds
     a whole shard: it is cut into segments by that hash, and the segments' sizes give their offsets.
+    A key with very many rows is spread over several tasks, which changes no result.
 
     Rows with equal keys, null included, get the same shard and consecutive slots in any order.
     Texts play no part. No rows give no rows. Input columns ``shard`` and ``slot`` are replaced.
@@ -53,13 +59,13 @@ def assign_shards(rows: DataFrame, shards: Shards, key: str = "doc_id") -> DataF
         F.xxhash64(_as_text(key)).alias("draw"),
         _as_text(key).alias("key"),
     ).withColumn("segment", F.shiftright("draw", 64 - bits))
+    pieces, sizes = _in_pieces(placed, segments)
 
-    so_far = Window.partitionBy("shard").orderBy("segment")
-    sizes = placed.groupBy("shard", "segment").count()
+    so_far = Window.partitionBy("shard").orderBy(*_PIECE[1:])
     offsets = sizes.withColumn("offset", F.sum("count").over(so_far) - F.col("count"))
-    within = Window.partitionBy("shard", "segment").orderBy("draw", "key")
-    # One row per segment: at most twice _MAX_SEGMENTS or twice the number of shards.
-    numbered = placed.join(F.broadcast(offsets), ["shard", "segment"]).withColumn(
+    within = Window.partitionBy(*_PIECE).orderBy("draw", "key")
+    # One row per piece: at most four times _MAX_SEGMENTS, plus twice the number of shards.
+    numbered = pieces.join(F.broadcast(offsets), _PIECE).withColumn(
         "slot", F.col("offset") + F.row_number().over(within) - 1
     )
     return unpacked(numbered, ["shard", "slot"])
@@ -70,6 +76,37 @@ def write_shards(assigned: DataFrame, folder: str) -> None:
     assigned.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
 
 
+def _in_pieces(placed: DataFrame, segments: int) -> tuple[DataFrame, DataFrame]:
+    """The rows with their piece, and each piece's ``count``."""
+    pieces = placed.withColumns({"stretch": F.lit(0), "salt": F.lit(0)})
+    sizes = settle(pieces.groupBy(*_PIECE).count())
+    total, largest = sizes.agg(F.sum("count"), F.max("count")).fillna(0).first()
+    limit = max(math.ceil(2 * total / segments), _MIN_HOT_ROWS)
+    if largest <= limit:
+        return pieces, sizes
+    pieces = _cut_at_hot_keys(placed, limit)
+    return pieces, pieces.groupBy(*_PIECE).count()
+
+
+def _cut_at_hot_keys(placed: DataFrame, limit: int) -> DataFrame:
+    """A segment's odd stretches are its keys with over ``limit`` rows, and are salted."""
+    salts = F.struct("draw", F.ceil(F.col("count") / limit))
+    hot_keys = placed.groupBy("segment", "draw").count().where(F.col("count") > limit)
+    hot = hot_keys.groupBy("segment").agg(F.map_from_entries(F.collect_list(salts)).alias("hot"))
+
+    own_salts = F.try_element_at("hot", "draw")
+    passed = F.array_size(F.filter(F.map_keys("hot"), lambda draw: draw < F.col("draw")))
+    stretch = F.coalesce(2 * passed + own_salts.isNotNull().cast("int"), F.lit(0))
+    # There are fewer hot keys than half of _MAX_SEGMENTS.
+    cut = placed.join(F.broadcast(settle(hot)), "segment", "left").withColumn("stretch", stretch)
+
+    # Equal rows differ only in where they were read, so their salts are stored to stay fixed.
+    salt = F.pmod(F.xxhash64(F.monotonically_increasing_id()), own_salts)
+    salted = settle(cut.where(own_salts.isNotNull()).withColumn("salt", salt).drop("hot"))
+    others = cut.where(own_salts.isNull()).withColumn("salt", F.lit(0)).drop("hot")
+    return others.unionByName(salted)
+
+
 def _weights(shards: Shards) -> dict[int, float]:
     weights = dict.fromkeys(range(shards), 1.0) if isinstance(shards, int) else dict(shards)
     if not weights or not all(0 < weight < math.inf for weight in weights.values()):

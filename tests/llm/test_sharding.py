@@ -3,6 +3,7 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from adweir.llm.sharding import assign_shards, shard_of, write_shards
 from tests.llm.corpus import assert_clashes_kept, records, table, with_clashes
@@ -54,6 +55,30 @@ def test_odd_rows_survive_writing(spark, tmp_path):
     assert_clashes_kept(stored)
 
 
+def test_hot_keys_are_spread_over_tasks_and_keep_their_place(spark):
+    key = "CASE WHEN id % 3 = 0 THEN NULL WHEN id % 3 = 1 THEN -id % 4 ELSE id END AS doc_id"
+    rows = with_clashes(spark.range(30_000).selectExpr(key), "hot", "salt", "stretch")
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    seen = {"task": F.spark_partition_id(), "hash": F.xxhash64(F.col("doc_id").cast("string"))}
+
+    spark.conf.set(merging, "false")
+    try:
+        found = records(assign_shards(rows, 2).withColumns(seen))
+    finally:
+        spark.conf.unset(merging)
+
+    assert Counter(row["doc_id"] for row in found) == Counter(r["doc_id"] for r in records(rows))
+    assert_gapless(found)
+    assert_clashes_kept(found)
+    found.sort(key=lambda row: (row["shard"], row["slot"]))
+    assert found == sorted(found, key=lambda row: (row["shard"], row["hash"]))
+    assert len({row["task"] for row in found if row["doc_id"] is None}) >= 4
+
+
+def test_no_rows_give_no_rows(spark):
+    assert records(assign_shards(table(spark, []), 4)) == []
+
+
 def test_no_python_runs(spark, capsys):
     assign_shards(spark.range(9), 3, key="id").explain()
 
