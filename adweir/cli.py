@@ -24,6 +24,7 @@ from adweir.sources.tables import LoadedTable, Table
 from adweir.sources.topics import open_topic
 from adweir.sources.warehouse import Warehouse
 from adweir.streaming import matching, minutes, monitors, visits
+from adweir.streaming.arrivals import without_resent
 from adweir.streaming.cleaning import WALL_CLOCK, start_cleaning
 from adweir.streaming.collection import file_log, start_collection
 from adweir.streaming.holds import Holds
@@ -258,7 +259,7 @@ def _monitor(spark: SparkSession, args: Namespace) -> None:
     events = parse_events(open_topic(spark, args.raw_topic).read_stream(), "message_value")
     results = monitors.quality_table(spark, args.output)
     monitors.start_quality_monitor(
-        events, args.checkpoint, results=results, every=args.every
+        without_resent(events), args.checkpoint, results=results, every=args.every
     ).awaitTermination()
 
 

@@ -1,5 +1,7 @@
 """Give the messages of each micro-batch their place in the order of arrival, each once."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,8 @@ from adweir.sources.topics import HEADERS, FolderTopic, Topic
 from adweir.sources.workspace import materialize
 from adweir.streaming.batches import Batch, CarriedRows, CarriedValue
 
+RESEND_MEMORY = timedelta(days=7)
+
 _CHANNEL = ["publisher", "kafka_partition"]
 _PROGRESS = {
     "publisher": "string",
@@ -20,6 +24,23 @@ _PROGRESS = {
 _BATCH_NUMBER = r"-\d{9}$"
 
 
+def without_resent(stream: DataFrame, memory: timedelta = RESEND_MEMORY) -> DataFrame:
+    """A topic's stream without the records that a publisher sent again, for stateful aggregates.
+
+    Each record is remembered for ``memory`` from when it is read, however old it is. Records
+    without headers all count, and a folder holds nothing twice to begin with.
+    """
+    if "sent_load" not in stream.columns:
+        return stream
+    marks = {"_read_at": F.current_timestamp(), "_sent": F.coalesce("sent_number", "kafka_offset")}
+    return (
+        stream.withColumns(marks)
+        .withWatermark("_read_at", f"{memory.total_seconds()} seconds")
+        .dropDuplicatesWithinWatermark(["sent_load", "kafka_partition", "_sent"])
+        .drop(*marks)
+    )
+
+
 class Arrivals:
     """Orders a stream of a topic. What that needs to remember is kept under ``checkpoint``."""
 

@@ -20,7 +20,7 @@ from adweir.session import concurrently
 from adweir.sources.tables import LoadedTable
 from adweir.sources.topics import Topic
 from adweir.sources.workspace import materialize
-from adweir.streaming.arrivals import Arrivals
+from adweir.streaming.arrivals import Arrivals, without_resent
 from adweir.streaming.batches import Batch, CarriedRows, EventClock, VersionClock, start_stream
 from adweir.streaming.silver import decoded_stream
 
@@ -112,10 +112,11 @@ def start_minutely_upsert(
 ) -> StreamingQuery:
     """Write a minute's full totals as a new version whenever an event changes them.
 
-    No event is too late, so the keyed state holds one row per minute and campaign.
+    No event is too late, so the keyed state holds one row per minute and campaign. A repeated
+    event counts again, but a load that its publisher sent again after a stop doesn't.
     """
     versions = VersionClock(minutely.spark, checkpoint)
-    events = decoded_stream(source, "event_time").where("error IS NULL")
+    events = without_resent(decoded_stream(source, "event_time").where("error IS NULL"))
     totals = events.groupBy(F.window("event_time", "1 minute"), *CAMPAIGN).agg(*event_measures())
     changed = metrics.finish_minutes(totals.withColumn("window_start", F.col("window.start")))
 

@@ -9,11 +9,15 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql.streaming import DataStreamReader
 
 from adweir.jobs.end_to_end import raw_to_metrics
+from adweir.operators.metrics import current_rows
+from adweir.operators.parsing import parse_events
 from adweir.schemas import MESSAGE, POSITION
 from adweir.sources.topics import FolderTopic, KafkaTopic
-from adweir.streaming.arrivals import Arrivals
+from adweir.streaming.arrivals import Arrivals, without_resent
 from adweir.streaming.batches import start_stream
 from adweir.streaming.cleaning import start_cleaning
+from adweir.streaming.minutes import start_minutely_upsert
+from adweir.streaming.monitors import quality_table, start_quality_monitor
 from tests.support import START, at, crash_after, event, frame, messages, payload, values
 
 SHARED = {"format": "kafka", "kafka.bootstrap.servers": "a:1", "kafka.client.id": "test"}
@@ -126,3 +130,28 @@ def test_a_batch_sent_again_does_not_double_spend(spark, broker, warehouse, tmp_
     start()[1].awaitTermination()
 
     assert values(warehouse.minutely.read(), "window_start", "cost") == [(START, 2)]
+
+
+def test_running_totals_count_a_resent_load_once(spark, broker, warehouse, tmp_path):
+    hours = quality_table(spark, f"{tmp_path}/hours")
+
+    def totals():
+        events = without_resent(parse_events(broker.topic.read_stream(), "message_value"))
+        for query in (
+            start_quality_monitor(events, f"{tmp_path}/monitor", results=hours),
+            start_minutely_upsert(broker.topic, f"{tmp_path}/upsert", minutely=warehouse.minutely),
+        ):
+            query.awaitTermination()
+        minutes = current_rows(warehouse.minutely.read())
+        return values(minutes, "cost") + values(hours.current(), "events")
+
+    load = messages(spark, map(payload, [event(1), event(2, user_id="u2")]))
+    for _ in range(2):
+        broker.topic.publish(load, "stream-000000000")
+    assert totals() == [2, 2]
+
+    broker.topic.publish(load, "stream-000000000")
+    broker.topic.publish(load, "stream-000000001")
+    broker.append([(None, payload(event(1)).encode(), 0, None, at(days=-900))] * 2)
+
+    assert totals() == [6, 6]
