@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from adweir.llm.columns import packed, record_key, unpacked, word_count
 from adweir.llm.runtime import settle
 from adweir.llm.totals import with_running_totals
+from adweir.operators.ordered import sum_of, with_earlier
 from adweir.operators.skew import salted_join
 
 
@@ -23,6 +24,7 @@ class Mix(NamedTuple):
 
     records: DataFrame
     schedule: DataFrame
+    repeated: DataFrame
 
     def report(self) -> DataFrame:
         """One row per document: ``doc_id``, ``source``, its ``size`` in words, the ``source_size``
@@ -31,13 +33,12 @@ class Mix(NamedTuple):
         return (
             self.records.join(copies, "record", "left")
             .fillna(0, ["copies"])
-            .withColumn("repeat", F.explode(F.sequence(F.lit(1), "repeats")))
             .selectExpr(
                 "record.doc_id",
-                "size",
+                "words AS size",
                 "source_size",
                 "target",
-                "copies * size AS taken",
+                "copies * words AS taken",
                 "copies",
                 "queue.source",
             )
@@ -49,7 +50,8 @@ class Mix(NamedTuple):
         ``with_order`` adds each one's ``epoch``, from 1, and its ``position``, the number of words
         before it in the mix. These replace input columns of the same name.
         """
-        taken = packed(documents, record_key("source")).join(self.schedule, "record")
+        rows = _told_apart(packed(documents, record_key("source")), self.repeated)
+        taken = rows.join(self.schedule, "record")
         return unpacked(taken, ["epoch", "position"] if with_order else [])
 
 
@@ -63,23 +65,20 @@ def plan_mix(
     so a source misses its target by about one document. Results don't depend on partitioning.
 
     Null is a source like any other. A source without a positive weight gives nothing, and one
-    listed twice has the sum. Null and empty texts have size 0. Repeated rows all count and are
-    taken together; documents that merely share an id, or lack one, are taken separately. Equal
-    finish times are ordered by a hash. Other columns are ignored, and no documents give an empty
+    listed twice has the sum. Null and empty texts have size 0. Every row queues on its own, even
+    if it repeats another or lacks an id. Equal finish times are ordered by a hash. Other columns
+    are ignored, so rows that differ only in those are interchangeable. No documents give an empty
     mix.
     """
     if budget_share < 0 or max_epochs < 1:
         raise ValueError("the budget can't be negative, and there must be an epoch")
-    sized = settle(
-        documents.select(record_key("source"), _queue(), word_count().alias("size"))
-        .groupBy("record", "queue", "size")
-        .agg(F.count("*").alias("repeats"))
-        .withColumn("words", F.col("size") * F.col("repeats"))
-    )
+    sized = settle(documents.select(record_key("source"), _queue(), word_count().alias("words")))
+    repeated = settle(sized.groupBy("record").count().where("count > 1").select("record"))
     budget = budget_share * (sized.agg(F.sum("words")).first()[0] or 0)
     queues = _with_targets(_queues(sized, weights), budget, max_epochs)
-    records = settle(salted_join(sized, queues, ["queue"], spread_by="record"))
-    return Mix(records, _schedule(records, budget, max_epochs, seed))
+    rows = _told_apart(sized, repeated)
+    records = settle(salted_join(rows, queues, ["queue"], spread_by="record"))
+    return Mix(records, _schedule(records, budget, max_epochs, seed), repeated)
 
 
 def cyclic_weights(documents: DataFrame, cycle: Sequence[float]) -> DataFrame:
@@ -90,6 +89,22 @@ def cyclic_weights(documents: DataFrame, cycle: Sequence[float]) -> DataFrame:
     return ranked.select("source", F.get(F.lit(list(map(float, cycle))), turn).alias("weight"))
 
 
+def _told_apart(rows: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Make ``record`` unique by numbering the rows of each repeated one, a hot one in slices."""
+    if repeated.isEmpty():
+        return rows
+    equals = rows.join(repeated, "record", "left_semi")
+    lined_up = settle(equals.withColumn("tie", F.monotonically_increasing_id()))
+    numbered = with_earlier(lined_up, {"repeat": sum_of(F.lit(1))}, by=["record"], order=["tie"])
+    return (
+        rows.join(repeated, "record", "left_anti")
+        .withColumn("repeat", F.lit(None).cast("long"))
+        .unionByName(numbered.drop("tie"))
+        .withColumn("record", F.col("record").withField("repeat", F.col("repeat")))
+        .drop("repeat")
+    )
+
+
 def _queue() -> Column:
     """The source as a key that joins even if it is null."""
     return F.struct("source").alias("queue")

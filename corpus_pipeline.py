@@ -47,7 +47,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each row twice, once or not at all, as the weight of its source demands.
 
     Null is the last source, and null and empty texts cost nothing. Ties go by a hash, and repeated
-    rows are taken together.
+    rows each queue on their own.
     """
     return standard_mix(docs).apply(docs, with_order=False)
 

@@ -65,6 +65,23 @@ def test_odd_rows(spark):
     assert_clashes_kept(taken)
 
 
+def test_a_row_that_makes_up_a_third_of_the_corpus_is_taken_in_part(spark):
+    rows = [(None, "much copied", "hot")] * 300 + [(n, f"text {n}", "other") for n in range(600)]
+    documents = with_clashes(table(spark, rows, SOURCED), "repeat", "tie")
+    weights = table(spark, [("hot", 1.0), ("other", 3.0)], WEIGHTS)
+
+    mix = plan_mix(documents, weights, budget_share=0.5, max_epochs=2)
+
+    report, taken = records(mix.report()), records(mix.apply(documents.repartition(3)))
+    assert len(report) == len(rows)
+    for source, target in {"hot": 225, "other": 675}.items():
+        words = sum(row["taken"] for row in report if row["source"] == source)
+        assert words == pytest.approx(target, abs=2)
+        assert words == sum(2 for row in taken if row["source"] == source)
+    assert sorted(row["position"] for row in taken) == [*range(0, 900, 2)]
+    assert_clashes_kept(taken)
+
+
 def test_weights_cycle_by_code_point_with_null_last(spark):
     rows = [(0, "", source) for source in ("b", None, "a10", "a9", "Z", "😀", "～", "b")]
 
