@@ -1,8 +1,12 @@
 """Remove lines that occur earlier in the corpus in the same or nearly the same words.
 
 A line is normalised to its lower-case words without punctuation. Two lines are linked if their
-SimHashes differ in at most four bits and their edit similarity, 1 - distance / greater length, is
-0.8 or more. Of everything that links connect, only the first occurrence stays.
+edit similarity, 1 - distance / greater length, is 0.8 or more. Of everything that links connect,
+only the first occurrence stays.
+
+A pair is verified if its SimHashes differ in at most four bits, or if it shares one of 53 bands of
+n-gram MinHashes. No link is false. A pair can be overlooked if its edits are so many and so evenly
+spread that they leave few n-grams whole.
 """
 
 from functools import partial
@@ -16,15 +20,19 @@ from pyspark.sql import functions as F
 from adweir.llm.arrays import GOLDEN, bounds_of, mix, owners, ranges, run_sums
 from adweir.llm.columns import join_texts, packed, record_key, type_of, unpacked, whole_text
 from adweir.llm.edit_distance import is_within
+from adweir.llm.gram_bands import BANDS, are_alike, band_buckets, gram_signatures, shared_bands
 from adweir.llm.linking import BLOCK_WORDS, Similarity, group_similar
 from adweir.llm.runtime import map_texts, settle, text_parts
-from adweir.llm.simhash import MAX_GROUP, neighbourhoods, simhashes, split_mask
+from adweir.llm.simhash import MAX_GROUP, neighbourhoods, simhashes
 from adweir.llm.totals import once_per_salt, salts_seen, with_salt
-from adweir.llm.words import split_normalized
+from adweir.llm.words import Words, split_normalized
 
 MAX_DISTANCE = 4
 MIN_SIMILARITY = 0.8
 
+# A sketch is a SimHash and then a signature of n-grams.
+_SIMHASH_BYTES = 8
+
 
 def drop_repeated_lines(
     documents: DataFrame,
@@ -36,9 +44,9 @@ def drop_repeated_lines(
 ) -> DataFrame:
     """The documents with repeated lines cut from ``text``, plus ``n_lines`` and ``n_removed``.
 
-    "First" goes by ``doc_id``, null last, then by a hash of the text, then by line. A greater
-    ``max_distance`` catches more edits in short lines, and costs more. ``max_group`` and
-    ``block_words`` bound what a task holds and change no result.
+    "First" goes by ``doc_id``, null last, then by a hash of the text, then by line. Lines whose
+    SimHashes lie within ``max_distance`` are always compared, and the bands suit a similarity of
+    0.8 or more. ``max_group`` and ``block_words`` bound what a task holds and change no result.
 
     Lines end at ``\\n`` and may be of any length. Lines without a word always stay. A null text
     stays null and has no lines, and a document that loses every line stays with an empty text. Rows
@@ -47,7 +55,8 @@ def drop_repeated_lines(
     """
     texts = documents.select(record_key(), whole_text())
     fields = "line long, digest long, sketch binary, n_words long"
-    lines = map_texts(texts, _sketch, f"record {type_of(texts, 'record')}, {fields}")
+    schema = f"record {type_of(texts, 'record')}, {fields}"
+    lines = map_texts(texts, partial(_sketch, min_similarity), schema)
     place = F.struct(F.col("record.doc_id").isNull().alias("lacks_id"), "record", "line")
     occurrences = lines.withColumn("place", place).drop("record", "line")
     similarity = Similarity(
@@ -68,22 +77,30 @@ def drop_repeated_lines(
 
 def normalized_lines(lines: pa.Array) -> list[str]:
     """Each line's normalised words, with one space between them."""
-    words = split_normalized(lines)
+    spelled, bounds = _spelled(split_normalized(lines))
+    return [line[:-1].tobytes().decode() for line in np.split(spelled, bounds[1:-1])]
+
+
+def _spelled(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The words' bytes with a space after each, and the bounds of the lines in them."""
     lengths = words.ends - words.starts + 1
     spelled, ends = words.data.take(ranges(words.starts, lengths), mode="clip"), bounds_of(lengths)
     spelled[ends[1:] - 1] = ord(" ")
-    return [line[:-1].tobytes().decode() for line in np.split(spelled, ends[words.bounds[1:-1]])]
+    return spelled, ends[words.bounds]
 
 
-def _sketch(batch: pa.RecordBatch) -> pa.RecordBatch:
+def _sketch(min_similarity: float, batch: pa.RecordBatch) -> pa.RecordBatch:
     lines = pc.split_pattern(batch["text"], "\n")
     per_text = lines.value_lengths().to_numpy()
     words = split_normalized(lines.flatten())
     hashes, counts = words.hashes(), words.counts()
     worded = np.flatnonzero(counts)
     in_order = mix(hashes + ranges(0, counts).view(np.uint64) * GOLDEN).view(np.int64)
-    big_endian = pa.py_buffer(simhashes(words, hashes).astype(">u8").tobytes())
-    sketches = pa.Array.from_buffers(pa.binary(8), len(worded), [None, big_endian])
+    big_endian = simhashes(words, hashes).astype(">u8").view(np.uint8).reshape(-1, _SIMHASH_BYTES)
+    spelled, bounds = _spelled(words)
+    joined = np.hstack([big_endian, gram_signatures(spelled, np.unique(bounds), min_similarity)])
+    buffers = [None, pa.py_buffer(joined.tobytes())]
+    sketches = pa.Array.from_buffers(pa.binary(joined.shape[1]), len(worded), buffers)
     return pa.record_batch(
         {
             "record": batch["record"].take(owners(per_text)[worded]),
@@ -96,15 +113,20 @@ def _sketch(batch: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def _buckets(max_distance: int, max_group: int, nodes: DataFrame) -> DataFrame:
-    """Table 0 has the lines with equal fingerprints, and the others their neighbourhoods."""
-    simhash = F.conv(F.hex("sketch"), 16, -10).cast("long").alias("simhash")
+    """Each band is a table, and one more holds equal fingerprints and their neighbourhoods."""
+    signature = F.substr("sketch", F.lit(_SIMHASH_BYTES + 1)).alias("signature")
+    banded = band_buckets(nodes.select("node", signature)).withColumnRenamed("band", "table")
+    banded = banded.join(nodes.select("node", "n_words"), "node")
+
+    digits = F.hex(F.substring("sketch", 1, _SIMHASH_BYTES))
+    simhash = F.conv(digits, 16, -10).cast("long").alias("simhash")
     lines = with_salt(nodes.select("node", "n_words", simhash), "node")
     prints = settle(lines.groupBy("simhash").agg(F.count("*").alias("lines"), salts_seen()))
     close = neighbourhoods(prints, max_distance, max_group).join(prints, "simhash")
-    close = close.withColumn("table", F.col("table") + 1)
-    equal = prints.where("lines > 1").selectExpr("*", "0 AS table", "simhash AS bucket")
-    members = lines.join(once_per_salt(close.unionByName(equal)), ["simhash", "_salt"])
-    return settle(members.select("node", "n_words", "table", "bucket"))
+    equal = prints.where("lines > 1").selectExpr("*", "simhash AS bucket")
+    buckets = once_per_salt(close.drop("table").unionByName(equal))
+    members = lines.join(buckets, ["simhash", "_salt"]).withColumn("table", F.lit(BANDS))
+    return settle(members.select("node", "n_words", "table", "bucket").unionByName(banded))
 
 
 def _with_lines(documents: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -137,14 +159,15 @@ def _without_lines(marked: DataFrame) -> DataFrame:
 class _FingerprintScreen:
     def __init__(self, max_distance: int):
         self._max_distance = max_distance
-        self._blocks = np.array([-1, *split_mask(0, max_distance)])
 
     def shared_tables(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        agree = (left ^ right).view(">i8") & self._blocks == 0
-        return agree @ (1 << np.arange(len(self._blocks)))
+        """The fingerprints' table comes last, so no other needs to know of it."""
+        return shared_bands(left[:, _SIMHASH_BYTES:], right[:, _SIMHASH_BYTES:])
 
     def are_close(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        return np.bitwise_count((left ^ right).view(np.uint64)).ravel() <= self._max_distance
+        differing = (left[:, :_SIMHASH_BYTES] ^ right[:, :_SIMHASH_BYTES]).view(np.uint64)
+        near = np.bitwise_count(differing).ravel() <= self._max_distance
+        return near | are_alike(left[:, _SIMHASH_BYTES:], right[:, _SIMHASH_BYTES:])
 
 
 class _LineVerifier:

@@ -12,8 +12,7 @@ from hypothesis import strategies as st
 
 from adweir.llm.edit_distance import distance, is_within
 from adweir.llm.fuzzy_lines import drop_repeated_lines, normalized_lines
-from adweir.llm.simhash import neighbourhoods, simhashes, split_mask
-from adweir.llm.words import split_normalized
+from adweir.llm.simhash import neighbourhoods, split_mask
 from tests.llm.corpus import (
     assert_clashes_kept,
     by_id,
@@ -90,13 +89,10 @@ def test_kept_lines_equal_brute_force(spark, block_words):
     lines += [prose(seed, 12) for seed in range(10, 60)] + ["All rights reserved."] * 40
     lines += ["ALL RIGHTS -- RESERVED", " ".join(reversed(bases[2].split())), *bases]
     chance.shuffle(lines)
-    words = split_normalized(pa.array(lines))
-    prints = simhashes(words, words.hashes()).tolist()
     plain = [" ".join(re.findall(r"\w+", line.lower())) for line in lines]
 
     def linked(a, b):
-        close = (prints[a] ^ prints[b]).bit_count() <= 4
-        return close and 5 * distance(plain[a], plain[b]) <= max(len(plain[a]), len(plain[b]))
+        return 5 * distance(plain[a], plain[b]) <= max(len(plain[a]), len(plain[b]))
 
     first = components(len(lines), linked)
     spans = [range(start, start + 5) for start in range(0, len(lines), 5)]
@@ -111,6 +107,25 @@ def test_kept_lines_equal_brute_force(spark, block_words):
         assert found[doc_id] == {"doc_id": doc_id, **expected}
 
 
+def test_recall_against_edit_similarity_alone(spark):
+    # The swapped words and typing errors are made up for the test.
+    chance, pairs = random.Random(1), []
+    for seed in range(400):
+        size = (2, 8, 20, 100)[seed % 4]
+        line = prose(seed, size)
+        swapped = edited(line, chance.sample(range(size), size // 7), seed)
+        typo = chance.randrange(len(swapped))
+        pairs.append((line, f"{swapped[:typo]}x{swapped[typo + 1 :]}"))
+    similar = {n for n, pair in enumerate(pairs) if 5 * distance(*pair) <= max(map(len, pair))}
+
+    found = records(drop_repeated_lines(numbered(spark, map("\n".join, pairs))))
+
+    shortened = {row["doc_id"] for row in found if row["n_removed"]}
+    assert len(similar) > 350
+    assert shortened <= similar
+    assert len(shortened) >= 0.99 * len(similar)
+
+
 def test_odd_rows(spark):
     long = prose(1, 100_000)
     rows = [(1, None), (2, ""), (3, "a b\n\n---\nA, b!\n\n---"), (4, "a b"), (5, "own"), (5, "own")]
