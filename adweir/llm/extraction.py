@@ -2,9 +2,11 @@
 
 Only the pages' skeletons are shuffled, a few hundred bytes each. A host's skeletons are merged in a
 tree of tasks, so a huge host has no task to itself, and in an order fixed by their content, so the
-wrappers don't depend on partitioning.
+wrappers don't depend on partitioning. That gives a wrapper's slots. Every skeleton is then aligned
+with them, and Spark counts all texts of each slot exactly.
 """
 
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache, partial, reduce
 from itertools import batched, groupby
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 from adweir.llm.columns import packed, unpacked, whole_text
 from adweir.llm.dom import parse
 from adweir.llm.runtime import map_batches, per_text, prepare_workers, settle
-from adweir.llm.wrappers import Slot, absorb, main_text, page_slots
+from adweir.llm.wrappers import TEMPLATE_SHARE, Slot, absorb, aligned, main_text, page_slots
 from adweir.operators.skew import salted_join
 
 MAX_BROADCAST_BYTES = 32 << 20
@@ -27,22 +29,28 @@ _BRANCH_BITS = (12, 6, 0)
 _ROWS_AT_ONCE = 256
 
 
-def induce_wrappers(pages: DataFrame) -> DataFrame:
+def induce_wrappers(
+    pages: DataFrame, *, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
     """One ``wrapper``, as JSON, for each ``host`` in the pages' ``url``. Equal pages count once."""
     skeleton = per_text(pages.sparkSession, _skeletons, "string")
-    trees = (
+    skeletons = settle(
         pages.select(_host(), "html")
         .where("host != ''")
-        .select("host", skeleton(whole_text("html")).alias("wrapper"))
+        .select("host", skeleton(whole_text("html")).alias("skeleton"))
         .distinct()
-        .withColumn("place", F.shiftrightunsigned(F.xxhash64("wrapper"), 1))
+        .withColumn("place", F.shiftrightunsigned(F.xxhash64("skeleton"), 1))
     )
+    trees = skeletons.withColumnRenamed("skeleton", "wrapper")
     for bits in _BRANCH_BITS:
         branched = trees.withColumn("branch", F.shiftright("place", 63 - bits))
         ordered = branched.repartition("host", "branch").sortWithinPartitions("host", "place")
-        merge = partial(_merge_branches, 1 if bits else 2)
-        trees = map_batches(ordered, merge, "host string, wrapper string, place long")
-    return settle(trees.drop("place"))
+        trees = map_batches(ordered, _merge_branches, "host string, wrapper string, place long")
+    trees = settle(trees.drop("place"))
+
+    wrapped = _with_wrappers(skeletons, trees, F.col("place"), max_broadcast_bytes)
+    counted = trees.join(_slot_counts(wrapped.select("host", "skeleton", "wrapper")), "host")
+    return settle(map_batches(counted, _fill_slots, "host string, wrapper string"))
 
 
 def extract_main_text(
@@ -61,14 +69,10 @@ def extract_main_text(
     its own structure. Of equally weighty slots the first wins. Repeated rows each get the same
     text, and no rows give no rows. An input column ``text`` is replaced.
     """
-    wrappers = induce_wrappers(pages) if wrappers is None else wrappers.select("host", "wrapper")
-    size = wrappers.selectExpr("sum(octet_length(host) + octet_length(wrapper) + 64)").first()[0]
-    hosted = packed(pages, _host())
-    if (size or 0) <= max_broadcast_bytes:
-        wrapped = hosted.join(F.broadcast(wrappers), "host", "left")
-    else:
-        hosted = hosted.withColumn("spread", F.xxhash64("row.url", "row.html"))
-        wrapped = salted_join(hosted, wrappers, ["host"], spread_by="spread", how="left")
+    if wrappers is None:
+        wrappers = induce_wrappers(pages, max_broadcast_bytes=max_broadcast_bytes)
+    hosted, spread = packed(pages, _host()), F.xxhash64("row.url", "row.html")
+    wrapped = _with_wrappers(hosted, wrappers.select("host", "wrapper"), spread, max_broadcast_bytes)
     prepare_workers(pages.sparkSession)
     extract = F.arrow_udf(_main_texts, "string").asNondeterministic()
     return unpacked(
@@ -80,16 +84,52 @@ def _host() -> Column:
     return F.coalesce(F.lower(F.regexp_extract("url", _HOST, 1)), F.lit("")).alias("host")
 
 
+def _with_wrappers(
+    rows: DataFrame, wrappers: DataFrame, spread: Column, max_broadcast_bytes: int
+) -> DataFrame:
+    size = wrappers.selectExpr("sum(octet_length(host) + octet_length(wrapper) + 64)").first()[0]
+    if (size or 0) <= max_broadcast_bytes:
+        return rows.join(F.broadcast(wrappers), "host", "left")
+    rows = rows.withColumn("spread", spread)
+    return salted_join(rows, wrappers, ["host"], spread_by="spread", how="left")
+
+
+def _slot_counts(wrapped: DataFrame) -> DataFrame:
+    """Per host, the ``counts`` of its template texts, and of its whole slots under a null key."""
+    schema = "host string, slot long, key long, pages long, chars long"
+    counts = settle(
+        map_batches(wrapped, _count_texts, schema)
+        .groupBy("host", "slot", "key")
+        .agg(F.sum("pages").alias("pages"), F.sum("chars").alias("chars"))
+        .where("key IS NULL OR pages > 1")
+    )
+    repeats = F.expr("if(key IS NULL, 0, chars - chars DIV pages)")
+    slots = counts.groupBy("host", "slot").agg(
+        F.max("pages").alias("slot_pages"), F.sum(repeats).alias("recurring")
+    )
+    return (
+        salted_join(counts, slots, ["host", "slot"], spread_by="key")
+        .where(F.col("pages") >= TEMPLATE_SHARE * F.col("slot_pages"))
+        .groupBy("host")
+        .agg(F.collect_list(F.struct("slot", "key", "pages", "chars", "recurring")).alias("counts"))
+    )
+
+
 def _skeletons(pages: pa.Array) -> pa.Array:
     return pa.array([page_slots(parse(html)).dumps() for html in pages.to_pylist()], pa.string())
 
 
-def _merge_branches(min_pages: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _merge_branches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def without_texts(row: dict) -> Slot:
+        tree = Slot.loads(row["wrapper"])
+        for slot in tree.walk():
+            slot.texts.clear()
+        return tree
+
     def merged(rows: Iterator[dict]) -> dict:
         first = next(rows)
-        others = (Slot.loads(row["wrapper"]) for row in rows)
-        wrapper = reduce(absorb, others, Slot.loads(first["wrapper"]))
-        return {"host": first["host"], "wrapper": wrapper.dumps(min_pages), "place": first["place"]}
+        wrapper = reduce(absorb, map(without_texts, rows), without_texts(first))
+        return {"host": first["host"], "wrapper": wrapper.dumps(), "place": first["place"]}
 
     rows = (row for batch in batches for row in batch.to_pylist())
     branches = groupby(rows, lambda row: (row["host"], row["branch"]))
@@ -97,6 +137,51 @@ def _merge_branches(min_pages: int, batches: Iterator[pa.RecordBatch]) -> Iterat
         yield pa.RecordBatch.from_pylist(wrappers)
 
 
+def _count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @lru_cache(maxsize=256)
+    def load(text: str) -> tuple[Slot, dict[Slot, int]]:
+        wrapper = Slot.loads(text)
+        return wrapper, {slot: number for number, slot in enumerate(wrapper.walk())}
+
+    for batch in filter(len, batches):
+        pages, chars = Counter(), Counter()
+        for row in batch.sort_by("host").to_pylist():
+            wrapper, numbers = load(row["wrapper"])
+            for slot, known in aligned(Slot.loads(row["skeleton"]), wrapper):
+                for key in (None, *slot.texts):
+                    place = row["host"], numbers[known], key
+                    pages[place] += 1
+                    chars[place] += slot.chars if key is None else key >> 32
+        hosts, slots, keys = zip(*pages)
+        yield pa.record_batch(
+            {
+                "host": pa.array(hosts),
+                "slot": pa.array(slots),
+                "key": pa.array(keys, pa.int64()),
+                "pages": list(pages.values()),
+                "chars": list(chars.values()),
+            }
+        )
+
+
+def _fill_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def filled(row: dict) -> dict:
+        slots = list(Slot.loads(row["wrapper"]).walk())
+        for count in row["counts"]:
+            slot = slots[count["slot"]]
+            if count["key"] is None:
+                slot.pages, slot.chars = count["pages"], count["chars"]
+                slot.recurring = count["recurring"]
+            else:
+                slot.texts[count["key"]] = count["pages"]
+        return {"host": row["host"], "wrapper": slots[0].dumps()}
+
+    for batch in batches:
+        for start in range(0, len(batch), _ROWS_AT_ONCE):
+            rows = batch[start : start + _ROWS_AT_ONCE].to_pylist()
+            yield pa.RecordBatch.from_pylist(list(map(filled, rows)))
+
+
 def _main_texts(pages: pa.Array, wrappers: pa.Array) -> pa.Array:
     load = lru_cache(maxsize=256)(lambda wrapper: wrapper and Slot.loads(wrapper))
     texts = (

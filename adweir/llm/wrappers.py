@@ -8,7 +8,6 @@ text that recurs in a slot is template, and the slots with the most varying text
 import json
 import math
 import zlib
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -19,14 +18,15 @@ from adweir.llm.dom import Block, Element
 # A label and the shapes of the children.
 Shape = tuple[str, tuple]
 
-# A wrapper remembers this many slots, and texts per slot. What it forgets counts as varying.
-MAX_SLOTS, MAX_TEXTS = 1_000, 64
+# A wrapper remembers this many slots. What it forgets counts as varying.
+MAX_SLOTS = 1_000
+# Template text is on this share of the pages that have its slot, and of those that have the content.
+TEMPLATE_SHARE = 0.8
 
 _PROSE = frozenset("p h2 h3 h4 h5 h6 pre blockquote".split())
 _RECORDS = frozenset("li dd dt section article".split())
 _UNNAMED_RUN, _MAX_RECORD_SHAPES = 6, 50
 _MAX_ALIGNMENT_CELLS = 50_000
-_TEMPLATE_SHARE = 0.8
 # Articles may share a paragraph by chance, so template text among them needs more evidence.
 _MIN_PAGES, _MIN_PAGES_AMONG_CONTENT = 2, 5
 # A slot like the weightiest one continues the article if it has this share of its weight.
@@ -39,7 +39,8 @@ class Slot:
     """A place in a page or a wrapper. Only leaves have text.
 
     ``chars`` sums the characters outside links over the ``pages`` that have the slot, and ``texts``
-    counts the pages that had each text there, by its length and checksum.
+    counts the pages that had each text there, by its length and checksum. ``recurring`` is the
+    part of ``chars`` that only repeats what another page has there.
     """
 
     label: str
@@ -48,6 +49,7 @@ class Slot:
     pages: int = 1
     chars: int = 0
     repeated: bool = False
+    recurring: int = 0
     blocks: list[Block] = field(default_factory=list)
 
     def shape(self) -> Shape:
@@ -61,13 +63,13 @@ class Slot:
             yield (slot := pending.pop())
             pending += reversed(slot.children)
 
-    def dumps(self, min_pages: int = 1) -> str:
-        """Structure and statistics as JSON, without the texts that fewer pages had."""
+    def dumps(self) -> str:
+        """Structure and statistics as JSON."""
 
         def fields(slot: Slot) -> list:
-            texts = sorted(item for item in slot.texts.items() if item[1] >= min_pages)
+            counts = slot.pages, slot.chars, slot.repeated, slot.recurring
             children = list(map(fields, slot.children))
-            return [slot.label, children, texts, slot.pages, slot.chars, slot.repeated]
+            return [slot.label, children, sorted(slot.texts.items()), *counts]
 
         return json.dumps(fields(self), separators=(",", ":"))
 
@@ -125,15 +127,20 @@ def absorb(wrapper: Slot, other: Slot) -> Slot:
         kept = set(sorted(slots, key=lambda slot: -slot.pages)[:MAX_SLOTS])
         for slot in slots:
             slot.children = [child for child in slot.children if child in kept]
-    for slot in slots:
-        if len(slot.texts) > 2 * MAX_TEXTS:
-            slot.texts = dict(Counter(slot.texts).most_common(MAX_TEXTS))
     return wrapper
 
 
+def aligned(slot: Slot, known: Slot) -> Iterator[tuple[Slot, Slot]]:
+    """A page's slots, each with the slot of the wrapper that tree matching pairs it with."""
+    yield slot, known
+    if slot.children:
+        for left, right in match_trees(slot.shape(), known.shape())[1]:
+            yield from aligned(slot.children[left], known.children[right])
+
+
 def main_text(page: Slot, wrapper: Slot | None) -> str:
     """The blocks of the page's content slots and its headline, without template text and menus."""
-    learned = dict(_aligned(page, wrapper)) if wrapper else {}
+    learned = dict(aligned(page, wrapper)) if wrapper else {}
     weighed = list(_weighed_leaves([page], learned, 1.0))
     if not weighed:
         return ""
@@ -150,17 +157,18 @@ def main_text(page: Slot, wrapper: Slot | None) -> str:
         is_content = leaf.label == "h1" or leaf in beside_content
         if is_content or leaf.chars >= sum(block.link_chars for block in leaf.blocks):
             least = max(usual, _MIN_PAGES_AMONG_CONTENT if is_content else _MIN_PAGES)
-            seen = learned.get(leaf, leaf).texts
-            blocks += [block for block in leaf.blocks if seen.get(_key(block), 0) < least]
+            known = learned.get(leaf, leaf)
+            least = max(least, TEMPLATE_SHARE * known.pages)
+            blocks += [block for block in leaf.blocks if known.texts.get(_key(block), 0) < least]
     return "\n".join(block.text for block in sorted(blocks))
 
 
 def _pages_of_template(content: list[Slot]) -> float:
     """On how many pages a text must recur. If the content itself does, the pages are copies."""
     prose = [slot for slot in content if slot.label != "h1"]
-    if 3 * sum(map(_recurring, prose)) > sum(slot.chars for slot in prose):
+    if 3 * sum(slot.recurring for slot in prose) > sum(slot.chars for slot in prose):
         return math.inf
-    return _TEMPLATE_SHARE * max((slot.pages for slot in content), default=0)
+    return TEMPLATE_SHARE * max((slot.pages for slot in content), default=0)
 
 
 def _key(block: Block) -> int:
@@ -189,7 +197,7 @@ def _folded(slots: list[Slot]) -> Iterator[Slot]:
             for other in others:
                 _merge(first, other)
             for slot in first.walk():
-                slot.pages, slot.texts = 1, dict.fromkeys(slot.texts, 1)
+                slot.pages, slot.recurring, slot.texts = 1, 0, dict.fromkeys(slot.texts, 1)
             first.repeated, others = True, []
         yield from (first, *others)
 
@@ -204,6 +212,7 @@ def _merge(slot: Slot, other: Slot) -> None:
     slot.pages += other.pages
     slot.chars += other.chars
     slot.repeated |= other.repeated
+    slot.recurring += other.recurring + sum(key >> 32 for key in other.texts if key in slot.texts)
     slot.blocks += other.blocks
     for key, pages in other.texts.items():
         slot.texts[key] = slot.texts.get(key, 0) + pages
@@ -216,13 +225,6 @@ def _merge(slot: Slot, other: Slot) -> None:
         slot.children = merged + slot.children[mine:] + other.children[theirs:]
 
 
-def _aligned(slot: Slot, known: Slot) -> Iterator[tuple[Slot, Slot]]:
-    yield slot, known
-    if slot.children:
-        for left, right in match_trees(slot.shape(), known.shape())[1]:
-            yield from _aligned(slot.children[left], known.children[right])
-
-
 def _weighed_leaves(
     path: list[Slot], learned: dict[Slot, Slot], factor: float
 ) -> Iterator[tuple[float, list[Slot]]]:
@@ -242,12 +244,7 @@ def _weighed_leaves(
         if child.children:
             yield from _weighed_leaves([*path, child], learned, factor)
         elif child.chars:
-            yield factor * (known.chars - _recurring(known)) / known.pages, [*path, child]
-
-
-def _recurring(slot: Slot) -> int:
-    """The characters that only repeat what another page has in this slot."""
-    return sum((key >> 32) * (pages - 1) for key, pages in slot.texts.items())
+            yield factor * (known.chars - known.recurring) / known.pages, [*path, child]
 
 
 def _region(path: list[Slot], weights: dict[Slot, float]) -> list[Slot]:

@@ -132,6 +132,19 @@ def test_a_site_of_near_copies_keeps_its_article():
     assert texts == ["\n".join(blocks) for blocks in articles]
 
 
+def test_near_copies_of_a_long_article_keep_every_paragraph(spark):
+    shared = [prose(n, 3 if n % 3 == 0 else 30) for n in range(200)]
+    articles = [[f"Title {seed}", *shared, prose(f"own {seed}", 10)] for seed in range(8)]
+    pages = [f"<h1>{title}</h1><p>{'<p>'.join(blocks)}" for title, *blocks in articles]
+    rows = [(n, "http://a.test", html) for n, html in enumerate(pages)]
+
+    found = by_id(extract_main_text(table(spark, rows, PAGES)), "page_id")
+
+    expected = ["\n".join(blocks) for blocks in articles]
+    assert [found[n]["text"] for n in range(8)] == expected
+    assert texts_of_one_site(pages) == expected
+
+
 @settings(database=None, deadline=None, max_examples=300)
 @given(st.lists(st.lists(st.sampled_from(SOUP), max_size=60).map("".join), min_size=1, max_size=6))
 def test_any_tag_soup_gives_tidy_text(pages):
