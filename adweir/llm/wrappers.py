@@ -8,17 +8,19 @@ text that recurs in a slot is template, and the slots with the most varying text
 import json
 import math
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
-from functools import lru_cache
-from itertools import groupby
+from functools import lru_cache, reduce
+from itertools import accumulate, groupby
+
+import numpy as np
 
 from adweir.llm.dom import Block, Element
 
 # A label and the shapes of the children.
 Shape = tuple[str, tuple]
 
-# A wrapper remembers this many slots. What it forgets counts as varying.
+# Beyond this many slots a wrapper forgets rare ones, which then count as varying.
 MAX_SLOTS = 1_000
 # Template text is on this share of the pages that have its slot, and of those that have the content.
 TEMPLATE_SHARE = 0.8
@@ -26,7 +28,9 @@ TEMPLATE_SHARE = 0.8
 _PROSE = frozenset("p h2 h3 h4 h5 h6 pre blockquote".split())
 _RECORDS = frozenset("li dd dt section article".split())
 _UNNAMED_RUN, _MAX_RECORD_SHAPES = 6, 50
-_MAX_ALIGNMENT_CELLS = 50_000
+_RARE_SHARE = 0.25
+# Small alignment tables are faster without NumPy, and large ones are held a part at a time.
+_PLAIN_CELLS, _CELLS_AT_ONCE = 1_000, 1 << 20
 # Articles may share a paragraph by chance, so template text among them needs more evidence.
 _MIN_PAGES, _MIN_PAGES_AMONG_CONTENT = 2, 5
 # A slot like the weightiest one continues the article if it has this share of its weight.
@@ -97,15 +101,12 @@ def page_slots(element: Element) -> Slot:
 
 @lru_cache(maxsize=512)
 def match_trees(first: Shape, second: Shape) -> tuple[int, tuple[tuple[int, int], ...]]:
-    """How many nodes can be paired keeping labels, parents and order, and which children are.
-
-    Hundreds of children on both sides are the flow of a long article, and are paired by position.
-    """
+    """How many nodes can be paired keeping labels, parents and order, and which children are."""
     if first[0] != second[0]:
         return 0, ()
-    if len(first[1]) * len(second[1]) > _MAX_ALIGNMENT_CELLS:
-        sizes = [match_trees(*pair)[0] for pair in zip(first[1], second[1])]
-        return sum(sizes) + 1, tuple((at, at) for at, size in enumerate(sizes) if size)
+    if len(first[1]) * len(second[1]) > _PLAIN_CELLS:
+        size, pairs = _match_rows(first[1], second[1])
+        return size + 1, pairs
     best = [(0, ())] * (len(second[1]) + 1)
     for row, mine in enumerate(first[1]):
         diagonal = best[0]
@@ -125,6 +126,7 @@ def absorb(wrapper: Slot, other: Slot) -> Slot:
     slots = list(wrapper.walk())
     if len(slots) > MAX_SLOTS:
         kept = set(sorted(slots, key=lambda slot: -slot.pages)[:MAX_SLOTS])
+        kept.update(slot for slot in slots if slot.pages >= _RARE_SHARE * wrapper.pages)
         for slot in slots:
             slot.children = [child for child in slot.children if child in kept]
     return wrapper
@@ -163,6 +165,49 @@ def main_text(page: Slot, wrapper: Slot | None) -> str:
     return "\n".join(block.text for block in sorted(blocks))
 
 
+def _match_rows(
+    mine: tuple[Shape, ...], theirs: tuple[Shape, ...]
+) -> tuple[int, tuple[tuple[int, int], ...]]:
+    """The same matching of children, ties included, from whole rows of the table at once."""
+    shorter = min(len(mine), len(theirs))
+    equal = next((at for at in range(shorter) if mine[at] != theirs[at]), shorter)
+    kinds: dict[Shape, int] = {}
+    columns = np.array([kinds.setdefault(shape, len(kinds)) for shape in theirs[equal:]], int)
+
+    @lru_cache(maxsize=64)
+    def gains(shape: Shape) -> np.ndarray:
+        sizes = [match_trees(shape, kind)[0] if kind[0] == shape[0] else 0 for kind in kinds]
+        return np.array(sizes, np.int32)[columns]
+
+    def below(above: np.ndarray, row: int) -> np.ndarray:
+        scores, paired = above.copy(), above[:-1] + gains(mine[row])[: len(above) - 1]
+        np.maximum.accumulate(np.maximum(above[1:], paired), out=scores[1:])
+        return scores
+
+    rest, _ = _trace_back(below, np.zeros(len(columns) + 1, np.int32), range(equal, len(mine)))
+    pairs = [(at, at) for at in range(equal)] + [(row, equal + at) for row, at in reversed(rest)]
+    return sum(match_trees(mine[row], theirs[at])[0] for row, at in pairs), tuple(pairs)
+
+
+def _trace_back(
+    below: Callable[[np.ndarray, int], np.ndarray], top: np.ndarray, rows: range
+) -> tuple[list[tuple[int, int]], int]:
+    """The pairs on the best path from the last cell up to ``top``, and the column where it ends."""
+    if len(rows) > 1 and len(rows) * len(top) > _CELLS_AT_ONCE:
+        upper, lower = rows[: len(rows) // 2], rows[len(rows) // 2 :]
+        later, column = _trace_back(below, reduce(below, upper, top), lower)
+        earlier, column = _trace_back(below, top[: column + 1], upper)
+        return later + earlier, column
+
+    scores, pairs, column = list(accumulate(rows, below, initial=top)), [], len(top) - 1
+    for at in reversed(range(len(rows))):
+        above, here = scores[at], scores[at + 1]
+        if above[column] < here[column]:
+            column = int(here.searchsorted(here[column])) - 1
+            pairs.append((rows[at], column))
+    return pairs, column
+
+
 def _pages_of_template(content: list[Slot]) -> float:
     """On how many pages a text must recur. If the content itself does, the pages are copies."""
     prose = [slot for slot in content if slot.label != "h1"]

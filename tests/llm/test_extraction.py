@@ -1,11 +1,13 @@
 """Wrappers find the articles of made-up sites, with and without telling markup."""
 
+import random
 from functools import reduce
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from adweir.llm import wrappers
 from adweir.llm.dom import parse
 from adweir.llm.extraction import extract_main_text, induce_wrappers
 from adweir.llm.wrappers import MAX_SLOTS, Slot, absorb, main_text, match_trees, page_slots
@@ -124,6 +126,35 @@ def test_very_long_articles_of_mixed_blocks_stay_whole():
     assert texts_of_one_site([html, f"{html}<p>end"])[1] == "text\na\nb\n" * 4_000 + "end"
 
 
+@pytest.mark.parametrize("sections", [130, 600])
+def test_a_trailing_template_block_goes_from_long_pages_of_unequal_length(sections):
+    articles = [
+        [(prose(f"{seed} {n}", 8), prose(f"item {seed} {n}", 3)) for n in range(sections + 7 * seed)]
+        for seed in range(6)
+    ]
+    flows = ["".join("<p>{}<ul><li>{}</ul>".format(*pair) for pair in pairs) for pairs in articles]
+
+    texts = texts_of_one_site([f"<article>{flow}<div class=u>Tell a friend" for flow in flows])
+
+    assert texts == ["\n".join(map("\n".join, pairs)) for pairs in articles]
+
+
+def test_tree_matching_is_the_same_however_its_table_is_held(monkeypatch):
+    chance = random.Random(0)
+
+    def tree(width):
+        children = (tree(width // 8) for _ in range(chance.randint(0, width)))
+        return chance.choice("abc"), tuple(children)
+
+    pairs = [(("body", tree(30)[1]), ("body", tree(30)[1])) for _ in range(200)]
+    expected = [match_trees(*pair) for pair in pairs]
+    monkeypatch.setattr(wrappers, "_PLAIN_CELLS", 0)
+    monkeypatch.setattr(wrappers, "_CELLS_AT_ONCE", 40)
+    match_trees.cache_clear()
+
+    assert [match_trees(*pair) for pair in pairs] == expected
+
+
 def test_a_site_of_near_copies_keeps_its_article():
     articles = [["Title", LEGAL, prose(seed, 10)] for seed in range(20)]
 
