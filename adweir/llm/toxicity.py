@@ -1,8 +1,8 @@
 """Predict how severely toxic a document is, by ordinal regression on sparse word features.
 
 A feature is a word or its first few bytes, so that inflected forms share evidence. Spark counts all
-features of the labelled examples and picks the *markers*, those most typical of toxic ones. The
-regression sees how dense each marker is in a text.
+features of the labelled examples and picks the *markers*, all that are typical of toxic ones. The
+regression sees how dense each marker is in a text, and its L1 penalty selects among them.
 """
 
 from functools import partial
@@ -21,7 +21,6 @@ from adweir.llm.words import Words, first_bytes, split_normalized
 from adweir.sources.workspace import scratch_scope
 
 MAX_EXAMPLES = 40_000
-MAX_MARKERS = 1_024
 
 _STEM_BYTES = (4, 5, 6, 7)
 # A feature is a hash whose low bits are left free for the number of a text in its slice.
@@ -46,7 +45,6 @@ def fit_toxicity(
     *,
     split_top_grade: bool = False,
     max_examples: int = MAX_EXAMPLES,
-    max_markers: int = MAX_MARKERS,
 ) -> ToxicityModel:
     """Learn from ``grades``, which has a ``doc_id`` and a ``grade``: 0 if harmless, else 1, 2, ...
 
@@ -72,7 +70,7 @@ def fit_toxicity(
             .groupBy("doc_id", "grade")
             .agg(F.min(whole_text()).alias("text"))
         )
-        markers = _choose_markers(examples, max_markers)
+        markers = _choose_markers(examples)
         schema = "place long, grade int, columns array<int>, values array<float>"
         placed = examples.select(F.xxhash64("doc_id").alias("place"), "grade", "text")
         table = map_texts(placed, partial(_describe, markers), schema).toArrow().sort_by("place")
@@ -101,20 +99,16 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     return with_fields(documents, score(whole_text()))
 
 
-def _choose_markers(examples: DataFrame, limit: int) -> np.ndarray:
-    """The features that add most to the divergence of toxic examples from harmless ones."""
+def _choose_markers(examples: DataFrame) -> np.ndarray:
+    """Every feature that several toxic examples have, and harmless ones far less often."""
     toxic, harmless = examples.selectExpr("count_if(grade > 0)", "count_if(grade = 0)").first()
     counts = map_texts(
         examples.select("grade", "text"), _count_features, "feature long, toxic long, harmless long"
     )
     totals = counts.groupBy("feature").agg(*(F.sum(n).alias(n) for n in ("toxic", "harmless")))
     lift = F.col("toxic") / max(toxic, 1) / ((F.col("harmless") + 1) / (harmless + 1))
-    best = (
-        totals.where((F.col("toxic") >= _MIN_EXAMPLES) & (lift >= _MIN_LIFT))
-        .orderBy((F.col("toxic") * F.ln(lift)).desc(), "feature")
-        .limit(limit)
-    )
-    return np.sort(np.array([row.feature for row in best.collect()], np.int64).view(np.uint64))
+    typical = totals.where((F.col("toxic") >= _MIN_EXAMPLES) & (lift >= _MIN_LIFT))
+    return np.sort(typical.select("feature").toArrow()["feature"].to_numpy().view(np.uint64))
 
 
 def _features(words: Words) -> tuple[np.ndarray, np.ndarray]:

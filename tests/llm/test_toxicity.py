@@ -56,6 +56,20 @@ def test_grades_are_predicted_in_order_and_odd_rows_are_scored(spark):
     assert_clashes_kept(scored)
 
 
+def test_every_term_of_a_large_toxic_vocabulary_counts(spark):
+    # The insults are made up for the test.
+    terms = [f"{n:04}zxqj" for n in range(1_200)]
+    texts = [f"{prose(n % 50, 10)} {terms[n // 4]}" for n in range(4 * len(terms))]
+    harmless = [prose(n % 50, 10) for n in range(2 * len(texts))]
+    grades = [(n, int(n < len(texts))) for n in range(3 * len(texts))]
+    model = fit_toxicity(numbered(spark, texts + harmless), table(spark, grades, GRADES))
+    unseen = [f"{prose(term, 10)} {term}" for term in terms] + [prose("plain", 10)]
+
+    scored = records(score_toxicity(numbered(spark, unseen), model))
+
+    assert [row["doc_id"] for row in scored if not row["toxic"]] == [len(terms)]
+
+
 @pytest.mark.parametrize("grades", [[], [(0, 0)]])
 def test_without_toxic_examples_all_is_harmless(spark, grades):
     documents = numbered(spark, ["some text"])
