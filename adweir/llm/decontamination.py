@@ -4,8 +4,11 @@ A document overlaps a benchmark item if 13 consecutive words of both agree in al
 ignoring case and punctuation. A mask hashes seven words near a position and skips the others.
 Both sides are hashed under the same masks, equal hashes are joined, and the words around each hit
 are compared. Wherever two substitutions fall, some mask avoids both, so no such overlap is missed.
+Items too short for those masks have their own, which a corpus is hashed under only if need be.
 """
 
+import math
+from collections.abc import Sequence
 from functools import partial, reduce
 
 import numpy as np
@@ -23,9 +26,17 @@ WINDOW = 13
 SUBSTITUTIONS = 2
 # The words that each seed reads (#) and skips (-).
 MASKS = ("#######", "###-#--###", "##--###--##")
+# Some placement of these within seven words avoids any one of them.
+SHORT_MASKS = ("#####", "##-###", "###-##")
 
 MAX_BROADCAST_SEEDS = 200_000
 
+# Each mask, with the least and the most words of the items that it serves.
+_SEEDINGS = (
+    *((mask, 11, math.inf) for mask in MASKS),
+    *((mask, 7, 10) for mask in SHORT_MASKS),
+    *(("#" * length, length, length) for length in range(1, 7)),
+)
 _LOOK_BACK = WINDOW - min(map(len, MASKS))
 _CONTEXT = _LOOK_BACK + WINDOW
 _MAX_FILTER_BITS = 22
@@ -44,19 +55,20 @@ def find_overlaps(
     A filter of at most 32 MB keeps nearly all seeds of the corpus out of the join. The benchmark's
     seeds are broadcast up to ``max_broadcast_seeds`` and joined under salts beyond that.
 
-    An item of 7 to 12 words is always found if it is quoted whole. Null texts and those of under
-    7 words overlap nothing. Repeated rows count once, and null ids are reported as they are. Other
-    columns are ignored. If either table is empty, so is the result.
+    An item of 7 to 12 words is found if all but one of its words agree, and a shorter one wherever
+    it is quoted exactly. Texts without words, null included, overlap nothing. Repeated rows count
+    once, and null ids are reported as they are. Other columns are ignored. If either table is
+    empty, so is the result.
     """
     items = settle(
         _seeds(benchmark.select(F.col("item_id").alias("owner"), whole_text()))
-        .groupBy("seed", F.col("context").alias("item_context"), "needed")
+        .groupBy("seed", F.col("context").alias("item_context"), "needed", "seeding")
         .agg(F.min(F.struct("owner", "position")).alias("item"))
     )
-    seeds = items.count()
+    seeds, in_use = items.agg(F.count("*"), F.collect_set("seeding")).first()
     seed_filter = documents.sparkSession.sparkContext.broadcast(_build_filter(items, seeds))
-    suspects = _seeds(documents.select(record_key().alias("owner"), whole_text()), seed_filter)
-    suspects = suspects.drop("needed")
+    texts = documents.select(record_key().alias("owner"), whole_text())
+    suspects = _seeds(texts, sorted(in_use) or [0], seed_filter).drop("needed", "seeding")
     if seeds <= max_broadcast_seeds:
         hits = suspects.join(F.broadcast(items), "seed")
     else:
@@ -96,20 +108,32 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     return unpacked(packed(documents, record_key()).join(contaminated, "record", "left_anti"))
 
 
-def _seeds(texts: DataFrame, seed_filter: Broadcast | None = None) -> DataFrame:
-    """Per text and mask, each position's ``seed`` and the hashes of the words around it."""
-    owner = type_of(texts, "owner")
-    schema = f"owner {owner}, seed long, position long, context array<int>, needed long"
-    return map_texts(texts, partial(_hash_seeds, seed_filter), schema)
+def _seeds(
+    texts: DataFrame,
+    seedings: Sequence[int] = range(len(_SEEDINGS)),
+    seed_filter: Broadcast | None = None,
+) -> DataFrame:
+    """Per text and mask, each position's ``seed`` and the hashes of the words around it.
+
+    Without a filter the texts are items, and each gets only the masks for its length.
+    """
+    fields = "seed long, seeding long, position long, context array<int>, needed long"
+    schema = f"owner {type_of(texts, 'owner')}, {fields}"
+    return map_texts(texts, partial(_hash_seeds, seedings, seed_filter), schema)
 
 
-def _hash_seeds(seed_filter: Broadcast | None, batch: pa.RecordBatch) -> pa.RecordBatch:
+def _hash_seeds(
+    seedings: Sequence[int], seed_filter: Broadcast | None, batch: pa.RecordBatch
+) -> pa.RecordBatch:
     words = split_normalized(batch["text"])
-    hashes, remaining = words.hashes(), words.remaining()
+    hashes, remaining, counts = words.hashes(), words.remaining(), words.counts()
     seeds, places = [], []
-    for mask in MASKS:
+    for mask, least, most in (_SEEDINGS[number] for number in seedings):
         hashed = hash_windows(hashes, [offset for offset, sign in enumerate(mask) if sign == "#"])
-        kept = _passing(seed_filter.value, hashed) if seed_filter else np.arange(len(hashed))
+        if seed_filter:
+            kept = _passing(seed_filter.value, hashed)
+        else:
+            kept = np.flatnonzero(((least <= counts) & (counts <= most)).repeat(counts))
         places.append(kept[remaining[kept] >= len(mask)])
         seeds.append(hashed[places[-1]])
 
@@ -125,6 +149,7 @@ def _hash_seeds(seed_filter: Broadcast | None, batch: pa.RecordBatch) -> pa.Reco
         {
             "owner": batch["owner"].take(text),
             "seed": np.concatenate(seeds).view(np.int64),
+            "seeding": np.repeat(seedings, list(map(len, places))),
             "position": place - start,
             "context": pa.ListArray.from_arrays(
                 np.arange(len(place) + 1) * _CONTEXT, context.ravel()

@@ -66,20 +66,35 @@ def test_overlaps_equal_brute_force(spark, limit):
     assert {tuple(row) for row in found.drop("record").collect()} == expected
 
 
+def test_short_items_are_found_with_as_many_swaps_as_they_allow(spark):
+    items, quotes = {size: prose(f"short {size}", size) for size in range(1, WINDOW)}, []
+    for size, item in items.items():
+        swaps = [places for count in range(3) for places in combinations(range(size), count)]
+        quotes += [(size, edited(item, at, size), len(at) <= (size >= 7)) for at in swaps]
+    quotes += [(size, f"before {quote} after", counts) for size, quote, counts in quotes]
+    documents = numbered(spark, [quote for _, quote, _ in quotes])
+
+    found = records(find_overlaps(documents, table(spark, list(items.items()), ITEMS)))
+
+    assert {(row["doc_id"], row["item_id"]) for row in found} == {
+        (n, size) for n, (size, _, counts) in enumerate(quotes) if counts
+    }
+
+
 def test_odd_rows(spark):
     item, short = prose(1, 20), prose(2, 8)
     items = [(1, item), (1, item), (None, short), (2, None), (3, ""), (4, "too short to count")]
     benchmark = with_clashes(table(spark, items, ITEMS))
-    clean = [(1, None), (2, ""), (3, "too short to count"), (None, " ".join(item.split()[:10]))]
+    clean = [(1, None), (2, ""), (3, "too short to tell"), (None, " ".join(item.split()[:10]))]
     clean += [(4, " ".join(item.split()[10:])), (5, prose(3, 40)), (5, prose(3, 40))]
     dirty = [(5, item.upper().replace(" ", ",\n")), (None, f"see {short}!"), (6, item), (6, item)]
-    dirty += [(7, f"{prose(4, 300_000)} {item}")]
+    dirty += [(7, f"{prose(4, 300_000)} {item}"), (8, "too short to count")]
     documents = with_clashes(table(spark, clean + dirty), "contaminated")
 
     flagged = records(flag_contaminated(documents, benchmark))
     kept = records(drop_contaminated(documents, benchmark))
 
-    assert sorted(row["longest_overlap"] for row in flagged) == [0] * 7 + [8] + [20] * 4
+    assert sorted(row["longest_overlap"] for row in flagged) == [0] * 7 + [4, 8] + [20] * 4
     assert all(row["contaminated"] == ((row["doc_id"], row["text"]) in dirty) for row in flagged)
     assert sorted(str((row["doc_id"], row["text"])) for row in kept) == sorted(map(str, clean))
     assert_clashes_kept(flagged + kept)
