@@ -71,7 +71,8 @@ def perplexity_bands(measured: DataFrame) -> DataFrame:
     """Per ``language``, the ``centre`` of the log perplexity and its ``spread`` for a single word.
 
     Both are medians over all documents that pass the base rules, with copies counted once. A null
-    ``lang`` is a language of its own. One with under ten such documents gets no band.
+    ``lang`` is a language of its own. One with under ten such documents gets no row, and is
+    judged by the row with a null ``language``, which pools the documents of all languages.
     """
     passing = measured.where("NOT base_failed")
     sound = settle(passing.select(_language(), "log_perplexity", "n_spelled_words").distinct())
@@ -85,7 +86,10 @@ def perplexity_bands(measured: DataFrame) -> DataFrame:
         _MAD_TO_DEVIATION * _median(deviation), _MIN_RELATIVE_SPREAD * F.col("centre")
     )
     centred = _with_language_rows(sound, settle(centres)).where("centre IS NOT NULL")
-    return settle(centred.groupBy("language", "centre").agg(spread.alias("spread")))
+    overall = sound.agg(_median(F.col("log_perplexity"))).first()[0]
+    pooled = sound.drop("language").withColumn("centre", F.lit(overall).cast("double"))
+    both = centred.unionByName(pooled, allowMissingColumns=True)
+    return settle(both.groupBy("language", "centre").agg(spread.alias("spread")))
 
 
 def judge_quality(
@@ -94,18 +98,19 @@ def judge_quality(
     """Add each document's ``lower_band`` and ``upper_band``, and whether it is ``kept``.
 
     It is kept if it passes the base rules and lies within the bands or on one. If its language has
-    no bands, they are null and the base rules decide. Input columns of these names are replaced.
+    no bands, the pooled ones apply. They are null only if ``bands`` come from a corpus in which
+    nothing passed the base rules, which then decide. Input columns of these names are replaced.
     """
+    pooled = bands.where("language IS NULL").select("centre", "spread").first()
     facts = packed(measured, _language(), "base_failed", "log_perplexity", "n_spelled_words")
     margin = deviations * F.col("spread") * _chance_scale()
     within = F.col("log_perplexity").between(F.col("lower_band"), F.col("upper_band"))
-    judged = (
-        _with_language_rows(facts, bands)
-        .withColumns(
-            {"lower_band": F.col("centre") - margin, "upper_band": F.col("centre") + margin}
-        )
-        .withColumn("kept", ~F.col("base_failed") & F.coalesce(within, F.lit(True)))
-    )
+    banded = _with_language_rows(facts, bands.where("language IS NOT NULL"))
+    if pooled:
+        banded = banded.fillna(pooled.asDict())
+    judged = banded.withColumns(
+        {"lower_band": F.col("centre") - margin, "upper_band": F.col("centre") + margin}
+    ).withColumn("kept", ~F.col("base_failed") & F.coalesce(within, F.lit(True)))
     return unpacked(judged, ["lower_band", "upper_band", "kept"])
 
 

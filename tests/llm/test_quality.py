@@ -1,6 +1,7 @@
 """The word statistics are exact, the model is Kneser-Ney's, and the bands tell junk from prose."""
 
 import math
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -114,6 +115,18 @@ def test_each_language_has_its_own_two_bands(spark):
     assert_clashes_kept(records(kept))
 
 
+def test_rare_languages_are_judged_by_the_pooled_bands(spark):
+    # The gibberish and the mistyped language are made up for the test.
+    chance = random.Random(0)
+    gibberish = " ".join("".join(chance.choices("qwxzjvhyc", k=12)) for _ in range(200))
+    sound = [(n, prose(n, 200), "plain") for n in range(40)] + [(40, prose(40, 200), "plian")]
+    rows = [*sound, (41, gibberish, "plian"), (42, gibberish, None)]
+
+    kept = records(drop_low_quality(table(spark, rows, "doc_id long, text string, lang string")))
+
+    assert sorted(row["doc_id"] for row in kept) == list(range(41))
+
+
 def test_the_bands_agree_with_labels_that_they_never_saw(spark, large_dir):
     verdicts = quality_verdicts(spark, large_dir).where("NOT base_failed")
     labelled = verdicts.join(read_table(spark, large_dir, "labels"), "doc_id")
