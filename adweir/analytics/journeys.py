@@ -1,5 +1,7 @@
 """Value placements by their removal effect in a Markov chain of user journeys."""
 
+from itertools import count
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -9,9 +11,11 @@ from adweir.analytics.attribution import CUSTOMER
 from adweir.functions.measures import is_type
 from adweir.operators.ordered import max_of, with_earlier
 from adweir.operators.skew import salted_join
-from adweir.sources.workspace import materialize
+from adweir.sources.files import Files
+from adweir.sources.workspace import materialize, new_folder
 
 PLACEMENTS_PER_TASK = 1_000
+MOVES_PER_TASK = 1_000_000
 
 # Journeys are followed until no more than this share of them is still under way.
 _UNDECIDED = 1e-12
@@ -45,12 +49,15 @@ def journey_moves(events: DataFrame) -> DataFrame:
     )
 
 
-def removal_effects(events: DataFrame, per_task: int = PLACEMENTS_PER_TASK) -> DataFrame:
+def removal_effects(
+    events: DataFrame, per_task: int = PLACEMENTS_PER_TASK, moves_per_task: int = MOVES_PER_TASK
+) -> DataFrame:
     """Per advertiser and placement, the chance of converting with and without that placement.
 
     Spark reduces the events to move counts; only those are solved in Python. A chain of up to
     ``per_task`` placements is solved as one matrix. A larger one stays sparse, and its placements
-    are shared out among tasks, each of which follows the journeys until all are decided.
+    are shared out among tasks, each of which follows the journeys until all are decided. A chain
+    with over ``moves_per_task`` distinct moves is followed by joins, so that no task holds it.
     """
 
     # These are defined here so that they travel by value and executors needn't have this package.
@@ -105,11 +112,76 @@ def removal_effects(events: DataFrame, per_task: int = PLACEMENTS_PER_TASK) -> D
         )
 
     moves = materialize(journey_moves(events)).withColumn("owner", F.struct("advertiser_id"))
-    sizes = moves.groupBy("owner").agg(F.ceil(F.count_distinct("target") / per_task).alias("parts"))
-    return (
-        salted_join(moves, sizes, ["owner"], spread_by="target")
-        .drop("owner")
+    parts = F.ceil(F.count_distinct("target") / per_task).alias("parts")
+    fits = (F.count("*") <= moves_per_task).alias("fits")
+    sizes = materialize(moves.groupBy("owner").agg(parts, fits))
+    sized = salted_join(moves, sizes, ["owner"], spread_by="target")
+    effects = (
+        sized.where("fits")
+        .drop("owner", "fits")
         .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
         .groupBy("advertiser_id", "part")
         .applyInPandas(solve, _EFFECTS)
     )
+    if sizes.where("NOT fits").isEmpty():
+        return effects
+    large = materialize(sized.where("NOT fits").select("owner", "source", "target", "moves"))
+    return effects.unionByName(_effects_by_joins(large))
+
+
+def _effects_by_joins(moves: DataFrame) -> DataFrame:
+    """One trial per ``removed`` placement, and one where it is null for the whole chain."""
+    total = F.sum("moves").alias("touches")
+    touches = moves.where("target IS NOT NULL").groupBy("owner", F.col("target").alias("source"))
+    starts = moves.where("source IS NULL").groupBy("owner", "source")
+    totals = materialize(touches.agg(total).union(starts.agg(total)))
+
+    state = F.struct("owner", "source").alias("state")
+    leaving = moves.select(state, "target", "moves")
+    steps = salted_join(leaving, totals.select(state, "touches"), ["state"], spread_by="target")
+    steps = materialize(steps.selectExpr("state", "target", "moves / touches AS chance"))
+    trials = totals.withColumnRenamed("source", "removed")
+    won = _won_shares(trials.select("owner", "removed"), steps)
+
+    overall = won.where("removed IS NULL").selectExpr("owner", "share AS overall")
+    placements = trials.where("removed IS NOT NULL").join(won, ["owner", "removed"], "left")
+    return (
+        salted_join(placements, overall, ["owner"], spread_by="removed", how="left")
+        .fillna(0.0, ["overall", "share"])
+        .selectExpr(
+            "owner.advertiser_id",
+            "removed AS placement",
+            "touches",
+            "overall AS conversion_probability",
+            "least(share, overall) AS probability_without",
+        )
+    )
+
+
+def _won_shares(trials: DataFrame, steps: DataFrame) -> DataFrame:
+    """Advance all trials a move at a time. Shares that are won gather under a null ``target``."""
+    spark, trial = trials.sparkSession, ["owner", "removed"]
+    files, folder = Files(spark), new_folder(spark, "journeys")
+    under_way = trials.selectExpr(*trial, "string(NULL) AS target", "1D AS share")
+    won, state = under_way.limit(0), F.struct("owner", F.col("target").alias("source"))
+    try:
+        for number in count():
+            placed = under_way.select(*trial, "share", state.alias("state"))
+            shares = (
+                salted_join(placed, steps, ["state"], spread_by="removed")
+                .where("(target = removed) IS NOT TRUE")
+                .selectExpr(*trial, "target", "share * chance AS share")
+                .union(won)
+                .groupBy(*trial, "target")
+                .agg(F.sum("share").alias("share"))
+            )
+            shares.write.parquet(f"{folder}/{number}")
+            shares = spark.read.schema(shares.schema).parquet(f"{folder}/{number}")
+            if number:
+                files.remove(f"{folder}/{number - 1}")
+            under_way, won = shares.where("target IS NOT NULL"), shares.where("target IS NULL")
+            undecided = under_way.groupBy(*trial).agg(F.sum("share").alias("share"))
+            if undecided.where(F.col("share") > _UNDECIDED).isEmpty():
+                return materialize(won.drop("target"))
+    finally:
+        files.remove(folder)
