@@ -8,7 +8,7 @@ with them, and Spark counts all texts of each slot exactly.
 
 from collections import Counter
 from collections.abc import Iterator
-from functools import lru_cache, partial, reduce
+from functools import lru_cache, reduce
 from itertools import batched, groupby
 
 import pyarrow as pa
@@ -71,8 +71,8 @@ def extract_main_text(
     """
     if wrappers is None:
         wrappers = induce_wrappers(pages, max_broadcast_bytes=max_broadcast_bytes)
-    hosted, spread = packed(pages, _host()), F.xxhash64("row.url", "row.html")
-    wrapped = _with_wrappers(hosted, wrappers.select("host", "wrapper"), spread, max_broadcast_bytes)
+    wrappers, spread = wrappers.select("host", "wrapper"), F.xxhash64("row.url", "row.html")
+    wrapped = _with_wrappers(packed(pages, _host()), wrappers, spread, max_broadcast_bytes)
     prepare_workers(pages.sparkSession)
     extract = F.arrow_udf(_main_texts, "string").asNondeterministic()
     return unpacked(

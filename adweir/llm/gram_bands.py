@@ -66,9 +66,8 @@ def band_buckets(nodes: DataFrame) -> DataFrame:
 
     Of buckets with the same members, only that of the first band is given.
     """
-    groups = max(
-        nodes.count() * _BANDS_AT_ONCE // _KEYS_PER_GROUP, 4 * shuffle_partitions(nodes.sparkSession)
-    )
+    needed = nodes.count() * _BANDS_AT_ONCE // _KEYS_PER_GROUP
+    groups = max(needed, 4 * shuffle_partitions(nodes.sparkSession))
 
     def members(bands: tuple[int, ...]) -> DataFrame:
         schema = "group long, keys binary, nodes binary"
@@ -86,7 +85,7 @@ def band_buckets(nodes: DataFrame) -> DataFrame:
 
 
 def _minhashes(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Each n-gram walks the bins in its own order, and a bin takes the least of its first comers."""
+    """Each n-gram walks the bins in its own order. A bin takes the least of its first comers."""
     empty = np.iinfo(np.uint32).max
     least = np.full((len(counts), _BINS), empty, np.uint32)
     lines, values = np.arange(len(counts)), (hashes >> 38).astype(np.uint32)

@@ -22,7 +22,7 @@ Shape = tuple[str, tuple]
 
 # Beyond this many slots a wrapper forgets rare ones, which then count as varying.
 MAX_SLOTS = 1_000
-# Template text is on this share of the pages that have its slot, and of those that have the content.
+# Template text is on this share of the pages that have its slot, and of those with the content.
 TEMPLATE_SHARE = 0.8
 
 _PROSE = frozenset("p h2 h3 h4 h5 h6 pre blockquote".split())

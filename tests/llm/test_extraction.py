@@ -129,8 +129,8 @@ def test_very_long_articles_of_mixed_blocks_stay_whole():
 @pytest.mark.parametrize("sections", [130, 600])
 def test_a_trailing_template_block_goes_from_long_pages_of_unequal_length(sections):
     articles = [
-        [(prose(f"{seed} {n}", 8), prose(f"item {seed} {n}", 3)) for n in range(sections + 7 * seed)]
-        for seed in range(6)
+        [(prose(f"{seed} {n}", 8), prose(f"item {seed} {n}", 3)) for n in range(size)]
+        for seed, size in enumerate(range(sections, sections + 42, 7))
     ]
     flows = ["".join("<p>{}<ul><li>{}</ul>".format(*pair) for pair in pairs) for pairs in articles]
 
