@@ -3,6 +3,7 @@
 import random
 import re
 from collections import defaultdict
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -10,8 +11,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from adweir.llm.edit_distance import distance, is_within
+from adweir.llm import linking
+from adweir.llm.edit_distance import are_within, distance, is_within
 from adweir.llm.fuzzy_lines import drop_repeated_lines, normalized_lines
+from adweir.llm.gram_bands import BANDS, band_buckets, one_half, shared_bands
 from adweir.llm.simhash import neighbourhoods, split_mask
 from tests.llm.corpus import (
     assert_clashes_kept,
@@ -46,6 +49,19 @@ def test_edit_distance_is_exact(first, second, shared):
     assert not is_within(first, second, exact - 1)
 
 
+@settings(database=None, deadline=None)
+@given(
+    st.lists(st.tuples(st.text("ab\0é", max_size=70), st.text("ab東", max_size=70)), max_size=12),
+    st.sampled_from([1, 9]),
+)
+def test_edit_distance_of_many_pairs_is_exact(texts, repeats):
+    pairs = [(first * repeats, second * repeats) for first, second in texts]
+    exact = np.array([distance(*pair) for pair in pairs], np.int64)
+
+    assert are_within(pairs, exact).all()
+    assert not are_within(pairs, exact - 1).any()
+
+
 def test_normal_form():
     lines = ["  Hello,\tWORLD! ", "", "---", "«Été» — l’an 2", "東京タワー。ok"]
 
@@ -126,6 +142,73 @@ def test_recall_against_edit_similarity_alone(spark):
     assert len(shortened) >= 0.99 * len(similar)
 
 
+def test_scratch_space_is_freed(spark):
+    def scratch_bytes():
+        files = Path(spark.conf.get("spark.checkpoint.dir")).rglob("*.parquet")
+        return sum(file.stat().st_size for file in files)
+
+    texts = [f"{prose(seed, 30)}\nAll rights reserved." for seed in range(500)]
+    before = scratch_bytes()
+
+    found = records(drop_repeated_lines(numbered(spark, texts)))
+
+    assert sum(row["n_removed"] for row in found) == 499
+    assert scratch_bytes() - before < sum(map(len, texts)) / 4
+
+
+def test_tiles_are_taken_in_bounded_passes(spark, monkeypatch):
+    def counting(rows, *others):
+        shuffled.append(rows.count())
+        return map_groups(rows, *others)
+
+    # The swapped words are made up for the test.
+    lines = [prose(seed, 40) for seed in range(200)]
+    texts = [f"{line}\n{edited(line, [5], n)}" for n, line in enumerate(lines)]
+    map_groups, shuffled = linking.map_groups, []
+    monkeypatch.setattr(linking, "map_groups", counting)
+    monkeypatch.setattr(linking, "_MIN_PASS_ROWS", 1)
+
+    found = by_id(drop_repeated_lines(numbered(spark, texts)))
+
+    assert [found[n]["text"] for n in range(200)] == lines
+    assert len(shuffled) > 4
+    assert max(shuffled) <= 400
+
+
+def test_band_buckets_hold_exactly_the_nodes_that_share_a_band(spark):
+    chance = np.random.default_rng(0)
+    halves = chance.integers(1, 12, (600, 2, BANDS), np.uint16)
+    halves[:300, :, :5] = 1
+    halves[::3, 0] = halves[1::3, 1] = 0
+    nodes = (np.arange(600) * 200 + (1 << 33)).tolist()
+    expected = defaultdict(set)
+    for row, half, band in np.argwhere(halves).tolist():
+        values = halves[row, half].take([band, band + 1, band + 3], mode="wrap")
+        expected[band, half, values.tobytes()].add(nodes[row])
+    shared = sorted((key for key in expected if len(expected[key]) > 1), reverse=True)
+    signatures = pa.table({"node": nodes, "signature": [row.tobytes() for row in halves]})
+
+    small, crowded = map(records, band_buckets(spark.createDataFrame(signatures)))
+
+    found = defaultdict(set)
+    for row in small + crowded:
+        found[row["table"], row["bucket"]].add(row["node"])
+    assert small and crowded
+    assert {frozenset(members): band for (band, _), members in found.items()} == {
+        frozenset(expected[key]): key[0] for key in shared
+    }
+
+
+def test_lines_of_different_tiers_do_not_meet_through_a_third():
+    halves = np.ones((3, 2, BANDS), np.uint16)
+    halves[0, 1] = halves[1, 0] = 0
+    shorter, longer, between = halves.reshape(3, 1, -1).view(np.uint8)
+
+    assert not shared_bands(shorter, longer)
+    assert shared_bands(shorter, between) & shared_bands(longer, between)
+    assert not shared_bands(shorter, one_half(between)) & shared_bands(longer, one_half(between))
+
+
 def test_odd_rows(spark):
     long = prose(1, 100_000)
     rows = [(1, None), (2, ""), (3, "a b\n\n---\nA, b!\n\n---"), (4, "a b"), (5, "own"), (5, "own")]
