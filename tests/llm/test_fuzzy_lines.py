@@ -3,6 +3,7 @@
 import random
 import re
 from collections import defaultdict
+from itertools import combinations
 from pathlib import Path
 
 import numpy as np
@@ -11,7 +12,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from adweir.llm import linking
+from adweir.llm import edit_distance, linking
 from adweir.llm.edit_distance import are_within, distance, is_within
 from adweir.llm.fuzzy_lines import drop_repeated_lines, normalized_lines
 from adweir.llm.gram_bands import BANDS, band_buckets, one_half, shared_bands
@@ -62,6 +63,31 @@ def test_edit_distance_of_many_pairs_is_exact(texts, repeats):
     assert not are_within(pairs, exact - 1).any()
 
 
+def test_edit_distance_of_rearranged_prose_is_exact():
+    # The cuts, repeats and stray letters are made up for the test.
+    chance, pairs = random.Random(2), []
+    for seed in range(600):
+        line = changed = prose(seed, chance.randint(1, 40)) * chance.randint(1, 4)
+        for _ in range(chance.randint(1, 6)):
+            cut = chance.randint(0, len(changed))
+            resume = max(cut + chance.randint(-20, 20), 0)
+            changed = changed[:cut] + chance.choice(["", "x", "é", "東京"]) + changed[resume:]
+        pairs.append((line, changed))
+    exact = np.array([distance(*pair) for pair in pairs])
+
+    assert are_within(pairs, exact).all()
+    assert not are_within(pairs, exact - 1).any()
+
+
+def test_lightly_edited_lines_need_no_distance_table(monkeypatch):
+    # The swapped words are made up for the test.
+    lines = [prose(seed, 60) for seed in range(100)]
+    pairs = [(line, edited(line, [3, 30, 55], n)) for n, line in enumerate(lines)]
+    monkeypatch.setattr(edit_distance, "_banded", lambda *_: pytest.fail("a table was computed"))
+
+    assert are_within(pairs, np.array([len(line) // 5 for line in lines])).all()
+
+
 def test_normal_form():
     lines = ["  Hello,\tWORLD! ", "", "---", "«Été» — l’an 2", "東京タワー。ok"]
 
@@ -199,6 +225,54 @@ def test_band_buckets_hold_exactly_the_nodes_that_share_a_band(spark):
     }
 
 
+def test_merged_buckets_keep_every_pair_of_like_length_in_every_band(spark):
+    chance = np.random.default_rng(1)
+    halves = chance.integers(1, 9, (500, 2, BANDS), np.uint16)
+    halves[:200][chance.random((200, 2, BANDS)) < 0.8] = 1
+    halves[::3, 0] = halves[1::3, 1] = 0
+    lengths = chance.choice(np.array([4, 5, 40, 50, 80, 100, 126, 40_000, 50_000], np.int32), 500)
+    sharing = defaultdict(list)
+    for row, half, band in np.argwhere(halves).tolist():
+        values = halves[row, half].take([band, band + 1, band + 3], mode="wrap")
+        sharing[band, half, values.tobytes()].append(row)
+    columns = {"signature": halves, "length": lengths}
+    packed = {name: [row.tobytes() for row in column] for name, column in columns.items()}
+    nodes = spark.createDataFrame(pa.table({"node": np.arange(500) * 200, **packed}))
+
+    small, crowded = map(records, band_buckets(nodes, merged=True, min_ratio=0.8))
+
+    buckets = defaultdict(set)
+    for row in small + crowded:
+        bands = [band for band in range(BANDS) if row["tables"] >> band & 1]
+        assert row["table"] == bands[0]
+        for band in bands:
+            buckets[row["node"] // 200, band].add(row["bucket"])
+    met = {True: [], False: []}
+    for (band, _, _), rows in sharing.items():
+        for a, b in combinations(rows, 2):
+            fits = 5 * min(lengths[a], lengths[b]) >= 4 * max(lengths[a], lengths[b])
+            met[fits].append(bool(buckets[a, band] & buckets[b, band]))
+    assert small and crowded
+    assert all(met[True])
+    assert not all(met[False])
+
+
+def test_near_copies_are_not_listed_once_per_band(spark, monkeypatch):
+    def counting(rows, *others):
+        shuffled.append(rows.count())
+        return map_groups(rows, *others)
+
+    # The swapped words are made up for the test.
+    texts = [edited(prose(0, 60), [n % 60], n) for n in range(600)]
+    map_groups, shuffled = linking.map_groups, []
+    monkeypatch.setattr(linking, "map_groups", counting)
+
+    found = records(drop_repeated_lines(numbered(spark, texts)))
+
+    assert [row["doc_id"] for row in found if not row["n_removed"]] == [0]
+    assert max(shuffled) <= 10 * len(texts)
+
+
 def test_lines_of_different_tiers_do_not_meet_through_a_third():
     halves = np.ones((3, 2, BANDS), np.uint16)
     halves[0, 1] = halves[1, 0] = 0
